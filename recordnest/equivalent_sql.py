@@ -17,10 +17,15 @@ def _expand(path: Path) -> str:
     uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
     if uses is None:
         return text
-    views = [f"{name} AS (\n{_expand(next(PACKAGE.rglob(f'{name}.sql')))})" for name in uses[1].split(", ")]
+    views = [f"{name} AS (\n{named_sql(name)})" for name in uses[1].split(", ")]
     return f"WITH {', '.join(views)}\nSELECT * FROM (\n{text})\n"
 
 
+def named_sql(name: str) -> str:
+    """Give the statement in the package's file ``NAME.sql``, with everything it uses."""
+    return _expand(next(PACKAGE.rglob(f"{name}.sql")))
+
+
 def equivalent_sql(query: Callable) -> str | None:
     """Give the statement that returns the same rows as ``query``, or ``None`` if SQL cannot state them."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

@@ -34,12 +34,13 @@ def has_tokens(line: Column, separator: str, count: int) -> Column:
 
 
 def token_at(line: Column, separator: str, index: int) -> Column:
-    """Cut out the token at ``index`` (from 0) of a line that is known to have it.
+    """Give the token at ``index`` (from 0) of a line that is known to have it.
 
-    Unlike indexing a split line, this lets a plan pay only for the fields it uses.
+    The first token is the key that filters and joins test again and again, so it is cut out without splitting.
     """
-    head = F.substring_index(line, separator, index + 1)
-    return F.substring_index(head, separator, -1) if index else head
+    if index == 0:
+        return F.substring_index(line, separator, 1)
+    return F.get(F.split(line, re.escape(separator)), index)
 
 
 def _matches(text: Column, pattern: str) -> Column:

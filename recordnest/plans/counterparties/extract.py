@@ -30,7 +30,8 @@ def extract_counterparties(
     require_separate(spark, output, *[table.path(data_dir) for table in ROW_COUNTS])
     chosen = is_chosen("counterparty_id", fraction, seed)
     parents, *children = [table.load(spark, data_dir).where(chosen) for table in ROW_COUNTS]
-    extract = [parents, *[rows.join(parents, "counterparty_id", "left_semi") for rows in children]]
+    children = [rows.join(parents, "counterparty_id", "left_semi").select(rows.columns) for rows in children]
+    extract = [parents, *children]
     stored = write_tables(output, {table.name + PARQUET_SUFFIX: rows for table, rows in zip(ROW_COUNTS, extract)})
     marked = [
         rows.select("counterparty_id", F.lit(name).alias("counts_as"))

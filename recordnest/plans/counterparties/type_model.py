@@ -26,8 +26,6 @@ def _words(name: str) -> Column:
 def fit_type_model(training: DataFrame) -> PipelineModel:
     """Fit naive Bayes from ``words`` to ``counterparty_type``. The model adds ``predicted_type``."""
     types = StringIndexer(inputCol="counterparty_type", outputCol="label").fit(training)
-    if not types.labels:
-        raise ValueError("No counterparty has a listed type to learn from")
     stages = [
         CountVectorizer(
             inputCol="words", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
@@ -42,7 +40,7 @@ def predicted_types(counterparties: DataFrame, codes: DataFrame) -> DataFrame:
     """Predict a listed type for every distinct row from its name alone.
 
     ``split`` tells the rows the model learnt from (``train``) from those held out to measure it (``test``)
-    and those that need the proposal (``unlabelled``).
+    and those that need the proposal (``unlabelled``). Without any row to learn from, nothing is proposed.
     """
     split = (
         F.when(~F.col("is_known"), "unlabelled")
@@ -51,8 +49,12 @@ def predicted_types(counterparties: DataFrame, codes: DataFrame) -> DataFrame:
     )
     checked = check_codes(counterparties.distinct(), "counterparty_type", codes, "counterparty_type")
     rows = materialize(checked.withColumns({"split": split, "words": _words("counterparty_name")}), "names")
-    model = fit_type_model(rows.where(F.col("split") == "train"))
-    return model.transform(rows).select(*counterparties.columns, "split", "predicted_type")
+    training = rows.where(F.col("split") == "train")
+    if training.isEmpty():
+        predicted = rows.withColumn("predicted_type", F.lit(None).cast("string"))
+    else:
+        predicted = fit_type_model(training).transform(rows)
+    return predicted.select(*counterparties.columns, "split", "predicted_type")
 
 
 def counterparty_type_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

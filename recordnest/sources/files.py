@@ -7,7 +7,8 @@ or glob of UTF-8 files, and a file's modification time stands for its time of de
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.execution import run_together
@@ -18,12 +19,15 @@ LINES_SCHEMA = "file_name string, received_at timestamp, raw_line string"
 DOCUMENTS_SCHEMA = "file_name string, received_at timestamp, xml_text string"
 
 
+def _file_name(uri: str) -> Column:
+    """Decode the last part of a URI, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def with_delivery(text: DataFrame, name: str) -> DataFrame:
     """Give the rows of a text scan the columns of an archive, with the text under ``name``."""
-    # The scan reports the name as part of a URI, in which a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
-        file_name.alias("file_name"),
+        _file_name("_metadata.file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias(name),
     )
@@ -36,11 +40,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_delivery(spark.read.text(path), "raw_line")
 
 
+def _empty_documents(spark: SparkSession, path: str) -> DataFrame:
+    """List the files of zero bytes. Spark finds but never scans them, so they would escape quarantine."""
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    found = spark.createDataFrame(pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())}))
+    without_scheme = F.regexp_replace("file_path", "^[^/]*/+", "").alias("place")
+    scanned = scan.select("_metadata.file_path").select(without_scheme)
+    skipped = found.select(without_scheme).join(scanned, "place", "left_anti")
+    return skipped.select(_file_name("place"), F.lit("").alias("xml_text"))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read XML files as one row per file: ``file_name``, ``received_at`` and ``xml_text``."""
     if is_table_path(path):
         return spark.read.schema(DOCUMENTS_SCHEMA).parquet(path)
-    return with_delivery(spark.read.text(path, wholetext=True, recursiveFileLookup=True), "xml_text")
+    documents = with_delivery(spark.read.text(path, wholetext=True, recursiveFileLookup=True), "xml_text")
+    return documents.unionByName(_empty_documents(spark, path), allowMissingColumns=True)
 
 
 def unpack_lines(spark: SparkSession, *archives: str) -> list[str]:

@@ -28,15 +28,15 @@ class KeyedTable:
         base = numbers[-1] - numbers[-1] % SNAPSHOT_INTERVAL
         rows = commits.read(self.name, [base])
         if (changes := commits.read(self.name, [number for number in numbers if number > base])) is not None:
-            rows = self._overlay(rows, greatest_per_key(changes, self.key, [COMMIT]))
+            changed = greatest_per_key(changes, self.key, [COMMIT])
+            rows = changed.unionByName(rows.join(changed, key_columns(self.key), "left_anti"))
         return rows.drop(COMMIT)
 
     def update(self, commits: Commits, changed: DataFrame) -> dict[str, DataFrame]:
         """Return what the next commit must hold for ``changed`` to replace the rows with the same keys."""
         number = commits.next_number()
+        rows = changed.withColumn(COMMIT, F.lit(number))
         if number and number % SNAPSHOT_INTERVAL == 0:
-            changed = self._overlay(self.read(commits), changed)
-        return {self.name: changed.withColumn(COMMIT, F.lit(number))}
-
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.unionByName(rows.join(changed, key_columns(self.key), "left_anti"))
+            current = self.read(commits).withColumn(COMMIT, F.lit(number - 1))
+            rows = greatest_per_key(rows.unionByName(current), self.key, [COMMIT])
+        return {self.name: rows}

@@ -1,6 +1,7 @@
 """Read folders as streams, and commit each micro-batch exactly once."""
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ def start(rows: DataFrame, output: str, tables_of: BatchTables, pace: Pace, mode
     """Start a stream that stores ``tables_of(batch, earlier commits)`` as the commit of each micro-batch.
 
     After a stop Spark repeats the last batch under the same number. If its commit is finished it is left as
-    it is, and otherwise it is written anew, so no input is lost or stored twice.
+    it is, and otherwise it is written anew, so no input is lost or stored twice. An appended batch is cached,
+    since it feeds several tables; in ``update`` mode ``tables_of`` must read the batch only once.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -64,7 +66,7 @@ def start(rows: DataFrame, output: str, tables_of: BatchTables, pace: Pace, mode
             # A stateful stream saves its state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with cached(batch):
+        with cached(batch) if mode == "append" else nullcontext():
             commits.write(number, tables_of(batch, commits))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

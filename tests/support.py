@@ -1,13 +1,16 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from recordnest.sources.files import DOCUMENTS_SCHEMA, LINES_SCHEMA
 
@@ -73,3 +76,22 @@ def lines(spark: SparkSession, *raw_lines: str) -> DataFrame:
 def documents(spark: SparkSession, *texts: str) -> DataFrame:
     rows = [(f"{number}.xml", utc(2025, 1, 10), text) for number, text in enumerate(texts)]
     return spark.createDataFrame(rows, DOCUMENTS_SCHEMA)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], *texts: str | None) -> list:
+    """Apply a column function to each text, in order."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [value for (value,) in rows_of(rows.select(function(rows["text"])))]
+
+
+def written_lines(folder: str) -> list[str]:
+    """Read the part files of a text output without Spark."""
+    return sorted(line for part in Path(folder).glob("part-*") for line in part.read_text("utf-8").split("\n")[:-1])
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and give the plan that adaptive execution ended with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
