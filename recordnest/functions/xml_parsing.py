@@ -5,6 +5,7 @@ its XPath functions fail the task on a broken document. Received files need a ve
 go through the expat parser of the standard library. Only text is extracted there: typing stays in Spark.
 """
 
+import gc
 import re
 import sys
 from collections import Counter
@@ -66,7 +67,12 @@ def _map_texts(texts: Column | str, convert: Callable[[str | None], object], res
     arrow_type = to_arrow_type(result)
 
     def convert_batch(batch: pa.Array) -> pa.Array:
-        return pa.array([convert(text) for text in batch.to_pylist()], arrow_type)
+        # Element trees hold no cycles, and searching them for cycles would take longer than parsing.
+        gc.disable()
+        try:
+            return pa.array([convert(text) for text in batch.to_pylist()], arrow_type)
+        finally:
+            gc.enable()
 
     # The mark stops the optimizer from parsing once for a filter and again for a projection.
     return F.arrow_udf(convert_batch, result).asNondeterministic()(texts)

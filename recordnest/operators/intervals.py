@@ -1,15 +1,17 @@
-"""Look up the period that covers a day, without pairing a key's periods with its days."""
+"""Look up the period that covers a day, in time linear in the periods and days of a key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordnest.execution import materialize
 from recordnest.functions.values import all_present
-from recordnest.operators.keyed import Key, key_columns
+from recordnest.operators.keyed import Key, key_columns, lookup_join
 
 # Counted from 0001-01-01, every day up to 9999-12-31 has a number of at most this many bits.
 DAY_BITS = 22
+FEW_DAYS = 16
 
 
 def _day_number(day: str) -> Column:
@@ -23,39 +25,62 @@ def _place(number: Column, level: Column) -> list[Column]:
     return [level.alias("_level"), block.alias("_block"), position.alias("_position")]
 
 
+def _offers_by_sweep(days: DataFrame, periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Offer each day the best period of every calendar block it lies in.
+
+    Each period is filed under the one pair of twin blocks whose common border it crosses, as in a relational
+    interval tree (Kriegel, Pötke and Seidl, 2000). In either block it covers everything from its own end up
+    to that border, so a running minimum serves all days at once. That makes two rows per period and
+    ``DAY_BITS`` per day, however long or overlapping the periods are.
+    """
+    first, last = _day_number("_first"), _day_number("_last")
+    highest_differing_bit = F.length(F.bin(first.bitwiseXOR(last))) - 1
+    ends = periods.withColumn("_number", F.explode(F.array(first, last))).select(
+        *keys, *_place(F.col("_number"), highest_differing_bit), "period"
+    )
+    probes = days.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS - 1)))).select(
+        *keys, *_place(_day_number("_day"), F.col("_level")), "_day"
+    )
+    towards_border = Window.partitionBy(*keys, "_level", "_block").orderBy("_position")
+    return (
+        ends.unionByName(probes, allowMissingColumns=True)
+        .select(*keys, "_day", F.min("period").over(towards_border).alias("period"))
+        .where(all_present(["_day", "period"]))
+    )
+
+
 def best_covering_period(
-    days: DataFrame, periods: DataFrame, key: Key, day: str, bounds: tuple[str, str], fields: Sequence[Column | str]
+    days: DataFrame,
+    periods: DataFrame,
+    key: Key,
+    day: str,
+    bounds: tuple[str, str],
+    fields: Sequence[Column | str],
 ) -> DataFrame:
     """For each distinct key and ``day``, return as ``period`` the smallest ``fields`` of a covering period.
 
     ``bounds`` names the first and last day of a period, both included. Uncovered days are left out.
-
-    A range join would compare every day of a key with every period of it. Instead each period is filed
-    under the one pair of twin calendar blocks whose common border it crosses, as in a relational interval
-    tree (Kriegel, Pötke and Seidl, 2000). In either block it covers everything from its own end up to that
-    border, so a running minimum answers all days at once. The work is two rows per period and
-    ``DAY_BITS`` per day, however long or overlapping the periods are.
+    A key with at most ``FEW_DAYS`` days has them tested against each of its periods. For any other key
+    that would be quadratic, so its days and periods are sorted together instead.
     """
     keys = key_columns(key)
-    first, last = map(_day_number, bounds)
-    number = F.col("_number")
-    ends = (
-        periods.where(first <= last)
-        .withColumn("_number", F.explode(F.array(first, last)))
-        .select(*keys, *_place(number, F.length(F.bin(first.bitwiseXOR(last))) - 1), F.struct(*fields).alias("period"))
-    )
-    probes = (
-        days.where(all_present([*keys, day]))
-        .select(*keys, day)
-        .distinct()
-        .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(DAY_BITS - 1))))
-        .select(*keys, *_place(_day_number(day), F.col("_level")), day)
+    # The calendar bounds the distinct days of a key.
+    asked = days.where(all_present([*keys, day])).groupBy(*keys).agg(F.collect_set(day).alias("_days"))
+    has_few = F.size("_days") <= FEW_DAYS
+    first, last = map(F.col, bounds)
+    covered = F.filter("_few_days", lambda asked_day: asked_day.between(first, last))
+    few_days = asked.select(*keys, F.when(has_few, F.col("_days")).alias("_few_days"))
+    relevant = (
+        lookup_join(periods.where(first <= last), few_days, keys, "inner")
+        .select(*keys, first, last, F.struct(*fields), covered)
+        .toDF(*keys, "_first", "_last", "period", "_covered")
+        .where(F.isnull("_covered") | (F.size("_covered") > 0))
     )
-    towards_border = Window.partitionBy(*keys, "_level", "_block").orderBy("_position")
+    relevant = materialize(relevant, "periods")
+    many_days = asked.where(~has_few).select(*keys, F.explode("_days").alias("_day"))
     return (
-        ends.unionByName(probes, allowMissingColumns=True)
-        .withColumn("period", F.min("period").over(towards_border))
-        .where(all_present([day, "period"]))
-        .groupBy(*keys, day)
+        relevant.select(*keys, F.explode("_covered").alias("_day"), "period")
+        .unionByName(_offers_by_sweep(many_days, relevant.where(F.isnull("_covered")), keys))
+        .groupBy(*keys, F.col("_day").alias(day))
         .agg(F.min("period").alias("period"))
     )

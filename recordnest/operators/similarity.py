@@ -1,7 +1,7 @@
 """Find the items whose token sets are nearly the same.
 
-Equal sets are merged first. MinHash bands then bring likely pairs into the same bucket, and every
-candidate is measured exactly, so a reported pair is never wrong. A bucket that many sets fall into is
+Tokens are replaced by their 64-bit hashes and equal sets are merged. MinHash bands then bring likely pairs
+into the same bucket, and every candidate is measured on its whole sets. A bucket that many sets fall into is
 neither capped nor paired off whole: it is divided by its members' rarest tokens, which loses no pair.
 """
 
@@ -25,10 +25,12 @@ BAND_CHANCE = 0.2
 MISS_CHANCE = 0.002
 CROWDED_BUCKET = 100
 TILE_ROWS = 500
+# Keeps floating-point error from excluding a count that meets its bound exactly.
+TOLERANCE = 1e-9
 
 
 def _buckets(tokens: str, threshold: float) -> Column:
-    """Give each non-empty set one bucket number per MinHash band."""
+    """Give each non-empty set of token hashes one bucket number per MinHash band."""
     width = max(1, int(math.log(BAND_CHANCE) / math.log(threshold)))
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**width))
     multipliers = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | np.uint64(1)
@@ -41,27 +43,36 @@ def _buckets(tokens: str, threshold: float) -> Column:
         offsets = np.arange(len(sets) + 1, dtype=np.int32) * bands
         return pa.ListArray.from_arrays(offsets, np.column_stack(buckets).view(np.int64).ravel())
 
-    return F.arrow_udf(hash_batch, "array<bigint>")(F.transform(tokens, lambda token: F.xxhash64(token)))
+    return F.arrow_udf(hash_batch, "array<bigint>")(tokens)
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    """Keep the buckets that can hold a pair, with their number of anchors as ``size``."""
+    counts = members.groupBy("bucket").agg(F.count("*").alias("count"), F.count_if("is_anchor").alias("size"))
+    sizes = counts.where((F.col("count") > 1) & (F.col("size") > 0)).drop("count")
     return lookup_join(members, sizes, "bucket", "inner")
 
 
 def _divide_by_rare_tokens(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Refile sets under their tokens that are rarest in the bucket. Two similar sets share one of these."""
-    token_count = F.size("tokens")
-    may_differ = token_count - F.ceil(token_count * threshold - 1e-9)
+    """Refile sets under their tokens that are rarest in the bucket (prefix filtering; Xiao et al., 2008).
+
+    The rarest token that two similar sets share is among the first few of each, and among even fewer of
+    the smaller set. Under those it is an anchor, and only pairs with an anchor need to be formed.
+    """
+
+    def leaves(share: float) -> Column:
+        return F.col("token_count") - F.col("rarity") + 1 >= F.col("token_count") * share - TOLERANCE
+
     held = members.join(sets, "set_id").select(
-        "bucket", "set_id", may_differ.alias("may_differ"), F.explode("tokens").alias("token")
+        "bucket", "set_id", F.size("tokens").alias("token_count"), F.explode("tokens").alias("token")
     )
     rarity = F.row_number().over(Window.partitionBy("bucket", "set_id").orderBy("count", "token"))
+    is_anchor = leaves(2 * threshold / (1 + threshold))
     return (
         lookup_join(held, held.groupBy("bucket", "token").count(), ["bucket", "token"])
         .withColumn("rarity", rarity)
-        .where(F.col("rarity") <= F.col("may_differ") + 1)
-        .select("set_id", F.xxhash64("bucket", "token").alias("bucket"))
+        .where(leaves(threshold))
+        .select("set_id", F.xxhash64("bucket", "token").alias("bucket"), is_anchor.alias("is_anchor"))
     )
 
 
@@ -74,29 +85,33 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) ->
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    members = sets.select("set_id", F.explode("buckets").alias("bucket"))
+    members = sets.select("set_id", F.explode("buckets").alias("bucket"), F.lit(True).alias("is_anchor"))
     members = materialize(_shared_buckets(members), "buckets")
     is_crowded = F.col("size") > CROWDED_BUCKET
     if not members.where(is_crowded).isEmpty():
         divided = materialize(_divide_by_rare_tokens(members.where(is_crowded), sets, threshold), "buckets")
         members = members.where(~is_crowded).unionByName(_shared_buckets(divided))
-    left, right = (members.withColumnRenamed("set_id", side) for side in ("set_a", "set_b"))
-    pairs = _tiled_join(left, right, "bucket", spread_by="set_a")
-    return pairs.where(F.col("set_a") < F.col("set_b")).select("set_a", "set_b").distinct()
+    anchors = members.where("is_anchor").select("bucket", "size", F.col("set_id").alias("anchor"))
+    return (
+        _tiled_join(members, anchors, "bucket", spread_by="set_id")
+        .where((F.col("set_id") < F.col("anchor")) | ~F.col("is_anchor"))
+        .select(F.least("set_id", "anchor").alias("set_a"), F.greatest("set_id", "anchor").alias("set_b"))
+        .distinct()
+    )
 
 
 def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """Measure the candidate pairs. A set that several items have is also paired with itself."""
     repeated = sets.where(F.col("size") > 1).select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"))
-    shared = F.col("shared_count")
+    shared, both_sizes = F.col("shared_count"), F.size("tokens_a") + F.size("tokens_b")
     return (
         _candidates(sets, threshold)
         .unionByName(repeated)
         .join(sets.select(F.col("set_id").alias("set_a"), F.col("tokens").alias("tokens_a")), "set_a")
         .join(sets.select(F.col("set_id").alias("set_b"), F.col("tokens").alias("tokens_b"), "size"), "set_b")
         .withColumn("shared_count", F.size(F.array_intersect("tokens_a", "tokens_b")))
-        .withColumn("similarity", shared / (F.size("tokens_a") + F.size("tokens_b") - shared))
-        .where(F.col("similarity") >= threshold)
+        .where(shared >= both_sizes * (threshold / (1 + threshold)) - TOLERANCE)
+        .withColumn("similarity", shared / (both_sizes - shared))
     )
 
 
@@ -108,12 +123,14 @@ def similar_pairs(items: DataFrame, item: str, tokens: Column | str, threshold:
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1")
-    items = items.select(F.col(item).alias("item"), F.sort_array(F.array_distinct(tokens)).alias("tokens"))
-    items = materialize(items, "items").where(F.size("tokens") > 0)
-    sets = items.groupBy("tokens").agg(F.count("*").alias("size"))
+    hashes = F.sort_array(F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token))))
+    digest = F.struct(*[F.xxhash64(F.lit(seed), "tokens") for seed in (1, 2)])
+    items = items.select(F.col(item).alias("item"), hashes.alias("tokens")).withColumn("digest", digest)
+    items = materialize(items, "items")
+    sets = items.where(F.size("tokens") > 0).groupBy("digest", "tokens").agg(F.count("*").alias("size"))
     sets = sets.withColumns({"set_id": F.monotonically_increasing_id(), "buckets": _buckets("tokens", threshold)})
     sets = materialize(sets, "sets")
-    holders = items.join(sets, "tokens")
+    holders = items.join(sets, "digest")
     left = _similar_sets(sets, threshold).join(holders.select(F.col("set_id").alias("set_a"), "item"), "set_a")
     right = holders.select(F.col("set_id").alias("set_b"), F.col("item").alias("other"), "size")
     return (

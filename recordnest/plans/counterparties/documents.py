@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordnest.catalog import COUNTERPARTY_DOCUMENTS, COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
+from recordnest.catalog import COUNTERPARTY_DOCUMENTS, COUNTERPARTY_ELEMENT, COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
 from recordnest.execution import cached, run_together
 from recordnest.functions.parsing import parse_date
 from recordnest.functions.rendering import render_delimited, render_fields, render_list
@@ -15,11 +15,12 @@ from recordnest.operators.nest import Children, nest_join, unnest
 from recordnest.plans.counterparties.export import COUNTERPARTY_TAGS
 from recordnest.plans.intake import intake
 from recordnest.sinks.files import write_lines, write_tables, write_xml_documents
-from recordnest.sources.documents import read_xml_records, readable, unreadable
+from recordnest.sources.documents import DocumentFormat, readable, unreadable
 from recordnest.storage import require_separate, scratch_folder
 
 # Documents order and name a rating's elements differently from the one-line export.
 RATING_TAGS = {"grade": "grade", "rating_type": "type", "valid_from": "validFrom", "valid_till": "validTo"}
+ELEMENTS = DocumentFormat("counterparty_elements", root="counterparty", schema=COUNTERPARTY_ELEMENT)
 
 
 def counterparty_elements(parsed: DataFrame) -> DataFrame:
@@ -88,8 +89,9 @@ def export_counterparty_documents(
         tagged = Children(children.withColumnsRenamed(RATING_TAGS), "counterparty_id", list(RATING_TAGS.values()))
         nested = nest_join(parents.withColumnsRenamed(COUNTERPARTY_TAGS), "id", {"rating": tagged})
         wrapped = nested.withColumn("ratings", F.struct("rating")).drop("rating")
-        write_xml_documents(wrapped, f"{output}/documents", COUNTERPARTY_DOCUMENTS.root, "counterparty", files)
-    return read_xml_records(spark, f"{output}/documents", "counterparty", wrapped.schema)
+        write_xml_documents(wrapped, f"{output}/documents", COUNTERPARTY_DOCUMENTS.root, ELEMENTS.root, files)
+    # Values from lines hold no line break, so every element has a line of its own.
+    return readable(ELEMENTS.read_fragments(spark, f"{output}/documents")).select("content.*")
 
 
 def load_counterparty_documents(spark: SparkSession, documents: str, output: str) -> DataFrame:

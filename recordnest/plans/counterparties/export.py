@@ -22,7 +22,6 @@ from recordnest.operators.nest import Children, nest_join
 from recordnest.plans.intake import intake, text_files
 from recordnest.sinks.files import write_lines, write_tables
 from recordnest.sources.documents import DocumentFormat, readable, unreadable
-from recordnest.sources.files import read_lines
 from recordnest.storage import complete_partitions, mark_complete, require_separate, scratch_folder
 
 COUNTERPARTY_TAGS = {"counterparty_id": "id", "counterparty_name": "name", "counterparty_type": "type"}
@@ -159,7 +158,7 @@ def import_counterparty_fragments(spark: SparkSession, fragments: str, output: s
     to ``output/quarantine``.
     """
     require_separate(spark, output, fragments)
-    with cached(FRAGMENTS.parse(read_lines(spark, fragments).withColumnRenamed("raw_line", "xml_text"))) as parsed:
+    with cached(FRAGMENTS.read_fragments(spark, fragments)) as parsed:
         ratings = F.col("content.ratings.rating").cast(
             "array<struct<type: string, grade: string, valid_from: string, valid_till: string>>"
         )

@@ -89,13 +89,16 @@ def export_loans(spark: SparkSession, loans: str, drawings: str, output: str, fi
 
 
 def export_loan_documents(spark: SparkSession, loans: str, drawings: str, output: str, files: int | None = None) -> DataFrame:
-    """Write the current loans to ``output/documents`` under the root ``loans``, and return what the files hold."""
+    """Write the current loans with their drawings to ``output/documents``, under the root ``loans``.
+
+    Returns the loans that the files hold, without their drawings. A rerun replaces the documents.
+    """
     require_separate(spark, output, loans, drawings)
     lists = {"drawing": _drawing_elements(DRAWINGS.read(spark, drawings))}
     nested = nest_join(_loan_elements(LOANS.read(spark, loans)), "id", lists, unique_parents=True)
     wrapped = nested.withColumn("drawings", F.struct("drawing")).drop("drawing")
     write_xml_documents(wrapped, f"{output}/documents", "loans", LOAN_DOCUMENTS.root, files)
-    return read_xml_records(spark, f"{output}/documents", LOAN_DOCUMENTS.root, LOAN_DOCUMENTS.schema)
+    return read_xml_records(spark, f"{output}/documents", LOAN_DOCUMENTS.root, wrapped.drop("drawings").schema)
 
 
 def load_loan_documents(spark: SparkSession, documents: str, output: str) -> DataFrame:
@@ -120,17 +123,17 @@ def merge_loan_documents(
     """
     require_separate(spark, output, loans, drawings, documents)
     commits, stored_loans = Commits(spark, output), LOANS.read(spark, loans)
-    with cached(LOAN_DOCUMENTS.parse(read_documents(spark, documents), required="id")) as parsed:
-        received = with_earlier(received_loans(parsed), commits.read_latest("documents"))
-        winners = greatest_per_key(received, "loan_id", ["received_at", "file_name"])
-        return commits.append(
-            {
-                "loans": merged_loans(stored_loans, winners),
-                "drawings": merged_drawings(DRAWINGS.read(spark, drawings), stored_loans, winners),
-                "documents": winners,
-                "quarantine": unreadable(parsed),
-            }
-        )
+    with commits.transaction() as write:
+        with cached(LOAN_DOCUMENTS.parse(read_documents(spark, documents), required="id")) as parsed:
+            received = with_earlier(received_loans(parsed), commits.read_latest("documents"))
+            latest = greatest_per_key(received, "loan_id", ["received_at", "file_name"])
+            screened = write({"documents": latest, "quarantine": unreadable(parsed)})
+        winners = screened["documents"]
+        book = {
+            "loans": merged_loans(stored_loans, winners),
+            "drawings": merged_drawings(DRAWINGS.read(spark, drawings), stored_loans, winners),
+        }
+        return write(book) | screened
 
 
 def loan_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +142,9 @@ def loan_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the loan book as complete XML documents and list the loans they hold, with their drawing counts."""
+    """Write the loan book as complete XML documents and list the loans they hold."""
     stored = export_loan_documents(spark, LOANS.path(data_dir), DRAWINGS.path(data_dir), scratch_folder(spark, "documents"))
-    loan = [F.col(tag).alias(column) for column, tag in LOAN_TAGS.items()]
-    return stored.select(*loan, F.size(or_empty("drawings.drawing")).alias("drawing_count"))
+    return stored.toDF(*LOAN_TAGS)
 
 
 def loan_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,2 @@
--- uses: current_loans, current_drawings
-SELECT l.* EXCLUDE (received_at),
-       (SELECT count(*) FROM current_drawings d WHERE d.loan_id = l.loan_id)::INTEGER AS drawing_count
-FROM current_loans l
+-- uses: current_loans
+SELECT * EXCLUDE (received_at) FROM current_loans

@@ -14,6 +14,7 @@ from recordnest.catalog import INTEREST_LINES
 from recordnest.execution import materialize
 from recordnest.operators.groups import OrderedGroups
 from recordnest.operators.keyed import lookup_join, top_per_key
+from recordnest.plans.staff.skill_sets import held_topics
 
 TRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
 AUDIENCES = 64
@@ -44,18 +45,29 @@ def audience_tastes(held: DataFrame) -> DataFrame:
     return weights.join(F.broadcast(sizes), "audience").select("audience", "topic", (F.col("weight") / F.col("size")).alias("share"))
 
 
+def best_audiences(held: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Give each id its ``held_count`` and the ``audience`` that its topics surprise least."""
+    # Whole numbers add up alike in any order, so equal interests always lead to the same audience.
+    entry = F.struct("audience", (F.col("surprise") * 1000).cast("int").alias("surprise"))
+    by_topic = tastes.groupBy("topic").agg(F.sort_array(F.collect_list(entry))["surprise"].alias("surprises"))
+    totals = F.array(*[F.sum(F.get("surprises", index)) for index in range(AUDIENCES)])
+    return (
+        lookup_join(held, by_topic, "topic")
+        .groupBy("person_id")
+        .agg(totals.alias("totals"), F.count("*").alias("held_count"))
+        .select("person_id", "held_count", F.array_position("totals", F.array_min("totals")).alias("audience"))
+    )
+
+
 def recommendations(interests: DataFrame, count: int) -> DataFrame:
     """Give each id the ``count`` best topics that it does not hold, or all of them if there are fewer."""
-    held = materialize(interests.where(F.col("topic") != "").select("person_id", "topic").distinct(), "interests")
+    held = materialize(held_topics(interests), "interests")
     tastes = materialize(audience_tastes(held).withColumn("surprise", -F.log("share")), "tastes")
     rankings = OrderedGroups.of(tastes, "audience", ["surprise", "topic"]).with_offset(tastes, "rank")
-    fits = held.join(tastes, "topic").groupBy("person_id", "audience").agg(
-        F.sum((F.col("surprise") * 1e6).cast("bigint")).alias("surprise"), F.count("*").alias("held_count")
-    )
     # Even if a person holds only top topics, the first held_count + count ranks leave enough others.
     ranks = F.explode(F.sequence(F.lit(0), F.col("held_count") + count - 1))
     candidates = (
-        top_per_key(fits, "person_id", ["surprise", "audience"], 1)
+        best_audiences(held, tastes)
         .select("person_id", "audience", ranks.alias("rank"))
         .join(rankings.select("audience", "rank", "topic"), ["audience", "rank"])
         .join(held, ["person_id", "topic"], "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from recordnest.catalog import KNOWLEDGE_LINES
 from recordnest.execution import materialize
 from recordnest.operators.keyed import lookup_join
-from recordnest.plans.staff.skill_sets import held_skills
+from recordnest.plans.staff.skill_sets import held_topics
 
 MAX_ITERATIONS = 10
 # Iteration stops once the explained variance grows by less than this share.
@@ -78,7 +78,7 @@ def _nearest(vectors: DataFrame, centres: _Centres) -> DataFrame:
 
 def skill_segments(knowledge: DataFrame, count: int) -> DataFrame:
     """Give every id with a skill its ``skill_count`` and a ``segment`` below ``count``."""
-    held = held_skills(knowledge)
+    held = held_topics(knowledge)
     skill_counts = held.groupBy("person_id").agg(F.count("*").cast("int").alias("skill_count"))
     vectors = materialize(lookup_join(held, skill_counts, "person_id"), "vectors")
     segments, explained = _first_segments(vectors, count), 0.0

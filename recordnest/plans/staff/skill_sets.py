@@ -2,52 +2,31 @@
 
 import math
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import KNOWLEDGE_LINES
 from recordnest.execution import materialize
-from recordnest.operators.keyed import lookup_join
+from recordnest.operators.itemsets import frequent_itemsets
 from recordnest.operators.similarity import similar_pairs
 
 # A set is frequent if at least this many persons, and one in this many, hold it.
 MIN_HOLDERS, ONE_IN = 3, 500
-# A task mines at most this many entries on its own; anything larger is first divided further.
-LOCAL_MINING_LIMIT = 4_000_000
 
 
-def held_skills(knowledge: DataFrame) -> DataFrame:
-    """List each id's distinct non-empty skills, at any level."""
-    return knowledge.where(F.col("topic") != "").select("person_id", "topic").distinct()
+def held_topics(records: DataFrame) -> DataFrame:
+    """List each id's distinct non-empty topics, from knowledge at any level or from interests."""
+    return records.where(F.col("topic") != "").select("person_id", "topic").distinct()
 
 
 def frequent_sets(knowledge: DataFrame, max_size: int) -> DataFrame:
-    """Find the frequent sets of two to ``max_size`` skills, with the number of ids that hold each.
-
-    Each person is a sequence of one item set. Unlike FP-growth, PrefixSpan stops at ``max_size``, so a few
-    persons who share dozens of skills do not make it enumerate every subset of these.
-    """
-    held = materialize(held_skills(knowledge), "skills")
+    """Find the frequent sets of two to ``max_size`` skills, with the number of ids that hold each."""
+    held = materialize(held_topics(knowledge), "skills")
     needed = max(MIN_HOLDERS, math.ceil(held.select("person_id").distinct().count() / ONE_IN))
-    common = held.groupBy("topic").count().where(F.col("count") >= needed)
-    baskets = (
-        lookup_join(held, common, "topic", "left_semi")
-        .groupBy("person_id")
-        .agg(F.collect_list("topic").alias("skills"))
-        .where(F.size("skills") >= 2)
-    )
-    sequences = materialize(baskets.select(F.array("skills").alias("sequence")), "baskets")
-    miner = PrefixSpan(
-        minSupport=(needed - 0.5) / max(sequences.count(), needed),
-        maxPatternLength=max_size,
-        maxLocalProjDBSize=LOCAL_MINING_LIMIT,
-    )
-    skills = F.sort_array(F.flatten("sequence"))
-    return (
-        miner.findFrequentSequentialPatterns(sequences)
-        .where((F.size(skills) >= 2) & (F.col("freq") >= needed))
-        .select(F.array_join(skills, ",").alias("skills"), F.size(skills).alias("set_size"), F.col("freq").alias("person_count"))
+    return frequent_itemsets(held, "person_id", "topic", needed, max_size).select(
+        F.array_join("members", ",").alias("skills"),
+        F.size("members").alias("set_size"),
+        F.col("count").alias("person_count"),
     )
 
 

@@ -1,7 +1,9 @@
 """Tables that change all at once, on any file system."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,17 +30,20 @@ class Commits:
         """Give the number after that of the last finished commit."""
         return max(self.numbers(), default=-1) + 1
 
-    def write(self, number: int, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write ``tables`` as commit ``number`` and return them as stored."""
-        if number in self.numbers():
-            raise ValueError(f"Commit {number} of {self.root} is already finished")
-        stored = write_tables(self._folder(number), tables)
-        mark_complete(self.spark, self._folder(number))
-        return stored
+    @contextmanager
+    def transaction(self) -> Iterator[Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]]:
+        """Yield a function that writes tables into the next commit and returns them as stored.
+
+        Later tables can so be derived from earlier ones. None is visible until the block ends without error.
+        """
+        folder = self._folder(self.next_number())
+        yield partial(write_tables, folder)
+        mark_complete(self.spark, folder)
 
     def append(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write ``tables`` as the next commit and return them as stored."""
-        return self.write(self.next_number(), tables)
+        with self.transaction() as write:
+            return write(tables)
 
     def read(self, table: str, numbers: Sequence[int]) -> DataFrame | None:
         """Read what the given commits hold for a table; ``None`` if no commit is given."""

@@ -25,7 +25,8 @@ def drawing_matches(drawings: DataFrame, loans: DataFrame) -> DataFrame:
     return lookup_join(pairs, arrivals, "loan_id").withColumns({"status": status, "released_at": released_at})
 
 
-def _tables_of(batch: DataFrame, commits: Commits) -> dict[str, DataFrame]:
+def _store(batch: DataFrame, commits: Commits) -> None:
+    """Match the drawings of a batch, and match again the known drawings of its loans."""
     loans = batch.where(F.col("is_loan")).select("loan_id", F.col("received_at").alias("loan_seen"))
     drawings = batch.where(~F.col("is_loan")).drop("is_loan")
     affected = arrived = drawings.where(F.isnotnull("loan_id")).select(*PAIR, F.col("received_at").alias("first_seen"))
@@ -33,7 +34,8 @@ def _tables_of(batch: DataFrame, commits: Commits) -> dict[str, DataFrame]:
         touched = with_key_in(known, arrived, PAIR).unionByName(with_key_in(known, loans, "loan_id"))
         affected = with_earlier(arrived, touched)
     matches = drawing_matches(affected, with_earlier(loans, commits.read_all("loans")))
-    return {**MATCHES.update(commits, matches), "loans": loans, "quarantine": drawings.where(F.isnull("loan_id"))}
+    unmatchable = drawings.where(F.isnull("loan_id"))
+    commits.append({**MATCHES.update(commits, matches), "loans": loans, "quarantine": unmatchable})
 
 
 def match_drawings(spark: SparkSession, loans: str, drawings: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -45,7 +47,7 @@ def match_drawings(spark: SparkSession, loans: str, drawings: str, output: str,
     require_separate(spark, output, loans, drawings)
     loan_rows = stream_table(spark, loans, LOANS.schema, pace).select("loan_id", "received_at", F.lit(True).alias("is_loan"))
     drawing_rows = stream_table(spark, drawings, DRAWINGS.schema, pace).withColumn("is_loan", F.lit(False))
-    return start(drawing_rows.unionByName(loan_rows, allowMissingColumns=True), output, _tables_of, pace)
+    return start(drawing_rows.unionByName(loan_rows, allowMissingColumns=True), output, _store, pace)
 
 
 def stream_waiting_drawings(spark: SparkSession, data_dir: str) -> DataFrame:

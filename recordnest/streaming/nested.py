@@ -4,7 +4,7 @@ A parent's list can grow without limit, so children are kept in tables rather th
 batch adds its records to these and rebuilds, with the batch jobs' own code, only the parents it touches.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,14 @@ FRAGMENTS = KeyedTable("fragments", "id")
 PROFILES = KeyedTable("profiles", "id")
 
 
+def _with_history(arrived: Mapping[str, DataFrame], commits: Commits, key: str) -> Iterator[DataFrame]:
+    """Complete each feed's new records with its earlier ones of every key that any feed has touched."""
+    touched = reduce(DataFrame.unionByName, [records.select(key) for records in arrived.values()])
+    for name, records in arrived.items():
+        earlier = commits.read_all(name)
+        yield records if earlier is None else records.unionByName(with_key_in(earlier, touched, key))
+
+
 def _maintain(
     spark: SparkSession,
     paths: Mapping[Feed, str],
@@ -37,21 +45,17 @@ def _maintain(
     require_separate(spark, output, *paths.values())
     key = next(iter(paths)).fields[0]
 
-    def tables_of(batch: DataFrame, commits: Commits) -> dict[str, DataFrame]:
+    def store(batch: DataFrame, commits: Commits) -> None:
         deliveries = {feed: batch.where(F.col("feed") == feed.name) for feed in paths}
-        arrived = {feed.name: feed.records(lines, ["received_at"]) for feed, lines in deliveries.items()}
-        touched = reduce(DataFrame.unionByName, [records.select(key) for records in arrived.values()])
-
-        def with_history(name: str) -> DataFrame:
-            earlier = commits.read_all(name)
-            return arrived[name] if earlier is None else arrived[name].unionByName(with_key_in(earlier, touched, key))
-
-        parents, *children = map(with_history, arrived)
-        rebuilt = build(greatest_per_key(parents, key, ["received_at"]), *children)
-        return {**arrived, **table.update(commits, rebuilt), "quarantine": screen(deliveries)}
+        records = {feed.name: feed.records(lines, ["received_at"]) for feed, lines in deliveries.items()}
+        with commits.transaction() as write:
+            arrived = write(records)
+            parents, *children = _with_history(arrived, commits, key)
+            rebuilt = build(greatest_per_key(parents, key, ["received_at"]), *children)
+            write({**table.update(commits, rebuilt), "quarantine": screen(deliveries)})
 
     feeds = [stream_lines(spark, path, pace).withColumn("feed", F.lit(feed.name)) for feed, path in paths.items()]
-    return start(reduce(DataFrame.unionByName, feeds), output, tables_of, pace)
+    return start(reduce(DataFrame.unionByName, feeds), output, store, pace)
 
 
 def maintain_counterparty_fragments(

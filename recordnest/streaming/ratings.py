@@ -19,7 +19,7 @@ LATE_AFTER_DAYS = 7
 
 
 def _month_counts(ratings: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    delay = F.datediff(utc_date("received_at"), "valid_from")
+    delay = F.datediff("received_on", "valid_from")
     counted = ratings.select(
         "rating_type",
         F.trunc("valid_from", "month").alias("month_start"),
@@ -39,13 +39,13 @@ def _month_counts(ratings: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
 
 def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Keep the distinct rows that no earlier batch held."""
+    """Keep the distinct rows that no earlier batch held, and add their UTC day of receipt."""
+    rows = batch.withColumn("received_on", utc_date("received_at"))
     if seen is None:
-        return batch.distinct()
-    # A repeat has the same time of receipt, so the scan can skip what lies outside the batch's span.
-    span = batch.agg(F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-    return batch.distinct().subtract(seen.where(F.col("received_at").between(first, last)))
+        return rows.distinct()
+    # A repeat has the same day of receipt, so the scan can skip whatever lies outside the batch's days.
+    first, last = rows.agg(F.min("received_on"), F.max("received_on")).first()
+    return rows.distinct().subtract(seen.where(F.col("received_on").between(first, last)))
 
 
 def _dated_ratings(spark: SparkSession, ratings: str, pace: Pace) -> DataFrame:
@@ -60,12 +60,12 @@ def ingest_ratings(spark: SparkSession, ratings: str, output: str, pace: Pace =
     """
     require_separate(spark, output, ratings)
 
-    def tables_of(lines: DataFrame, _: Commits) -> dict[str, DataFrame]:
+    def store(lines: DataFrame, commits: Commits) -> None:
         delivery = ["file_name", "received_at"]
         records = RATING_LINES.records(lines, delivery).select(*delivery, *RATING_LINES.fields)
-        return {"ratings": records, "quarantine": RATING_LINES.rejects(lines)}
+        commits.append({"ratings": records, "quarantine": RATING_LINES.rejects(lines)})
 
-    return start(stream_lines(spark, ratings, pace), output, tables_of, pace)
+    return start(stream_lines(spark, ratings, pace), output, store, pace)
 
 
 def track_newest_ratings(spark: SparkSession, ratings: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -76,7 +76,11 @@ def track_newest_ratings(spark: SparkSession, ratings: str, output: str, pace: P
     require_separate(spark, output, ratings)
     rows = _dated_ratings(spark, ratings, pace).select(*SERIES, "grade", "valid_from", "received_at")
     newest = greatest_per_key(rows.where(all_present(rows.columns)), SERIES, ["valid_from", "received_at"])
-    return start(newest, output, lambda changed, commits: NEWEST_RATINGS.update(commits, changed), pace, "update")
+
+    def store(changed: DataFrame, commits: Commits) -> None:
+        commits.append(NEWEST_RATINGS.update(commits, changed))
+
+    return start(newest, output, store, pace, mode="update")
 
 
 def count_ratings_by_month(spark: SparkSession, ratings: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -87,11 +91,12 @@ def count_ratings_by_month(spark: SparkSession, ratings: str, output: str, pace:
     """
     require_separate(spark, output, ratings)
 
-    def tables_of(batch: DataFrame, commits: Commits) -> dict[str, DataFrame]:
-        unseen = _unseen(batch, commits.read_all("counted"))
-        return {"counted": unseen, "month_counts": _month_counts(unseen, commits.read_latest("month_counts"))}
+    def store(batch: DataFrame, commits: Commits) -> None:
+        with commits.transaction() as write:
+            unseen = write({"counted": _unseen(batch, commits.read_all("counted"))})["counted"]
+            write({"month_counts": _month_counts(unseen, commits.read_latest("month_counts"))})
 
-    return start(_dated_ratings(spark, ratings, pace), output, tables_of, pace)
+    return start(_dated_ratings(spark, ratings, pace), output, store, pace)
 
 
 def stream_rating_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,16 @@
 """Read folders as streams, and commit each micro-batch exactly once."""
 
-from collections.abc import Callable, Mapping
-from contextlib import nullcontext
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from recordnest.execution import cached
 from recordnest.sinks.commits import Commits
 from recordnest.sources.files import LINES_SCHEMA, with_delivery
 from recordnest.sources.tables import is_table_path
 from recordnest.storage import find, scratch_folder
 
-BatchTables = Callable[[DataFrame, Commits], Mapping[str, DataFrame]]
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,22 +48,25 @@ def stream_lines(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return with_delivery(_reader(spark, pace).text(_watchable(spark, path)), "raw_line")
 
 
-def start(rows: DataFrame, output: str, tables_of: BatchTables, pace: Pace, mode: str = "append") -> StreamingQuery:
-    """Start a stream that stores ``tables_of(batch, earlier commits)`` as the commit of each micro-batch.
+def start(
+    rows: DataFrame, output: str, store: Callable[[DataFrame, Commits], object], pace: Pace, mode: str = "append"
+) -> StreamingQuery:
+    """Start a stream in which ``store(batch, commits)`` adds one commit to ``output`` per micro-batch.
 
     After a stop Spark repeats the last batch under the same number. If its commit is finished it is left as
-    it is, and otherwise it is written anew, so no input is lost or stored twice. An appended batch is cached,
-    since it feeds several tables; in ``update`` mode ``tables_of`` must read the batch only once.
+    it is, and otherwise it is written anew, so no input is lost or stored twice.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
         commits = Commits(batch.sparkSession, output)
-        if number in commits.numbers():
+        due = commits.next_number()
+        if number == due:
+            store(batch, commits)
+        elif number == due - 1:
             # A stateful stream saves its state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        with cached(batch) if mode == "append" else nullcontext():
-            commits.write(number, tables_of(batch, commits))
+        else:
+            raise RuntimeError(f"The checkpoint of {output} is at batch {number}, but its commits are at {due}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)

@@ -20,7 +20,7 @@ from recordnest.plans.counterparties.documents import (
 )
 from recordnest.plans.feeds.conversion import convert_files
 from recordnest.plans.feeds.loading import load_feeds
-from recordnest.plans.loans.documents import export_loans, load_loan_documents
+from recordnest.plans.loans.documents import export_loan_documents, export_loans, load_loan_documents
 from recordnest.plans.staff.profiles import export_profiles, list_profiles
 from recordnest.plans.staff.untyped import list_untyped_interests
 from recordnest.sources.files import read_lines
@@ -188,6 +188,14 @@ def test_exported_loans_load_back(spark, odd_data, deliver, output):
     assert_same_rows(loaded, [(loan_id, xml.count("<drawing>")) for loan_id, xml in exported.items()])
 
 
+def test_loan_documents_hold_the_same_elements_as_the_one_line_export(spark, odd_data, output):
+    tables = LOANS.path(odd_data), DRAWINGS.path(odd_data)
+    fragments = [ElementTree.fromstring(xml) for _, xml in rows_of(export_loans(spark, *tables, output))]
+    export_loan_documents(spark, *tables, output, files=3)
+    elements = [loan for part in Path(output, "documents").glob("part-*") for loan in ElementTree.parse(part).getroot()]
+    assert sorted(ElementTree.tostring(loan).strip() for loan in elements) == sorted(map(ElementTree.tostring, fragments))
+
+
 def test_profiles_match_ids_as_numbers(spark, staff, output):
     ana = (
         "Person(id=1, forename=Ana, surname=Roe, knowledge=[KnowledgeItem(personId=1, name=SQL, level=High)], "

@@ -32,9 +32,10 @@ def test_the_best_covering_period_is_found_for_every_day(spark):
     calendar = [date(2024, 1, 1) + timedelta(days) for days in range(200)] + [date.min, date(1970, 1, 1), date.max]
     starts = [dice.choice(calendar[:200]) for _ in range(150)]
     spans = [(start, start + timedelta(dice.choice([-1, 0, 0, 1, 2, 7, 33]))) for start in starts]
-    periods = [(dice.choice("ab"), *span, dice.randrange(1000)) for span in spans]
+    periods = [(dice.choice("abd"), *span, dice.randrange(1000)) for span in spans]
     periods += [("a", date.min, date.max, 5000), ("b", date(2024, 6, 1), date.max, 300), (None, date.min, date.max, 0)]
     days = [(key, day) for key in ("a", "a", "b", "c", None) for day in [*calendar, None]]
+    days += [("d", day) for day in calendar[::15]]
     expected = set()
     for key, day in days:
         if key and day and (ranks := [rank for k, first, last, rank in periods if k == key and first <= day <= last]):

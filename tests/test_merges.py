@@ -43,15 +43,17 @@ def stopped(monkeypatch):
     return expect_stop
 
 
-def test_a_finished_commit_is_never_rewritten(spark, output):
+def test_readers_see_only_finished_commits(spark, output):
     commits = Commits(spark, output)
     assert commits.read_latest("numbers") is None
     for size in range(1, 12):
         commits.append({"numbers": spark.range(0, size, 1, 1)})
     assert commits.read_latest("numbers").count() == 11
     assert commits.read_all("numbers").count() == 66
-    with pytest.raises(ValueError, match="already finished"):
-        commits.write(3, {"numbers": spark.range(1)})
+    with pytest.raises(InterruptedError), commits.transaction() as write:
+        write({"numbers": spark.range(1)})
+        raise InterruptedError
+    assert commits.read_latest("numbers").count() == 11
 
 
 def test_the_register_survives_repeats_late_deliveries_and_stops(spark, store, deliver, output, stopped):
