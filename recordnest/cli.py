@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from recordnest import plans, streaming
 from recordnest.catalog import feed_named
 from recordnest.sources.delimited import Feed
-from recordnest.streaming.runner import Pace
+from recordnest.sources.streams import Pace
 
 
 def _instant(text: str) -> datetime:
@@ -60,7 +60,6 @@ def _is_command(function: Callable) -> bool:
     return (
         not function.__name__.startswith("_")
         and next(iter(parameters), None) == "spark"
-        and not parameters.keys().isdisjoint({"output", "data_dir", "table"})
         and all(
             option.annotation in OPTIONS and option.kind is not option.VAR_POSITIONAL
             for option in _options_of(function)

@@ -39,7 +39,7 @@ def top_per_key(rows: DataFrame, key: Key, order: Sequence[Column | str], count:
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: Key, how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` aggregated to one row per key.
+    """Join ``rows``, in which a key may be hot, to a ``table`` that was grouped by that key.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle,
     and a table grouped by the join key normally does not. Matching with null-safe equality gives it a

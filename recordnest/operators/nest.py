@@ -139,9 +139,10 @@ def nest_join(
     nested = parents.select(keys).distinct() if hot_parent else parents
     for (name, children), groups in zip(lists.items(), child_groups):
         grouped = _lists(children, name, groups, parents.select(keys).toDF(*groups.keys))
-        nested = nested.join(grouped.toDF(*keys, name), keys, "left")
+        # The lists hold every child and can be far larger than Spark estimates, so they are never broadcast.
+        nested = nested.join(grouped.toDF(*keys, name).hint("merge"), keys, "left")
     if hot_parent:
-        nested = lookup_join(parents, nested, keys)
+        nested = lookup_join(parents, nested.hint("merge"), keys)
     if not keep_absent:
         nested = nested.withColumns({name: or_empty(name) for name in lists})
     return nested.select(columns)

@@ -37,7 +37,7 @@ def _cold_pages(
         .groupBy(*keys, "page", "page_count")
         .agg(children.sorted_list().alias(name))
     )
-    nested = groups.cold_rows(parents).distinct().join(pages, keys, "left")
+    nested = groups.cold_rows(parents).distinct().join(pages.hint("merge"), keys, "left")
     return nested.fillna(1, ["page", "page_count"]).withColumn(name, or_empty(name))
 
 

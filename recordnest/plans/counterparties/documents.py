@@ -6,8 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordnest.catalog import COUNTERPARTY_DOCUMENTS, COUNTERPARTY_ELEMENT, COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
-from recordnest.execution import cached, run_together
+from recordnest.catalog import (
+    COUNTERPARTY_DOCUMENTS,
+    COUNTERPARTY_ELEMENT,
+    COUNTERPARTY_FEEDS,
+    COUNTERPARTY_LINES,
+    RATING_LINES,
+)
+from recordnest.execution import cached, materialize, run_together
 from recordnest.functions.parsing import parse_date
 from recordnest.functions.rendering import render_delimited, render_fields, render_list
 from recordnest.functions.values import or_empty
@@ -158,7 +164,7 @@ def refreshed_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the rating list of every received counterparty element with the delivered ratings."""
     elements = counterparty_elements(COUNTERPARTY_DOCUMENTS.load(spark, data_dir))
     delivered = Children(RATING_LINES.load(spark, data_dir), "counterparty_id", RATING_LINES.fields[1:])
-    counted = elements.withColumn("old_count", F.size("ratings").cast("bigint"))
+    counted = materialize(elements.withColumn("old_count", F.size("ratings").cast("bigint")), "elements")
     return nest_join(counted, "id", {"ratings": delivered.rendered(render_fields, ";")}).select(
         "file_name",
         "position",

@@ -10,15 +10,18 @@ A line looks like this, without the breaks::
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
-from recordnest.execution import cached, materialize
+from recordnest.execution import cached, materialize, run_together
 from recordnest.functions.values import or_empty, utc_date
 from recordnest.functions.xml_writing import first_text, xml_fragment
+from recordnest.operators.keyed import lookup_join, with_key_in
 from recordnest.operators.nest import Children, nest_join
+from recordnest.operators.pages import paged_nest_join
 from recordnest.plans.intake import intake, text_files
 from recordnest.sinks.files import write_lines, write_tables
 from recordnest.sources.documents import DocumentFormat, readable, unreadable
@@ -32,6 +35,7 @@ FRAGMENTS = DocumentFormat(
     schema="""id string, name string, type string,
         ratings struct<rating: array<struct<type: string, grade: string, validFrom: string, validTill: string>>>""",
 )
+IMPORTED_RATINGS = "array<struct<type: string, grade: string, valid_from: string, valid_till: string>>"
 LAST_EXPORT = datetime(2025, 12, 1, tzinfo=UTC)
 MONTH = "delivery_month"
 
@@ -41,8 +45,8 @@ def _rating_elements(ratings: DataFrame) -> Children:
     return Children(tagged, "counterparty_id", list(RATING_TAGS.values())).rendered(xml_fragment, "rating")
 
 
-def _fragment(nested: DataFrame) -> Column:
-    fields = [*COUNTERPARTY_TAGS.values(), "ratings"]
+def _fragment(nested: DataFrame, *further_fields: str) -> Column:
+    fields = [*COUNTERPARTY_TAGS.values(), *further_fields, "ratings"]
     schema = nested.select(fields).schema
     return xml_fragment(F.struct(*fields), schema, "counterparty", rendered=["ratings"]).alias("xml")
 
@@ -54,6 +58,14 @@ def counterparty_fragments(counterparties: DataFrame, ratings: DataFrame, unique
     return nested.select("id", F.size("ratings").cast("bigint").alias("rating_count"), _fragment(nested))
 
 
+def paged_fragments(counterparties: DataFrame, ratings: DataFrame, page_size: int) -> DataFrame:
+    """Render each counterparty row once per page of its sorted ratings, with ``page`` and ``pageCount``."""
+    parents = counterparties.withColumnsRenamed(COUNTERPARTY_TAGS)
+    pages = paged_nest_join(parents, "id", "ratings", _rating_elements(ratings), page_size)
+    paged = lookup_join(parents, pages.withColumnRenamed("page_count", "pageCount").hint("merge"), "id", "inner")
+    return paged.select(_fragment(paged, "page", "pageCount"))
+
+
 def monthly_fragments(counterparties: DataFrame, ratings: DataFrame) -> DataFrame:
     """Render each counterparty row with the ratings whose ``delivery_month`` is not after its own.
 
@@ -83,16 +95,20 @@ def export_counterparties(
     output: str,
     strict: bool = False,
     files: int | None = None,
+    page_size: int | None = None,
 ) -> DataFrame:
     """Export counterparty and rating files to ``output/fragments`` and return what was written.
 
     Bad lines go to ``output/quarantine``; with ``strict`` the first one fails the job instead.
     ``files`` sets the number of text files. A rerun replaces the export.
+
+    A line cannot exceed 2 GB, or some ten million ratings. With ``page_size`` there is no such limit: a
+    counterparty gets as many numbered lines as it needs, each with at most that many ratings.
     """
     paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
     with intake(spark, paths, output, strict) as records:
-        stored = write_lines(counterparty_fragments(*records), "xml", f"{output}/fragments", files)
-    return stored.select(_described())
+        fragments = counterparty_fragments(*records) if page_size is None else paged_fragments(*records, page_size)
+        return write_lines(fragments, "xml", f"{output}/fragments", files).select(_described())
 
 
 def export_counterparty_changes(
@@ -108,8 +124,9 @@ def export_counterparty_changes(
     paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
     with intake(spark, paths, folder, keep=["received_at"]) as records:
         recent = [rows.where(F.col("received_at") >= since).select("counterparty_id") for rows in records]
-        touched = materialize(DataFrame.union(*recent).distinct(), "touched")
-        fragments = counterparty_fragments(*[rows.join(touched, "counterparty_id", "left_semi") for rows in records])
+        touched = [with_key_in(rows, DataFrame.union(*recent), "counterparty_id") for rows in records]
+        stored = run_together(spark, [partial(materialize, rows, "touched") for rows in touched])
+        fragments = counterparty_fragments(*stored)
         return write_lines(fragments, "xml", f"{folder}/fragments").select(_described())
 
 
@@ -159,10 +176,8 @@ def import_counterparty_fragments(spark: SparkSession, fragments: str, output: s
     """
     require_separate(spark, output, fragments)
     with cached(FRAGMENTS.read_fragments(spark, fragments)) as parsed:
-        ratings = F.col("content.ratings.rating").cast(
-            "array<struct<type: string, grade: string, valid_from: string, valid_till: string>>"
-        )
-        records = readable(parsed).select("content.id", "content.name", "content.type", or_empty(ratings).alias("ratings"))
+        ratings = or_empty("content.ratings.rating").cast(IMPORTED_RATINGS).alias("ratings")
+        records = readable(parsed).select("content.id", "content.name", "content.type", ratings)
         return write_tables(output, {"counterparties": records, "quarantine": unreadable(parsed)})["counterparties"]
 
 
@@ -176,6 +191,11 @@ def counterparty_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_counterparties(spark, *inputs, scratch_folder(spark, "export"))
 
 
+def counterparty_xml_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """Export the counterparties in lines of bounded length, for when a rating list outgrows one line."""
+    return export_counterparties(spark, *_archives(data_dir), scratch_folder(spark, "export"), page_size=page_size)
+
+
 def counterparty_delta_export(spark: SparkSession, data_dir: str, since: datetime = LAST_EXPORT) -> DataFrame:
     """Export the counterparties touched since the last export, each with its complete rating list."""
     output = scratch_folder(spark, "changes")

@@ -1,11 +1,11 @@
 """Draw a small but consistent extract of the stored tables for trial runs."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import COUNTERPARTIES, LOANS, RATINGS
+from recordnest.operators.keyed import with_key_in
+from recordnest.operators.stack import stack
 from recordnest.sinks.files import write_tables
 from recordnest.sources.tables import PARQUET_SUFFIX
 from recordnest.storage import require_separate, scratch_folder
@@ -30,15 +30,10 @@ def extract_counterparties(
     require_separate(spark, output, *[table.path(data_dir) for table in ROW_COUNTS])
     chosen = is_chosen("counterparty_id", fraction, seed)
     parents, *children = [table.load(spark, data_dir).where(chosen) for table in ROW_COUNTS]
-    children = [rows.join(parents, "counterparty_id", "left_semi").select(rows.columns) for rows in children]
-    extract = [parents, *children]
+    extract = [parents, *[with_key_in(rows, parents, "counterparty_id") for rows in children]]
     stored = write_tables(output, {table.name + PARQUET_SUFFIX: rows for table, rows in zip(ROW_COUNTS, extract)})
-    marked = [
-        rows.select("counterparty_id", F.lit(name).alias("counts_as"))
-        for name, rows in zip(ROW_COUNTS.values(), stored.values())
-    ]
     counts = [F.count_if(F.col("counts_as") == name).alias(name) for name in ROW_COUNTS.values()]
-    return reduce(DataFrame.unionByName, marked).groupBy("counterparty_id").agg(*counts)
+    return stack("counts_as", dict(zip(ROW_COUNTS.values(), stored.values()))).groupBy("counterparty_id").agg(*counts)
 
 
 def sample_parents_with_children(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def newest_ratings(counterparties: DataFrame, ratings: DataFrame, count: int) ->
         .agg(F.sort_array(F.collect_list(entry))["text"].alias("latest"))
     )
     nested = counterparties.select(KEY).distinct().join(totals, KEY, "left").join(newest, KEY, "left")
-    return nested.select(KEY, or_zero("total_count").alias("total_count"), render_list(or_empty("latest")).alias("latest"))
+    return nested.withColumns({"total_count": or_zero("total_count"), "latest": render_list(or_empty("latest"))})
 
 
 def dossiers(counterparties: DataFrame, ratings: DataFrame, loans: DataFrame, drawings: DataFrame) -> DataFrame:

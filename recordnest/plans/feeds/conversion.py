@@ -10,7 +10,7 @@ from recordnest.functions.rendering import render_csv_field
 from recordnest.plans.intake import intake
 from recordnest.sinks.files import write_lines
 from recordnest.sources.delimited import Feed
-from recordnest.sources.files import read_lines
+from recordnest.sources.files import read_raw_lines
 from recordnest.storage import require_separate, scratch_folder
 
 
@@ -27,7 +27,7 @@ def convert_files(
     line that is written to ``output/lines``.
     """
     require_separate(spark, output, path)
-    records = read_lines(spark, path).select(to_record(F.col("raw_line")).alias("record"))
+    records = read_raw_lines(spark, path).select(to_record(F.col("raw_line")).alias("record"))
     converted = records.where(F.isnotnull("record")).withColumn("line", to_line(F.col("record")))
     write_lines(converted, "line", f"{output}/lines")
     return converted

@@ -1,34 +1,34 @@
 """Look at delivered files before any schema is applied, to see what a load would ignore or refuse."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import COUNTERPARTY_LINES, FEEDS, PERSON_LINES, STAFF_FEEDS
 from recordnest.functions.parsing import parse_integer, split_tokens
+from recordnest.operators.stack import stack
 from recordnest.plans.intake import text_files
 from recordnest.sources.delimited import Feed
-from recordnest.sources.files import read_lines
+from recordnest.sources.files import read_raw_lines
 
 
 def read_tokens(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Read delimited files without a schema: each ``raw_line`` with however many ``tokens`` it has."""
-    return read_lines(spark, path).select("raw_line", split_tokens(F.col("raw_line"), separator).alias("tokens"))
+    return read_raw_lines(spark, path).withColumn("tokens", split_tokens(F.col("raw_line"), separator))
 
 
 def _tokens_by_feed(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
     def tokens(feed: Feed) -> DataFrame:
-        layout = {"feed": F.lit(feed.name), "field_count": F.lit(len(feed.fields))}
-        return read_tokens(spark, feed.path(data_dir), feed.separator).withColumns(layout)
+        lines = read_tokens(spark, feed.path(data_dir), feed.separator)
+        return lines.withColumn("field_count", F.lit(len(feed.fields)))
 
-    return reduce(DataFrame.unionByName, map(tokens, feeds))
+    return stack("feed", {feed.name: tokens(feed) for feed in feeds})
 
 
 def counterparty_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every line of the counterparty files, blank and bad ones included."""
-    return read_lines(spark, *text_files(spark, data_dir, COUNTERPARTY_LINES)).select("raw_line")
+    return read_raw_lines(spark, *text_files(spark, data_dir, COUNTERPARTY_LINES))
 
 
 def counterparty_file_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Load delivered text files into tables, keeping every value exactly as it came."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordnest.catalog import (
     COUNTERPARTY_LINES,
@@ -14,6 +12,7 @@ from recordnest.catalog import (
     RATING_LINES,
     STAFF_FEEDS,
 )
+from recordnest.operators.stack import stack
 from recordnest.plans.intake import intake, text_files
 from recordnest.sinks.files import write_tables
 from recordnest.sources.delimited import Feed
@@ -64,6 +63,4 @@ def load_interests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_person_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three staff feeds and list their tables together, each row marked with its ``feed``."""
-    tables = _load(spark, data_dir, *STAFF_FEEDS)
-    marked = [rows.select(F.lit(name).alias("feed"), "*") for name, rows in tables.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+    return stack("feed", _load(spark, data_dir, *STAFF_FEEDS))

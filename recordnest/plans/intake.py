@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from recordnest.execution import alongside
 from recordnest.sinks.files import write_table
 from recordnest.sources.delimited import Feed, screen
-from recordnest.sources.files import read_lines, unpack_lines
+from recordnest.sources.files import read_lines, read_raw_lines, unpack_lines
 from recordnest.storage import require_separate
 
 
@@ -27,9 +27,10 @@ def intake(
     any bad line. ``keep`` names columns of the lines, such as ``received_at``, to add to the records.
     """
     require_separate(spark, output, *paths.values())
-    deliveries = {feed: read_lines(spark, path) for feed, path in paths.items()}
-    with alongside(spark, partial(write_table, screen(deliveries, strict), f"{output}/quarantine")):
-        yield [feed.records(lines, keep) for feed, lines in deliveries.items()]
+    rejects = screen({feed: read_lines(spark, path) for feed, path in paths.items()}, strict)
+    read = read_lines if keep else read_raw_lines
+    with alongside(spark, partial(write_table, rejects, f"{output}/quarantine")):
+        yield [feed.records(read(spark, path), keep) for feed, path in paths.items()]
 
 
 def text_files(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[str]:

@@ -22,7 +22,8 @@ def current_drawings(drawings: DataFrame) -> DataFrame:
 
 def _listing(current: DataFrame, key: str, label: str, style: RecordStyle) -> DataFrame:
     rows = current.drop("received_at")
-    return rows.select(key, render_record(F.struct(*rows.columns), rows.schema, label, style, MONEY_LABELS).alias("line"))
+    line = render_record(F.struct(*rows.columns), rows.schema, label, style, MONEY_LABELS)
+    return rows.select(key, line.alias("line"))
 
 
 def loan_listing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,7 +88,9 @@ def export_loans(spark: SparkSession, loans: str, drawings: str, output: str, fi
     return stored.select(first_text(F.col("xml"), "id").cast("bigint").alias("loan_id"), "xml")
 
 
-def export_loan_documents(spark: SparkSession, loans: str, drawings: str, output: str, files: int | None = None) -> DataFrame:
+def export_loan_documents(
+    spark: SparkSession, loans: str, drawings: str, output: str, files: int | None = None
+) -> DataFrame:
     """Write the current loans with their drawings to ``output/documents``, under the root ``loans``.
 
     Returns the loans that the files hold, without their drawings. A rerun replaces the documents.
@@ -143,8 +145,8 @@ def loan_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the loan book as complete XML documents and list the loans they hold."""
-    stored = export_loan_documents(spark, LOANS.path(data_dir), DRAWINGS.path(data_dir), scratch_folder(spark, "documents"))
-    return stored.toDF(*LOAN_TAGS)
+    inputs = LOANS.path(data_dir), DRAWINGS.path(data_dir)
+    return export_loan_documents(spark, *inputs, scratch_folder(spark, "documents")).toDF(*LOAN_TAGS)
 
 
 def loan_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:

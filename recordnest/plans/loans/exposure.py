@@ -13,6 +13,7 @@ from recordnest.plans.loans.book import current_drawings, current_loans
 REPORTING_DATE = date(2024, 12, 31)
 FIRST_MONTH, LAST_MONTH = date(2015, 1, 1), date(2025, 12, 1)
 OPEN_MATURITY_YEAR = 9999
+MEASURES = ["drawing_count", "outstanding"]
 TOTAL_TYPE = "decimal(38,2)"
 
 
@@ -58,7 +59,7 @@ def exposure_totals(counterparties: DataFrame, loans: DataFrame, drawings: DataF
         .fillna("unknown", ["counterparty_type"])
         .groupingSets([levels[:depth] for depth in (1, 2, 3)], *levels)
         .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *_totals())
-        .select("depth", *levels, "drawing_count", "outstanding")
+        .select("depth", *levels, *MEASURES)
     )
 
 
@@ -89,7 +90,7 @@ def month_end_balances(drawings: DataFrame, first_month: date, last_month: date)
         return (F.year(day) - first_month.year) * 12 + F.month(day) - first_month.month
 
     def change(month: Column, sign: int) -> Column:
-        return F.struct(month.alias("month"), *[(F.col(name) * sign).alias(name) for name in ("drawing_count", "outstanding")])
+        return F.struct(month.alias("month"), *[(F.col(name) * sign).alias(name) for name in MEASURES])
 
     enters = F.greatest(month_of(F.col("start_date")), F.lit(0))
     leaves = F.least(month_of(F.date_add("end_date", 1)), month_of(F.lit(last_month)) + 1)
@@ -100,16 +101,11 @@ def month_end_balances(drawings: DataFrame, first_month: date, last_month: date)
         .select("currency", F.inline(F.array(change(enters, 1), change(leaves, -1))))
         .groupBy("currency", "month")
         .agg(*_totals())
-        .withColumns(
-            {
-                "drawing_count": F.sum("drawing_count").over(by_month),
-                "outstanding": F.sum("outstanding").over(by_month),
-                "next_change": F.lead("month").over(by_month),
-            }
-        )
+        .withColumns({name: F.sum(name).over(by_month) for name in MEASURES})
+        .withColumn("next_change", F.lead("month").over(by_month))
         .where(F.col("drawing_count") > 0)
         .withColumn("month", F.explode(F.sequence("month", F.col("next_change") - 1)))
-        .select(F.last_day(F.add_months(origin, "month")).alias("month_end"), "currency", "drawing_count", "outstanding")
+        .select(F.last_day(F.add_months(origin, "month")).alias("month_end"), "currency", *MEASURES)
     )
 
 

@@ -21,7 +21,8 @@ WITH amounts AS (
     GROUP BY loan_id
 )
 SELECT loan_id, concat(
-    '<loan><id>', loan_id, '</id>', '<startDate>' || start_date || '</startDate>', '<endDate>' || end_date || '</endDate>',
+    '<loan><id>', loan_id, '</id>',
+    '<startDate>' || start_date || '</startDate>', '<endDate>' || end_date || '</endDate>',
     '<countpartyId>' || replace(counterparty_id, '&', '&amp;').replace('<', '&lt;').replace('>', '&gt;')
         .replace(chr(10), '&#10;').replace(chr(13), '&#13;') || '</countpartyId>',
     granted.element, unused.element, coalesce('<drawings>' || items || '</drawings>', '<drawings/>'), '</loan>') AS xml

@@ -14,5 +14,6 @@ WITH line_lists AS (
     GROUP BY o_custkey
 )
 SELECT c_custkey,
-       concat('Customer(c_custkey=', c_custkey, ', c_name=', coalesce(c_name, 'null'), ', orders=[', items, '])') AS line
+       concat('Customer(c_custkey=', c_custkey, ', c_name=', coalesce(c_name, 'null'),
+              ', orders=[', items, '])') AS line
 FROM customer LEFT JOIN order_lists ON o_custkey = c_custkey

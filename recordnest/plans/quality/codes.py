@@ -42,7 +42,8 @@ def code_list_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_code_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every off-list value in the stored tables, to show which codes or lists need fixing."""
-    values = [coded_values(table.load(spark, data_dir), table.name, domains) for table, domains in CODED_COLUMNS.items()]
-    counts = reduce(DataFrame.unionByName, values).groupBy("field", "domain", "code").agg(F.count("*").alias("row_count"))
+    tables = [coded_values(table.load(spark, data_dir), table.name, CODED_COLUMNS[table]) for table in CODED_COLUMNS]
+    values = reduce(DataFrame.unionByName, tables)
+    counts = values.groupBy("field", "domain", "code").agg(F.count("*").alias("row_count"))
     checked = check_codes(counts, "code", listed_codes(CODE_LISTS.load(spark, data_dir)), F.col("domain"))
     return checked.where(~F.col("is_known")).select("field", "code", "row_count")

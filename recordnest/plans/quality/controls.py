@@ -24,6 +24,7 @@ from recordnest.catalog import (
     STAFF_FEEDS,
 )
 from recordnest.functions.values import or_zero
+from recordnest.operators.stack import stack
 from recordnest.sources.delimited import Feed
 
 # The feeds of each export, its parent feed first. They all begin with the parent's key.
@@ -65,12 +66,14 @@ def repeated_keys(parents: DataFrame, children: DataFrame, key: str) -> DataFram
 def control_totals(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
     """Count the delivered, bad, unmatched and exported lines of each feed of one export, parent feed first."""
     line = F.col("raw_line")
-    keys = [
-        lines.select(F.lit(feed.name).alias("feed"), F.when(F.isnull(feed.problem(line)), feed.values(line)[0]).alias("key"))
+    keys = {
+        feed.name: lines.select(F.when(F.isnull(feed.problem(line)), feed.values(line)[0]).alias("key"))
         for feed, lines in deliveries.items()
-    ]
-    parent, *children = names = [feed.name for feed in deliveries]
-    per_key = reduce(DataFrame.unionByName, keys).groupBy("key").agg(*[F.count_if(F.col("feed") == name).alias(name) for name in names])
+    }
+    names = list(keys)
+    parent, *children = names
+    line_counts = [F.count_if(F.col("feed") == name).alias(name) for name in names]
+    per_key = stack("feed", keys).groupBy("key").agg(*line_counts)
     is_valid, totals = F.isnotnull("key"), []
     for name in names:
         lines = F.col(name)
@@ -88,21 +91,20 @@ def control_totals(deliveries: Mapping[Feed, DataFrame]) -> DataFrame:
 
 def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys of the children that nesting would drop because they have no parent."""
-    reports = [
-        orphan_keys(child.load(spark, data_dir), parent.load(spark, data_dir), key).select(F.lit(child.name).alias("child_table"), "*")
+    reports = {
+        child.name: orphan_keys(child.load(spark, data_dir), parent.load(spark, data_dir), key)
         for child, parent, key in RELATIONS
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    }
+    return stack("child_table", reports)
 
 
 def duplicate_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the parent ids delivered more than once, and how many extra children they put into an export."""
-    reports = []
+    reports = {}
     for parent, *child_feeds in EXPORTS:
-        key = parent.fields[0]
-        children = reduce(DataFrame.unionByName, [feed.load(spark, data_dir).select(key) for feed in child_feeds])
-        reports.append(repeated_keys(parent.load(spark, data_dir), children, key).select(F.lit(parent.name).alias("feed"), "*"))
-    return reduce(DataFrame.unionByName, reports)
+        children = stack("feed", {feed.name: feed.load(spark, data_dir) for feed in child_feeds})
+        reports[parent.name] = repeated_keys(parent.load(spark, data_dir), children, parent.fields[0])
+    return stack("feed", reports)
 
 
 def export_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Examine received XML files before they are loaded. No document, however broken, stops these jobs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +7,7 @@ from pyspark.sql.types import StructType
 from recordnest.catalog import COUNTERPARTY_DOCUMENTS, LOAN_DOCUMENTS
 from recordnest.functions.parsing import parse_date
 from recordnest.functions.xml_parsing import element_paths, parse_xml
+from recordnest.operators.stack import stack
 
 # Where each format keeps its records, seen from the root; a loan document is its own record.
 RECORD_PATHS = {COUNTERPARTY_DOCUMENTS: "counterparty", LOAN_DOCUMENTS: "."}
@@ -47,17 +46,15 @@ def path_inventory(documents: DataFrame) -> DataFrame:
     )
 
 
-def _by_source(reports: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("source"), "*") for name, rows in reports.items()])
-
-
 def xml_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every received counterparty and loan file one verdict."""
-    return _by_source(
-        {kind.name: document_verdicts(kind.documents(spark, data_dir), kind.root, path) for kind, path in RECORD_PATHS.items()}
-    )
+    reports = {
+        kind.name: document_verdicts(kind.documents(spark, data_dir), kind.root, record_path)
+        for kind, record_path in RECORD_PATHS.items()
+    }
+    return stack("source", reports)
 
 
 def xml_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the real structure of the received XML: which paths occur, how often, and which repeat."""
-    return _by_source({kind.name: path_inventory(kind.documents(spark, data_dir)) for kind in RECORD_PATHS})
+    return stack("source", {kind.name: path_inventory(kind.documents(spark, data_dir)) for kind in RECORD_PATHS})

@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import DRAWINGS, LOANS, RATINGS
+from recordnest.operators.stack import stack
 
 FOREIGN_KEYS = {RATINGS: "counterparty_id", LOANS: "counterparty_id", DRAWINGS: "loan_id"}
 PERCENTILES = (50, 90, 99)
@@ -50,16 +50,16 @@ def heavy_keys(keys: DataFrame, share: float) -> DataFrame:
 
 
 def _foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    keys = [
-        table.load(spark, data_dir)
-        .where(F.isnotnull(key))
-        .select(F.lit(table.name).alias("child_table"), F.col(key).cast("string").alias("parent_key"))
+    keys = {
+        table.name: table.load(spark, data_dir).select(F.col(key).cast("string").alias("parent_key"))
         for table, key in FOREIGN_KEYS.items()
-    ]
-    return reduce(DataFrame.unionByName, keys)
+    }
+    return stack("child_table", keys).where(F.isnotnull("parent_key"))
 
 
-def approx_list_size_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def approx_list_size_quantiles(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Estimate the typical and the extreme list sizes of the stored child tables."""
     return size_percentiles(_foreign_keys(spark, data_dir), percentiles)
 

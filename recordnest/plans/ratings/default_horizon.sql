@@ -3,7 +3,8 @@
 WITH RECURSIVE moves AS (
     SELECT rating_type, from_grade, to_grade, share FROM rating_transitions WHERE from_grade <> 'DF'
 ), spread AS (
-    SELECT DISTINCT rating_type, from_grade AS grade, 0 AS reviews, from_grade AS reached, 1::DOUBLE AS chance FROM moves
+    SELECT DISTINCT rating_type, from_grade AS grade, 0 AS reviews, from_grade AS reached, 1::DOUBLE AS chance
+    FROM moves
     UNION ALL
     SELECT s.rating_type, s.grade, s.reviews + 1, coalesce(m.to_grade, s.reached), sum(s.chance * coalesce(m.share, 1))
     FROM spread s LEFT JOIN moves m ON m.rating_type = s.rating_type AND m.from_grade = s.reached

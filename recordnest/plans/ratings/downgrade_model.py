@@ -1,79 +1,82 @@
 """Learn how likely a rating is to be lowered at its next review.
 
-The model is a table of downgrade rates. It starts from the overall rate and refines it by one feature
+The model is a small table of downgrade rates. It starts from the overall rate and refines it by one feature
 after another; a cell with few examples stays close to the coarser rate that it refines.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import RATINGS
 from recordnest.execution import materialize
-from recordnest.functions.rendering import render_delimited
-from recordnest.plans.ratings.history import RATING_KEY, effective_ratings, in_start_order
+from recordnest.functions.values import or_zero
+from recordnest.plans.ratings.history import GRADES, RATING_KEY, effective_ratings, in_start_order
 
 TRAINING_CUTOFF = date(2023, 1, 1)
-# From the most to the least telling. Together they have at most 10 * 4 * 2 * 4 combinations.
-FEATURES = ["grade", "last_move", "reviewed_early", "earlier_move"]
+# Each feature's number of values, from the most to the least telling feature.
+FEATURES = {"grade": len(GRADES), "last_move": 4, "reviewed_early": 2, "earlier_move": 4}
 EARLY_REVIEW_DAYS = 30
 # The coarser rate weighs as much as this many examples.
 PRIOR_EXAMPLES = 30
-UNINFORMED_RATE = 0.5
 
 
-def review_examples(ratings: DataFrame) -> DataFrame:
-    """Describe every effective rating that has a successor, using only its own past as features."""
+def _cell() -> Column:
+    """Number a rating's combination of features, which look only at the rating and those before it."""
     window, notch = in_start_order(), F.col("notch")
     previous, earlier = F.lag(notch).over(window), F.lag(notch, 2).over(window)
+
+    def move(before: Column, after: Column) -> Column:
+        return F.when(after < before, 1).when(after == before, 2).when(after > before, 3).otherwise(0)
+
     days_since_review = F.datediff("valid_from", F.lag("valid_from").over(window))
+    values = {
+        "grade": notch - 1,
+        "last_move": move(previous, notch),
+        "reviewed_early": or_zero((days_since_review < EARLY_REVIEW_DAYS).cast("int")),
+        "earlier_move": move(earlier, previous),
+    }
+    cell = F.lit(0)
+    for feature, size in FEATURES.items():
+        cell = cell * size + values[feature]
+    return cell
+
+
+def review_examples(ratings: DataFrame) -> DataFrame:
+    """Give every effective rating that has a successor its ``cell`` and the outcome of its review."""
     examples = effective_ratings(ratings).select(
         *RATING_KEY,
         "grade",
-        F.signum(notch - previous).alias("last_move"),
-        F.signum(previous - earlier).alias("earlier_move"),
-        (days_since_review < EARLY_REVIEW_DAYS).alias("reviewed_early"),
-        F.lead("valid_from").over(window).alias("reviewed_on"),
-        (F.lead(notch).over(window) > notch).alias("downgraded"),
+        _cell().alias("cell"),
+        F.lead("valid_from").over(in_start_order()).alias("reviewed_on"),
+        (F.lead("notch").over(in_start_order()) > F.col("notch")).alias("downgraded"),
     )
     return examples.where(F.isnotnull("downgraded"))
 
 
-def _cells() -> list[Column]:
-    """Name a row's cells from the coarsest, which holds all rows, to the one that all features set apart."""
-    values = [F.col(feature).cast("string") for feature in FEATURES]
-    return [render_delimited(values[:depth], "/") for depth in range(len(FEATURES) + 1)]
-
-
-def fit_downgrade_rates(training: DataFrame) -> DataFrame:
-    """Give the smoothed downgrade ``rate`` of every ``cell`` that has examples."""
-    counts = training.groupBy(*FEATURES).agg(F.count("*").alias("examples"), F.count_if("downgraded").alias("downgrades"))
-    cells = counts.select(F.array(*_cells()).alias("cells"), "examples", "downgrades").coalesce(1)
-    rate, rates = F.lit(UNINFORMED_RATE), []
-    for depth in range(len(FEATURES) + 1):
-        cell = F.col("cells")[depth]
-        alike, prior = Window.partitionBy(cell), PRIOR_EXAMPLES if depth else 1
-        rate = (F.sum("downgrades").over(alike) + prior * rate) / (F.sum("examples").over(alike) + prior)
-        rates.append(F.struct(cell.alias("cell"), rate.alias("rate")))
-    return cells.select(F.array(*rates).alias("rates")).select(F.inline("rates")).distinct()
-
-
-def with_downgrade_probability(examples: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``probability``: the rate of the row's finest cell that has examples."""
-    scored = examples.withColumn("probability", F.lit(UNINFORMED_RATE))
-    for cell in _cells():
-        scored = scored.withColumn("cell", cell).join(F.broadcast(rates), "cell", "left")
-        scored = scored.withColumn("probability", F.coalesce("rate", "probability")).drop("cell", "rate")
-    return scored
+def fit_downgrade_rates(training: DataFrame) -> np.ndarray:
+    """Give the smoothed downgrade rate of every cell. Only two counts per cell leave the cluster."""
+    counts = np.zeros((2, math.prod(FEATURES.values())))
+    for cell, downgraded, count in training.groupBy("cell", "downgraded").count().collect():
+        counts[int(downgraded), cell] = count
+    kept, lowered = counts.reshape(2, *FEATURES.values())
+    rates = (lowered.sum() + 1) / (counts.sum() + 2)
+    for depth in range(1, len(FEATURES) + 1):
+        finer = tuple(range(depth, len(FEATURES)))
+        examples = (kept + lowered).sum(finer, keepdims=True)
+        rates = (lowered.sum(finer, keepdims=True) + PRIOR_EXAMPLES * rates) / (examples + PRIOR_EXAMPLES)
+    return rates.ravel()
 
 
 def downgrade_backtest(ratings: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the reviews held before ``cutoff`` and score the ratings that start on or after it."""
     examples = materialize(review_examples(ratings), "examples")
     rates = fit_downgrade_rates(examples.where(F.col("reviewed_on") < cutoff))
-    scored = with_downgrade_probability(examples.where(F.col("valid_from") >= cutoff), rates)
-    return scored.select(*RATING_KEY, "grade", "downgraded", "probability")
+    probability = F.get(F.lit(rates), "cell").alias("probability")
+    return examples.where(F.col("valid_from") >= cutoff).select(*RATING_KEY, "grade", "downgraded", probability)
 
 
 def rating_downgrade_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:

@@ -7,6 +7,7 @@ from recordnest.catalog import RATING_LINES, RATINGS
 from recordnest.functions.parsing import parse_date
 from recordnest.functions.values import all_present
 from recordnest.operators.keyed import greatest_per_key
+from recordnest.operators.stack import stack
 from recordnest.plans.intake import intake
 from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.storage import require_separate, scratch_folder
@@ -56,13 +57,15 @@ def merged_history(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     A delivered rating beats a stored one; then the last received wins, then the greatest grade and end.
     ``origin`` is ``stored``, ``inserted`` or ``replaced``.
     """
-    both = delivered.withColumn("is_delivered", F.lit(True)).unionByName(stored.withColumn("is_delivered", F.lit(False)))
+    both = stack("is_delivered", {True: delivered, False: stored})
     winners = both.groupBy(*RATING_KEY).agg(
         F.max(F.struct("is_delivered", "received_at", "grade", "valid_till")).alias("winner"),
         F.bool_and("is_delivered").alias("is_new"),
     )
     origin = F.when(F.col("is_new"), "inserted").when(F.col("winner.is_delivered"), "replaced").otherwise("stored")
-    return winners.select(*RATING_KEY, "winner.grade", "winner.valid_till", origin.alias("origin"), "winner.received_at")
+    return winners.select(
+        *RATING_KEY, "winner.grade", "winner.valid_till", origin.alias("origin"), "winner.received_at"
+    )
 
 
 def merge_ratings(spark: SparkSession, history: str, ratings: str, output: str) -> DataFrame:

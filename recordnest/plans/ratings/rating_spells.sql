@@ -4,7 +4,8 @@ WITH steps AS (
                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS step
     FROM effective_ratings
 ), numbered AS (
-    SELECT *, count(*) FILTER (step > 1) OVER (PARTITION BY counterparty_id, rating_type, grade ORDER BY valid_from) AS spell
+    SELECT *,
+           count(*) FILTER (step > 1) OVER (PARTITION BY counterparty_id, rating_type, grade ORDER BY valid_from) AS spell
     FROM steps
 )
 SELECT counterparty_id, rating_type, grade,

@@ -8,7 +8,8 @@ WITH RECURSIVE held AS (
     SELECT person_id, list_append(members, topic)
     FROM holders JOIN held USING (person_id)
     WHERE len(members) < 4 AND topic > coalesce(members[-1], '')
-    QUALIFY count(*) OVER (PARTITION BY members, topic) >= greatest(3, (SELECT count(DISTINCT person_id) FROM held) / 500)
+    QUALIFY count(*) OVER (PARTITION BY members, topic)
+            >= greatest(3, (SELECT count(DISTINCT person_id) FROM held) / 500)
 )
 SELECT array_to_string(members, ',') AS skills, len(members)::INTEGER AS set_size, count(*) AS person_count
 FROM holders

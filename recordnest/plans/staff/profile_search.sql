@@ -6,6 +6,7 @@ WITH coverage AS (
     GROUP BY person_id
 )
 SELECT DISTINCT person_id, forename, surname, len(covered)::INTEGER AS covered_count,
-       list_filter(['Ledgerix', 'Quorvel', 'Tabulorn'], lambda skill: NOT list_contains(covered, skill))[1] AS missing_skill
+       list_filter(['Ledgerix', 'Quorvel', 'Tabulorn'],
+                   lambda skill: NOT list_contains(covered, skill))[1] AS missing_skill
 FROM load_persons JOIN coverage USING (person_id)
 WHERE len(covered) >= 2

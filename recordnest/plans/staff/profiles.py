@@ -24,7 +24,9 @@ def _nest(persons: DataFrame, knowledge: Children, interests: DataFrame, unique_
     return nest_join(parents, "id", lists, unique_parents=unique_ids)
 
 
-def typed_profiles(persons: DataFrame, knowledge: DataFrame, interests: DataFrame, unique_ids: bool = False) -> DataFrame:
+def typed_profiles(
+    persons: DataFrame, knowledge: DataFrame, interests: DataFrame, unique_ids: bool = False
+) -> DataFrame:
     """Give each person row its ``knowledge`` as records of name and level, and its ``interests`` as texts."""
     items = Children(knowledge.withColumnsRenamed(KNOWLEDGE_FIELDS), "personId", ["name", "level"])
     return _nest(persons, items, interests, unique_ids)

@@ -5,6 +5,7 @@ joins the audience under which their interests are most likely, and is offered t
 that they lack. Persons are never compared with each other, and neither are one person's topics.
 """
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,25 +25,31 @@ PRIOR_INTERESTS = 400
 TYPICAL_INTERESTS = 20
 
 
-def audience_tastes(held: DataFrame) -> DataFrame:
-    """Give every topic its smoothed ``share`` of the interests of each ``audience``."""
-    popular = held.groupBy("topic").count().orderBy(F.desc("count"), "topic").take(AUDIENCES)
-    audience = F.array_position(F.lit([row.topic for row in popular]).cast("array<string>"), F.col("topic"))
+def _observed_interests(held: DataFrame, popular: Sequence[str]) -> DataFrame:
+    """Count every interest towards each ``audience`` that its holder belongs to."""
+    audience = F.array_position(F.lit(list(popular)).cast("array<string>"), F.col("topic"))
     members = held.groupBy("person_id").agg(
         F.collect_list(F.when(audience > 0, audience)).alias("audiences"),
         F.least(TYPICAL_INTERESTS / F.count("*"), F.lit(1.0)).alias("weight"),
     )
-    observed = lookup_join(held, members, "person_id").select("topic", "weight", F.explode("audiences").alias("audience"))
-    expected = held.groupBy("topic").count().select(
+    return lookup_join(held, members, "person_id").select("topic", "weight", F.explode("audiences").alias("audience"))
+
+
+def audience_tastes(held: DataFrame) -> DataFrame:
+    """Give every topic its ``surprise`` to each ``audience``: minus the log of its smoothed share of interests."""
+    holders = held.groupBy("topic").count()
+    popular = [row.topic for row in holders.orderBy(F.desc("count"), "topic").take(AUDIENCES)]
+    prior = holders.select(
         "topic",
         (PRIOR_INTERESTS * F.col("count") / held.count()).alias("weight"),
         F.explode(F.sequence(F.lit(1), F.lit(len(popular)))).alias("audience"),
     )
     # Decimal sums do not depend on the order of their terms, so reruns rank ties alike.
-    total = F.sum(F.col("weight").cast("decimal(28,15)"))
-    weights = observed.unionByName(expected).groupBy("audience", "topic").agg(total.alias("weight"))
-    sizes = weights.groupBy("audience").agg(F.sum("weight").cast("double").alias("size"))
-    return weights.join(F.broadcast(sizes), "audience").select("audience", "topic", (F.col("weight") / F.col("size")).alias("share"))
+    total = F.sum(F.col("weight").cast("decimal(28,15)")).alias("weight")
+    weights = _observed_interests(held, popular).unionByName(prior).groupBy("audience", "topic").agg(total)
+    sizes = weights.groupBy("audience").agg(F.sum("weight").alias("size"))
+    surprise = (F.log("size") - F.log("weight")).alias("surprise")
+    return weights.join(F.broadcast(sizes), "audience").select("audience", "topic", surprise)
 
 
 def best_audiences(held: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -62,7 +69,7 @@ def best_audiences(held: DataFrame, tastes: DataFrame) -> DataFrame:
 def recommendations(interests: DataFrame, count: int) -> DataFrame:
     """Give each id the ``count`` best topics that it does not hold, or all of them if there are fewer."""
     held = materialize(held_topics(interests), "interests")
-    tastes = materialize(audience_tastes(held).withColumn("surprise", -F.log("share")), "tastes")
+    tastes = materialize(audience_tastes(held), "tastes")
     rankings = OrderedGroups.of(tastes, "audience", ["surprise", "topic"]).with_offset(tastes, "rank")
     # Even if a person holds only top topics, the first held_count + count ranks leave enough others.
     ranks = F.explode(F.sequence(F.lit(0), F.col("held_count") + count - 1))

@@ -7,7 +7,7 @@ do poorly on vectors this sparse; the segments start from the most telling skill
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import KNOWLEDGE_LINES
@@ -45,12 +45,17 @@ def _first_segments(vectors: DataFrame, count: int) -> DataFrame:
 
 
 def _centres(vectors: DataFrame, segments: DataFrame, count: int) -> _Centres:
-    def per_segment(exponent: float) -> list:
-        value = F.pow("skill_count", exponent)
-        return [F.sum(F.when(F.col("segment") == segment, value).otherwise(0.0)) for segment in range(count)]
+    """Add up each segment's vectors. Their squared coordinates add up to the number of its members."""
 
-    members = lookup_join(vectors, segments.drop("skill_count"), "person_id")
-    sums = members.groupBy("topic").agg(F.array(*per_segment(-0.5)).alias("sums"), F.array(*per_segment(-1.0)).alias("shares"))
+    def per_segment(value: Column) -> Column:
+        return F.array(*[F.sum(F.when(F.col("segment") == segment, value).otherwise(0.0)) for segment in range(count)])
+
+    coordinate = F.pow("skill_count", -0.5)
+    sums = (
+        lookup_join(vectors, segments.drop("skill_count"), "person_id")
+        .groupBy("topic")
+        .agg(per_segment(coordinate).alias("sums"), per_segment(coordinate * coordinate).alias("shares"))
+    )
     sums = materialize(sums, "centres")
     totals = (
         sums.select(F.posexplode(F.arrays_zip("sums", "shares")).alias("segment", "skill"))

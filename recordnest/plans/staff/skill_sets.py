@@ -42,6 +42,8 @@ def frequent_skill_sets(spark: SparkSession, data_dir: str, max_size: int = 4) -
     return frequent_sets(KNOWLEDGE_LINES.load(spark, data_dir), max_size)
 
 
-def similar_person_profiles(spark: SparkSession, data_dir: str, threshold: float = 0.8, min_skills: int = 5) -> DataFrame:
+def similar_person_profiles(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, min_skills: int = 5
+) -> DataFrame:
     """Find pairs of persons with nearly the same skills, who could stand in for each other."""
     return stand_ins(KNOWLEDGE_LINES.load(spark, data_dir), threshold, min_skills)

@@ -48,7 +48,9 @@ def spelling_conflicts(person_lines: DataFrame, interest_lines: DataFrame) -> Da
     )
 
 
-def list_untyped_interests(spark: SparkSession, persons: str, interests: str, output: str, strict: bool = False) -> DataFrame:
+def list_untyped_interests(
+    spark: SparkSession, persons: str, interests: str, output: str, strict: bool = False
+) -> DataFrame:
     """Return two lines per person line: the keyed tokens (``person``) and the same with interests (``joined``).
 
     Only the bad lines are written, to ``output/quarantine``; with ``strict`` the first one fails the job.

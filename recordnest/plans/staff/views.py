@@ -25,7 +25,8 @@ def blank_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knowledge_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the whole knowledge records of each id, whether or not a person bears it."""
-    return group_lists(Children(KNOWLEDGE_LINES.load(spark, data_dir), "person_id", KNOWLEDGE_LINES.fields), "knowledge")
+    records = Children(KNOWLEDGE_LINES.load(spark, data_dir), "person_id", KNOWLEDGE_LINES.fields)
+    return group_lists(records, "knowledge")
 
 
 def interests_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +69,5 @@ def unkeyed_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each profile as one line of XML, with a wrapper element around each of its lists."""
     profiles = typed_profiles(*_feeds(spark, data_dir))
-    return profiles.select("id", xml_fragment(F.struct(*profiles.columns), profiles.schema, "person", ITEM_TAGS).alias("xml"))
+    xml = xml_fragment(F.struct(*profiles.columns), profiles.schema, "person", ITEM_TAGS)
+    return profiles.select("id", xml.alias("xml"))

@@ -1,6 +1,7 @@
 """Tables that change all at once, on any file system."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -13,10 +14,10 @@ from recordnest.storage import complete_partitions, find, mark_complete
 
 @dataclass(frozen=True)
 class Commits:
-    """A folder of numbered commits, ``commit=N/TABLE``, for one writer at a time.
+    """A folder of numbered commits, ``commit=NUMBER-ATTEMPT/TABLE``, for one writer at a time.
 
-    A commit counts only once its marker exists, and the marker is written last. A stopped run is thus
-    invisible to readers and is replaced by the next one. Finished commits are never changed or removed.
+    Every attempt writes to a new folder and marks it last, and only marked folders count. Whatever a stopped
+    run has written thus stays invisible. Nothing is ever changed or removed.
     """
 
     spark: SparkSession
@@ -24,11 +25,11 @@ class Commits:
 
     def numbers(self) -> list[int]:
         """List the finished commits, oldest first."""
-        return sorted(map(int, complete_partitions(self.spark, self.root, "commit")))
+        return sorted(self._folders())
 
     def next_number(self) -> int:
         """Give the number after that of the last finished commit."""
-        return max(self.numbers(), default=-1) + 1
+        return max(self._folders(), default=-1) + 1
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]]:
@@ -36,8 +37,11 @@ class Commits:
 
         Later tables can so be derived from earlier ones. None is visible until the block ends without error.
         """
-        folder = self._folder(self.next_number())
+        number = self.next_number()
+        folder = f"{self.root}/commit={number:06}-{uuid.uuid4().hex[:12]}"
         yield partial(write_tables, folder)
+        if self.next_number() != number:
+            raise RuntimeError(f"Another writer has finished commit {number} of {self.root} in the meantime")
         mark_complete(self.spark, folder)
 
     def append(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -45,22 +49,23 @@ class Commits:
         with self.transaction() as write:
             return write(tables)
 
-    def read(self, table: str, numbers: Sequence[int]) -> DataFrame | None:
-        """Read what the given commits hold for a table; ``None`` if no commit is given."""
-        paths = [f"{self._folder(number)}/{table}" for number in numbers]
+    def read(self, table: str, numbers: Iterable[int]) -> DataFrame | None:
+        """Read what the given commits hold for a table; ``None`` if none of them has it."""
+        folders = self._folders()
+        paths = [entry.path for number in numbers for entry in find(self.spark, f"{folders[number]}/{table}")]
         return self.spark.read.option("recursiveFileLookup", True).parquet(*paths) if paths else None
 
     def read_latest(self, table: str) -> DataFrame | None:
-        """Read a table that each commit replaces; ``None`` before the first commit."""
+        """Read a table that each commit replaces."""
         return self.read(table, self.numbers()[-1:])
 
     def read_all(self, table: str) -> DataFrame | None:
-        """Read a table that commits add to; ``None`` if none has done so yet."""
-        holders = {entry.path.split("/")[-2] for entry in find(self.spark, f"{self.root}/commit=*/{table}")}
-        return self.read(table, [number for number in self.numbers() if f"commit={number}" in holders])
+        """Read a table that commits add to."""
+        return self.read(table, self.numbers())
 
-    def _folder(self, number: int) -> str:
-        return f"{self.root}/commit={number}"
+    def _folders(self) -> dict[int, str]:
+        names = complete_partitions(self.spark, self.root, "commit")
+        return {int(name.partition("-")[0]): f"{self.root}/commit={name}" for name in names}
 
 
 def with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:

@@ -40,6 +40,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_delivery(spark.read.text(path), "raw_line")
 
 
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read only ``raw_line``. A text scan that was once asked for file details copies them into every row."""
+    if is_table_path(path):
+        return read_lines(spark, path).select("raw_line")
+    return spark.read.text(path).select(F.col("value").alias("raw_line"))
+
+
 def _empty_documents(spark: SparkSession, path: str) -> DataFrame:
     """List the files of zero bytes. Spark finds but never scans them, so they would escape quarantine."""
     scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
@@ -63,7 +70,7 @@ def unpack_lines(spark: SparkSession, *archives: str) -> list[str]:
 
     def unpack(archive: str) -> str:
         folder = f"{scratch_folder(spark, 'unpacked')}/lines"
-        read_lines(spark, archive).select("raw_line").write.text(folder)
+        read_raw_lines(spark, archive).write.text(folder)
         return folder
 
     return run_together(spark, [partial(unpack, archive) for archive in archives])

@@ -77,17 +77,16 @@ def require_separate(spark: SparkSession, output: str, *inputs: str) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, which every executor can reach.
+    """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    It lies in the folder named by ``spark.checkpoint.dir``. Only a session that runs on a single
-    machine may leave that unset, and is then given a temporary folder.
+    Only a session that runs on a single machine may have no checkpoint folder; it is given a temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if configured is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="recordnest-"))
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="recordnest-"))
     return context.getCheckpointDir()
 
 

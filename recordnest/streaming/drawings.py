@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from recordnest.catalog import DRAWINGS, LOANS
 from recordnest.operators.keyed import lookup_join, with_key_in
+from recordnest.operators.stack import stack
 from recordnest.sinks.commits import Commits, with_earlier
+from recordnest.sources.streams import CATCH_UP, Pace, stream_table
 from recordnest.storage import require_separate
 from recordnest.streaming.keyed_table import KeyedTable
-from recordnest.streaming.runner import Pace, drain, start, stream_table
+from recordnest.streaming.runner import drain, start
 
 PAIR = ["drawing_id", "loan_id"]
 MATCHES = KeyedTable("matches", PAIR)
@@ -38,16 +40,18 @@ def _store(batch: DataFrame, commits: Commits) -> None:
     commits.append({**MATCHES.update(commits, matches), "loans": loans, "quarantine": unmatchable})
 
 
-def match_drawings(spark: SparkSession, loans: str, drawings: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def match_drawings(
+    spark: SparkSession, loans: str, drawings: str, output: str, pace: Pace = CATCH_UP
+) -> StreamingQuery:
     """Keep ``MATCHES`` at one row per drawing and loan id, with its ``status`` and time of release.
 
     A drawing is ``waiting`` without its loan, ``held`` if the loan came after it and otherwise ``direct``.
     Drawings that name no loan go to the table ``quarantine``.
     """
     require_separate(spark, output, loans, drawings)
-    loan_rows = stream_table(spark, loans, LOANS.schema, pace).select("loan_id", "received_at", F.lit(True).alias("is_loan"))
-    drawing_rows = stream_table(spark, drawings, DRAWINGS.schema, pace).withColumn("is_loan", F.lit(False))
-    return start(drawing_rows.unionByName(loan_rows, allowMissingColumns=True), output, _store, pace)
+    loan_rows = stream_table(spark, loans, LOANS.schema, pace).select("loan_id", "received_at")
+    drawing_rows = stream_table(spark, drawings, DRAWINGS.schema, pace)
+    return start(stack("is_loan", {False: drawing_rows, True: loan_rows}), output, _store, pace)
 
 
 def stream_waiting_drawings(spark: SparkSession, data_dir: str) -> DataFrame:

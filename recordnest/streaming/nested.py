@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordnest.catalog import COUNTERPARTY_FEEDS, STAFF_FEEDS
+from recordnest.execution import materialize
 from recordnest.operators.keyed import greatest_per_key, with_key_in
+from recordnest.operators.stack import stack
 from recordnest.plans.counterparties.export import counterparty_fragments
 from recordnest.plans.staff.profiles import typed_profiles
 from recordnest.sinks.commits import Commits
 from recordnest.sources.delimited import Feed, screen
+from recordnest.sources.streams import CATCH_UP, Pace, stream_lines
 from recordnest.storage import require_separate
 from recordnest.streaming.keyed_table import KeyedTable
-from recordnest.streaming.runner import Pace, drain, start, stream_lines
+from recordnest.streaming.runner import drain, start
 
 FRAGMENTS = KeyedTable("fragments", "id")
 PROFILES = KeyedTable("profiles", "id")
@@ -29,8 +32,9 @@ def _with_history(arrived: Mapping[str, DataFrame], commits: Commits, key: str)
     """Complete each feed's new records with its earlier ones of every key that any feed has touched."""
     touched = reduce(DataFrame.unionByName, [records.select(key) for records in arrived.values()])
     for name, records in arrived.items():
-        earlier = commits.read_all(name)
-        yield records if earlier is None else records.unionByName(with_key_in(earlier, touched, key))
+        if (earlier := commits.read_all(name)) is not None:
+            records = records.unionByName(materialize(with_key_in(earlier, touched, key), "touched"))
+        yield records
 
 
 def _maintain(
@@ -54,12 +58,12 @@ def _maintain(
             rebuilt = build(greatest_per_key(parents, key, ["received_at"]), *children)
             write({**table.update(commits, rebuilt), "quarantine": screen(deliveries)})
 
-    feeds = [stream_lines(spark, path, pace).withColumn("feed", F.lit(feed.name)) for feed, path in paths.items()]
-    return start(reduce(DataFrame.unionByName, feeds), output, store, pace)
+    lines = stack("feed", {feed.name: stream_lines(spark, path, pace) for feed, path in paths.items()})
+    return start(lines, output, store, pace)
 
 
 def maintain_counterparty_fragments(
-    spark: SparkSession, counterparties: str, ratings: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, counterparties: str, ratings: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep ``FRAGMENTS`` at one XML fragment per id: its latest counterparty line with all its ratings.
 
@@ -70,7 +74,7 @@ def maintain_counterparty_fragments(
 
 
 def maintain_profiles(
-    spark: SparkSession, persons: str, knowledge: str, interests: str, output: str, pace: Pace = Pace()
+    spark: SparkSession, persons: str, knowledge: str, interests: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep ``PROFILES`` at one profile per id: its latest person line with all its knowledge and interests.
 
@@ -82,9 +86,11 @@ def maintain_profiles(
 
 def stream_counterparty_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the counterparty and rating feeds and return the current fragment of each counterparty."""
-    return FRAGMENTS.read(drain(spark, maintain_counterparty_fragments, *[feed.path(data_dir) for feed in COUNTERPARTY_FEEDS]))
+    inputs = [feed.path(data_dir) for feed in COUNTERPARTY_FEEDS]
+    return FRAGMENTS.read(drain(spark, maintain_counterparty_fragments, *inputs))
 
 
 def stream_person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three staff feeds and return the current profile of each person."""
-    return PROFILES.read(drain(spark, maintain_profiles, *[feed.path(data_dir) for feed in STAFF_FEEDS]))
+    inputs = [feed.path(data_dir) for feed in STAFF_FEEDS]
+    return PROFILES.read(drain(spark, maintain_profiles, *inputs))

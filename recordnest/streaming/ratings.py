@@ -10,9 +10,10 @@ from recordnest.functions.values import all_present, utc_date
 from recordnest.operators.keyed import greatest_per_key
 from recordnest.plans.ratings.history import SERIES
 from recordnest.sinks.commits import Commits, with_earlier
+from recordnest.sources.streams import CATCH_UP, Pace, stream_lines, stream_table
 from recordnest.storage import require_separate
 from recordnest.streaming.keyed_table import KeyedTable
-from recordnest.streaming.runner import Pace, drain, start, stream_lines, stream_table
+from recordnest.streaming.runner import drain, start
 
 NEWEST_RATINGS = KeyedTable("newest_ratings", SERIES)
 LATE_AFTER_DAYS = 7
@@ -49,11 +50,11 @@ def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
 
 
 def _dated_ratings(spark: SparkSession, ratings: str, pace: Pace) -> DataFrame:
-    rows = stream_table(spark, ratings, RATINGS.schema, pace)
-    return rows.withColumn("valid_from", parse_date(F.col("valid_from"))).where(all_present(["rating_type", "valid_from"]))
+    rows = stream_table(spark, ratings, RATINGS.schema, pace).withColumn("valid_from", parse_date(F.col("valid_from")))
+    return rows.where(all_present(["rating_type", "valid_from"]))
 
 
-def ingest_ratings(spark: SparkSession, ratings: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def ingest_ratings(spark: SparkSession, ratings: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Append each line of arriving rating files, exactly once, to the table ``ratings`` or ``quarantine``.
 
     Read them with ``Commits(spark, output).read_all(name)``.
@@ -68,7 +69,7 @@ def ingest_ratings(spark: SparkSession, ratings: str, output: str, pace: Pace =
     return start(stream_lines(spark, ratings, pace), output, store, pace)
 
 
-def track_newest_ratings(spark: SparkSession, ratings: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def track_newest_ratings(spark: SparkSession, ratings: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep ``NEWEST_RATINGS`` at the rating with the latest start of each counterparty and agency.
 
     Ties go to the last received, then to the greatest grade. The state is one small row per series.
@@ -83,7 +84,7 @@ def track_newest_ratings(spark: SparkSession, ratings: str, output: str, pace: P
     return start(newest, output, store, pace, mode="update")
 
 
-def count_ratings_by_month(spark: SparkSession, ratings: str, output: str, pace: Pace = Pace()) -> StreamingQuery:
+def count_ratings_by_month(spark: SparkSession, ratings: str, output: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each agency's count of ratings, and of late ones, per month of their start.
 
     Read the counts with ``Commits(spark, output).read_latest("month_counts")``. A re-sent row counts once

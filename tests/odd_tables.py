@@ -16,7 +16,8 @@ TEXT, TIME = pa.string(), pa.timestamp("us", "UTC")
 MONEY = pa.struct([("amount", pa.decimal128(18, 2)), ("currency", TEXT)])
 
 IDS = ["HOT"] * 6 + ["", "007", "7", "a", "A", "a ", "B&<5>", "ｚ0", "𝔘"]
-NAMES = ["Oak", "oak ", " OAK", "Oak  &\tAsh", "oak & ash", "", " ", 'Elm, "Fir"', "<b>&amp;]]>", "Ölm", "ölm", "ｚ", "𝔘"]
+NAMES = ["Oak", "oak ", " OAK", "Oak  &\tAsh", "oak & ash", "", " ", 'Elm, "Fir"', "<b>&amp;]]>"]
+NAMES += ["Ölm", "ölm", "ｚ", "𝔘"]
 TYPES = ["Bank", "bank", "Farm & Craft", "none", ""]
 AGENCIES = ["North"] * 3 + ["north", "Öst", ""]
 GRADES = ["P1", "P2", "S1", "S1", "W3", "DF", "DF", "df", "P1 ", ""]
@@ -93,7 +94,8 @@ class _Dice(random.Random):
             return self.element(tag, [self.element("amount", XML_AMOUNTS) + self.element("currency", XML_TEXTS)])
 
         def dated() -> str:
-            return self.element("id", XML_NUMBERS) + self.element("startDate", DAY_TEXTS) + self.element("endDate", DAY_TEXTS)
+            pools = {"id": XML_NUMBERS, "startDate": DAY_TEXTS, "endDate": DAY_TEXTS}
+            return "".join(self.element(tag, pool) for tag, pool in pools.items())
 
         drawings = self.listed("drawings", "drawing", lambda: dated() + money("outstanding"))
         return drawings + dated() + self.element("countpartyId", XML_IDS) + money("committment") + money("undrawn")

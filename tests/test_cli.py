@@ -8,8 +8,9 @@ from tests.support import rows_of, written_lines
 
 
 def test_jobs_streams_and_queries_are_commands_but_helpers_are_not():
-    assert commands().keys() >= {"export_counterparties", "gate_files", "maintain_profiles", "rating_spells", "check_column"}
-    assert commands().keys().isdisjoint({"intake", "text_files", "drain", "stream_table", "counterparty_fragments"})
+    names = commands().keys()
+    assert names >= {"export_counterparties", "gate_files", "maintain_profiles", "rating_spells", "check_column"}
+    assert names.isdisjoint({"intake", "text_files", "drain", "stream_table", "counterparty_fragments"})
     assert "export_counterparties" in build_parser().format_help()
 
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import pandas as pd
 import pytest
@@ -66,7 +67,7 @@ def test_list_size_percentiles_have_nearly_the_right_rank(spark, request, folder
     data_dir = request.getfixturevalue(folder)
     sizes = {table: sorted(counts.values()) for table, counts in list_sizes(data_dir)}
     rows = rows_of(approx_list_size_quantiles(spark, data_dir))
-    assert sorted(row[:2] for row in rows) == [(table, percentile) for table in sorted(sizes) for percentile in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == sorted(product(sizes, (50, 90, 99)))
     for table, percentile, size, key_count, max_size in rows:
         assert (key_count, max_size) == (len(sizes[table]), sizes[table][-1])
         ranks = [rank for rank, other in enumerate(sizes[table], 1) if other == size]
@@ -126,7 +127,8 @@ def test_predicted_types_depend_on_the_name_alone(spark, odd_data):
 def test_the_downgrade_model_beats_plain_rates_on_later_ratings(spark, sample_data):
     examples = sql_rows(
         sample_data,
-        f"""SELECT counterparty_id, rating_type, valid_from, grade, lead(notch) OVER w > notch, lead(valid_from) OVER w AS next
+        f"""SELECT counterparty_id, rating_type, valid_from, grade,
+                   lead(notch) OVER w > notch, lead(valid_from) OVER w AS next
             FROM ({named_sql("effective_ratings")})
             WINDOW w AS (PARTITION BY counterparty_id, rating_type ORDER BY valid_from) QUALIFY next IS NOT NULL""",
     )
@@ -136,7 +138,8 @@ def test_the_downgrade_model_beats_plain_rates_on_later_ratings(spark, sample_da
     *_, grades, outcomes, chances = map(pd.Series, zip(*scored))
     assert chances.between(0, 1).all()
     assert ((chances - outcomes) ** 2).mean() < 0.9 * ((training.downgraded.mean() - outcomes) ** 2).mean()
-    assert roc_area(outcomes, chances) > roc_area(outcomes, grades.map(training.groupby("grade").downgraded.mean())) + 0.05
+    rates_per_grade = grades.map(training.groupby("grade").downgraded.mean())
+    assert roc_area(outcomes, chances) > roc_area(outcomes, rates_per_grade) + 0.05
 
 
 def test_the_downgrade_model_does_not_look_ahead(spark, sample_data):
@@ -164,7 +167,8 @@ def test_recommendations_are_complete_and_beat_popularity(spark, request, folder
         assert all(topic in holders and topic not in topics for topic in suggested[person])
     if folder == "large_data":
         popular = sorted(holders, key=lambda topic: (-holders[topic], topic))
-        later = {person: topics - held[person] for person, topics in topic_sets(data_dir, "interest_lines").items() if person in held}
+        ever = topic_sets(data_dir, "interest_lines")
+        later = {person: ever[person] - topics for person, topics in held.items()}
         hits = sum(not new.isdisjoint(suggested[person]) for person, new in later.items())
         baseline = sum(
             not new.isdisjoint([topic for topic in popular[: len(held[person]) + 10] if topic not in held[person]][:10])
@@ -195,7 +199,8 @@ def test_segments_explain_the_skills(spark, any_data):
 def test_many_shared_skills_do_not_enumerate_every_subset(spark):
     rows = [(person, f"skill {number}") for person in range(3) for number in range(30)]
     found = frequent_sets(spark.createDataFrame(rows, "person_id int, topic string"), max_size=4)
-    assert_same_rows(found.groupBy("set_size", "person_count").count(), [(size, 3, math.comb(30, size)) for size in (2, 3, 4)])
+    expected = [(size, 3, math.comb(30, size)) for size in (2, 3, 4)]
+    assert_same_rows(found.groupBy("set_size", "person_count").count(), expected)
 
 
 @pytest.mark.parametrize(

@@ -94,7 +94,8 @@ def test_a_strict_export_fails_before_it_touches_the_last_one(spark, feeds, outp
 def test_an_output_may_not_overlap_an_input(spark, feeds, tmp_path):
     (tmp_path / "link").symlink_to(tmp_path / "inbox")
     before = files_in(tmp_path / "inbox")
-    for output in [tmp_path, feeds[0], f"file://{feeds[1]}/", f"{feeds[0]}/out", tmp_path / "link", tmp_path / "a/../inbox"]:
+    other_spellings = [f"file://{feeds[1]}/", tmp_path / "link", tmp_path / "a/../inbox"]
+    for output in [tmp_path, feeds[0], f"{feeds[0]}/out", *other_spellings]:
         with pytest.raises(ValueError, match="overlaps"):
             export.export_counterparties(spark, *feeds, str(output))
     with pytest.raises(ValueError, match="overlaps"):
@@ -154,14 +155,16 @@ def test_every_exported_document_is_well_formed(spark, deliver, feeds, output, f
     elements = {element.findtext("name"): element for root in roots for element in root}
     assert elements.keys() == {"Oak & Ash ", "Elm"}
     assert [child.tag for child in elements["Elm"]] == ["id", "name", "type", "ratings"]
-    assert [child.tag for child in elements["Oak & Ash "].find("ratings/rating")] == ["grade", "type", "validFrom", "validTo"]
+    rating = elements["Oak & Ash "].find("ratings/rating")
+    assert [child.tag for child in rating] == ["grade", "type", "validFrom", "validTo"]
     assert_same_rows(quarantined(spark, output, "reason"), [("too_few_tokens",), ("forbidden_in_xml",)])
 
 
 def test_documents_flatten_back_to_the_feeds_they_came_from(spark, feeds, output):
     export_counterparty_documents(spark, *feeds, f"{output}/xml")
     flatten_counterparty_documents(spark, f"{output}/xml/documents", f"{output}/flat")
-    export.export_counterparties(spark, f"{output}/flat/counterparty", f"{output}/flat/rating", f"{output}/again", strict=True)
+    flat = [f"{output}/flat/{target}" for target in ("counterparty", "rating")]
+    export.export_counterparties(spark, *flat, f"{output}/again", strict=True)
     assert written_lines(f"{output}/again/fragments") == [ELM, OAK]
 
 
@@ -173,7 +176,8 @@ def test_unreadable_documents_and_unwritable_records_are_quarantined(spark, deli
     stored = load_counterparty_documents(spark, folder, output)
     assert rows_of(stored.select("file_name", "id", "ratings")) == [("whole.xml", "C1", ((None,) * 4,))]
     assert_same_rows(
-        quarantined(spark, output, "file_name", "xml_text"), [("cut off+.xml", f"<counterparties>{rated}"), ("empty.xml", "")]
+        quarantined(spark, output, "file_name", "xml_text"),
+        [("cut off+.xml", f"<counterparties>{rated}"), ("empty.xml", "")],
     )
     assert flatten_counterparty_documents(spark, folder, output).isEmpty()
     reasons = spark.read.parquet(f"{output}/quarantined_records").select("target", "reason")
@@ -193,7 +197,8 @@ def test_loan_documents_hold_the_same_elements_as_the_one_line_export(spark, odd
     fragments = [ElementTree.fromstring(xml) for _, xml in rows_of(export_loans(spark, *tables, output))]
     export_loan_documents(spark, *tables, output, files=3)
     elements = [loan for part in Path(output, "documents").glob("part-*") for loan in ElementTree.parse(part).getroot()]
-    assert sorted(ElementTree.tostring(loan).strip() for loan in elements) == sorted(map(ElementTree.tostring, fragments))
+    texts = sorted(ElementTree.tostring(loan).strip() for loan in elements)
+    assert texts == sorted(map(ElementTree.tostring, fragments))
 
 
 def test_profiles_match_ids_as_numbers(spark, staff, output):

@@ -57,10 +57,16 @@ def test_readers_see_only_finished_commits(spark, output):
 
 
 def test_the_register_survives_repeats_late_deliveries_and_stops(spark, store, deliver, output, stopped):
-    register = store(COUNTERPARTIES, [("A", "Oak", "Bank"), ("A", "Zed", None), ("B", "Elm", "Bank"), ("C", None, None)])
+    stored = [("A", "Oak", "Bank"), ("A", "Zed", None), ("B", "Elm", "Bank"), ("C", None, None)]
+    register = store(COUNTERPARTIES, stored)
     newer = deliver("newer/all.csv", "A;Oak;Bank", "B;Ash;Bank", "D;Fir;Fund", "bad", at=utc(2025, 2, 1))
     older = deliver("older/all.csv", "B;Old;Bank", "E;Yew;Fund", at=utc(2025, 1, 1))
-    expected = [("A", "Oak", "Bank", "keep"), ("B", "Ash", "Bank", "update"), ("C", None, None, "keep"), ("D", "Fir", "Fund", "insert")]
+    expected = [
+        ("A", "Oak", "Bank", "keep"),
+        ("B", "Ash", "Bank", "update"),
+        ("C", None, None, "keep"),
+        ("D", "Fir", "Fund", "insert"),
+    ]
     for _ in range(2):
         assert_same_rows(upsert_counterparties(spark, register, newer, output).drop("received_at"), expected)
     assert rows_of(spark.read.parquet(f"{output}/quarantine").select("raw_line")) == [("bad",)]
@@ -73,10 +79,15 @@ def test_the_register_survives_repeats_late_deliveries_and_stops(spark, store, d
 
 def test_a_delivered_rating_beats_a_later_stored_one_in_every_run(spark, store, deliver, output, stopped):
     late = utc(2030, 1, 1)
-    history = store(RATINGS, [("A", "N", "P1", "d1", "e", late), ("A", "N", "P2", "d2", "e", late), ("A", None, "P3", "d", "e", late)])
+    stored = [("A", "N", "P1", "d1", "e", late), ("A", "N", "P2", "d2", "e", late), ("A", None, "P3", "d", "e", late)]
+    history = store(RATINGS, stored)
     first = deliver("first/all.csv", "A;N;DF;d1;f", "B;N;S1;d1;f", at=utc(2025, 1, 1))
     second = deliver("second/all.csv", "B;N;S2;d1;g", at=utc(2025, 2, 1))
-    expected = [("A", "N", "d1", "DF", "f", "replaced"), ("A", "N", "d2", "P2", "e", "stored"), ("B", "N", "d1", "S2", "g", "inserted")]
+    expected = [
+        ("A", "N", "d1", "DF", "f", "replaced"),
+        ("A", "N", "d2", "P2", "e", "stored"),
+        ("B", "N", "d1", "S2", "g", "inserted"),
+    ]
     merge_ratings(spark, history, first, output)
     with stopped():
         merge_ratings(spark, history, second, output)
@@ -93,7 +104,8 @@ def test_loans_and_drawings_change_together(spark, odd_data, deliver, output, st
     merged = merge_loan_documents(spark, *stored, LOAN_DOCUMENTS.path(odd_data), output)
     assert merged["loans"].columns == [*LOANS.load(spark, odd_data).columns, "origin"]
     assert merged["drawings"].columns == DRAWINGS.load(spark, odd_data).columns
-    assert_same_rows(merged["quarantine"].select("reason").distinct(), [("malformed",), ("wrong_root",), ("missing_id",)])
+    reasons = merged["quarantine"].select("reason").distinct()
+    assert_same_rows(reasons, [("malformed",), ("wrong_root",), ("missing_id",)])
     loans, drawings = book()
 
     new = deliver("new/500.xml", "<loan><id>500</id><drawings><drawing><id>1</id></drawing></drawings></loan>")
@@ -111,6 +123,7 @@ def test_the_gate_loads_no_file_twice_and_takes_a_corrected_one(spark, deliver,
     deliver("persons/good.csv", "1,Ana,Roe", "1,Ana,Roe")
     paths = {PERSON_LINES: deliver("persons/mixed.csv", "2,Bo,Poe", "x,Cy,Doe", "4,Di")}
     good = ("person_lines", "good.csv", 2, 0, True, None, 2)
+    refused = ("person_lines", "mixed.csv", 3, 2, False, "4,Di", 0)
 
     def loaded():
         return sorted(rows_of(Commits(spark, output).read_all("person_lines").select("person_id")))
@@ -118,7 +131,7 @@ def test_the_gate_loads_no_file_twice_and_takes_a_corrected_one(spark, deliver,
     with stopped():
         gate_files(spark, paths, output)
     for _ in range(2):
-        assert_same_rows(gate_files(spark, paths, output), [good, ("person_lines", "mixed.csv", 3, 2, False, "4,Di", 0)])
+        assert_same_rows(gate_files(spark, paths, output), [good, refused])
         assert loaded() == [(1,), (1,)]
     deliver("persons/mixed.csv", "2,Bo,Poe")
     assert_same_rows(gate_files(spark, paths, output), [good, ("person_lines", "mixed.csv", 1, 0, True, None, 1)])
@@ -128,7 +141,8 @@ def test_the_gate_loads_no_file_twice_and_takes_a_corrected_one(spark, deliver,
 
 def test_a_long_history_has_no_gaps_and_a_return_is_a_new_version(spark, any_slices):
     times = [utc(2025, 1, 1) + timedelta(hours=hour) for hour in range(90)]
-    rows = [("A", "Oak " if hour // 3 % 2 else "Oak", kind, at) for hour, at in enumerate(times) for kind in ("Bank", "")]
+    names = (["Oak"] * 3 + ["Oak "] * 3) * 15
+    rows = [("A", name, kind, at) for name, at in zip(names, times) for kind in ("Bank", "")]
     openings = [*times[::3], None]
     expected = [("A", n + 1, "Oak " if n % 2 else "Oak", "Bank", openings[n], openings[n + 1]) for n in range(30)]
     delivered = spark.createDataFrame(rows, f"{COUNTERPARTIES.schema}, received_at timestamp")

@@ -12,10 +12,8 @@ from tests.support import assert_same_rows, final_plan, rows_of
 
 PARENTS = [(1, "hot")] * 40 + [(2, "a"), (2, "b"), (3, "childless"), (None, "no key")]
 DICE = random.Random(1)
-CHILDREN = [(1, 5, "copy")] * 700 + [
-    (DICE.choice([1] * 20 + [99] * 5 + [2, None]), DICE.choice([None, *range(-3, 12)]), DICE.choice([None, "", "b", "B"]))
-    for _ in range(300)
-]
+POOLS = [[1] * 20 + [99] * 5 + [2, None], [None, *range(-3, 12)], [None, "", "b", "B"]]
+CHILDREN = [(1, 5, "copy")] * 700 + [tuple(map(DICE.choice, POOLS)) for _ in range(300)]
 
 
 def children_of(key):
@@ -77,7 +75,9 @@ def test_a_folding_rule_also_applies_to_childless_parents(parents, children):
     rule = {"described": F.format_string("%d children", F.count("*")), "last_note": F.max("note")}
     folded = fold_join(parents.withColumnRenamed("id", "owner"), children.rows, "owner", rule)
     notes = {key: [note for _, note in children_of(key) if note is not None] for key, _ in PARENTS}
-    expected = [(key, label, f"{len(children_of(key))} children", max(notes[key], default=None)) for key, label in PARENTS]
+    expected = [
+        (key, label, f"{len(children_of(key))} children", max(notes[key], default=None)) for key, label in PARENTS
+    ]
     assert_same_rows(folded, expected)
 
 
@@ -145,7 +145,8 @@ def test_a_lookup_never_matches_null_keys(spark):
 
 
 def test_ties_go_to_the_greatest_other_columns(spark):
-    rows = spark.createDataFrame([("z", 1, 1), (None, 1, 2), ("a", 1, 2), (None, 2, None)], "note string, id int, at int")
+    versions = [("z", 1, 1), (None, 1, 2), ("a", 1, 2), (None, 2, None)]
+    rows = spark.createDataFrame(versions, "note string, id int, at int")
     assert_same_rows(greatest_per_key(rows, "id", ["at"]), [("a", 1, 2), (None, 2, None)])
 
 

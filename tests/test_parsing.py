@@ -90,7 +90,13 @@ def test_every_line_is_loaded_or_rejected_with_its_first_reason(spark):
     assert_same_rows(PERSON_LINES.records(delivered), [(1, "Ana", "Roe")])
     assert_same_rows(
         PERSON_LINES.rejects(delivered).select("token_count", "reason"),
-        [(2, "too_few_tokens"), (1, "too_few_tokens"), (0, "too_few_tokens"), (3, "not_an_integer"), (3, "out_of_range")],
+        [
+            (2, "too_few_tokens"),
+            (1, "too_few_tokens"),
+            (0, "too_few_tokens"),
+            (3, "not_an_integer"),
+            (3, "out_of_range"),
+        ],
     )
 
 

@@ -13,6 +13,7 @@ SPLIT_HOT_GROUPS = [
     "counterparty_export_backfill",
     "counterparty_loans",
     "counterparty_xml_export",
+    "counterparty_xml_pages",
     "customer_order_statements",
     "grade_histories",
     "loan_xml_export",

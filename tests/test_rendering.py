@@ -16,7 +16,8 @@ ROWS = [(1, ("Ulm",), [3, None], [("Rex", 2), ("", None)]), (2, None, [], None),
 
 def rendered(spark, render, *arguments, **options):
     rows = spark.createDataFrame(ROWS, SCHEMA)
-    return [text for (text,) in rows_of(rows.select(render(F.struct(*rows.columns), rows.schema, *arguments, **options)))]
+    texts = rows.select(render(F.struct(*rows.columns), rows.schema, *arguments, **options))
+    return [text for (text,) in rows_of(texts)]
 
 
 def test_records_follow_their_schema(spark):
@@ -74,4 +75,5 @@ def test_any_format_can_be_declared(spark):
     good = '<note lang="de"><pages>2</pages><pages>3</pages><tag> a</tag><tag/></note>'
     parsed = notes.parse(documents(spark, good, "<note><pages>two</pages></note>", hostile, "<memo/>"))
     assert_same_rows(readable(parsed).select("content.*"), [("de", 2, [" a", ""]), (None, None, [])])
-    assert_same_rows(unreadable(parsed).select("xml_text", "reason"), [(hostile, "malformed"), ("<memo/>", "wrong_root")])
+    refused = unreadable(parsed).select("xml_text", "reason")
+    assert_same_rows(refused, [(hostile, "malformed"), ("<memo/>", "wrong_root")])

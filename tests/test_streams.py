@@ -10,12 +10,16 @@ from pyspark.errors import StreamingQueryException
 from recordnest.equivalent_sql import equivalent_sql
 from recordnest.sinks import commits as commits_module
 from recordnest.sinks.commits import Commits
+from recordnest.sources.streams import Pace
 from recordnest.streaming import drawings, keyed_table, nested, ratings
-from recordnest.streaming.runner import Pace
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, utc
 
 STREAMS = {
-    ratings.stream_rating_ingest: (ratings.ingest_ratings, ["rating_lines"], lambda commits: commits.read_all("ratings")),
+    ratings.stream_rating_ingest: (
+        ratings.ingest_ratings,
+        ["rating_lines"],
+        lambda commits: commits.read_all("ratings"),
+    ),
     ratings.stream_latest_rating: (ratings.track_newest_ratings, ["ratings"], ratings.NEWEST_RATINGS.read),
     ratings.stream_rating_month_counts: (
         ratings.count_ratings_by_month,
