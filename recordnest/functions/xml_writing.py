@@ -49,11 +49,6 @@ def _container(tag: str, value: Column, has_children: Column, children: Column)
     return F.when(has_children, _enclose(tag, children)).when(F.isnotnull(value), F.lit(f"<{tag}/>"))
 
 
-def wrap_fragments(tag: str, fragments: Column) -> Column:
-    """Put a list of fragments inside one element, which closes itself if the list is empty."""
-    return _container(tag, fragments, F.size(fragments) > 0, F.array_join(fragments, ""))
-
-
 def xml_fragment(
     value: Column,
     data_type: DataType,
@@ -77,12 +72,12 @@ def xml_fragment(
             ]
             has_children = reduce(or_, map(F.isnotnull, fields.values()))
             return _container(tag, value, has_children, F.concat_ws("", *children))
-        case ArrayType() if tag in rendered:
-            return wrap_fragments(tag, value)
         case ArrayType(elementType=item_type):
             item_tag = (item_tags or {}).get(tag, "item")
-            items = F.transform(value, lambda item: xml_fragment(item, item_type, item_tag, item_tags, rendered))
-            return wrap_fragments(tag, items)
+            items = value
+            if tag not in rendered:
+                items = F.transform(value, lambda item: xml_fragment(item, item_type, item_tag, item_tags, rendered))
+            return _container(tag, value, F.size(value) > 0, F.array_join(items, ""))
         case StringType():
             return _enclose(tag, escape(value))
     return _enclose(tag, value.cast("string"))
