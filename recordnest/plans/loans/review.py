@@ -19,7 +19,8 @@ def consistency_findings(loans: DataFrame, drawings: DataFrame) -> DataFrame:
     ``drawn``. ``undrawn_gap`` is what the commitment leaves unexplained after the drawn and the reported
     undrawn amount; it is null where these cannot be compared.
     """
-    loans = current_loans(loans)
+    # With the join's null filter applied to both uses of the loans, they share one shuffle.
+    loans = current_loans(loans.where(F.isnotnull("loan_id")))
     terms = loans.select("loan_id", F.struct("start_date", "end_date", "commitment.currency").alias("loan"))
     same_currency = F.col("outstanding.currency") == F.col("loan.currency")
     outside_term = (F.col("start_date") < F.col("loan.start_date")) | (F.col("end_date") > F.col("loan.end_date"))

@@ -10,11 +10,12 @@ from recordnest.operators.stack import stack
 from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.sources.streams import CATCH_UP, Pace, stream_table
 from recordnest.storage import require_separate
+from recordnest.streaming.history import TouchedKeys
 from recordnest.streaming.keyed_table import KeyedTable
 from recordnest.streaming.runner import drain, start
 
 PAIR = ["drawing_id", "loan_id"]
-MATCHES = KeyedTable("matches", PAIR)
+MATCHES = KeyedTable("matches", ["loan_id", "drawing_id"])
 
 
 def drawing_matches(drawings: DataFrame, loans: DataFrame) -> DataFrame:
@@ -27,17 +28,28 @@ def drawing_matches(drawings: DataFrame, loans: DataFrame) -> DataFrame:
     return lookup_join(pairs, arrivals, "loan_id").withColumns({"status": status, "released_at": released_at})
 
 
-def _store(batch: DataFrame, commits: Commits) -> None:
+def _changed_matches(drawings: DataFrame, loans: DataFrame, commits: Commits) -> DataFrame:
     """Match the drawings of a batch, and match again the known drawings of its loans."""
-    loans = batch.where(F.col("is_loan")).select("loan_id", F.col("received_at").alias("loan_seen"))
+    if not commits.numbers():
+        return drawing_matches(drawings, loans)
+    touched = TouchedKeys.of(drawings.select("loan_id").union(loans.select("loan_id")), "loan_id")
+    known = touched.select(MATCHES.read(commits))
+    affected = with_key_in(known, drawings, PAIR).unionByName(with_key_in(known, loans, "loan_id"))
+    earlier_loans = touched.select(commits.read_all("loans"))
+    return drawing_matches(with_earlier(drawings, affected), with_earlier(loans, earlier_loans))
+
+
+def _store(batch: DataFrame, commits: Commits) -> None:
+    loans = batch.where("is_loan").select("loan_id", F.col("received_at").alias("loan_seen"))
     drawings = batch.where(~F.col("is_loan")).drop("is_loan")
-    affected = arrived = drawings.where(F.isnotnull("loan_id")).select(*PAIR, F.col("received_at").alias("first_seen"))
-    if (known := MATCHES.read(commits)) is not None:
-        touched = with_key_in(known, arrived, PAIR).unionByName(with_key_in(known, loans, "loan_id"))
-        affected = with_earlier(arrived, touched)
-    matches = drawing_matches(affected, with_earlier(loans, commits.read_all("loans")))
-    unmatchable = drawings.where(F.isnull("loan_id"))
-    commits.append({**MATCHES.update(commits, matches), "loans": loans, "quarantine": unmatchable})
+    pairs = drawings.where(F.isnotnull("loan_id")).select(*PAIR, F.col("received_at").alias("first_seen"))
+    commits.append(
+        {
+            **MATCHES.update(commits, _changed_matches(pairs, loans, commits)),
+            "loans": loans.sortWithinPartitions("loan_id"),
+            "quarantine": drawings.where(F.isnull("loan_id")),
+        }
+    )
 
 
 def match_drawings(

@@ -39,4 +39,4 @@ class KeyedTable:
         if number and number % SNAPSHOT_INTERVAL == 0:
             current = self.read(commits).withColumn(COMMIT, F.lit(number - 1))
             rows = greatest_per_key(rows.unionByName(current), self.key, [COMMIT])
-        return {self.name: rows}
+        return {self.name: rows.sortWithinPartitions(key_columns(self.key))}

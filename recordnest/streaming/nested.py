@@ -4,16 +4,17 @@ A parent's list can grow without limit, so children are kept in tables rather th
 batch adds its records to these and rebuilds, with the batch jobs' own code, only the parents it touches.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Mapping
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordnest.catalog import COUNTERPARTY_FEEDS, STAFF_FEEDS
-from recordnest.execution import materialize
-from recordnest.operators.keyed import greatest_per_key, with_key_in
+from recordnest.execution import cached
+from recordnest.operators.keyed import greatest_per_key
 from recordnest.operators.stack import stack
 from recordnest.plans.counterparties.export import counterparty_fragments
 from recordnest.plans.staff.profiles import typed_profiles
@@ -21,6 +22,7 @@ from recordnest.sinks.commits import Commits
 from recordnest.sources.delimited import Feed, screen
 from recordnest.sources.streams import CATCH_UP, Pace, stream_lines
 from recordnest.storage import require_separate
+from recordnest.streaming.history import TouchedKeys
 from recordnest.streaming.keyed_table import KeyedTable
 from recordnest.streaming.runner import drain, start
 
@@ -28,13 +30,13 @@ FRAGMENTS = KeyedTable("fragments", "id")
 PROFILES = KeyedTable("profiles", "id")
 
 
-def _with_history(arrived: Mapping[str, DataFrame], commits: Commits, key: str) -> Iterator[DataFrame]:
+def _with_history(arrived: Mapping[str, DataFrame], commits: Commits, key: str, caches: ExitStack) -> list[DataFrame]:
     """Complete each feed's new records with its earlier ones of every key that any feed has touched."""
-    touched = reduce(DataFrame.unionByName, [records.select(key) for records in arrived.values()])
-    for name, records in arrived.items():
-        if (earlier := commits.read_all(name)) is not None:
-            records = records.unionByName(materialize(with_key_in(earlier, touched, key), "touched"))
-        yield records
+    if not commits.numbers():
+        return list(arrived.values())
+    touched = TouchedKeys.of(stack("feed", arrived), key)
+    earlier = {name: caches.enter_context(cached(touched.select(commits.read_all(name)))) for name in arrived}
+    return [records.unionByName(earlier[name]) for name, records in arrived.items()]
 
 
 def _maintain(
@@ -52,9 +54,9 @@ def _maintain(
     def store(batch: DataFrame, commits: Commits) -> None:
         deliveries = {feed: batch.where(F.col("feed") == feed.name) for feed in paths}
         records = {feed.name: feed.records(lines, ["received_at"]) for feed, lines in deliveries.items()}
-        with commits.transaction() as write:
-            arrived = write(records)
-            parents, *children = _with_history(arrived, commits, key)
+        with commits.transaction() as write, ExitStack() as caches:
+            arrived = write({name: rows.sortWithinPartitions(key) for name, rows in records.items()})
+            parents, *children = _with_history(arrived, commits, key, caches)
             rebuilt = build(greatest_per_key(parents, key, ["received_at"]), *children)
             write({**table.update(commits, rebuilt), "quarantine": screen(deliveries)})
 

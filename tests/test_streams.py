@@ -11,7 +11,7 @@ from recordnest.equivalent_sql import equivalent_sql
 from recordnest.sinks import commits as commits_module
 from recordnest.sinks.commits import Commits
 from recordnest.sources.streams import Pace
-from recordnest.streaming import drawings, keyed_table, nested, ratings
+from recordnest.streaming import drawings, history, keyed_table, nested, ratings
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, utc
 
 STREAMS = {
@@ -64,6 +64,7 @@ def test_shuffled_arrivals_and_stops_give_the_batch_result(spark, query, odd_dat
         job(spark, *map(str, folders), output).awaitTermination()
 
     for wave, stop in enumerate([None, stop_before_marking, stop_after_marking, None]):
+        monkeypatch.setattr(history, "FEW_KEYS", 1000 if wave % 2 else 0)
         for folder in folders:
             folder.mkdir(exist_ok=True)
             arrive(folder, wave)
