@@ -75,7 +75,9 @@ def _map_texts(texts: Column | str, convert: Callable[[str | None], object], res
             gc.enable()
 
     # The mark stops the optimizer from parsing once for a filter and again for a projection.
-    return F.arrow_udf(convert_batch, result).asNondeterministic()(texts)
+    parse = F.arrow_udf(convert_batch, result).asNondeterministic()
+    # Bytes that are not UTF-8 arrive as null, and so count as malformed rather than failing the task.
+    return parse(F.try_validate_utf8(texts))
 
 
 def parse_xml(texts: Column | str, root: str, schema: StructType) -> Column:

@@ -14,7 +14,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from recordnest.execution import run_together
 from recordnest.functions.values import all_present, or_empty, or_zero
@@ -50,9 +50,10 @@ class Children:
         return replace(self, item=lambda child: render(child, schema, *arguments))
 
     def find_groups(self) -> OrderedGroups:
-        """Sample the children for hot keys."""
+        """Sample the children for hot keys. Lists can be of any size, so they are kept out of the sample."""
         source = self.rows if self.sample_from is None else self.sample_from
-        order = list(takewhile(lambda field: field in source.columns, self.fields))
+        usable = {field.name for field in source.schema if not isinstance(field.dataType, ArrayType)}
+        order = list(takewhile(lambda field: field in usable, self.fields))
         return OrderedGroups.of(source, self.key, order)
 
     def count_copies(self, rows: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def _cold_pages(
 
 def _hot_pages(parents: DataFrame, children: Children, groups: OrderedGroups, name: str, size: int) -> DataFrame:
     keys = list(groups.keys)
-    runs = children.count_copies(groups.hot_rows(children.rows, parents))
+    runs = children.count_copies(groups.hot_rows(children.rows.where(all_present(keys)), parents))
     page_counts = runs.groupBy(*keys).agg(_part_number(F.sum(COPIES) - 1, size).alias("page_count"))
     placed = groups.with_offset(runs, "_offset", F.col(COPIES))
     blocks = _cut_runs(placed, "_block", size * PAGES_PER_BLOCK).repartition(*keys, "_block")

@@ -25,7 +25,7 @@ from recordnest.operators.pages import paged_nest_join
 from recordnest.plans.intake import intake, text_files
 from recordnest.sinks.files import write_lines, write_tables
 from recordnest.sources.documents import DocumentFormat, readable, unreadable
-from recordnest.storage import complete_partitions, mark_complete, require_separate, scratch_folder
+from recordnest.storage import complete_partitions, mark_complete, require_replaceable, require_separate, scratch_folder
 
 COUNTERPARTY_TAGS = {"counterparty_id": "id", "counterparty_name": "name", "counterparty_type": "type"}
 RATING_TAGS = {"rating_type": "type", "grade": "grade", "valid_from": "validFrom", "valid_till": "validTill"}
@@ -131,12 +131,15 @@ def export_counterparty_changes(
 
 
 def _write_months(counterparties: DataFrame, ratings: DataFrame, months: Sequence[str], folder: str) -> None:
-    month = F.col(MONTH)
+    spark, month = counterparties.sparkSession, F.col(MONTH)
+    month_folders = [f"{folder}/{MONTH}={name}" for name in months]
+    for month_folder in month_folders:
+        require_replaceable(spark, month_folder)
     fragments = monthly_fragments(counterparties.where(month.isin(*months)), ratings.where(month <= max(months)))
     writer = fragments.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(MONTH).text(folder)
-    for written in months:
-        mark_complete(fragments.sparkSession, f"{folder}/{MONTH}={written}")
+    for month_folder in month_folders:
+        mark_complete(spark, month_folder)
 
 
 def backfill_counterparty_exports(

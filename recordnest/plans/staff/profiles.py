@@ -32,11 +32,17 @@ def typed_profiles(
     return _nest(persons, items, interests, unique_ids)
 
 
-def rendered_profiles(persons: DataFrame, knowledge: DataFrame, interests: DataFrame, style: RecordStyle) -> DataFrame:
-    """Give each person row its ``id`` and its whole profile as one ``line`` of text."""
+def rendered_profiles(
+    persons: DataFrame, knowledge: DataFrame, interests: DataFrame, style: RecordStyle, label_prefix: str = ""
+) -> DataFrame:
+    """Give each person row its ``id`` and its whole profile as one ``line`` of text.
+
+    ``label_prefix`` goes before the labels ``Person`` and ``KnowledgeItem``, for readers that expect qualified ones.
+    """
     items = Children(knowledge.withColumnsRenamed(KNOWLEDGE_FIELDS), "personId", list(KNOWLEDGE_FIELDS.values()))
-    nested = _nest(persons, items.rendered(render_record, "KnowledgeItem", style), interests)
-    return nested.select("id", render_record(F.struct(*nested.columns), nested.schema, "Person", style).alias("line"))
+    nested = _nest(persons, items.rendered(render_record, f"{label_prefix}KnowledgeItem", style), interests)
+    line = render_record(F.struct(*nested.columns), nested.schema, f"{label_prefix}Person", style)
+    return nested.select("id", line.alias("line"))
 
 
 def export_profiles(
@@ -47,26 +53,35 @@ def export_profiles(
     output: str,
     strict: bool = False,
     files: int | None = None,
+    label_prefix: str = "",
 ) -> DataFrame:
     """Write one ``Person(id=1, ...)`` line per person line to ``output/profiles``, and return them by id.
 
     Bad lines go to ``output/quarantine``; with ``strict`` the first one fails the job instead.
-    ``files`` sets the number of text files. A rerun replaces the export.
+    ``files`` sets the number of text files, and ``label_prefix`` qualifies the labels. A rerun replaces the export.
     """
     with intake(spark, dict(zip(STAFF_FEEDS, [persons, knowledge, interests])), output, strict) as records:
-        stored = write_lines(rendered_profiles(*records, PARENTHESES), "line", f"{output}/profiles", files)
+        profiles = rendered_profiles(*records, PARENTHESES, label_prefix)
+        stored = write_lines(profiles, "line", f"{output}/profiles", files)
     return stored.select(F.regexp_extract("line", "id=(-?[0-9]+)", 1).cast("int").alias("id"), "line")
 
 
 def list_profiles(
-    spark: SparkSession, persons: str, knowledge: str, interests: str, output: str, strict: bool = False
+    spark: SparkSession,
+    persons: str,
+    knowledge: str,
+    interests: str,
+    output: str,
+    strict: bool = False,
+    label_prefix: str = "",
 ) -> DataFrame:
-    """Return one keyed pair ``(1,Person[id=1,...])`` per person line.
+    """Return one keyed pair ``(1,Person[id=1,...])`` per person line. ``label_prefix`` qualifies the labels.
 
     Only the bad lines are written, to ``output/quarantine``; with ``strict`` the first one fails the job.
     """
     with intake(spark, dict(zip(STAFF_FEEDS, [persons, knowledge, interests])), output, strict) as records:
-        return rendered_profiles(*records, BRACKETS).withColumn("line", render_tuple(F.col("id"), F.col("line")))
+        profiles = rendered_profiles(*records, BRACKETS, label_prefix)
+    return profiles.withColumn("line", render_tuple(F.col("id"), F.col("line")))
 
 
 def store_profiles(

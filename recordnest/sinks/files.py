@@ -2,26 +2,28 @@
 
 Each writer uses Spark's overwrite mode on a folder of its own, so a rerun leaves nothing of an earlier
 or stopped run behind, and Spark marks the folder with ``_SUCCESS`` once every file is in place.
+A folder that holds anything other than such output is refused.
 """
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from recordnest.execution import run_together
-from recordnest.storage import find, write_small_file
+from recordnest.storage import find, require_replaceable, write_small_file
 
 XML_DECLARATION = 'version="1.0" encoding="UTF-8"'
 
 
-def _spread(rows: DataFrame, files: int | None) -> DataFrame:
-    return rows if files is None else rows.repartition(files)
+def _replacing(rows: DataFrame, path: str, files: int | None = None) -> DataFrameWriter:
+    require_replaceable(rows.sparkSession, path)
+    return (rows if files is None else rows.repartition(files)).write.mode("overwrite")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -42,7 +44,7 @@ def write_lines(rows: DataFrame, line: str, path: str, files: int | None = None)
 
     Choosing the number of ``files`` costs one more shuffle; by default each task writes its own.
     """
-    _spread(rows.select(line), files).write.mode("overwrite").text(path)
+    _replacing(rows.select(line), path, files).text(path)
     return read_written_lines(rows.sparkSession, path, line)
 
 
@@ -50,7 +52,7 @@ def write_xml_documents(
     rows: DataFrame, path: str, root_tag: str, row_tag: str, files: int | None = None
 ) -> None:
     """Write complete XML documents, one per file, each with a declaration and whole ``row_tag`` elements."""
-    writer = _spread(rows, files).write.mode("overwrite").format("xml")
+    writer = _replacing(rows, path, files).format("xml")
     writer.options(rootTag=root_tag, rowTag=row_tag, declaration=XML_DECLARATION, indent="").save(path)
     # The first task always leaves a file; without rows it is empty, which no XML reader accepts.
     for entry in find(rows.sparkSession, f"{path}/part-00000-*"):

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
+# A glob for the names that begin with none of "_", "." and "part-".
+FOREIGN_NAMES = "{[^_.p]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 
 
 class Entry(NamedTuple):
@@ -76,6 +78,13 @@ def require_separate(spark: SparkSession, output: str, *inputs: str) -> None:
                 raise ValueError(f"The output {output} overlaps the input {given}")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite a folder that holds anything but the part files and markers of an earlier run."""
+    foreign = [entry for entry in find(spark, folder) if not entry.is_folder]
+    if foreign := foreign or find(spark, f"{folder}/{FOREIGN_NAMES}"):
+        raise FileExistsError(f"Cannot replace {folder}: no job wrote {foreign[0].path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -89,9 +89,13 @@ def written_lines(folder: str) -> list[str]:
     return sorted(line for part in Path(folder).glob("part-*") for line in part.read_text("utf-8").split("\n")[:-1])
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and give the plan that adaptive execution ended with."""
     result.collect()
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return plan_of(result).partition("== Initial Plan ==")[0]

@@ -104,6 +104,16 @@ def test_an_output_may_not_overlap_an_input(spark, feeds, tmp_path):
     assert files_in(tmp_path / "inbox") == before
 
 
+@pytest.mark.parametrize("name", ["fragments/notes.txt", "fragments/parties/all.csv", "fragments"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, feeds, output, name):
+    kept = Path(output, name)
+    kept.parent.mkdir(parents=True)
+    kept.write_text("precious")
+    with pytest.raises(FileExistsError, match="no job wrote"):
+        export.export_counterparties(spark, *feeds, output)
+    assert kept.read_text() == "precious"
+
+
 def test_changes_complete_the_earlier_export_and_leave_it_alone(spark, feeds, output):
     export.export_counterparties(spark, feeds[0], f"{feeds[1]}/january.csv", output)
     before = files_in(output)
@@ -184,6 +194,15 @@ def test_unreadable_documents_and_unwritable_records_are_quarantined(spark, deli
     assert_same_rows(reasons, [("counterparty", "separator_in_value"), ("rating", "counterparty_quarantined")])
 
 
+def test_no_file_content_stops_a_load(spark, deliver, output):
+    deliver("xml/deep.xml", "<loan><id>2</id>", "<a>" * 50_000, "</a>" * 50_000, "</loan>")
+    folder = deliver("xml/marked.xml", '\ufeff<?xml version="1.0" encoding="UTF-8"?><loan><id>1</id></loan>')
+    Path(folder, "latin.xml").write_bytes("<loan><id>3</id><remark>é</remark></loan>".encode("latin-1"))
+    Path(folder, "binary.xml").write_bytes(bytes(range(256)))
+    assert_same_rows(load_loan_documents(spark, folder, output).select("loan_id"), [(1,), (2,)])
+    assert_same_rows(quarantined(spark, output, "file_name"), [("latin.xml",), ("binary.xml",)])
+
+
 def test_exported_loans_load_back(spark, odd_data, deliver, output):
     exported = dict(rows_of(export_loans(spark, LOANS.path(odd_data), DRAWINGS.path(odd_data), output)))
     assert written_lines(f"{output}/fragments") == sorted(exported.values())
@@ -213,6 +232,7 @@ def test_profiles_match_ids_as_numbers(spark, staff, output):
     listed = dict(rows_of(list_profiles(spark, *staff, output)))
     assert listed[3] == "(3,Person[id=3,forename=Zoë,surname=Poe,knowledge=[],interests=[Go]])"
     for job in (export_profiles, list_profiles):
+        assert dict(rows_of(job(spark, *staff, output, label_prefix="Staff.")))[1].count("Staff.") == 2
         with pytest.raises(BadLineError, match="x,Bad,Id"):
             job(spark, *staff, output, strict=True)
 
