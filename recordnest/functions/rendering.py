@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 NULL_TEXT = "null"
+LIST_SEPARATOR = ", "
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ BRACKETS = RecordStyle("[", ",", "]")
 
 def render_list(items: Column | str) -> Column:
     """Write a list of texts as ``[a, b]``. An absent list stays null."""
-    return F.concat(F.lit("["), F.array_join(items, ", ", NULL_TEXT), F.lit("]"))
+    return F.concat(F.lit("["), F.array_join(items, LIST_SEPARATOR, NULL_TEXT), F.lit("]"))
 
 
 def render_delimited(values: Iterable[Column | str], separator: str, null: str = NULL_TEXT) -> Column:

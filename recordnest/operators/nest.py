@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StructType
 
 from recordnest.execution import run_together
+from recordnest.functions.rendering import LIST_SEPARATOR, NULL_TEXT
 from recordnest.functions.values import all_present, or_empty, or_zero
 from recordnest.operators.groups import SLICE, OrderedGroups
 from recordnest.operators.keyed import Key, key_columns, lookup_join
@@ -39,6 +40,7 @@ class Children:
     fields: Sequence[str]
     item: Callable[[Column], Column] | None = None
     sample_from: DataFrame | None = None
+    separator: str | None = None
 
     def only(self, field: str) -> Self:
         """Store just one of the fields; the others still decide the order."""
@@ -49,6 +51,13 @@ class Children:
         schema = StructType([self.rows.schema[field] for field in self.fields])
         return replace(self, item=lambda child: render(child, schema, *arguments))
 
+    def for_joining(self, separator: str = LIST_SEPARATOR) -> Self:
+        """Say that the items are texts that will only be joined by ``separator``.
+
+        A hot parent's list then holds one ready-joined text per slice, rather than one item per child.
+        """
+        return replace(self, separator=separator)
+
     def find_groups(self) -> OrderedGroups:
         """Sample the children for hot keys. Lists can be of any size, so they are kept out of the sample."""
         source = self.rows if self.sample_from is None else self.sample_from
@@ -69,12 +78,21 @@ class Children:
     def sorted_list_of_copies(self) -> Column:
         """Aggregate the rows of :meth:`count_copies` to the list of the children they stand for."""
 
-        def repeat(run: Column) -> Column:
-            item = run["record"] if self.item is None else self.item(run["record"])
-            return F.array_repeat(item, run[COPIES].cast("int"))
+        def item_of(run: Column) -> Column:
+            return run["record"] if self.item is None else self.item(run["record"])
+
+        def as_items(run: Column) -> Column:
+            return F.array_repeat(item_of(run), run[COPIES].cast("int"))
+
+        def as_text(run: Column) -> Column:
+            text = F.coalesce(item_of(run), F.lit(NULL_TEXT))
+            repeats = F.repeat(F.concat(F.lit(self.separator), text), run[COPIES].cast("int"))
+            return F.substr(repeats, F.lit(len(self.separator) + 1))
 
         runs = F.sort_array(F.collect_list(F.struct(F.struct(*self.fields).alias("record"), COPIES)))
-        return F.flatten(F.transform(runs, repeat))
+        if self.separator is None:
+            return F.flatten(F.transform(runs, as_items))
+        return F.array(F.array_join(F.transform(runs, as_text), self.separator))
 
 
 def require_comparable(parents: DataFrame, key: Key, children: DataFrame, foreign_key: Key) -> None:
@@ -86,28 +104,36 @@ def require_comparable(parents: DataFrame, key: Key, children: DataFrame, foreig
             raise TypeError(f"Cannot match the key {own.simpleString()} with {foreign.simpleString()}")
 
 
-def _lists(children: Children, name: str, groups: OrderedGroups, parents: DataFrame | None) -> DataFrame:
+def _lists(children: Children, groups: OrderedGroups, parents: DataFrame | None = None) -> DataFrame:
+    """Give each key its ``_items`` and their ``_count``. Hot keys that ``parents`` lack are left out."""
     rows = children.rows.where(all_present(groups.keys))
-    cold = groups.cold_rows(rows).groupBy(*groups.keys).agg(children.sorted_list().alias(name))
+    cold = (
+        groups.cold_rows(rows)
+        .groupBy(*groups.keys)
+        .agg(children.sorted_list().alias("_items"), F.count("*").alias("_count"))
+    )
     if not groups.has_hot:
         return cold
+    slices_in_order = F.sort_array(F.collect_list(F.struct(SLICE, "_items")))["_items"]
     hot = (
         groups.with_slice(children.count_copies(groups.hot_rows(rows, parents)))
         .groupBy(*groups.keys, SLICE)
-        .agg(children.sorted_list_of_copies().alias("_items"))
+        .agg(children.sorted_list_of_copies().alias("_items"), F.sum(COPIES).alias("_count"))
         .groupBy(*groups.keys)
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct(SLICE, "_items")))["_items"]).alias(name))
+        .agg(F.flatten(slices_in_order).alias("_items"), F.sum("_count").alias("_count"))
     )
     return cold.unionByName(hot)
 
 
-def group_lists(children: Children, name: str) -> DataFrame:
-    """Return each non-null key with the sorted list of its children. Repeats and nulls are kept.
+def group_lists(children: Children, name: str, count: str | None = None) -> DataFrame:
+    """Return each non-null key with the sorted list of its children, after their ``count`` if that is named.
 
-    The children of a hot key are counted, sorted and rendered in slices by many tasks; the task that
-    emits the row only strings the finished slices together.
+    Repeats and nulls are kept. The children of a hot key are counted, sorted and rendered in slices by many
+    tasks; the task that emits the row only strings the finished slices together.
     """
-    return _lists(children, name, children.find_groups(), None)
+    counts = [F.col("_count").alias(count)] if count else []
+    lists = _lists(children, children.find_groups())
+    return lists.select(*key_columns(children.key), *counts, F.col("_items").alias(name))
 
 
 def nest_join(
@@ -139,7 +165,7 @@ def nest_join(
     )
     nested = parents.select(keys).distinct() if hot_parent else parents
     for (name, children), groups in zip(lists.items(), child_groups):
-        grouped = _lists(children, name, groups, parents.select(keys).toDF(*groups.keys))
+        grouped = _lists(children, groups, parents.select(keys).toDF(*groups.keys)).drop("_count")
         # The lists hold every child and can be far larger than Spark estimates, so they are never broadcast.
         nested = nested.join(grouped.toDF(*keys, name).hint("merge"), keys, "left")
     if hot_parent:

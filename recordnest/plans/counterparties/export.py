@@ -51,11 +51,18 @@ def _fragment(nested: DataFrame, *further_fields: str) -> Column:
     return xml_fragment(F.struct(*fields), schema, "counterparty", rendered=["ratings"]).alias("xml")
 
 
+def _described() -> list[Column]:
+    """Describe the fragments in ``xml``. Markup in values is escaped, so every tag found is a real one."""
+    rating_count = F.regexp_count("xml", F.lit("<rating>")).cast("bigint")
+    return [first_text(F.col("xml"), "id").alias("id"), rating_count.alias("rating_count"), F.col("xml")]
+
+
 def counterparty_fragments(counterparties: DataFrame, ratings: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Render each counterparty row with its sorted ratings, as ``id``, ``rating_count`` and ``xml``."""
     parents = counterparties.withColumnsRenamed(COUNTERPARTY_TAGS)
-    nested = nest_join(parents, "id", {"ratings": _rating_elements(ratings)}, unique_parents=unique_ids)
-    return nested.select("id", F.size("ratings").cast("bigint").alias("rating_count"), _fragment(nested))
+    lists = {"ratings": _rating_elements(ratings).for_joining("")}
+    nested = nest_join(parents, "id", lists, unique_parents=unique_ids)
+    return nested.select(_fragment(nested)).select(_described())
 
 
 def paged_fragments(counterparties: DataFrame, ratings: DataFrame, page_size: int) -> DataFrame:
@@ -82,12 +89,6 @@ def monthly_fragments(counterparties: DataFrame, ratings: DataFrame) -> DataFram
     return known.select(MONTH, _fragment(known))
 
 
-def _described() -> list[Column]:
-    """Describe stored fragments. Markup in values is escaped, so every tag found is a real one."""
-    rating_count = F.regexp_count("xml", F.lit("<rating>")).cast("bigint")
-    return [first_text(F.col("xml"), "id").alias("id"), rating_count.alias("rating_count"), F.col("xml")]
-
-
 def export_counterparties(
     spark: SparkSession,
     counterparties: str,

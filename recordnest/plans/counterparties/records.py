@@ -99,9 +99,7 @@ def last_rating_or_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every grade that each id was given, in order of validity, with repeats and nulls."""
     grades = Children(RATINGS.load(spark, data_dir), KEY, ["valid_from", "rating_type", "grade"]).only("grade")
-    return group_lists(grades, "grades").select(
-        KEY, F.size("grades").cast("bigint").alias("grade_count"), render_list("grades").alias("grades")
-    )
+    return group_lists(grades.for_joining(), "grades", count="grade_count").withColumn("grades", render_list("grades"))
 
 
 def rating_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:

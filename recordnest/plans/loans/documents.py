@@ -41,7 +41,7 @@ def _drawing_elements(drawings: DataFrame) -> Children:
 
 def loan_fragments(loans: DataFrame, drawings: DataFrame) -> DataFrame:
     """Render each current loan with its current drawings as one line of ``xml``."""
-    elements = _drawing_elements(drawings).rendered(xml_fragment, "drawing")
+    elements = _drawing_elements(drawings).rendered(xml_fragment, "drawing").for_joining("")
     nested = nest_join(_loan_elements(loans), "id", {"drawings": elements}, unique_parents=True)
     xml = xml_fragment(F.struct(*nested.columns), nested.schema, LOAN_DOCUMENTS.root, rendered=["drawings"])
     return nested.select(F.col("id").alias("loan_id"), xml.alias("xml"))

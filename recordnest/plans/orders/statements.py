@@ -19,13 +19,16 @@ def order_statements(
     customer_label, order_label, line_label = labels
     line_items = Children(lines, "l_orderkey", ["l_linenumber", "l_partkey", "l_returnflag"])
     with_lines = nest_join(
-        orders, "o_orderkey", {"lines": line_items.rendered(render_record, line_label, style)}, unique_parents=True
+        orders,
+        "o_orderkey",
+        {"lines": line_items.rendered(render_record, line_label, style).for_joining()},
+        unique_parents=True,
     )
     order_items = Children(with_lines, "o_custkey", ["o_orderkey", "o_orderstatus", "lines"], sample_from=orders)
     nested = nest_join(
         customers.select("c_custkey", "c_name"),
         "c_custkey",
-        {"orders": order_items.rendered(render_record, order_label, style)},
+        {"orders": order_items.rendered(render_record, order_label, style).for_joining()},
         unique_parents=True,
     )
     line = render_record(F.struct(*nested.columns), nested.schema, customer_label, style)

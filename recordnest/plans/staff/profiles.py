@@ -18,10 +18,9 @@ def interest_items(interests: DataFrame) -> Children:
     return Children(interests, "person_id", ["topic"]).only("topic")
 
 
-def _nest(persons: DataFrame, knowledge: Children, interests: DataFrame, unique_ids: bool = False) -> DataFrame:
+def _nest(persons: DataFrame, knowledge: Children, interests: Children, unique_ids: bool = False) -> DataFrame:
     parents = persons.select(F.col("person_id").alias("id"), "forename", "surname")
-    lists = {"knowledge": knowledge, "interests": interest_items(interests)}
-    return nest_join(parents, "id", lists, unique_parents=unique_ids)
+    return nest_join(parents, "id", {"knowledge": knowledge, "interests": interests}, unique_parents=unique_ids)
 
 
 def typed_profiles(
@@ -29,7 +28,7 @@ def typed_profiles(
 ) -> DataFrame:
     """Give each person row its ``knowledge`` as records of name and level, and its ``interests`` as texts."""
     items = Children(knowledge.withColumnsRenamed(KNOWLEDGE_FIELDS), "personId", ["name", "level"])
-    return _nest(persons, items, interests, unique_ids)
+    return _nest(persons, items, interest_items(interests), unique_ids)
 
 
 def rendered_profiles(
@@ -40,7 +39,8 @@ def rendered_profiles(
     ``label_prefix`` goes before the labels ``Person`` and ``KnowledgeItem``, for readers that expect qualified ones.
     """
     items = Children(knowledge.withColumnsRenamed(KNOWLEDGE_FIELDS), "personId", list(KNOWLEDGE_FIELDS.values()))
-    nested = _nest(persons, items.rendered(render_record, f"{label_prefix}KnowledgeItem", style), interests)
+    texts = items.rendered(render_record, f"{label_prefix}KnowledgeItem", style)
+    nested = _nest(persons, texts.for_joining(), interest_items(interests).for_joining())
     line = render_record(F.struct(*nested.columns), nested.schema, f"{label_prefix}Person", style)
     return nested.select("id", line.alias("line"))
 

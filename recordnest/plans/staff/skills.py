@@ -19,15 +19,15 @@ MENTOR_LEVEL = "Master"
 
 def directory(persons: DataFrame, knowledge: DataFrame) -> DataFrame:
     """List under each skill and level the ids of the known persons who have it, in ascending order."""
-    key = ["topic", "skill_level"]
-    holders = with_key_in(knowledge, persons, "person_id").distinct()
-    ids = Children(holders, key, ["person_id"], lambda holder: holder["person_id"].cast("string"), knowledge)
-    return group_lists(ids, "person_ids").select(
-        F.col("topic").alias("skill"),
-        "skill_level",
-        F.size("person_ids").cast("bigint").alias("person_count"),
-        render_list("person_ids").alias("person_ids"),
+    ids = Children(
+        with_key_in(knowledge, persons, "person_id").distinct(),
+        key=["topic", "skill_level"],
+        fields=["person_id"],
+        item=lambda holder: holder["person_id"].cast("string"),
+        sample_from=knowledge,
     )
+    lists = group_lists(ids.for_joining(), "person_ids", count="person_count")
+    return lists.withColumn("person_ids", render_list("person_ids")).withColumnRenamed("topic", "skill")
 
 
 def persons_covering(persons: DataFrame, knowledge: DataFrame, skills: Sequence[str], at_least: int) -> DataFrame:

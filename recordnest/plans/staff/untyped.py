@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recordnest.catalog import INTEREST_LINES, PERSON_LINES
 from recordnest.functions.parsing import split_tokens
 from recordnest.functions.rendering import render_list, render_optional, render_tuple
-from recordnest.functions.values import or_empty, or_zero
+from recordnest.functions.values import or_zero
 from recordnest.operators.nest import Children, nest_join
 from recordnest.plans.intake import intake, text_files
 from recordnest.sources.delimited import Feed
@@ -24,9 +24,9 @@ def _tokens() -> Column:
 
 
 def join_interests(persons: DataFrame, interests: DataFrame) -> DataFrame:
-    """Give each token row the sorted ``interests`` of its key, and null if there are none."""
-    lists = {"interests": Children(interests, "person_key", ["topic"]).only("topic")}
-    return nest_join(persons, "person_key", lists, keep_absent=True)
+    """Give each token row the sorted ``interests`` of its key as a rendered list, and null if there are none."""
+    lists = {"interests": Children(interests, "person_key", ["topic"]).only("topic").for_joining()}
+    return nest_join(persons, "person_key", lists, keep_absent=True).withColumn("interests", render_list("interests"))
 
 
 def spelling_conflicts(person_lines: DataFrame, interest_lines: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def list_untyped_interests(
     with intake(spark, paths, output, strict, keep=[_tokens()]) as records:
         joined = join_interests(*records)
     key, tokens = F.col("person_key"), render_list("tokens")
-    values = {"person": tokens, "joined": render_tuple(tokens, render_optional(render_list("interests")))}
+    values = {"person": tokens, "joined": render_tuple(tokens, render_optional(F.col("interests")))}
     sections = [
         F.struct(F.lit(section).alias("section"), key, render_tuple(key, value).alias("line"))
         for section, value in values.items()
@@ -81,7 +81,7 @@ def keyed_person_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def persons_with_interest_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend each person line with its rendered interest list as one more token."""
     joined = join_interests(keyed_person_tokens(spark, data_dir), UNTYPED_INTERESTS.load(spark, data_dir))
-    extended = joined.withColumn("tokens", F.array_append("tokens", render_list(or_empty("interests"))))
+    extended = joined.withColumn("tokens", F.array_append("tokens", F.coalesce("interests", F.lit("[]"))))
     return extended.select("person_key", F.size("tokens").alias("token_count"), render_list("tokens").alias("line"))
 
 

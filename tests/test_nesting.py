@@ -50,6 +50,14 @@ def test_grouping_keeps_keys_without_a_parent(children, any_slices):
     assert_same_rows(group_lists(children, "items"), [(key, children_of(key)) for key in (1, 2, 99)])
 
 
+@pytest.mark.parametrize("separator", ["", " · "])
+def test_texts_joined_in_slices_give_the_same_text(children, any_slices, separator):
+    lists = group_lists(children.only("note").for_joining(separator), "notes", count="total")
+    notes = {key: ["null" if note is None else note for _, note in children_of(key)] for key in (1, 2, 99)}
+    expected = [(key, len(texts), separator.join(texts)) for key, texts in notes.items()]
+    assert_same_rows(lists.withColumn("notes", F.array_join("notes", separator, "null")), expected)
+
+
 def test_a_list_replaces_its_column_in_place(spark, children):
     parents = spark.createDataFrame([(["old"], 2, "x"), (["old"], 3, "y")], "notes array<string>, id int, label string")
     nested = nest_join(parents, "id", {"notes": children.only("note")})
