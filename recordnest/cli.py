@@ -47,7 +47,7 @@ OPTIONS = {
     Sequence[int]: {"nargs": "+", "type": int},
     Feed: {"type": feed_named},
     Mapping[Feed, str]: {"nargs": "+", "action": _FeedPaths, "metavar": "FEED=PATH"},
-    Pace: {"type": Pace, "metavar": "INTERVAL"},
+    Pace: {"type": Pace, "metavar": "INTERVAL", "help": "keep running, with a batch every INTERVAL ('5 minutes')"},
 }
 
 
@@ -82,17 +82,32 @@ def commands() -> dict[str, Callable]:
     }
 
 
+def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    settings = dict(OPTIONS[option.annotation])
+    if option.default is option.empty:
+        settings["required"] = True
+    else:
+        settings["default"] = option.default
+        if option.default:
+            settings.setdefault("help", "default: %(default)s")
+    command.add_argument(f"--{option.name.replace('_', '-')}", **settings)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe every command and its options."""
     parser = argparse.ArgumentParser(prog="recordnest", description=__doc__.partition("\n")[0])
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, function in commands().items():
         description = inspect.getdoc(function).replace("``", "")
-        command = subparsers.add_parser(name, help=description.partition("\n")[0], description=description)
+        command = subparsers.add_parser(
+            name,
+            help=description.partition("\n")[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(function=function)
         for option in _options_of(function):
-            need = {"required": True} if option.default is option.empty else {"default": option.default}
-            command.add_argument(f"--{option.name.replace('_', '-')}", **OPTIONS[option.annotation], **need)
+            _add_option(command, option)
         if inspect.signature(function).return_annotation is DataFrame:
             command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
             command.add_argument("--show", metavar="ROWS", type=int, help="print the first rows of the result")

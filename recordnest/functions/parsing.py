@@ -59,7 +59,7 @@ def parse_integer(text: Column, data_type: DataType | str = "int") -> Column:
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """Read a plain decimal with a point; give null if it would have to be cut to fit the type."""
-    whole_digits = data_type.precision - data_type.scale
+    whole_digits = max(data_type.precision - data_type.scale, 1)
     fraction = f"([.][0-9]{{1,{data_type.scale}}})?" if data_type.scale else ""
     return F.when(_matches(text, f"[+-]?[0-9]{{1,{whole_digits}}}{fraction}"), text.try_cast(data_type))
 

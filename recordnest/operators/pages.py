@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordnest.execution import materialize
 from recordnest.functions.values import all_present, or_empty
 from recordnest.operators.groups import OrderedGroups
 from recordnest.operators.keyed import Key, key_columns
@@ -27,6 +28,7 @@ def _cut_runs(runs: DataFrame, name: str, size: int) -> DataFrame:
 def _cold_pages(
     parents: DataFrame, children: Children, groups: OrderedGroups, name: str, size: int
 ) -> DataFrame:
+    """Page the ordinary keys. The window, the grouping and the join share one shuffle of the children."""
     keys = list(groups.keys)
     in_order = Window.partitionBy(*keys).orderBy(*children.fields)
     total = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -42,8 +44,9 @@ def _cold_pages(
 
 
 def _hot_pages(parents: DataFrame, children: Children, groups: OrderedGroups, name: str, size: int) -> DataFrame:
+    """Page the hot keys from runs of equal children, each placed by its offset in the parent's list."""
     keys = list(groups.keys)
-    runs = children.count_copies(groups.hot_rows(children.rows.where(all_present(keys)), parents))
+    runs = materialize(children.count_copies(groups.hot_rows(children.rows, parents)), "runs")
     page_counts = runs.groupBy(*keys).agg(_part_number(F.sum(COPIES) - 1, size).alias("page_count"))
     placed = groups.with_offset(runs, "_offset", F.col(COPIES))
     blocks = _cut_runs(placed, "_block", size * PAGES_PER_BLOCK).repartition(*keys, "_block")

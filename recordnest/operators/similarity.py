@@ -23,7 +23,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # For a pair exactly at the threshold: its chance of meeting in one band, and of meeting in none.
 BAND_CHANCE = 0.2
 MISS_CHANCE = 0.002
+# A bucket with more sets than this is divided before any pair is formed.
 CROWDED_BUCKET = 100
+# Pairs that still share a key are spread over tasks in tiles of about this many rows.
 TILE_ROWS = 500
 # Keeps floating-point error from excluding a count that meets its bound exactly.
 TOLERANCE = 1e-9
@@ -60,18 +62,18 @@ def _divide_by_rare_tokens(members: DataFrame, sets: DataFrame, threshold: float
     the smaller set. Under those it is an anchor, and only pairs with an anchor need to be formed.
     """
 
-    def leaves(share: float) -> Column:
+    def rest_reaches(share: float) -> Column:
         return F.col("token_count") - F.col("rarity") + 1 >= F.col("token_count") * share - TOLERANCE
 
     held = members.join(sets, "set_id").select(
         "bucket", "set_id", F.size("tokens").alias("token_count"), F.explode("tokens").alias("token")
     )
     rarity = F.row_number().over(Window.partitionBy("bucket", "set_id").orderBy("count", "token"))
-    is_anchor = leaves(2 * threshold / (1 + threshold))
+    is_anchor = rest_reaches(2 * threshold / (1 + threshold))
     return (
         lookup_join(held, held.groupBy("bucket", "token").count(), ["bucket", "token"])
         .withColumn("rarity", rarity)
-        .where(leaves(threshold))
+        .where(rest_reaches(threshold))
         .select("set_id", F.xxhash64("bucket", "token").alias("bucket"), is_anchor.alias("is_anchor"))
     )
 
@@ -85,6 +87,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) ->
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """List the distinct pairs of sets that meet in a bucket."""
     members = sets.select("set_id", F.explode("buckets").alias("bucket"), F.lit(True).alias("is_anchor"))
     members = materialize(_shared_buckets(members), "buckets")
     is_crowded = F.col("size") > CROWDED_BUCKET
@@ -115,23 +118,9 @@ def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def similar_pairs(items: DataFrame, item: str, tokens: Column | str, threshold: float) -> DataFrame:
-    """Pair the items, given one row each, whose ``tokens`` have a Jaccard similarity of ``threshold`` or more.
-
-    Returns ``item_a``, the greater ``item_b``, ``shared_count`` and ``similarity``. A pair right at the
-    threshold is missed with a chance of ``MISS_CHANCE``; the chance falls steeply for closer pairs.
-    """
-    if not 0 < threshold < 1:
-        raise ValueError("threshold must lie between 0 and 1")
-    hashes = F.sort_array(F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token))))
-    digest = F.struct(*[F.xxhash64(F.lit(seed), "tokens") for seed in (1, 2)])
-    items = items.select(F.col(item).alias("item"), hashes.alias("tokens")).withColumn("digest", digest)
-    items = materialize(items, "items")
-    sets = items.where(F.size("tokens") > 0).groupBy("digest", "tokens").agg(F.count("*").alias("size"))
-    sets = sets.withColumns({"set_id": F.monotonically_increasing_id(), "buckets": _buckets("tokens", threshold)})
-    sets = materialize(sets, "sets")
-    holders = items.join(sets, "digest")
-    left = _similar_sets(sets, threshold).join(holders.select(F.col("set_id").alias("set_a"), "item"), "set_a")
+def _item_pairs(set_pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Turn each pair of sets into the pairs of the items that have them."""
+    left = set_pairs.join(holders.select(F.col("set_id").alias("set_a"), "item"), "set_a")
     right = holders.select(F.col("set_id").alias("set_b"), F.col("item").alias("other"), "size")
     return (
         _tiled_join(left, right, "set_b", spread_by="item")
@@ -143,3 +132,26 @@ def similar_pairs(items: DataFrame, item: str, tokens: Column | str, threshold:
             "similarity",
         )
     )
+
+
+def similar_pairs(items: DataFrame, item: str, tokens: Column | str, threshold: float) -> DataFrame:
+    """Pair the items, given one row each, whose ``tokens`` have a Jaccard similarity of ``threshold`` or more.
+
+    Returns ``item_a``, the greater ``item_b``, ``shared_count`` and ``similarity``. A pair right at the
+    threshold is missed with a chance of ``MISS_CHANCE``; the chance falls steeply for closer pairs.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError("threshold must lie between 0 and 1")
+    hashes = F.sort_array(F.array_distinct(F.transform(tokens, lambda token: F.xxhash64(token))))
+    digest = F.struct(*[F.xxhash64(F.lit(seed), "tokens") for seed in (1, 2)])
+    hashed = items.select(F.col(item).alias("item"), hashes.alias("tokens")).withColumn("digest", digest)
+    hashed = materialize(hashed, "items")
+    sets = (
+        hashed.where(F.size("tokens") > 0)
+        .groupBy("digest", "tokens")
+        .agg(F.count("*").alias("size"))
+        .withColumns({"set_id": F.monotonically_increasing_id(), "buckets": _buckets("tokens", threshold)})
+    )
+    # Writing the sets also fixes their ids, which could differ if a lost task were run again.
+    sets = materialize(sets, "sets")
+    return _item_pairs(_similar_sets(sets, threshold), hashed.join(sets, "digest"))

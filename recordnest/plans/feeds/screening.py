@@ -16,7 +16,7 @@ from recordnest.storage import require_separate, scratch_folder
 
 
 def file_verdicts(feed: Feed, lines: DataFrame) -> DataFrame:
-    """Judge each file of a feed: it is accepted only if none of its lines is bad."""
+    """Give each file of a feed its verdict: it is accepted only if none of its lines is bad."""
     line = F.col("raw_line")
     is_bad = F.isnotnull(feed.problem(line))
     accepted = F.col("bad_count") == 0
@@ -57,7 +57,7 @@ def gate_files(spark: SparkSession, paths: Mapping[Feed, str], output: str) -> D
 
     Each run is one commit in ``output`` that holds all verdicts and the newly accepted records; read these
     with ``Commits(spark, output).read_all(feed.name)``. A file that was accepted is never loaded again.
-    A refused one is judged anew, so its sender can correct it under the same name.
+    A refused one is examined again, so its sender can correct it under the same name.
     """
     require_separate(spark, output, *paths.values())
     commits = Commits(spark, output)

@@ -33,6 +33,7 @@ class _Centres:
 
     @property
     def explained(self) -> float:
+        """Give the part of the vectors' summed squared length that the centres account for."""
         return sum(size * self.squared_lengths[segment] for segment, size in self.sizes.items())
 
 
@@ -72,6 +73,7 @@ def _centres(vectors: DataFrame, segments: DataFrame, count: int) -> _Centres:
 
 
 def _nearest(vectors: DataFrame, centres: _Centres) -> DataFrame:
+    """Move each person to the nearest centre. A person's own length is the same for all, so it is left out."""
     distances = []
     for segment, size in centres.sizes.items():
         overlap = F.sum((F.col("sums")[segment] * (SCALE / size)).cast("bigint")) / SCALE

@@ -4,8 +4,8 @@ A parent's list can grow without limit, so children are kept in tables rather th
 batch adds its records to these and rebuilds, with the batch jobs' own code, only the parents it touches.
 """
 
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from recordnest.operators.keyed import greatest_per_key
 from recordnest.operators.stack import stack
 from recordnest.plans.counterparties.export import counterparty_fragments
 from recordnest.plans.staff.profiles import typed_profiles
-from recordnest.sinks.commits import Commits
+from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.sources.delimited import Feed, screen
 from recordnest.sources.streams import CATCH_UP, Pace, stream_lines
 from recordnest.storage import require_separate
@@ -30,13 +30,15 @@ FRAGMENTS = KeyedTable("fragments", "id")
 PROFILES = KeyedTable("profiles", "id")
 
 
-def _with_history(arrived: Mapping[str, DataFrame], commits: Commits, key: str, caches: ExitStack) -> list[DataFrame]:
-    """Complete each feed's new records with its earlier ones of every key that any feed has touched."""
+@contextmanager
+def _with_history(arrived: Mapping[str, DataFrame], commits: Commits, key: str) -> Iterator[list[DataFrame]]:
+    """Yield each feed's new records together with its earlier ones of every key that any feed has touched."""
     if not commits.numbers():
-        return list(arrived.values())
+        yield list(arrived.values())
+        return
     touched = TouchedKeys.of(stack("feed", arrived), key)
-    earlier = {name: caches.enter_context(cached(touched.select(commits.read_all(name)))) for name in arrived}
-    return [records.unionByName(earlier[name]) for name, records in arrived.items()]
+    with cached(stack("feed", {name: touched.select(commits.read_all(name)) for name in arrived})) as earlier:
+        yield [with_earlier(records, earlier.where(F.col("feed") == name)) for name, records in arrived.items()]
 
 
 def _maintain(
@@ -54,11 +56,11 @@ def _maintain(
     def store(batch: DataFrame, commits: Commits) -> None:
         deliveries = {feed: batch.where(F.col("feed") == feed.name) for feed in paths}
         records = {feed.name: feed.records(lines, ["received_at"]) for feed, lines in deliveries.items()}
-        with commits.transaction() as write, ExitStack() as caches:
+        with commits.transaction() as write:
             arrived = write({name: rows.sortWithinPartitions(key) for name, rows in records.items()})
-            parents, *children = _with_history(arrived, commits, key, caches)
-            rebuilt = build(greatest_per_key(parents, key, ["received_at"]), *children)
-            write({**table.update(commits, rebuilt), "quarantine": screen(deliveries)})
+            with _with_history(arrived, commits, key) as (parents, *children):
+                rebuilt = build(greatest_per_key(parents, key, ["received_at"]), *children)
+                write({**table.update(commits, rebuilt), "quarantine": screen(deliveries)})
 
     lines = stack("feed", {feed.name: stream_lines(spark, path, pace) for feed, path in paths.items()})
     return start(lines, output, store, pace)

@@ -1,6 +1,7 @@
 """Run streams that commit each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +10,22 @@ from recordnest.sinks.commits import Commits
 from recordnest.sources.streams import Pace
 from recordnest.storage import scratch_folder
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started here keep their state in RocksDB, not on the heap, unless the session has chosen."""
+    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
 
 def start(
     rows: DataFrame, output: str, store: Callable[[DataFrame, Commits], object], pace: Pace, mode: str = "append"
@@ -32,7 +49,8 @@ def start(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(commit).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    with _state_on_disk(rows.sparkSession):
+        return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
 def drain(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs: str) -> Commits:

@@ -1,4 +1,5 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,12 @@ def test_jobs_streams_and_queries_are_commands_but_helpers_are_not():
     assert "export_counterparties" in build_parser().format_help()
 
 
+def test_every_command_is_documented():
+    root = Path(__file__).parents[1]
+    documented = (root / "README.md").read_text("utf-8") + (root / "docs/queries.md").read_text("utf-8")
+    assert [name for name in commands() if f"{name}`" not in documented] == []
+
+
 def test_a_job_takes_its_paths_as_options(spark, deliver, output):
     parties, ratings = deliver("parties/all.csv", "C1;Oak;Bank"), deliver("ratings/all.csv", "C2;North;P1;a;b")
     main(["export_counterparties", "--counterparties", parties, "--ratings", ratings, "--output", output, "--strict"])

@@ -12,6 +12,7 @@ from recordnest.sinks import commits as commits_module
 from recordnest.sinks.commits import Commits
 from recordnest.sources.streams import Pace
 from recordnest.streaming import drawings, history, keyed_table, nested, ratings
+from recordnest.streaming.runner import STATE_STORE_SETTING
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, utc
 
 STREAMS = {
@@ -78,6 +79,20 @@ def test_shuffled_arrivals_and_stops_give_the_batch_result(spark, query, odd_dat
     assert_matches_sql(read(Commits(spark, output)), odd_data, equivalent_sql(query))
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_data, output):
+    stream = ratings.track_newest_ratings(spark, f"{odd_data}/ratings.parquet", output)
+    stream.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in stream.recentProgress[0].stateOperators[0].customMetrics)
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
+def test_a_stream_refuses_commits_that_its_checkpoint_does_not_know(spark, deliver, output):
+    for _ in range(2):
+        Commits(spark, output).append({"ratings": spark.range(1)})
+    with pytest.raises(StreamingQueryException, match="its commits are at 2"):
+        ratings.ingest_ratings(spark, deliver("ratings/1.csv", "B;North;P1;from;till"), output).awaitTermination()
+
+
 def test_a_running_stream_holds_early_children_and_rewrites_only_touched_parents(spark, deliver, output):
     parties = deliver("parties/1.csv", "A;Oak;Bank", "bad line", at=utc(2025, 3, 1))
     grades = deliver("ratings/1.csv", "B;North;P1;from;till")
