@@ -23,7 +23,7 @@ from recordnest.operators.keyed import lookup_join, with_key_in
 from recordnest.operators.nest import Children, nest_join
 from recordnest.operators.pages import paged_nest_join
 from recordnest.plans.intake import intake, text_files
-from recordnest.sinks.files import write_lines, write_tables
+from recordnest.sinks.files import read_written_lines, write_lines, write_tables
 from recordnest.sources.documents import DocumentFormat, readable, unreadable
 from recordnest.storage import complete_partitions, mark_complete, require_replaceable, require_separate, scratch_folder
 
@@ -131,6 +131,17 @@ def export_counterparty_changes(
         return write_lines(fragments, "xml", f"{folder}/fragments").select(_described())
 
 
+def apply_counterparty_changes(spark: SparkSession, fragments: str, changes: str, output: str) -> DataFrame:
+    """Bring an export up to date: write it to ``output/fragments`` with the ids in ``changes`` replaced.
+
+    ``fragments`` and ``changes`` are the folders of lines that the full and the change export wrote.
+    """
+    require_separate(spark, output, fragments, changes)
+    earlier, changed = (read_written_lines(spark, path, "xml").select(_described()) for path in (fragments, changes))
+    kept = lookup_join(earlier, changed.select("id").distinct(), "id", "left_anti")
+    return write_lines(kept.unionByName(changed), "xml", f"{output}/fragments").select(_described())
+
+
 def _write_months(counterparties: DataFrame, ratings: DataFrame, months: Sequence[str], folder: str) -> None:
     spark, month = counterparties.sparkSession, F.col(MONTH)
     month_folders = [f"{folder}/{MONTH}={name}" for name in months]

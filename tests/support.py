@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordnest.sources.files import DOCUMENTS_SCHEMA, LINES_SCHEMA
 
@@ -65,7 +66,8 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     expected = connect(data_dir).sql(sql)
-    assert result.columns == expected.columns
+    expected_schema = from_arrow_schema(pa.table(expected.limit(0)).schema)
+    assert result.schema.simpleString() == expected_schema.simpleString()
     assert_same_rows(result, expected.fetchall())
 
 

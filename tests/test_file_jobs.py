@@ -120,6 +120,8 @@ def test_changes_complete_the_earlier_export_and_leave_it_alone(spark, feeds, ou
     changes = export.export_counterparty_changes(spark, *feeds, output, since=utc(2025, 4, 1))
     assert rows_of(changes) == [("C1", 2, OAK)]
     assert files_in(output).items() > before.items()
+    export.apply_counterparty_changes(spark, f"{output}/fragments", f"{output}/since-*/fragments", f"{output}-current")
+    assert written_lines(f"{output}-current/fragments") == [ELM, OAK]
 
 
 def test_a_stopped_backfill_resumes_without_redoing_finished_months(spark, feeds, output, monkeypatch):
