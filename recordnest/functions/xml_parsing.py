@@ -28,7 +28,7 @@ WRONG_ROOT = "wrong_root"
 ATTRIBUTE_PREFIX = "_"
 
 # A DOCTYPE can only follow white space, comments and processing instructions.
-_DOCTYPE = re.compile(r"﻿?(?:\s|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE", re.DOTALL)
+_DOCTYPE = re.compile(r"\N{BYTE ORDER MARK}?(?:\s|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE", re.DOTALL)
 
 
 def _root_of(text: str | None) -> Element | None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 # The ampersand comes first, so that the other replacements are not escaped again.
 ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\n": "&#10;", "\r": "&#13;"}
-FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def escape(text: Column) -> Column:

@@ -18,8 +18,8 @@ from recordnest.functions.parsing import parse_date
 from recordnest.functions.rendering import render_delimited, render_fields, render_list
 from recordnest.functions.values import or_empty
 from recordnest.operators.nest import Children, nest_join, unnest
-from recordnest.plans.counterparties.export import COUNTERPARTY_TAGS
-from recordnest.plans.intake import intake
+from recordnest.plans.counterparties.fragments import COUNTERPARTY_TAGS
+from recordnest.plans.intake import archives, intake
 from recordnest.sinks.files import write_lines, write_tables, write_xml_documents
 from recordnest.sources.documents import DocumentFormat, readable, unreadable
 from recordnest.storage import require_separate, scratch_folder
@@ -135,7 +135,7 @@ def flatten_counterparty_documents(spark: SparkSession, documents: str, output:
 
 def counterparty_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivered counterparties as XML documents and list what these hold, one row per rating."""
-    inputs = [feed.path(data_dir) for feed in COUNTERPARTY_FEEDS]
+    inputs = archives(data_dir, *COUNTERPARTY_FEEDS)
     stored = export_counterparty_documents(spark, *inputs, scratch_folder(spark, "documents"))
     rating = F.inline_outer("ratings.rating").alias("grade", "rating_type", "valid_from", "valid_to")
     return stored.select("id", "name", "type", rating)

@@ -1,92 +1,22 @@
-"""The counterparty export: one line of XML per counterparty, with all its ratings nested inside.
+"""Export all counterparties as one line of XML each, and read such an export back."""
 
-A line looks like this, without the breaks::
-
-    <counterparty><id>C1</id><name>Oak &amp; Ash</name><type>Other</type><ratings>
-    <rating><type>AgencyA</type><grade>P1</grade><validFrom>2020-01-01</validFrom>
-    <validTill>2020-06-30</validTill></rating></ratings></counterparty>
-"""
-
-from collections.abc import Sequence
-from dataclasses import replace
-from datetime import UTC, datetime
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from recordnest.catalog import COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
-from recordnest.execution import cached, materialize, run_together
-from recordnest.functions.values import or_empty, utc_date
-from recordnest.functions.xml_writing import first_text, xml_fragment
-from recordnest.operators.keyed import lookup_join, with_key_in
-from recordnest.operators.nest import Children, nest_join
-from recordnest.operators.pages import paged_nest_join
-from recordnest.plans.intake import intake, text_files
-from recordnest.sinks.files import read_written_lines, write_lines, write_tables
-from recordnest.sources.documents import DocumentFormat, readable, unreadable
-from recordnest.storage import complete_partitions, mark_complete, require_replaceable, require_separate, scratch_folder
-
-COUNTERPARTY_TAGS = {"counterparty_id": "id", "counterparty_name": "name", "counterparty_type": "type"}
-RATING_TAGS = {"rating_type": "type", "grade": "grade", "valid_from": "validFrom", "valid_till": "validTill"}
-FRAGMENTS = DocumentFormat(
-    "counterparty_fragments",
-    root="counterparty",
-    schema="""id string, name string, type string,
-        ratings struct<rating: array<struct<type: string, grade: string, validFrom: string, validTill: string>>>""",
+from recordnest.execution import cached
+from recordnest.functions.values import or_empty
+from recordnest.plans.counterparties.fragments import (
+    FRAGMENTS,
+    counterparty_fragments,
+    fragment_columns,
+    paged_fragments,
 )
-IMPORTED_RATINGS = "array<struct<type: string, grade: string, valid_from: string, valid_till: string>>"
-LAST_EXPORT = datetime(2025, 12, 1, tzinfo=UTC)
-MONTH = "delivery_month"
-
-
-def _rating_elements(ratings: DataFrame) -> Children:
-    tagged = ratings.withColumnsRenamed(RATING_TAGS)
-    return Children(tagged, "counterparty_id", list(RATING_TAGS.values())).rendered(xml_fragment, "rating")
-
-
-def _fragment(nested: DataFrame, *further_fields: str) -> Column:
-    fields = [*COUNTERPARTY_TAGS.values(), *further_fields, "ratings"]
-    schema = nested.select(fields).schema
-    return xml_fragment(F.struct(*fields), schema, "counterparty", rendered=["ratings"]).alias("xml")
-
-
-def _described() -> list[Column]:
-    """Describe the fragments in ``xml``. Markup in values is escaped, so every tag found is a real one."""
-    rating_count = F.regexp_count("xml", F.lit("<rating>")).cast("bigint")
-    return [first_text(F.col("xml"), "id").alias("id"), rating_count.alias("rating_count"), F.col("xml")]
-
-
-def counterparty_fragments(counterparties: DataFrame, ratings: DataFrame, unique_ids: bool = False) -> DataFrame:
-    """Render each counterparty row with its sorted ratings, as ``id``, ``rating_count`` and ``xml``."""
-    parents = counterparties.withColumnsRenamed(COUNTERPARTY_TAGS)
-    lists = {"ratings": _rating_elements(ratings).for_joining("")}
-    nested = nest_join(parents, "id", lists, unique_parents=unique_ids)
-    return nested.select(_fragment(nested)).select(_described())
+from recordnest.plans.intake import archives, intake, text_files
+from recordnest.sinks.files import write_lines, write_tables
+from recordnest.sources.documents import readable, unreadable
+from recordnest.storage import require_separate, scratch_folder
 
-
-def paged_fragments(counterparties: DataFrame, ratings: DataFrame, page_size: int) -> DataFrame:
-    """Render each counterparty row once per page of its sorted ratings, with ``page`` and ``pageCount``."""
-    parents = counterparties.withColumnsRenamed(COUNTERPARTY_TAGS)
-    pages = paged_nest_join(parents, "id", "ratings", _rating_elements(ratings), page_size)
-    paged = lookup_join(parents, pages.withColumnRenamed("page_count", "pageCount").hint("merge"), "id", "inner")
-    return paged.select(_fragment(paged, "page", "pageCount"))
-
-
-def monthly_fragments(counterparties: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Render each counterparty row with the ratings whose ``delivery_month`` is not after its own.
-
-    A rating is shuffled and rendered once, however many months it appears in.
-    """
-    plain = _rating_elements(ratings)
-    dated = replace(
-        plain,
-        fields=[*plain.fields, MONTH],
-        item=lambda rating: F.struct(rating[MONTH].alias(MONTH), plain.item(rating).alias("xml")),
-    )
-    nested = nest_join(counterparties.withColumnsRenamed(COUNTERPARTY_TAGS), "id", {"ratings": dated})
-    known = nested.withColumn("ratings", F.filter("ratings", lambda rating: rating[MONTH] <= F.col(MONTH))["xml"])
-    return known.select(MONTH, _fragment(known))
+IMPORTED_RATINGS = "array<struct<type: string, grade: string, valid_from: string, valid_till: string>>"
 
 
 def export_counterparties(
@@ -109,78 +39,7 @@ def export_counterparties(
     paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
     with intake(spark, paths, output, strict) as records:
         fragments = counterparty_fragments(*records) if page_size is None else paged_fragments(*records, page_size)
-        return write_lines(fragments, "xml", f"{output}/fragments", files).select(_described())
-
-
-def export_counterparty_changes(
-    spark: SparkSession, counterparties: str, ratings: str, output: str, since: datetime
-) -> DataFrame:
-    """Export only the ids that a line delivered at or after ``since`` bears, each with all its ratings.
-
-    Replacing these ids in the export made at ``since`` gives the full export. Each cut-off has its own
-    folder, ``output/since-TIME``, so earlier exports stay untouched. A time without a zone is UTC.
-    """
-    since = since.astimezone(UTC) if since.tzinfo else since.replace(tzinfo=UTC)
-    folder = f"{output}/since-{since:%Y%m%dT%H%M%S.%f}Z"
-    paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
-    with intake(spark, paths, folder, keep=["received_at"]) as records:
-        recent = [rows.where(F.col("received_at") >= since).select("counterparty_id") for rows in records]
-        touched = [with_key_in(rows, DataFrame.union(*recent), "counterparty_id") for rows in records]
-        stored = run_together(spark, [partial(materialize, rows, "touched") for rows in touched])
-        fragments = counterparty_fragments(*stored)
-        return write_lines(fragments, "xml", f"{folder}/fragments").select(_described())
-
-
-def apply_counterparty_changes(spark: SparkSession, fragments: str, changes: str, output: str) -> DataFrame:
-    """Bring an export up to date: write it to ``output/fragments`` with the ids in ``changes`` replaced.
-
-    ``fragments`` and ``changes`` are the folders of lines that the full and the change export wrote.
-    """
-    require_separate(spark, output, fragments, changes)
-    earlier, changed = (read_written_lines(spark, path, "xml").select(_described()) for path in (fragments, changes))
-    kept = lookup_join(earlier, changed.select("id").distinct(), "id", "left_anti")
-    return write_lines(kept.unionByName(changed), "xml", f"{output}/fragments").select(_described())
-
-
-def _write_months(counterparties: DataFrame, ratings: DataFrame, months: Sequence[str], folder: str) -> None:
-    spark, month = counterparties.sparkSession, F.col(MONTH)
-    month_folders = [f"{folder}/{MONTH}={name}" for name in months]
-    for month_folder in month_folders:
-        require_replaceable(spark, month_folder)
-    fragments = monthly_fragments(counterparties.where(month.isin(*months)), ratings.where(month <= max(months)))
-    writer = fragments.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(MONTH).text(folder)
-    for month_folder in month_folders:
-        mark_complete(spark, month_folder)
-
-
-def backfill_counterparty_exports(
-    spark: SparkSession,
-    counterparties: str,
-    ratings: str,
-    output: str,
-    redo: Sequence[str] = (),
-    months_per_pass: int = 6,
-) -> DataFrame:
-    """Export each month's counterparty lines with the ratings known by then, and return all finished months.
-
-    A month goes to ``output/fragments/delivery_month=YYYY-MM`` and is marked when complete. A restart skips
-    marked months, except those in ``redo``, and replaces the others. Several months share one pass over
-    the input: a greater ``months_per_pass`` reads less, a smaller one loses less when stopped.
-    """
-    folder = f"{output}/fragments"
-    paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
-    month = F.substring(utc_date("received_at").cast("string"), 1, len("YYYY-MM")).alias(MONTH)
-    with intake(spark, paths, output, keep=[month]) as (parents, children):
-        finished = set(complete_partitions(spark, folder, MONTH)) - set(redo)
-        pending = sorted({row[MONTH] for row in parents.select(MONTH).distinct().collect()} - finished)
-        for start in range(0, len(pending), months_per_pass):
-            _write_months(parents, children, pending[start : start + months_per_pass], folder)
-    folders = [f"{folder}/{MONTH}={written}" for written in complete_partitions(spark, folder, MONTH)]
-    stored = spark.read.text(folders, lineSep="\n").select(
-        F.regexp_extract("_metadata.file_path", "=([^=/]+)/[^/]+$", 1).alias(MONTH), F.col("value").alias("xml")
-    )
-    return stored.select(MONTH, *_described())
+        return write_lines(fragments, "xml", f"{output}/fragments", files).select(fragment_columns())
 
 
 def import_counterparty_fragments(spark: SparkSession, fragments: str, output: str) -> DataFrame:
@@ -196,10 +55,6 @@ def import_counterparty_fragments(spark: SparkSession, fragments: str, output: s
         return write_tables(output, {"counterparties": records, "quarantine": unreadable(parsed)})["counterparties"]
 
 
-def _archives(data_dir: str) -> list[str]:
-    return [feed.path(data_dir) for feed in COUNTERPARTY_FEEDS]
-
-
 def counterparty_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every delivered counterparty line as one XML fragment with its ratings."""
     inputs = text_files(spark, data_dir, *COUNTERPARTY_FEEDS)
@@ -208,22 +63,12 @@ def counterparty_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counterparty_xml_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """Export the counterparties in lines of bounded length, for when a rating list outgrows one line."""
-    return export_counterparties(spark, *_archives(data_dir), scratch_folder(spark, "export"), page_size=page_size)
-
-
-def counterparty_delta_export(spark: SparkSession, data_dir: str, since: datetime = LAST_EXPORT) -> DataFrame:
-    """Export the counterparties touched since the last export, each with its complete rating list."""
-    output = scratch_folder(spark, "changes")
-    return export_counterparty_changes(spark, *_archives(data_dir), output, since).select("id", "xml")
-
-
-def counterparty_export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the export of every delivery month as it stood then."""
-    return backfill_counterparty_exports(spark, *_archives(data_dir), scratch_folder(spark, "backfill"))
+    inputs = archives(data_dir, *COUNTERPARTY_FEEDS)
+    return export_counterparties(spark, *inputs, scratch_folder(spark, "export"), page_size=page_size)
 
 
 def xml_fragment_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the counterparties and read the export back as the nested records a receiver gets."""
     export = scratch_folder(spark, "export")
-    export_counterparties(spark, *_archives(data_dir), export)
+    export_counterparties(spark, *archives(data_dir, *COUNTERPARTY_FEEDS), export)
     return import_counterparty_fragments(spark, f"{export}/fragments", scratch_folder(spark, "reimport"))

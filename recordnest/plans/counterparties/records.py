@@ -11,7 +11,7 @@ from recordnest.functions.xml_writing import xml_fragment
 from recordnest.operators.keyed import top_per_key
 from recordnest.operators.nest import Children, fold_join, group_lists, nest_join
 from recordnest.operators.pages import paged_nest_join
-from recordnest.plans.counterparties.export import COUNTERPARTY_TAGS
+from recordnest.plans.counterparties.fragments import COUNTERPARTY_TAGS
 from recordnest.plans.loans.book import current_drawings, current_loans
 from recordnest.sinks.files import write_table
 from recordnest.storage import require_separate, scratch_folder

@@ -7,7 +7,7 @@ from recordnest.catalog import COUNTERPARTIES, COUNTERPARTY_DOCUMENTS, COUNTERPA
 from recordnest.operators.groups import OrderedGroups
 from recordnest.operators.keyed import greatest_per_key
 from recordnest.plans.counterparties.documents import counterparty_elements
-from recordnest.plans.counterparties.export import COUNTERPARTY_TAGS
+from recordnest.plans.counterparties.fragments import COUNTERPARTY_TAGS
 from recordnest.plans.intake import intake
 from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.sinks.files import write_table

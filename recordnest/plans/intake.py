@@ -33,6 +33,11 @@ def intake(
         yield [feed.records(read(spark, path), keep) for feed, path in paths.items()]
 
 
+def archives(data_dir: str, *feeds: Feed) -> list[str]:
+    """Give the places of several feeds' archives in a data folder."""
+    return [feed.path(data_dir) for feed in feeds]
+
+
 def text_files(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[str]:
     """Give a data folder's archived feeds as the text files they stand for, one folder per feed."""
-    return unpack_lines(spark, *[feed.path(data_dir) for feed in feeds])
+    return unpack_lines(spark, *archives(data_dir, *feeds))

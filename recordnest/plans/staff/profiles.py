@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recordnest.catalog import STAFF_FEEDS
 from recordnest.functions.rendering import BRACKETS, PARENTHESES, RecordStyle, render_record, render_tuple
 from recordnest.operators.nest import Children, nest_join
-from recordnest.plans.intake import intake, text_files
+from recordnest.plans.intake import archives, intake, text_files
 from recordnest.sinks.files import write_lines, write_table
 from recordnest.storage import scratch_folder
 
@@ -107,4 +107,4 @@ def person_profile_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles as a typed table with two independent lists, ready for querying."""
-    return store_profiles(spark, *[feed.path(data_dir) for feed in STAFF_FEEDS], scratch_folder(spark, "profiles"))
+    return store_profiles(spark, *archives(data_dir, *STAFF_FEEDS), scratch_folder(spark, "profiles"))

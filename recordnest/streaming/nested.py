@@ -16,7 +16,8 @@ from recordnest.catalog import COUNTERPARTY_FEEDS, STAFF_FEEDS
 from recordnest.execution import cached
 from recordnest.operators.keyed import greatest_per_key
 from recordnest.operators.stack import stack
-from recordnest.plans.counterparties.export import counterparty_fragments
+from recordnest.plans.counterparties.fragments import counterparty_fragments
+from recordnest.plans.intake import archives
 from recordnest.plans.staff.profiles import typed_profiles
 from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.sources.delimited import Feed, screen
@@ -90,11 +91,11 @@ def maintain_profiles(
 
 def stream_counterparty_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the counterparty and rating feeds and return the current fragment of each counterparty."""
-    inputs = [feed.path(data_dir) for feed in COUNTERPARTY_FEEDS]
+    inputs = archives(data_dir, *COUNTERPARTY_FEEDS)
     return FRAGMENTS.read(drain(spark, maintain_counterparty_fragments, *inputs))
 
 
 def stream_person_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three staff feeds and return the current profile of each person."""
-    inputs = [feed.path(data_dir) for feed in STAFF_FEEDS]
+    inputs = archives(data_dir, *STAFF_FEEDS)
     return PROFILES.read(drain(spark, maintain_profiles, *inputs))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from recordnest import BadLineError
 from recordnest.catalog import COUNTERPARTY_LINES, DRAWINGS, LOANS, PERSON_LINES, RATING_LINES
-from recordnest.plans.counterparties import export
+from recordnest.plans.counterparties import backfill, export
+from recordnest.plans.counterparties.changes import apply_counterparty_changes, export_counterparty_changes
 from recordnest.plans.counterparties.documents import (
     export_counterparty_documents,
     flatten_counterparty_documents,
@@ -117,16 +118,16 @@ def test_files_that_no_job_wrote_are_never_replaced(spark, feeds, output, name):
 def test_changes_complete_the_earlier_export_and_leave_it_alone(spark, feeds, output):
     export.export_counterparties(spark, feeds[0], f"{feeds[1]}/january.csv", output)
     before = files_in(output)
-    changes = export.export_counterparty_changes(spark, *feeds, output, since=utc(2025, 4, 1))
+    changes = export_counterparty_changes(spark, *feeds, output, since=utc(2025, 4, 1))
     assert rows_of(changes) == [("C1", 2, OAK)]
     assert files_in(output).items() > before.items()
-    export.apply_counterparty_changes(spark, f"{output}/fragments", f"{output}/since-*/fragments", f"{output}-current")
+    apply_counterparty_changes(spark, f"{output}/fragments", f"{output}/since-*/fragments", f"{output}-current")
     assert written_lines(f"{output}-current/fragments") == [ELM, OAK]
 
 
 def test_a_stopped_backfill_resumes_without_redoing_finished_months(spark, feeds, output, monkeypatch):
     january, march = (f"{output}/fragments/delivery_month=2025-0{month}" for month in (1, 3))
-    mark_complete = export.mark_complete
+    mark_complete = backfill.mark_complete
 
     def stop_in_march(session, folder):
         if folder == march:
@@ -134,17 +135,17 @@ def test_a_stopped_backfill_resumes_without_redoing_finished_months(spark, feeds
         mark_complete(session, folder)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(export, "mark_complete", stop_in_march)
-        export.backfill_counterparty_exports(spark, *feeds, output, months_per_pass=1)
+        patch.setattr(backfill, "mark_complete", stop_in_march)
+        backfill.backfill_counterparty_exports(spark, *feeds, output, months_per_pass=1)
     finished, unfinished = files_in(january), files_in(march)
 
-    resumed = rows_of(export.backfill_counterparty_exports(spark, *feeds, output))
+    resumed = rows_of(backfill.backfill_counterparty_exports(spark, *feeds, output))
     assert sorted(row[:3] for row in resumed) == [("2025-01", "C1", 1), ("2025-03", "C<2>", 0)]
     assert files_in(january) == finished
     assert files_in(march).keys().isdisjoint(unfinished)
 
     untouched = files_in(march)
-    assert_same_rows(export.backfill_counterparty_exports(spark, *feeds, output, redo=["2025-01"]), resumed)
+    assert_same_rows(backfill.backfill_counterparty_exports(spark, *feeds, output, redo=["2025-01"]), resumed)
     assert files_in(january) != finished
     assert files_in(march) == untouched
 
@@ -182,14 +183,14 @@ def test_documents_flatten_back_to_the_feeds_they_came_from(spark, feeds, output
 
 def test_unreadable_documents_and_unwritable_records_are_quarantined(spark, deliver, output):
     rated = "<counterparty><id>C1</id><name>a;b</name><type>T</type><ratings><rating/></ratings></counterparty>"
-    deliver("xml/cut off+.xml", f"<counterparties>{rated}")
+    deliver("xml/cut öff+ 5%.xml", f"<counterparties>{rated}")
     deliver("xml/empty.xml")
     folder = deliver("xml/whole.xml", "<counterparties>", rated, "</counterparties>")
     stored = load_counterparty_documents(spark, folder, output)
     assert rows_of(stored.select("file_name", "id", "ratings")) == [("whole.xml", "C1", ((None,) * 4,))]
     assert_same_rows(
         quarantined(spark, output, "file_name", "xml_text"),
-        [("cut off+.xml", f"<counterparties>{rated}"), ("empty.xml", "")],
+        [("cut öff+ 5%.xml", f"<counterparties>{rated}"), ("empty.xml", "")],
     )
     assert flatten_counterparty_documents(spark, folder, output).isEmpty()
     reasons = spark.read.parquet(f"{output}/quarantined_records").select("target", "reason")

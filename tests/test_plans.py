@@ -6,7 +6,7 @@ import pytest
 
 from recordnest.catalog import COUNTERPARTY_LINES, RATING_LINES
 from recordnest.cli import commands
-from recordnest.plans.counterparties.export import counterparty_fragments
+from recordnest.plans.counterparties.fragments import counterparty_fragments
 from tests.support import final_plan, plan_of
 
 
