@@ -40,10 +40,12 @@ DRAWINGS = Table(
 )
 
 # Validity dates stay text here because some jobs pass them on exactly as delivered.
-COUNTERPARTY_ELEMENT = """struct<id: string, name: string, type: string,
-    ratings: struct<rating: array<struct<grade: string, type: string, validFrom: string, validTo: string>>>>"""
 COUNTERPARTY_DOCUMENTS = DocumentFormat(
-    "counterparty_documents", root="counterparties", schema=f"counterparty array<{COUNTERPARTY_ELEMENT}>"
+    "counterparty_documents",
+    root="counterparties",
+    schema="""counterparty array<struct<
+        id: string, name: string, type: string,
+        ratings: struct<rating: array<struct<grade: string, type: string, validFrom: string, validTo: string>>>>>""",
 )
 # "countpartyId" and "committment" are the format's own spellings.
 LOAN_DOCUMENTS = DocumentFormat(

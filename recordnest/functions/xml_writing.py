@@ -25,10 +25,12 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    """Undo :func:`escape`."""
+    """Decode element text. Only text with a numeric character code is handed to an XML parser."""
+    plain = text
     for character, entity in reversed(ESCAPES.items()):
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text
+        plain = F.replace(plain, F.lit(entity), F.lit(character))
+    parsed = F.xpath_string(_enclose("text", text), F.lit("text"))
+    return F.when(~text.contains("&"), text).when(text.contains("&#"), parsed).otherwise(plain)
 
 
 def has_forbidden_character(text: Column) -> Column:
@@ -37,7 +39,11 @@ def has_forbidden_character(text: Column) -> Column:
 
 
 def first_text(fragment: Column, tag: str) -> Column:
-    """Give the text of the first ``tag`` element in a fragment written by :func:`xml_fragment`."""
+    """Give the text of the first ``tag`` element in a line that this library wrote.
+
+    Such lines have no comments, attributes or CDATA, so searching for the tags is exact. Received XML needs
+    :func:`recordnest.functions.xml_parsing.parse_xml`.
+    """
     return unescape(F.substring_index(F.substring_index(fragment, f"</{tag}>", 1), f"<{tag}>", -1))
 
 

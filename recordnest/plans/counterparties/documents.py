@@ -6,27 +6,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordnest.catalog import (
-    COUNTERPARTY_DOCUMENTS,
-    COUNTERPARTY_ELEMENT,
-    COUNTERPARTY_FEEDS,
-    COUNTERPARTY_LINES,
-    RATING_LINES,
-)
+from recordnest.catalog import COUNTERPARTY_DOCUMENTS, COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
 from recordnest.execution import cached, materialize, run_together
 from recordnest.functions.parsing import parse_date
 from recordnest.functions.rendering import render_delimited, render_fields, render_list
 from recordnest.functions.values import or_empty
+from recordnest.functions.xml_writing import first_text
 from recordnest.operators.nest import Children, nest_join, unnest
 from recordnest.plans.counterparties.fragments import COUNTERPARTY_TAGS
 from recordnest.plans.intake import archives, intake
-from recordnest.sinks.files import write_lines, write_tables, write_xml_documents
-from recordnest.sources.documents import DocumentFormat, readable, unreadable
+from recordnest.sinks.files import read_written_lines, write_lines, write_tables, write_xml_documents
+from recordnest.sources.documents import readable, unreadable
 from recordnest.storage import require_separate, scratch_folder
 
 # Documents order and name a rating's elements differently from the one-line export.
 RATING_TAGS = {"grade": "grade", "rating_type": "type", "valid_from": "validFrom", "valid_till": "validTo"}
-ELEMENTS = DocumentFormat("counterparty_elements", root="counterparty", schema=COUNTERPARTY_ELEMENT)
 
 
 def counterparty_elements(parsed: DataFrame) -> DataFrame:
@@ -82,22 +76,34 @@ def delimited_records(elements: DataFrame) -> DataFrame:
     return elements.withColumn("own", own).select("file_name", "position", F.inline(lines))
 
 
+def _exported_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Read exported documents back. Values from lines hold no line break, so each counterparty is one line."""
+    elements = read_written_lines(spark, path, "xml").where(F.col("xml").startswith("<counterparty>"))
+    own = [first_text(F.col("xml"), tag).alias(tag) for tag in COUNTERPARTY_TAGS.values()]
+    return (
+        elements.select(*own, F.split("xml", "<rating>").alias("parts"))
+        .withColumn("rating", F.explode_outer(F.slice("parts", 2, F.size("parts"))))
+        .select(*COUNTERPARTY_TAGS.values(), *[first_text(F.col("rating"), tag) for tag in RATING_TAGS.values()])
+        .toDF("id", "name", "type", "grade", "rating_type", "valid_from", "valid_to")
+    )
+
+
 def export_counterparty_documents(
     spark: SparkSession, counterparties: str, ratings: str, output: str, files: int | None = None
 ) -> DataFrame:
-    """Write counterparty and rating files to ``output/documents`` and return the records these hold.
+    """Write counterparty and rating files to ``output/documents`` and return what these hold.
 
     Every file is a complete document that any XML reader accepts. Bad lines, and lines with characters that
-    XML cannot carry, go to ``output/quarantine``. A rerun replaces the documents.
+    XML cannot carry, go to ``output/quarantine``. A rerun replaces the documents. The result has one row per
+    rating, and one for each counterparty without any.
     """
     feeds = [replace(feed, xml_safe=True) for feed in COUNTERPARTY_FEEDS]
     with intake(spark, dict(zip(feeds, [counterparties, ratings])), output) as (parents, children):
         tagged = Children(children.withColumnsRenamed(RATING_TAGS), "counterparty_id", list(RATING_TAGS.values()))
         nested = nest_join(parents.withColumnsRenamed(COUNTERPARTY_TAGS), "id", {"rating": tagged})
         wrapped = nested.withColumn("ratings", F.struct("rating")).drop("rating")
-        write_xml_documents(wrapped, f"{output}/documents", COUNTERPARTY_DOCUMENTS.root, ELEMENTS.root, files)
-    # Values from lines hold no line break, so every element has a line of its own.
-    return readable(ELEMENTS.read_fragments(spark, f"{output}/documents")).select("content.*")
+        write_xml_documents(wrapped, f"{output}/documents", COUNTERPARTY_DOCUMENTS.root, "counterparty", files)
+    return _exported_ratings(spark, f"{output}/documents")
 
 
 def load_counterparty_documents(spark: SparkSession, documents: str, output: str) -> DataFrame:
@@ -136,9 +142,7 @@ def flatten_counterparty_documents(spark: SparkSession, documents: str, output:
 def counterparty_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivered counterparties as XML documents and list what these hold, one row per rating."""
     inputs = archives(data_dir, *COUNTERPARTY_FEEDS)
-    stored = export_counterparty_documents(spark, *inputs, scratch_folder(spark, "documents"))
-    rating = F.inline_outer("ratings.rating").alias("grade", "rating_type", "valid_from", "valid_to")
-    return stored.select("id", "name", "type", rating)
+    return export_counterparty_documents(spark, *inputs, scratch_folder(spark, "documents"))
 
 
 def received_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:

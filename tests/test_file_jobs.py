@@ -173,6 +173,15 @@ def test_every_exported_document_is_well_formed(spark, deliver, feeds, output, f
     assert_same_rows(quarantined(spark, output, "reason"), [("too_few_tokens",), ("forbidden_in_xml",)])
 
 
+def test_exported_documents_give_back_every_character(spark, deliver, output):
+    texts = [" \t", "&#38", "&amp", "]]>", "<rating></type>", "'\"", "a\x7f\x85 & b", "\N{LINE SEPARATOR}𝔘" * 3000]
+    parties = deliver("parties/all.csv", *[f"{text};{text};{text}" for text in texts])
+    ratings = deliver("ratings/all.csv", *[";".join([text] * 5) for text in texts])
+    assert_same_rows(export_counterparty_documents(spark, parties, ratings, output), [[text] * 7 for text in texts])
+    parsed = [ElementTree.parse(part) for part in Path(output, "documents").glob("part-*")]
+    assert sorted(element.text for document in parsed for element in document.iter("validTo")) == sorted(texts)
+
+
 def test_documents_flatten_back_to_the_feeds_they_came_from(spark, feeds, output):
     export_counterparty_documents(spark, *feeds, f"{output}/xml")
     flatten_counterparty_documents(spark, f"{output}/xml/documents", f"{output}/flat")
