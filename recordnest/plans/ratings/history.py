@@ -30,15 +30,15 @@ def effective_ratings(ratings: DataFrame) -> DataFrame:
     A rating is usable if its series is known, its grade is on the scale and its period is not reversed. Of
     several with one start the last received counts, then the worst grade, then the latest end.
     """
-    typed = ratings.withColumns(
-        {
-            "notch": F.array_position(F.lit(GRADES), F.col("grade")).cast("int"),
-            "valid_from": parse_date(F.col("valid_from")),
-            "valid_till": parse_date(F.col("valid_till")),
-        }
+    values = F.struct(
+        parse_date(F.col("valid_from")).alias("valid_from"),
+        parse_date(F.col("valid_till")).alias("valid_till"),
+        F.array_position(F.lit(GRADES), F.col("grade")).cast("int").alias("notch"),
     )
-    usable = typed.where(all_present(SERIES) & (F.col("notch") > 0) & (F.col("valid_from") <= F.col("valid_till")))
-    effective = greatest_per_key(usable.select(*RATING_KEY, "received_at", "notch", "valid_till"), RATING_KEY)
+    # A one-row generator keeps the optimizer from parsing every date a second time for the filter.
+    typed = ratings.where(all_present(SERIES)).select(*SERIES, "received_at", F.inline(F.array(values)))
+    usable = typed.where((F.col("notch") > 0) & (F.col("valid_from") <= F.col("valid_till")))
+    effective = greatest_per_key(usable, RATING_KEY, ["received_at", "notch", "valid_till"])
     return effective.select(*SERIES, grade_at(F.col("notch")).alias("grade"), "valid_from", "valid_till", "notch")
 
 
