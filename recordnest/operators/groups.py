@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from recordnest.execution import cached
@@ -44,7 +44,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
-    most_cuts: int = 0
+    cut_count: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Key, order: Sequence[str] = ()) -> Self:
@@ -56,8 +56,8 @@ class OrderedGroups:
         keys = key_columns(key)
         sample = _draw_sample(rows.where(all_present(keys)).select(*dict.fromkeys([*keys, *order])))
         sizes = sample.group_by(keys).aggregate([([], "count_all")])["count_all"]
-        most_cuts = max(sizes.to_pylist(), default=0)
-        if most_cuts < MIN_SLICES:
+        cut_count = sum(size for size in sizes.to_pylist() if size >= MIN_SLICES)
+        if cut_count == 0:
             return cls(keys, order)
         cuts = (
             rows.sparkSession.createDataFrame(sample)
@@ -65,7 +65,7 @@ class OrderedGroups:
             .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
             .where(F.size("_cuts") >= MIN_SLICES)
         )
-        return cls(keys, order, cuts, most_cuts)
+        return cls(keys, order, cuts, cut_count)
 
     @property
     def has_hot(self) -> bool:
@@ -74,8 +74,9 @@ class OrderedGroups:
 
     def hot_rows(self, rows: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         """Keep the rows of hot groups, or only of those whose key also occurs in ``parents``."""
-        hot = self.cuts if parents is None else self.hot_rows(parents)
-        return rows.join(F.broadcast(hot.select(*self.keys).distinct()), list(self.keys), "left_semi")
+        keys = list(self.keys)
+        hot = self.cuts.select(keys) if parents is None else self.hot_rows(parents).select(keys).distinct()
+        return rows.join(F.broadcast(hot), keys, "left_semi")
 
     def cold_rows(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the groups that fit one task."""
@@ -88,11 +89,20 @@ class OrderedGroups:
         position, number = F.struct(*self.order), F.col(SLICE)
         rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn(SLICE, F.lit(0))
         # A binary search for the number of cuts at or below the row, one projection per bit.
-        for bit in reversed(range(self.most_cuts.bit_length())):
+        for bit in reversed(range(self.cut_count.bit_length())):
             probe = number + (1 << bit)
             rows = rows.withColumn(SLICE, F.when(F.get("_cuts", probe - 1) <= position, probe).otherwise(number))
         return rows.drop("_cuts")
 
+    def by_slice(self, hot_rows: DataFrame) -> GroupedData:
+        """Group hot rows by key and slice, about two slices to a task.
+
+        The number of tasks is fixed because counted copies take few bytes, and adaptive execution would put
+        their slices back together.
+        """
+        slice_key = [*self.keys, SLICE]
+        return self.with_slice(hot_rows).repartition(self.cut_count // 2, *slice_key).groupBy(*slice_key)
+
     def with_offset(self, rows: DataFrame, name: str, weight: Column | None = None) -> DataFrame:
         """Add the number, or total ``weight``, of the rows that come earlier in each row's group."""
 

@@ -54,3 +54,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: Key, how: str = "left")
 def with_key_in(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
     """Keep the rows whose key occurs in ``others``. The key may be hot on both sides."""
     return lookup_join(rows, others.select(key_columns(key)).distinct(), key, "left_semi")
+
+
+def without_key_in(totals: DataFrame, others: DataFrame, key: Key) -> DataFrame:
+    """Keep the rows of ``totals``, a table grouped by ``key``, whose key is null or does not occur in ``others``.
+
+    This is an outer join because Spark may move an anti join below the grouping, where a key is hot again.
+    """
+    keys = key_columns(key)
+    found = others.select(keys).distinct().withColumn("_found", F.lit(True))
+    return totals.join(found, keys, "left").where(F.isnull("_found")).select(totals.columns)

@@ -116,8 +116,7 @@ def _lists(children: Children, groups: OrderedGroups, parents: DataFrame | None
         return cold
     slices_in_order = F.sort_array(F.collect_list(F.struct(SLICE, "_items")))["_items"]
     hot = (
-        groups.with_slice(children.count_copies(groups.hot_rows(rows, parents)))
-        .groupBy(*groups.keys, SLICE)
+        groups.by_slice(children.count_copies(groups.hot_rows(rows, parents)))
         .agg(children.sorted_list_of_copies().alias("_items"), F.sum(COPIES).alias("_count"))
         .groupBy(*groups.keys)
         .agg(F.flatten(slices_in_order).alias("_items"), F.sum("_count").alias("_count"))

@@ -9,7 +9,7 @@ from recordnest.catalog import DRAWINGS, LOAN_DOCUMENTS, LOANS
 from recordnest.execution import cached
 from recordnest.functions.values import or_empty
 from recordnest.functions.xml_writing import first_text, xml_fragment
-from recordnest.operators.keyed import greatest_per_key, lookup_join
+from recordnest.operators.keyed import greatest_per_key, lookup_join, without_key_in
 from recordnest.operators.nest import Children, nest_join, unnest
 from recordnest.plans.loans.book import current_drawings, current_loans
 from recordnest.sinks.commits import Commits, with_earlier
@@ -72,7 +72,7 @@ def merged_loans(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 def merged_drawings(stored: DataFrame, stored_loans: DataFrame, winners: DataFrame) -> DataFrame:
     """Give each loan in ``winners`` exactly its document's drawings, and the other loans their current ones."""
-    untouched = stored_loans.select("loan_id").distinct().join(winners, "loan_id", "left_anti")
+    untouched = without_key_in(stored_loans.select("loan_id").distinct(), winners, "loan_id")
     kept = lookup_join(current_drawings(stored), untouched, "loan_id", "left_semi")
     return kept.unionByName(winners.select("loan_id", "received_at", F.inline("drawings")))
 

@@ -24,6 +24,7 @@ from recordnest.catalog import (
     STAFF_FEEDS,
 )
 from recordnest.functions.values import or_zero
+from recordnest.operators.keyed import without_key_in
 from recordnest.operators.stack import stack
 from recordnest.sources.delimited import Feed
 
@@ -43,7 +44,7 @@ RELATIONS = (
 def orphan_keys(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Count the children of each key that no parent bears. Null keys form one row."""
     counts = children.groupBy(key).agg(F.count("*").alias("row_count"))
-    orphans = counts.join(parents.select(key).distinct(), key, "left_anti")
+    orphans = without_key_in(counts, parents, key)
     return orphans.select(F.col(key).cast("string").alias("parent_key"), "row_count")
 
 

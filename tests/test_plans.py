@@ -42,6 +42,10 @@ def test_the_reporting_date_reaches_the_scan(plan):
     assert "LessThanOrEqual(valid_from,2024-06-30)" in plan("ratings_as_of")
 
 
+def test_orphans_are_counted_before_they_meet_their_parents(plan):
+    assert "LeftAnti" not in plan("orphan_children")
+
+
 def test_each_document_is_parsed_once(plan):
     assert plan("documents_register_diff").count("ArrowEvalPython") == 1
 
