@@ -84,6 +84,22 @@ class OrderedGroups:
             return rows
         return rows.join(F.broadcast(self.cuts.select(*self.keys)), list(self.keys), "left_anti")
 
+    def salted_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Left-join ``table``, giving a hot key one copy of its row per slice so that many tasks share it.
+
+        A row's salt comes from the partition it is read in. That divides identical rows too and, unlike a
+        random salt, is the same if a lost task runs again.
+        """
+        keys = list(self.keys)
+        salt_counts = F.broadcast(self.cuts.select(*keys, F.size("_cuts").alias("_salts")))
+        salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            return side.join(salt_counts, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+        copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+        return salted(rows, F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], "left").drop("_salt")
+
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises with the order and is 0 throughout a cold group."""
         position, number = F.struct(*self.order), F.col(SLICE)

@@ -156,19 +156,19 @@ def nest_join(
     columns = list(dict.fromkeys([*parents.columns, *lists]))
     parents = parents.drop(*lists)
 
-    def has_hot_parent() -> bool:
-        return not unique_parents and OrderedGroups.of(parents, keys).has_hot
+    def find_parent_groups() -> OrderedGroups:
+        return OrderedGroups(keys, order=()) if unique_parents else OrderedGroups.of(parents, keys)
 
-    hot_parent, *child_groups = run_together(
-        parents.sparkSession, [has_hot_parent, *[children.find_groups for children in lists.values()]]
+    parent_groups, *child_groups = run_together(
+        parents.sparkSession, [find_parent_groups, *[children.find_groups for children in lists.values()]]
     )
-    nested = parents.select(keys).distinct() if hot_parent else parents
+    nested = parents.select(keys).distinct() if parent_groups.has_hot else parents
     for (name, children), groups in zip(lists.items(), child_groups):
         grouped = _lists(children, groups, parents.select(keys).toDF(*groups.keys)).drop("_count")
         # The lists hold every child and can be far larger than Spark estimates, so they are never broadcast.
         nested = nested.join(grouped.toDF(*keys, name).hint("merge"), keys, "left")
-    if hot_parent:
-        nested = lookup_join(parents, nested.hint("merge"), keys)
+    if parent_groups.has_hot:
+        nested = parent_groups.salted_join(parents, nested)
     if not keep_absent:
         nested = nested.withColumns({name: or_empty(name) for name in lists})
     return nested.select(columns)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +131,15 @@ def test_the_children_of_a_hot_orphan_are_dropped_before_any_shuffle(children, p
     assert_same_rows(wanted.select("owner").distinct(), [(1,)])
 
 
+def test_copies_of_a_hot_parent_are_joined_by_several_tasks(spark, children, thin_slices, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    copies = spark.range(0, 800, 1, 8).select((F.col("id") * 0 + 2).alias("id"))
+    nested = nest_join(copies, "id", {"items": children}).select(F.spark_partition_id(), F.size("items"))
+    tasks = Counter(rows_of(nested))
+    assert tasks.total() == 800
+    assert max(tasks.values()) <= 400
+
+
 def test_each_input_is_shuffled_once_and_stays_in_the_jvm(spark, shuffled_joins):
     def table(size):
         return spark.range(size).select((F.col("id") % 50).alias("key"), "id")
