@@ -6,6 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 MICROSECONDS_PER_DAY = 86_400_000_000
 
@@ -35,6 +36,23 @@ def without_field(records: Column | str, name: str) -> Column:
     return F.transform(records, lambda record: record.dropFields(name))
 
 
+def least_bytes(value: Column, data_type: DataType) -> Column:
+    """Give a lower bound on the bytes that a value takes in a row, where each field has a slot of eight."""
+    nothing = F.lit(0).cast("long")
+    match data_type:
+        case StringType():
+            size = F.octet_length(value)
+        case StructType():
+            fields = [8 + least_bytes(value[field.name], field.dataType) for field in data_type]
+            size = F.when(F.isnotnull(value), sum(fields, F.lit(8)))
+        case ArrayType(elementType=item_type):
+            slot = 8 if isinstance(item_type, StringType | StructType | ArrayType) else 1
+            size = F.aggregate(value, nothing, lambda total, item: total + slot + least_bytes(item, item_type))
+        case _:
+            size = nothing
+    return F.coalesce(size, nothing)
+
+
 def utc_date(instant: Column | str) -> Column:
     """Give the UTC day of a timestamp, whatever the session's time zone."""
     micros = F.unix_micros(instant)

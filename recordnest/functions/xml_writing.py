@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 # The ampersand comes first, so that the other replacements are not escaped again.
 ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\n": "&#10;", "\r": "&#13;"}
-FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+FORBIDDEN_CHARACTERS = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 
 
 def escape(text: Column) -> Column:
@@ -35,7 +35,7 @@ def unescape(text: Column) -> Column:
 
 def has_forbidden_character(text: Column) -> Column:
     """Tell whether the text holds a character that XML 1.0 cannot carry, escaped or not."""
-    return text.rlike(FORBIDDEN_CHARACTERS)
+    return text.rlike(f"[{FORBIDDEN_CHARACTERS}]")
 
 
 def first_text(fragment: Column, tag: str) -> Column:
@@ -47,6 +47,17 @@ def first_text(fragment: Column, tag: str) -> Column:
     return unescape(F.substring_index(F.substring_index(fragment, f"</{tag}>", 1), f"<{tag}>", -1))
 
 
+def element_texts(fragment: Column, tag: str) -> Column:
+    """Cut a line that this library wrote at each opening ``tag``, into pieces that :func:`first_text` can read."""
+    return F.slice(F.split(fragment, f"<{tag}>"), 2, 2**31 - 2)
+
+
+def plain_elements_pattern(*tags: str) -> str:
+    """Give a pattern that matches well-formed text elements exactly as this library writes them from lines."""
+    text = f"(?:[^<>&{FORBIDDEN_CHARACTERS}]++|&(?:amp|lt|gt);)*+"
+    return "".join(f"<{tag}>{text}</{tag}>" for tag in tags)
+
+
 def _enclose(tag: str, content: Column) -> Column:
     return F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag}>"))
 
@@ -55,6 +66,14 @@ def _container(tag: str, value: Column, has_children: Column, children: Column)
     return F.when(has_children, _enclose(tag, children)).when(F.isnotnull(value), F.lit(f"<{tag}/>"))
 
 
+def xml_elements(
+    record: Column, schema: StructType, item_tags: Mapping[str, str] | None = None, rendered: Collection[str] = ()
+) -> Column:
+    """Write the fields of a record as :func:`xml_fragment` would, without an element around them."""
+    fields = [xml_fragment(record[field.name], field.dataType, field.name, item_tags, rendered) for field in schema]
+    return F.concat_ws("", *fields)
+
+
 def xml_fragment(
     value: Column,
     data_type: DataType,
@@ -66,24 +85,19 @@ def xml_fragment(
 
     Fields become child elements in schema order. A null omits its element, empty text keeps both
     tags, and a record or list without content closes itself. A list becomes a wrapper element whose
-    items are named by ``item_tags[field]`` (``item`` by default). The lists named in ``rendered``
-    already hold fragments, which are taken as they are.
+    items are named by ``item_tags[field]`` (``item`` by default). The fields named in ``rendered``
+    are texts that already hold joined fragments, which are wrapped as they are.
     """
     match data_type:
         case StructType():
-            fields = {field.name: value[field.name] for field in data_type}
-            children = [
-                xml_fragment(fields[field.name], field.dataType, field.name, item_tags, rendered)
-                for field in data_type
-            ]
-            has_children = reduce(or_, map(F.isnotnull, fields.values()))
-            return _container(tag, value, has_children, F.concat_ws("", *children))
+            has_children = reduce(or_, [F.isnotnull(value[name]) for name in data_type.names])
+            return _container(tag, value, has_children, xml_elements(value, data_type, item_tags, rendered))
         case ArrayType(elementType=item_type):
             item_tag = (item_tags or {}).get(tag, "item")
-            items = value
-            if tag not in rendered:
-                items = F.transform(value, lambda item: xml_fragment(item, item_type, item_tag, item_tags, rendered))
+            items = F.transform(value, lambda item: xml_fragment(item, item_type, item_tag, item_tags, rendered))
             return _container(tag, value, F.size(value) > 0, F.array_join(items, ""))
+        case StringType() if tag in rendered:
+            return _container(tag, value, value != "", value)
         case StringType():
             return _enclose(tag, escape(value))
     return _enclose(tag, value.cast("string"))

@@ -6,35 +6,68 @@ independently, and only one summary row per slice has to be combined. The sample
 is spread and nothing else: results are exact whichever cut points it yields.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from recordnest.execution import cached
+from recordnest.execution import cached, materialize
 from recordnest.functions.values import all_present, or_zero
 from recordnest.operators.keyed import Key, key_columns
 
 SLICE_ROWS_SETTING = "spark.recordnest.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
-# A group is hot once it would fill this many slices.
+# A group is hot once it would fill this many slices, whatever the size of its table.
 MIN_SLICES = 8
-# The most sampled rows ever fetched. It bounds everything this module broadcasts.
-MAX_CUTS = 100_000
+# A group that would fill more slices than this gets this many longer ones.
+MAX_SLICES = 100_000
+# Cut points of up to this size are broadcast. Beyond it they are joined in this many copies.
+BROADCAST_BYTES = 64 << 20
+JOINED_COPIES = 256
 
 SLICE = "_slice"
 
 
-def _draw_sample(rows: DataFrame) -> pa.Table:
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    with cached(rows.sample(fraction=1 / slice_rows, seed=1)) as sample:
-        drawn = sample.limit(MAX_CUTS).toArrow()
-        if len(drawn) < MAX_CUTS:
-            return drawn
-        return sample.sample(fraction=MAX_CUTS / sample.count(), seed=2).limit(MAX_CUTS).toArrow()
+class Running(NamedTuple):
+    """A calculation along a group's order.
+
+    ``look`` applies it to ``value`` within a window. ``summarise`` reduces a slice, given the value and the order,
+    to what other slices need of it. ``combine`` joins a row's result in its slice with that across slices.
+    """
+
+    value: Column
+    look: Callable[[Column, WindowSpec], Column]
+    summarise: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+    @classmethod
+    def offset(cls, weight: Column | None = None) -> Self:
+        """Give the number, or total ``weight``, of the rows that come earlier."""
+
+        def earlier_total(value: Column, window: WindowSpec) -> Column:
+            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+
+        weight = F.lit(1) if weight is None else weight
+        return cls(weight, earlier_total, lambda value, _: F.sum(value), lambda own, carried: own + or_zero(carried))
+
+    @classmethod
+    def previous(cls, value: Column) -> Self:
+        """Give the non-null ``value`` of the row before. The order must be unique within a group."""
+        return cls(value, lambda item, window: F.lag(item).over(window), F.max_by, F.coalesce)
+
+    @classmethod
+    def following(cls, value: Column) -> Self:
+        """Give the non-null ``value`` of the row after. The order must be unique within a group."""
+        return cls(value, lambda item, window: F.lead(item).over(window), F.min_by, F.coalesce)
+
+
+def _cut_points(hot_sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give each key its sorted ``_cuts``: all its ``_sampled`` rows, or ``MAX_SLICES`` evenly spaced ones."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys, *order)).cast("long")
+    spaced = hot_sample.withColumn("_is_cut", number * MAX_SLICES % F.col("_sampled") < MAX_SLICES).where("_is_cut")
+    return spaced.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*(order or keys)))).alias("_cuts"))
 
 
 @dataclass(frozen=True)
@@ -45,67 +78,82 @@ class OrderedGroups:
     order: Sequence[str]
     cuts: DataFrame | None = None
     cut_count: int = 0
+    cut_bytes: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: Key, order: Sequence[str] = ()) -> Self:
-        """Sample ``rows`` for hot groups. This runs one scan of the key and order columns.
+        """Sample ``rows`` for hot groups. This runs one scan of the key and order columns, and fetches no row.
 
         The result can be applied to any table with those columns, so it pays to sample a raw input
         rather than something derived from it through a shuffle.
         """
         keys = key_columns(key)
-        sample = _draw_sample(rows.where(all_present(keys)).select(*dict.fromkeys([*keys, *order])))
-        sizes = sample.group_by(keys).aggregate([([], "count_all")])["count_all"]
-        cut_count = sum(size for size in sizes.to_pylist() if size >= MIN_SLICES)
-        if cut_count == 0:
-            return cls(keys, order)
-        cuts = (
-            rows.sparkSession.createDataFrame(sample)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-            .where(F.size("_cuts") >= MIN_SLICES)
-        )
-        return cls(keys, order, cuts, cut_count)
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        sample = rows.where(all_present(keys)).select(*dict.fromkeys([*keys, *order])).sample(1 / slice_rows, seed=1)
+        counted = sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys)))
+        with cached(counted.where(F.col("_sampled") >= MIN_SLICES)) as hot_sample:
+            if hot_sample.isEmpty():
+                return cls(keys, order)
+            cuts = materialize(_cut_points(hot_sample, keys, order), "cuts")
+        sizes = cuts.agg(F.sum(F.size("_cuts")), F.sum(F.octet_length(F.to_json(F.struct("*"))))).fillna(0)
+        return cls(keys, order, cuts, *sizes.first())
 
     @property
     def has_hot(self) -> bool:
         """Tell whether any group is hot."""
         return self.cuts is not None
 
+    def renamed(self, key: Key) -> Self:
+        """Describe the same groups for a table that has other names for the keys."""
+        keys = key_columns(key)
+        return replace(self, keys=keys, cuts=self.cuts.toDF(*keys, "_cuts") if self.has_hot else None)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Store costly ``rows`` if any group is hot, since hot and cold groups each read them."""
+        return materialize(rows, "grouped") if self.has_hot else rows
+
+    def join_hot(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join a ``table`` with one row per hot key, no larger than the cuts, without gathering any key's rows."""
+        keys = list(self.keys)
+        if self.cut_bytes <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), keys, how)
+        copies = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(JOINED_COPIES - 1))))
+        spread = rows.withColumn("_copy", F.spark_partition_id() % JOINED_COPIES)
+        return spread.join(copies.hint("shuffle_hash"), [*keys, "_copy"], how).drop("_copy")
+
     def hot_rows(self, rows: DataFrame, parents: DataFrame | None = None) -> DataFrame:
         """Keep the rows of hot groups, or only of those whose key also occurs in ``parents``."""
         keys = list(self.keys)
         hot = self.cuts.select(keys) if parents is None else self.hot_rows(parents).select(keys).distinct()
-        return rows.join(F.broadcast(hot), keys, "left_semi")
+        return self.join_hot(rows, hot, "left_semi")
 
     def cold_rows(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of the groups that fit one task."""
-        if not self.has_hot:
-            return rows
-        return rows.join(F.broadcast(self.cuts.select(*self.keys)), list(self.keys), "left_anti")
+        return self.join_hot(rows, self.cuts.select(*self.keys), "left_anti") if self.has_hot else rows
 
     def salted_join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Left-join ``table``, giving a hot key one copy of its row per slice so that many tasks share it.
+        """Left-join ``table``, giving a hot key one copy of its rows per slice so that many tasks share it.
 
         A row's salt comes from the partition it is read in. That divides identical rows too and, unlike a
-        random salt, is the same if a lost task runs again.
+        random salt, is the same if a lost task runs again. ``table`` is never broadcast.
         """
-        keys = list(self.keys)
-        salt_counts = F.broadcast(self.cuts.select(*keys, F.size("_cuts").alias("_salts")))
-        salts = F.coalesce("_salts", F.lit(1))
+        keys, salts = list(self.keys), F.coalesce("_salts", F.lit(1))
+        if not self.has_hot:
+            return rows.join(table.hint("merge"), keys, "left")
+        salt_counts = self.cuts.select(*keys, F.size("_cuts").alias("_salts"))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return side.join(salt_counts, keys, "left").withColumn("_salt", salt).drop("_salts")
+            return self.join_hot(side, salt_counts, "left").withColumn("_salt", salt).drop("_salts")
 
         copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
         return salted(rows, F.spark_partition_id() % salts).join(copies, [*keys, "_salt"], "left").drop("_salt")
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which rises with the order and is 0 throughout a cold group."""
-        position, number = F.struct(*self.order), F.col(SLICE)
-        rows = rows.join(F.broadcast(self.cuts), list(self.keys), "left").withColumn(SLICE, F.lit(0))
+        position, number = F.struct(*(self.order or self.keys)), F.col(SLICE)
+        rows = self.join_hot(rows, self.cuts, "left").withColumn(SLICE, F.lit(0))
         # A binary search for the number of cuts at or below the row, one projection per bit.
-        for bit in reversed(range(self.cut_count.bit_length())):
+        for bit in reversed(range(min(self.cut_count, MAX_SLICES).bit_length())):
             probe = number + (1 << bit)
             rows = rows.withColumn(SLICE, F.when(F.get("_cuts", probe - 1) <= position, probe).otherwise(number))
         return rows.drop("_cuts")
@@ -116,47 +164,28 @@ class OrderedGroups:
         The number of tasks is fixed because counted copies take few bytes, and adaptive execution would put
         their slices back together.
         """
-        slice_key = [*self.keys, SLICE]
-        return self.with_slice(hot_rows).repartition(self.cut_count // 2, *slice_key).groupBy(*slice_key)
+        slice_key, tasks = [*self.keys, SLICE], min(self.cut_count // 2 + 1, MAX_SLICES)
+        return self.with_slice(hot_rows).repartition(tasks, *slice_key).groupBy(*slice_key)
 
     def with_offset(self, rows: DataFrame, name: str, weight: Column | None = None) -> DataFrame:
         """Add the number, or total ``weight``, of the rows that come earlier in each row's group."""
+        return self.with_running(rows, {name: Running.offset(weight)})
 
-        def earlier_total(value: Column, window: WindowSpec) -> Column:
-            return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+    def with_running(self, rows: DataFrame, columns: Mapping[str, Running]) -> DataFrame:
+        """Add several calculations in one pass: within each slice, across the slices' summaries, and combined."""
+
+        def within(partition: Sequence[str]) -> dict[str, Column]:
+            window = Window.partitionBy(*partition).orderBy(*self.order)
+            return {name: running.look(running.value, window) for name, running in columns.items()}
 
-        weight = F.lit(1) if weight is None else weight
-        return self._scan(rows, name, weight, earlier_total, F.sum(weight), lambda a, b: a + or_zero(b))
-
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the non-null ``value`` of the row before. The order must be unique within a group."""
-        last = F.max_by(value, F.struct(*self.order))
-        return self._scan(rows, name, value, lambda item, window: F.lag(item).over(window), last, F.coalesce)
-
-    def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the non-null ``value`` of the row after. The order must be unique within a group."""
-        first = F.min_by(value, F.struct(*self.order))
-        return self._scan(rows, name, value, lambda item, window: F.lead(item).over(window), first, F.coalesce)
-
-    def _scan(
-        self,
-        rows: DataFrame,
-        name: str,
-        value: Column,
-        look: Callable[[Column, WindowSpec], Column],
-        summary: Column,
-        combine: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Apply ``look`` within each slice and across the slices' summaries, and combine the two."""
         if not self.has_hot:
-            return rows.withColumn(name, look(value, Window.partitionBy(*self.keys).orderBy(*self.order)))
-        slice_key = [*self.keys, SLICE]
-        across_slices = look(summary, Window.partitionBy(*self.keys).orderBy(SLICE))
-        carried = self.with_slice(self.hot_rows(rows)).groupBy(*slice_key).agg(across_slices.alias("_carried"))
-        return (
-            self.with_slice(rows)
-            .withColumn(name, look(value, Window.partitionBy(*slice_key).orderBy(*self.order)))
-            .join(F.broadcast(carried), slice_key, "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .select(*rows.columns, name)
-        )
+            return rows.withColumns(within(self.keys))
+        slice_key, slices = [*self.keys, SLICE], Window.partitionBy(*self.keys).orderBy(SLICE)
+        across = [
+            running.look(running.summarise(running.value, F.struct(*self.order)), slices).alias(f"_carried_{name}")
+            for name, running in columns.items()
+        ]
+        carried = self.with_slice(self.hot_rows(rows)).groupBy(*slice_key).agg(*across)
+        combined = {name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in columns.items()}
+        joined = self.with_slice(rows).withColumns(within(slice_key)).join(carried.hint("merge"), slice_key, "left")
+        return joined.withColumns(combined).select(*rows.columns, *columns)

@@ -3,8 +3,9 @@
 Children are grouped before they meet their parents, so several child tables never multiply each other,
 and the join reuses the partitioning of the grouping: each input is shuffled once.
 
-A whole list is a single value and must fit in one row (2 GB). For parents beyond that, use
-:func:`fold_join`, which never builds the list, or :func:`recordnest.operators.pages.paged_nest_join`.
+A whole list is a single value and must fit in one row (2 GB); a key whose list cannot is named in an error
+before the list is put together. For such parents use :func:`recordnest.operators.fold.fold_join`, which never
+builds the list, :func:`nest_in_parts` or :func:`recordnest.operators.pages.paged_nest_join`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,17 +13,18 @@ from dataclasses import dataclass, replace
 from itertools import takewhile
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StructType
 
-from recordnest.execution import run_together
+from recordnest.execution import materialize, run_together
 from recordnest.functions.rendering import LIST_SEPARATOR, NULL_TEXT
-from recordnest.functions.values import all_present, or_empty, or_zero
+from recordnest.functions.values import all_present, least_bytes, or_zero
 from recordnest.operators.groups import SLICE, OrderedGroups
-from recordnest.operators.keyed import Key, key_columns, lookup_join
+from recordnest.operators.keyed import Key, key_columns
 
 COPIES = "_copies"
+MAX_ROW_BYTES = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class Children:
     ``key`` is the foreign key. Each child becomes a record of ``fields``, and lists are sorted by these
     fields (nulls first), so they do not depend on input order. ``item`` may turn that record into the
     value to store. If ``rows`` is costly to compute, ``sample_from`` names a cheaper table in which to
-    look for hot keys; it needs the key and at least the first field.
+    look for hot keys; it needs the key and at least the first field. Such rows are computed only once.
     """
 
     rows: DataFrame
@@ -41,6 +43,7 @@ class Children:
     item: Callable[[Column], Column] | None = None
     sample_from: DataFrame | None = None
     separator: str | None = None
+    brackets: tuple[str, str] = ("", "")
 
     def only(self, field: str) -> Self:
         """Store just one of the fields; the others still decide the order."""
@@ -51,12 +54,13 @@ class Children:
         schema = StructType([self.rows.schema[field] for field in self.fields])
         return replace(self, item=lambda child: render(child, schema, *arguments))
 
-    def for_joining(self, separator: str = LIST_SEPARATOR) -> Self:
-        """Say that the items are texts that will only be joined by ``separator``.
+    def joined(self, separator: str = "", brackets: tuple[str, str] = ("", "")) -> Self:
+        """Store one text instead of a list: the items, which are texts, joined by ``separator`` inside ``brackets``."""
+        return replace(self, separator=separator, brackets=brackets)
 
-        A hot parent's list then holds one ready-joined text per slice, rather than one item per child.
-        """
-        return replace(self, separator=separator)
+    def listed(self) -> Self:
+        """Store the items, which are texts, as the one text ``[a, b]``."""
+        return self.joined(LIST_SEPARATOR, ("[", "]"))
 
     def find_groups(self) -> OrderedGroups:
         """Sample the children for hot keys. Lists can be of any size, so they are kept out of the sample."""
@@ -65,15 +69,21 @@ class Children:
         order = list(takewhile(lambda field: field in usable, self.fields))
         return OrderedGroups.of(source, self.key, order)
 
+    def settled(self, groups: OrderedGroups) -> Self:
+        """Leave out the children without a key, and store costly ones that would be read more than once."""
+        rows = self.rows.where(all_present(groups.keys)).select(*dict.fromkeys([*groups.keys, *self.fields]))
+        return replace(self, rows=rows if self.sample_from is None else groups.settled(rows))
+
     def count_copies(self, rows: DataFrame) -> DataFrame:
         """Reduce equal children to one row with their number, since no cut can divide them."""
         columns = dict.fromkeys([*key_columns(self.key), *self.fields])
         return rows.groupBy(*columns).agg(F.count("*").alias(COPIES))
 
     def sorted_list(self) -> Column:
-        """Aggregate children to their list."""
+        """Aggregate children to their list, or to their joined text without its brackets."""
         records = F.sort_array(F.collect_list(F.struct(*self.fields)))
-        return records if self.item is None else F.transform(records, self.item)
+        items = records if self.item is None else F.transform(records, self.item)
+        return items if self.separator is None else F.array_join(items, self.separator, NULL_TEXT)
 
     def sorted_list_of_copies(self) -> Column:
         """Aggregate the rows of :meth:`count_copies` to the list of the children they stand for."""
@@ -90,9 +100,17 @@ class Children:
             return F.substr(repeats, F.lit(len(self.separator) + 1))
 
         runs = F.sort_array(F.collect_list(F.struct(F.struct(*self.fields).alias("record"), COPIES)))
-        if self.separator is None:
-            return F.flatten(F.transform(runs, as_items))
-        return F.array(F.array_join(F.transform(runs, as_text), self.separator))
+        return self.strung_together(F.transform(runs, as_items if self.separator is None else as_text))
+
+    def strung_together(self, parts: Column) -> Column:
+        """Make one list, or one joined text, of its consecutive non-empty parts."""
+        return F.flatten(parts) if self.separator is None else F.array_join(parts, self.separator)
+
+    def finished(self, items: str, keep_absent: bool = False) -> Column:
+        """Give the value to store: empty for a childless parent unless ``keep_absent``, and a text in its brackets."""
+        empty = F.array() if self.separator is None else F.lit("")
+        value = F.col(items) if keep_absent else F.coalesce(items, empty)
+        return F.concat(F.lit(self.brackets[0]), value, F.lit(self.brackets[1])) if any(self.brackets) else value
 
 
 def require_comparable(parents: DataFrame, key: Key, children: DataFrame, foreign_key: Key) -> None:
@@ -104,22 +122,35 @@ def require_comparable(parents: DataFrame, key: Key, children: DataFrame, foreig
             raise TypeError(f"Cannot match the key {own.simpleString()} with {foreign.simpleString()}")
 
 
+def _cold_lists(children: Children, groups: OrderedGroups) -> DataFrame:
+    grouped = groups.cold_rows(children.rows).groupBy(*groups.keys)
+    return grouped.agg(children.sorted_list().alias("_items"), F.count("*").alias("_count"))
+
+
+def _hot_slices(children: Children, groups: OrderedGroups, parents: DataFrame | None) -> DataFrame:
+    grouped = groups.by_slice(children.count_copies(groups.hot_rows(children.rows, parents)))
+    return grouped.agg(children.sorted_list_of_copies().alias("_items"), F.sum(COPIES).alias("_count"))
+
+
+def _refuse_oversized(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fail, naming the key, if its slices cannot fit in one row. Until then they can spill to disk."""
+    size = least_bytes(F.col("_items"), slices.schema["_items"].dataType)
+    complaint = F.format_string("The children of %s do not fit in one row; page them", F.to_json(F.struct(*keys)))
+    measured = slices.withColumn("_bytes", F.sum(size).over(Window.partitionBy(*keys)))
+    return measured.where(F.when(F.col("_bytes") <= MAX_ROW_BYTES, True).otherwise(F.raise_error(complaint)))
+
+
 def _lists(children: Children, groups: OrderedGroups, parents: DataFrame | None = None) -> DataFrame:
     """Give each key its ``_items`` and their ``_count``. Hot keys that ``parents`` lack are left out."""
-    rows = children.rows.where(all_present(groups.keys))
-    cold = (
-        groups.cold_rows(rows)
-        .groupBy(*groups.keys)
-        .agg(children.sorted_list().alias("_items"), F.count("*").alias("_count"))
-    )
+    children = children.settled(groups)
+    cold = _cold_lists(children, groups)
     if not groups.has_hot:
         return cold
     slices_in_order = F.sort_array(F.collect_list(F.struct(SLICE, "_items")))["_items"]
     hot = (
-        groups.by_slice(children.count_copies(groups.hot_rows(rows, parents)))
-        .agg(children.sorted_list_of_copies().alias("_items"), F.sum(COPIES).alias("_count"))
+        _refuse_oversized(_hot_slices(children, groups, parents), groups.keys)
         .groupBy(*groups.keys)
-        .agg(F.flatten(slices_in_order).alias("_items"), F.sum("_count").alias("_count"))
+        .agg(children.strung_together(slices_in_order).alias("_items"), F.sum("_count").alias("_count"))
     )
     return cold.unionByName(hot)
 
@@ -132,7 +163,7 @@ def group_lists(children: Children, name: str, count: str | None = None) -> Data
     """
     counts = [F.col("_count").alias(count)] if count else []
     lists = _lists(children, children.find_groups())
-    return lists.select(*key_columns(children.key), *counts, F.col("_items").alias(name))
+    return lists.select(*key_columns(children.key), *counts, children.finished("_items").alias(name))
 
 
 def nest_join(
@@ -169,27 +200,44 @@ def nest_join(
         nested = nested.join(grouped.toDF(*keys, name).hint("merge"), keys, "left")
     if parent_groups.has_hot:
         nested = parent_groups.salted_join(parents, nested)
-    if not keep_absent:
-        nested = nested.withColumns({name: or_empty(name) for name in lists})
-    return nested.select(columns)
+    finished = {name: children.finished(name, keep_absent) for name, children in lists.items()}
+    return nested.withColumns(finished).select(columns)
 
 
-def fold_join(parents: DataFrame, children: DataFrame, key: Key, rule: Mapping[str, Column]) -> DataFrame:
-    """Give every parent row the columns that the caller's ``rule`` folds its children into.
+def nest_in_parts(
+    parents: DataFrame,
+    key: Key,
+    name: str,
+    children: Children,
+    part_children: Children | None = None,
+    unique_parents: bool = False,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Nest children for writing to files, without ever holding the whole list of a hot parent in one row.
 
-    ``rule`` maps column names to aggregate expressions over the children. They are folded where they are
-    read, so a parent may have any number. A childless parent gets the rule's value for no rows.
+    Returns the ordinary parent rows with their lists as ``name``, and the hot ones if there are any. Each hot
+    parent row has a partition of its own, in which it is repeated for the consecutive parts of its list, from
+    the one that ``is_first`` to the one that ``is_last``. ``part_children`` may give the parts another form.
     """
     keys = key_columns(key)
-    require_comparable(parents, keys, children, keys)
-    folded = F.struct(*[value.alias(name) for name, value in rule.items()]).alias("_folded")
-    childless = children.limit(0).agg(folded).scalar()
-    return (
-        lookup_join(parents, children.groupBy(*keys).agg(folded), keys)
-        .withColumn("_folded", F.coalesce("_folded", childless))
-        .withColumns({name: F.col("_folded")[name] for name in rule})
-        .drop("_folded")
-    )
+    require_comparable(parents, keys, children.rows, children.key)
+    parent_groups = OrderedGroups(keys, order=()) if unique_parents else OrderedGroups.of(parents, keys)
+    groups = children.find_groups()
+    children, own_groups = children.settled(groups), groups.renamed(keys)
+    lists = _cold_lists(children, groups).drop("_count").toDF(*keys, name)
+    whole = parent_groups.salted_join(own_groups.cold_rows(parents), lists)
+    whole = whole.select(*parents.columns, children.finished(name).alias(name))
+    if not groups.has_hot:
+        return whole, None
+    number = F.row_number().over(Window.orderBy(*keys)) - 1
+    owners = materialize(own_groups.hot_rows(parents).withColumn("_owner", number), "owners")
+    if not (owner_count := owners.count()):
+        return whole, None
+    part_children = replace(part_children or children, rows=children.rows)
+    slices = _hot_slices(part_children, groups, owners.select(keys).toDF(*groups.keys)).drop("_count")
+    parts = slices.toDF(*keys, SLICE, name).join(owners, keys).repartitionById(owner_count, "_owner")
+    in_order = Window.partitionBy("_owner").orderBy(SLICE)
+    ends = {"is_first": F.isnull(F.lag(SLICE).over(in_order)), "is_last": F.isnull(F.lead(SLICE).over(in_order))}
+    return whole, parts.withColumns(ends).sortWithinPartitions("_owner", SLICE).select(*whole.columns, *ends)
 
 
 def unnest(parents: DataFrame, name: str, item: str, position: str) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordnest.execution import materialize
-from recordnest.functions.values import all_present, or_empty
 from recordnest.operators.groups import OrderedGroups
 from recordnest.operators.keyed import Key, key_columns
 from recordnest.operators.nest import COPIES, Children, require_comparable
@@ -25,53 +24,58 @@ def _cut_runs(runs: DataFrame, name: str, size: int) -> DataFrame:
     return parts.withColumns({"_offset": part_start, COPIES: F.least(end, F.col(name) * size) - part_start})
 
 
-def _cold_pages(
-    parents: DataFrame, children: Children, groups: OrderedGroups, name: str, size: int
-) -> DataFrame:
-    """Page the ordinary keys. The window, the grouping and the join share one shuffle of the children."""
-    keys = list(groups.keys)
-    in_order = Window.partitionBy(*keys).orderBy(*children.fields)
+def _cold_pages(children: Children, groups: OrderedGroups, name: str, size: int) -> DataFrame:
+    """Page the ordinary keys. The window, the grouping and a join on the key share one shuffle of the children."""
+    in_order = Window.partitionBy(*groups.keys).orderBy(*children.fields)
     total = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    pages = (
-        groups.cold_rows(children.rows.where(all_present(keys)))
+    return (
+        groups.cold_rows(children.rows)
         .withColumn("page", _part_number(F.row_number().over(in_order) - 1, size))
         .withColumn("page_count", _part_number(total - 1, size))
-        .groupBy(*keys, "page", "page_count")
+        .groupBy(*groups.keys, "page", "page_count")
         .agg(children.sorted_list().alias(name))
     )
-    nested = groups.cold_rows(parents).distinct().join(pages.hint("merge"), keys, "left")
-    return nested.fillna(1, ["page", "page_count"]).withColumn(name, or_empty(name))
 
 
-def _hot_pages(parents: DataFrame, children: Children, groups: OrderedGroups, name: str, size: int) -> DataFrame:
-    """Page the hot keys from runs of equal children, each placed by its offset in the parent's list."""
-    keys = list(groups.keys)
-    runs = materialize(children.count_copies(groups.hot_rows(children.rows, parents)), "runs")
-    page_counts = runs.groupBy(*keys).agg(_part_number(F.sum(COPIES) - 1, size).alias("page_count"))
+def _hot_pages(
+    parents: DataFrame, keys: list[str], children: Children, groups: OrderedGroups, name: str, size: int
+) -> DataFrame:
+    """Page the hot keys from runs of equal children, each placed by its offset in the parent's list.
+
+    A parent row is copied to each block of its pages, so the pages stay in the tasks that made them.
+    """
+    wanted = groups.hot_rows(children.rows, parents.select(keys).toDF(*groups.keys))
+    runs = materialize(children.count_copies(wanted), "runs")
     placed = groups.with_offset(runs, "_offset", F.col(COPIES))
-    blocks = _cut_runs(placed, "_block", size * PAGES_PER_BLOCK).repartition(*keys, "_block")
-    pages = _cut_runs(blocks, "page", size).groupBy(*keys, "_block", "page")
-    # There is one page count per hot key, and the sample bounds the number of those.
-    return (
-        pages.agg(children.sorted_list_of_copies().alias(name))
-        .drop("_block")
-        .join(F.broadcast(page_counts), keys)
-    )
+    blocks = _cut_runs(placed, "_block", size * PAGES_PER_BLOCK).repartition(*groups.keys, "_block")
+    pages = _cut_runs(blocks, "page", size).groupBy(*groups.keys, "_block", "page")
+    pages = pages.agg(children.sorted_list_of_copies()).toDF(*keys, "_block", "page", name)
+    page_counts = runs.groupBy(*groups.keys).agg(_part_number(F.sum(COPIES) - 1, size)).toDF(*keys, "page_count")
+    block = F.explode(F.sequence(F.lit(1), _part_number(F.col("page_count") - 1, PAGES_PER_BLOCK)))
+    owners = groups.renamed(keys).join_hot(parents, page_counts, "inner").withColumn("_block", block)
+    return owners.join(pages.hint("merge"), [*keys, "_block"]).drop("_block")
 
 
-def paged_nest_join(parents: DataFrame, key: Key, name: str, children: Children, page_size: int) -> DataFrame:
+def paged_nest_join(
+    parents: DataFrame, key: Key, name: str, children: Children, page_size: int, whole_rows: bool = False
+) -> DataFrame:
     """Cut the sorted list of each distinct parent key into pages of ``page_size`` children.
 
-    Returns the key, ``page`` (from 1), ``page_count`` and the page's list as ``name``. A childless parent
-    has one empty page. No row, group or task ever holds all the children of a hot parent.
+    Returns the key, ``page`` (from 1), ``page_count`` and the page's list as ``name``. With ``whole_rows``, every
+    parent row gets its pages and keeps all its columns. A childless parent has one empty page. No row, group
+    or task ever holds all the children of a hot parent.
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    require_comparable(parents, key, children.rows, children.key)
+    keys = key_columns(key)
+    require_comparable(parents, keys, children.rows, children.key)
     groups = children.find_groups()
-    keys = [F.col(foreign).alias(own) for own, foreign in zip(key_columns(key), groups.keys)]
-    parents = parents.select(key_columns(key)).toDF(*groups.keys)
-    pages = _cold_pages(parents, children, groups, name, page_size)
+    children = children.settled(groups)
+    parents = parents if whole_rows else parents.select(keys).distinct()
+    parent_groups = OrderedGroups.of(parents, keys) if whole_rows else OrderedGroups(keys, order=())
+    cold = _cold_pages(children, groups, name, page_size).toDF(*keys, "page", "page_count", name)
+    pages = parent_groups.salted_join(groups.renamed(keys).cold_rows(parents), cold).fillna(1, ["page", "page_count"])
     if groups.has_hot:
-        pages = pages.unionByName(_hot_pages(parents, children, groups, name, page_size))
-    return pages.select(*keys, F.col("page").cast("int"), F.col("page_count").cast("int"), name)
+        pages = pages.unionByName(_hot_pages(parents, keys, children, groups, name, page_size))
+    numbers = [F.col("page").cast("int"), F.col("page_count").cast("int")]
+    return pages.select(*parents.columns, *numbers, children.finished(name).alias(name))

@@ -7,9 +7,10 @@ from recordnest.catalog import COUNTERPARTIES, COUNTERPARTY_LINES, DRAWINGS, LOA
 from recordnest.functions.parsing import parse_date
 from recordnest.functions.rendering import render_delimited, render_fields, render_list
 from recordnest.functions.values import all_present, or_default, or_empty, or_zero, without_field
-from recordnest.functions.xml_writing import xml_fragment
+from recordnest.functions.xml_writing import has_forbidden_character, xml_fragment
+from recordnest.operators.fold import fold_join
 from recordnest.operators.keyed import top_per_key
-from recordnest.operators.nest import Children, fold_join, group_lists, nest_join
+from recordnest.operators.nest import Children, group_lists, nest_join
 from recordnest.operators.pages import paged_nest_join
 from recordnest.plans.counterparties.fragments import COUNTERPARTY_TAGS
 from recordnest.plans.loans.book import current_drawings, current_loans
@@ -99,7 +100,7 @@ def last_rating_or_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every grade that each id was given, in order of validity, with repeats and nulls."""
     grades = Children(RATINGS.load(spark, data_dir), KEY, ["valid_from", "rating_type", "grade"]).only("grade")
-    return group_lists(grades.for_joining(), "grades", count="grade_count").withColumn("grades", render_list("grades"))
+    return group_lists(grades.listed(), "grades", count="grade_count")
 
 
 def rating_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
@@ -131,6 +132,10 @@ def delivered_counterparty_records(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def register_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each row of the register as one line of XML, whatever nulls, markup or line breaks it holds."""
+    """Render each row of the register as one line of XML, whatever nulls, markup or line breaks it holds.
+
+    ``well_formed`` is false where a value holds a character that XML 1.0 cannot carry.
+    """
     tagged = COUNTERPARTIES.load(spark, data_dir).withColumnsRenamed(COUNTERPARTY_TAGS)
-    return tagged.select("id", xml_fragment(F.struct(*tagged.columns), tagged.schema, "counterparty").alias("xml"))
+    fragments = tagged.select("id", xml_fragment(F.struct(*tagged.columns), tagged.schema, "counterparty").alias("xml"))
+    return fragments.withColumn("well_formed", ~has_forbidden_character(F.col("xml")))

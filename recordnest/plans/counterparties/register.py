@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import COUNTERPARTIES, COUNTERPARTY_DOCUMENTS, COUNTERPARTY_LINES
-from recordnest.operators.groups import OrderedGroups
+from recordnest.operators.groups import OrderedGroups, Running
 from recordnest.operators.keyed import greatest_per_key
 from recordnest.plans.counterparties.documents import counterparty_elements
 from recordnest.plans.counterparties.fragments import COUNTERPARTY_TAGS
@@ -41,11 +41,13 @@ def version_history(delivered: DataFrame) -> DataFrame:
 
     A version is known from its own delivery until the next version's, so there are no gaps or overlaps.
     """
-    deliveries = greatest_per_key(delivered, ["counterparty_id", "received_at"])
-    by_time = OrderedGroups.of(deliveries, "counterparty_id", ["received_at"])
+    by_time = OrderedGroups.of(delivered, "counterparty_id", ["received_at"])
+    deliveries = by_time.settled(greatest_per_key(delivered, ["counterparty_id", "received_at"]))
     details = F.struct(*DETAILS)
-    openings = by_time.with_previous(deliveries, "before", details).where(~details.eqNullSafe(F.col("before")))
-    versions = by_time.with_next(by_time.with_offset(openings, "earlier"), "known_until", F.col("received_at"))
+    compared = by_time.with_running(deliveries, {"before": Running.previous(details)})
+    openings = by_time.settled(compared.where(~details.eqNullSafe(F.col("before"))).drop("before"))
+    neighbours = {"earlier": Running.offset(), "known_until": Running.following(F.col("received_at"))}
+    versions = by_time.with_running(openings, neighbours)
     return versions.select(
         "counterparty_id",
         (F.col("earlier") + 1).cast("int").alias("version"),
@@ -96,7 +98,7 @@ def upsert_counterparties(spark: SparkSession, register: str, counterparties: st
     """
     require_separate(spark, output, register)
     commits = Commits(spark, output)
-    with intake(spark, {COUNTERPARTY_LINES: counterparties}, output, keep=["received_at"]) as (records,):
+    with intake(spark, {COUNTERPARTY_LINES: counterparties}, output, dated=True) as (records,):
         delivered = with_earlier(records, commits.read_latest("counterparties")).where(F.isnotnull("received_at"))
         merged = merged_register(COUNTERPARTIES.read(spark, register), delivered)
         return commits.append({"counterparties": merged})["counterparties"]
@@ -104,7 +106,7 @@ def upsert_counterparties(spark: SparkSession, register: str, counterparties: st
 
 def record_counterparty_history(spark: SparkSession, counterparties: str, output: str) -> DataFrame:
     """Write the versions found in counterparty files to ``output/history`` and return them."""
-    with intake(spark, {COUNTERPARTY_LINES: counterparties}, output, keep=["received_at"]) as (records,):
+    with intake(spark, {COUNTERPARTY_LINES: counterparties}, output, dated=True) as (records,):
         return write_table(version_history(records), f"{output}/history")
 
 

@@ -6,5 +6,6 @@ WITH escaped AS (
     FROM counterparties
 )
 SELECT id, concat('<counterparty>', '<id>' || texts[1] || '</id>', '<name>' || texts[2] || '</name>',
-                  '<type>' || texts[3] || '</type>', '</counterparty>') AS xml
+                  '<type>' || texts[3] || '</type>', '</counterparty>') AS xml,
+       NOT regexp_matches(xml, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]') AS well_formed
 FROM escaped

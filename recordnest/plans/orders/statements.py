@@ -21,14 +21,14 @@ def order_statements(
     with_lines = nest_join(
         orders,
         "o_orderkey",
-        {"lines": line_items.rendered(render_record, line_label, style).for_joining()},
+        {"lines": line_items.rendered(render_record, line_label, style).listed()},
         unique_parents=True,
     )
     order_items = Children(with_lines, "o_custkey", ["o_orderkey", "o_orderstatus", "lines"], sample_from=orders)
     nested = nest_join(
         customers.select("c_custkey", "c_name"),
         "c_custkey",
-        {"orders": order_items.rendered(render_record, order_label, style).for_joining()},
+        {"orders": order_items.rendered(render_record, order_label, style).listed()},
         unique_parents=True,
     )
     line = render_record(F.struct(*nested.columns), nested.schema, customer_label, style)

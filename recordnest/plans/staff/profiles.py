@@ -40,7 +40,7 @@ def rendered_profiles(
     """
     items = Children(knowledge.withColumnsRenamed(KNOWLEDGE_FIELDS), "personId", list(KNOWLEDGE_FIELDS.values()))
     texts = items.rendered(render_record, f"{label_prefix}KnowledgeItem", style)
-    nested = _nest(persons, texts.for_joining(), interest_items(interests).for_joining())
+    nested = _nest(persons, texts.listed(), interest_items(interests).listed())
     line = render_record(F.struct(*nested.columns), nested.schema, f"{label_prefix}Person", style)
     return nested.select("id", line.alias("line"))
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from recordnest.catalog import KNOWLEDGE_LINES, PERSON_LINES, STAFF_FEEDS
 from recordnest.execution import materialize
-from recordnest.functions.rendering import render_list
 from recordnest.operators.groups import OrderedGroups
 from recordnest.operators.keyed import lookup_join, with_key_in
 from recordnest.operators.nest import Children, group_lists
@@ -26,8 +25,7 @@ def directory(persons: DataFrame, knowledge: DataFrame) -> DataFrame:
         item=lambda holder: holder["person_id"].cast("string"),
         sample_from=knowledge,
     )
-    lists = group_lists(ids.for_joining(), "person_ids", count="person_count")
-    return lists.withColumn("person_ids", render_list("person_ids")).withColumnRenamed("topic", "skill")
+    return group_lists(ids.listed(), "person_ids", count="person_count").withColumnRenamed("topic", "skill")
 
 
 def persons_covering(persons: DataFrame, knowledge: DataFrame, skills: Sequence[str], at_least: int) -> DataFrame:

@@ -25,8 +25,8 @@ def _tokens() -> Column:
 
 def join_interests(persons: DataFrame, interests: DataFrame) -> DataFrame:
     """Give each token row the sorted ``interests`` of its key as a rendered list, and null if there are none."""
-    lists = {"interests": Children(interests, "person_key", ["topic"]).only("topic").for_joining()}
-    return nest_join(persons, "person_key", lists, keep_absent=True).withColumn("interests", render_list("interests"))
+    lists = {"interests": Children(interests, "person_key", ["topic"]).only("topic").listed()}
+    return nest_join(persons, "person_key", lists, keep_absent=True)
 
 
 def spelling_conflicts(person_lines: DataFrame, interest_lines: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from recordnest import Children, fold_join, group_lists, nest_join, paged_nest_join
 from recordnest.operators import groups as groups_module
-from recordnest.operators.groups import SLICE, SLICE_ROWS_SETTING, OrderedGroups
+from recordnest.operators import nest as nest_module
+from recordnest.operators.groups import SLICE, SLICE_ROWS_SETTING, OrderedGroups, Running
 from recordnest.operators.keyed import greatest_per_key, lookup_join, top_per_key
-from recordnest.operators.nest import unnest
+from recordnest.operators.nest import nest_in_parts, unnest
 from tests.support import assert_same_rows, final_plan, rows_of
 
 PARENTS = [(1, "hot")] * 40 + [(2, "a"), (2, "b"), (3, "childless"), (None, "no key")]
@@ -53,10 +54,10 @@ def test_grouping_keeps_keys_without_a_parent(children, any_slices):
 
 @pytest.mark.parametrize("separator", ["", " · "])
 def test_texts_joined_in_slices_give_the_same_text(children, any_slices, separator):
-    lists = group_lists(children.only("note").for_joining(separator), "notes", count="total")
+    lists = group_lists(children.only("note").joined(separator), "notes", count="total")
     notes = {key: ["null" if note is None else note for _, note in children_of(key)] for key in (1, 2, 99)}
     expected = [(key, len(texts), separator.join(texts)) for key, texts in notes.items()]
-    assert_same_rows(lists.withColumn("notes", F.array_join("notes", separator, "null")), expected)
+    assert_same_rows(lists, expected)
 
 
 def test_a_list_replaces_its_column_in_place(spark, children):
@@ -90,6 +91,18 @@ def test_a_folding_rule_also_applies_to_childless_parents(parents, children):
     assert_same_rows(folded, expected)
 
 
+def test_a_folding_rule_sees_each_parent_row_through_a_foreign_key(parents, children):
+    rule = {"earlier": F.count_if(F.col("note") < F.col("parent.label")), "least_id": F.min("id")}
+    finish = {"summary": F.format_string("%s: %d", "label", "earlier")}
+    folded = fold_join(parents, children.rows, "id", rule, foreign_key="owner", sees=["label"], finish=finish)
+    expected = []
+    for key, label in PARENTS:
+        earlier = sum(note is not None and note < label for _, note in children_of(key))
+        least_id = min((number for number, _ in children_of(key) if number is not None), default=None)
+        expected.append((key, label, earlier, least_id, f"{label}: {earlier}"))
+    assert_same_rows(folded, expected)
+
+
 @pytest.mark.parametrize("size", [1, 7, 5000])
 def test_pages_together_hold_the_whole_list(parents, children, any_slices, size):
     expected = []
@@ -105,7 +118,8 @@ def test_running_calculations_cross_slice_borders(spark, any_slices):
     rows = spark.createDataFrame([(key, at) for key, size in sizes.items() for at in range(size)], "key string, at int")
     groups, at = OrderedGroups.of(rows, "key", ["at"]), F.col("at")
     thinned = rows.where(~at.between(100, 199))
-    result = groups.with_next(groups.with_previous(groups.with_offset(thinned, "total", at), "before", at), "after", at)
+    columns = {"total": Running.offset(at), "before": Running.previous(at), "after": Running.following(at)}
+    result = groups.with_running(thinned, columns)
     expected = []
     for key, size in sizes.items():
         kept = [None, *[number for number in range(size) if not 100 <= number <= 199], None]
@@ -115,7 +129,7 @@ def test_running_calculations_cross_slice_borders(spark, any_slices):
 
 def test_a_hot_group_is_cut_into_a_bounded_number_of_even_slices(spark, configure, monkeypatch):
     configure(SLICE_ROWS_SETTING, 10)
-    monkeypatch.setattr(groups_module, "MAX_CUTS", 300)
+    monkeypatch.setattr(groups_module, "MAX_SLICES", 299)
     rows = spark.range(90_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     groups = OrderedGroups.of(rows, "key", ["id"])
     sizes = [size for _, size in rows_of(groups.with_slice(groups.hot_rows(rows)).groupBy(SLICE).count())]
@@ -124,6 +138,51 @@ def test_a_hot_group_is_cut_into_a_bounded_number_of_even_slices(spark, configur
     assert max(sizes) < 3_000
 
 
+def test_a_hot_group_is_split_however_large_its_table(spark, configure, monkeypatch):
+    configure(SLICE_ROWS_SETTING, 10)
+    monkeypatch.setattr(groups_module, "MAX_SLICES", 100)
+    rows = spark.range(2_000_000).withColumn("key", F.when(F.col("id") < 300, -1).otherwise(F.col("id")))
+    groups = OrderedGroups.of(rows, "key", ["id"])
+    assert groups.with_slice(groups.hot_rows(rows)).select(SLICE).distinct().count() > 15
+
+
+def test_cuts_too_large_to_broadcast_are_joined(parents, children, thin_slices, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(groups_module, "BROADCAST_BYTES", 100)
+    nested = nest_join(parents, "id", {"items": children})
+    assert "Broadcast" not in final_plan(nested)
+    assert_same_rows(nested, [(key, label, children_of(key)) for key, label in PARENTS])
+
+
+@pytest.mark.parametrize("shape", [lambda children: children, lambda children: children.only("note").listed()])
+def test_a_list_that_cannot_fit_in_a_row_names_its_key(parents, children, thin_slices, monkeypatch, shape):
+    monkeypatch.setattr(nest_module, "MAX_ROW_BYTES", 3000)
+    with pytest.raises(Exception, match='The children of {"owner":1} do not fit in one row'):
+        nest_join(parents, "id", {"items": shape(children)}).collect()
+
+
+def test_the_parts_of_a_hot_list_add_up_for_every_parent_row(parents, children, thin_slices):
+    whole, parts = nest_in_parts(parents.where(F.col("id") == 1), "id", "items", children)
+    rows = rows_of(parts.select(F.spark_partition_id(), "is_first", "is_last", "items"))
+    assert whole.isEmpty()
+    for copy in range(40):
+        _, firsts, lasts, items = zip(*[row for row in rows if row[0] == copy])
+        assert len(items) > 5
+        assert firsts == lasts[::-1] == (True, *[False] * (len(items) - 1))
+        assert list(sum(items, ())) == children_of(1)
+
+
+def test_the_pages_of_a_hot_parent_row_never_meet_in_one_task(spark, configure):
+    configure(SLICE_ROWS_SETTING, 500)
+    configure("spark.sql.adaptive.enabled", False)
+    children = Children(spark.range(20_000).withColumn("owner", F.lit(1)), "owner", ["id"])
+    parents = spark.createDataFrame([(1, "a"), (1, "b")], "key int, label string")
+    pages = paged_nest_join(parents, "key", "items", children, 2, whole_rows=True)
+    rows = rows_of(pages.select(F.spark_partition_id(), "label", "page", "items.id"))
+    expected = [(label, page + 1, [2 * page, 2 * page + 1]) for label in "ab" for page in range(10_000)]
+    assert_same_rows([row[1:] for row in rows], expected)
+    assert max(Counter(row[0] for row in rows).values()) < len(rows) / 3
+
+
 def test_the_children_of_a_hot_orphan_are_dropped_before_any_shuffle(children, parents, thin_slices):
     groups = children.find_groups()
     assert_same_rows(groups.hot_rows(children.rows).select("owner").distinct(), [(1,), (99,)])

@@ -33,6 +33,33 @@ def test_reports_need_neither_python_nor_nested_loops(plan, name):
     assert not re.search("Python|CartesianProduct|NestedLoop", plan(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "lowest_table"),
+    [
+        ("counterparty_version_history", "counterparty_lines"),
+        ("counterparty_dossier", "drawings"),
+        ("customer_order_statements", "lineitem"),
+        ("loan_xml_export", "drawings"),
+    ],
+)
+def test_hot_keys_do_not_multiply_the_plan(spark, odd_data, configure, thin_slices, monkeypatch, name, lowest_table):
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    frame, written = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def record_plan(rows):
+        written.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(record_plan))
+    commands()[name](spark, odd_data)
+    # The sample and the quarantine each have one scan of their own, with or without hot keys.
+    plans = "".join(plan for plan in written if "Sample" not in plan and "token_count" not in plan)
+    assert "_slice" in plans
+    assert plans.count(f"/{lowest_table}.parquet") <= (2 if lowest_table == "lineitem" else 1)
+    assert plans.count("Exchange hashpartitioning") <= 18
+
+
 def test_scans_read_only_the_columns_in_use(plan):
     assert "ReadSchema: struct<counterparty_id:string,rating_type:string,grade:string>" in plan("rating_summaries")
     assert "ReadSchema: struct<outstanding:struct<currency:string>>" in plan("unknown_code_summary")
