@@ -57,7 +57,7 @@ LOAN_DOCUMENTS = DocumentFormat(
             id: bigint, outstanding: {MONEY}, startDate: date, endDate: date>>>""",
 )
 CODE_LISTS = DocumentFormat(
-    "code_lists", root="enums", schema="_domain string, enum array<struct<_key: string>>"
+    "code_lists", root="enums", schema="_domain string, enum array<struct<_key: string>>", allow_doctype=True
 )
 
 

@@ -6,12 +6,11 @@ go through the expat parser of the standard library. Only text is extracted ther
 """
 
 import gc
-import re
 import sys
 from collections import Counter
 from collections.abc import Callable
-from xml.etree import ElementTree
-from xml.etree.ElementTree import Element
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,18 +26,28 @@ MALFORMED = "malformed"
 WRONG_ROOT = "wrong_root"
 ATTRIBUTE_PREFIX = "_"
 
-# A DOCTYPE can only follow white space, comments and processing instructions.
-_DOCTYPE = re.compile(r"\N{BYTE ORDER MARK}?(?:\s|<\?.*?\?>|<!--.*?-->)*+<!DOCTYPE", re.DOTALL)
 
+def _refuse_doctype(*_: object) -> None:
+    raise expat.ExpatError("The document has a DOCTYPE")
 
-def _root_of(text: str | None) -> Element | None:
-    """Parse a document. One with a DOCTYPE is refused unread, so no entity is ever expanded."""
-    if text is None or _DOCTYPE.match(text):
+
+def _root_of(text: str | None, allow_doctype: bool = False) -> Element | None:
+    """Parse a document, taking names as they are written: a prefix is part of its name and ``xmlns`` an attribute.
+
+    A DOCTYPE is refused before it is read. Where it is allowed, no external entity is ever fetched.
+    """
+    if text is None:
         return None
+    parser, tree = expat.ParserCreate(), TreeBuilder()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    if not allow_doctype:
+        parser.StartDoctypeDeclHandler = _refuse_doctype
     try:
-        return ElementTree.fromstring(text)
-    except ElementTree.ParseError:
+        parser.Parse(text, True)
+    except expat.ExpatError:
         return None
+    return tree.close()
 
 
 def _own_text(element: Element) -> str:
@@ -80,7 +89,7 @@ def _map_texts(texts: Column | str, convert: Callable[[str | None], object], res
     return parse(F.try_validate_utf8(texts))
 
 
-def parse_xml(texts: Column | str, root: str, schema: StructType) -> Column:
+def parse_xml(texts: Column | str, root: str, schema: StructType, allow_doctype: bool = False) -> Column:
     """Parse each text to ``struct<problem, content>``, of which exactly one field is null.
 
     ``schema`` describes the content of the root element and has only strings as leaves. A field is
@@ -90,7 +99,7 @@ def parse_xml(texts: Column | str, root: str, schema: StructType) -> Column:
     read = _element_reader(schema)
 
     def convert(text: str | None) -> dict:
-        element = _root_of(text)
+        element = _root_of(text, allow_doctype)
         if element is None:
             return {"problem": MALFORMED}
         return {"content": read(element)} if element.tag == root else {"problem": WRONG_ROOT}

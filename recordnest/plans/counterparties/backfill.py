@@ -28,7 +28,8 @@ def monthly_fragments(counterparties: DataFrame, ratings: DataFrame) -> DataFram
         item=lambda rating: F.struct(rating[MONTH].alias(MONTH), plain.item(rating).alias("xml")),
     )
     nested = nest_join(counterparties.withColumnsRenamed(COUNTERPARTY_TAGS), "id", {"ratings": dated})
-    known = nested.withColumn("ratings", F.filter("ratings", lambda rating: rating[MONTH] <= F.col(MONTH))["xml"])
+    elements = F.filter("ratings", lambda rating: rating[MONTH] <= F.col(MONTH))["xml"]
+    known = nested.withColumn("ratings", F.array_join(elements, ""))
     return known.select(MONTH, fragment_of(known))
 
 
@@ -69,8 +70,9 @@ def backfill_counterparty_exports(
     """
     folder = f"{output}/fragments"
     paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
-    month = F.substring(utc_date("received_at").cast("string"), 1, len("YYYY-MM")).alias(MONTH)
-    with intake(spark, paths, output, keep=[month]) as (parents, children):
+    month = F.substring(utc_date("received_at").cast("string"), 1, len("YYYY-MM"))
+    with intake(spark, paths, output, dated=True) as records:
+        parents, children = (rows.withColumn(MONTH, month).drop("received_at") for rows in records)
         finished = set(complete_partitions(spark, folder, MONTH)) - set(redo)
         pending = sorted({row[MONTH] for row in parents.select(MONTH).distinct().collect()} - finished)
         for start in range(0, len(pending), months_per_pass):

@@ -28,7 +28,7 @@ def export_counterparty_changes(
     since = since.astimezone(UTC) if since.tzinfo else since.replace(tzinfo=UTC)
     folder = f"{output}/since-{since:%Y%m%dT%H%M%S.%f}Z"
     paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
-    with intake(spark, paths, folder, keep=["received_at"]) as records:
+    with intake(spark, paths, folder, dated=True) as records:
         recent = [rows.where(F.col("received_at") >= since).select("counterparty_id") for rows in records]
         touched = [with_key_in(rows, DataFrame.union(*recent), "counterparty_id") for rows in records]
         stored = run_together(spark, [partial(materialize, rows, "touched") for rows in touched])

@@ -11,7 +11,7 @@ WITH numbered AS (
     FROM numbered
     GROUP BY id, page
 )
-SELECT id, coalesce(rating_count, 0) AS rating_count,
+SELECT id, coalesce(page, 1) AS page, coalesce(page_count, 1) AS page_count, coalesce(rating_count, 0) AS rating_count,
        format('<counterparty><id>{}</id><name>{}</name><type>{}</type>', escaped[1], escaped[2], escaped[3])
            || format('<page>{}</page><pageCount>{}</pageCount>', coalesce(page, 1), coalesce(page_count, 1))
            || coalesce(items, '<ratings/>') || '</counterparty>' AS xml

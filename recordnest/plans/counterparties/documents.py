@@ -3,7 +3,7 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordnest.catalog import COUNTERPARTY_DOCUMENTS, COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
@@ -11,11 +11,11 @@ from recordnest.execution import cached, materialize, run_together
 from recordnest.functions.parsing import parse_date
 from recordnest.functions.rendering import render_delimited, render_fields, render_list
 from recordnest.functions.values import or_empty
-from recordnest.functions.xml_writing import first_text
-from recordnest.operators.nest import Children, nest_join, unnest
+from recordnest.functions.xml_writing import element_texts, first_text, xml_elements, xml_fragment
+from recordnest.operators.nest import Children, nest_in_parts, nest_join, unnest
 from recordnest.plans.counterparties.fragments import COUNTERPARTY_TAGS
 from recordnest.plans.intake import archives, intake
-from recordnest.sinks.files import read_written_lines, write_lines, write_tables, write_xml_documents
+from recordnest.sinks.files import document_lines, read_written_lines, write_lines, write_tables, write_xml_documents
 from recordnest.sources.documents import readable, unreadable
 from recordnest.storage import require_separate, scratch_folder
 
@@ -76,34 +76,56 @@ def delimited_records(elements: DataFrame) -> DataFrame:
     return elements.withColumn("own", own).select("file_name", "position", F.inline(lines))
 
 
-def _exported_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported documents back. Values from lines hold no line break, so each counterparty is one line."""
-    elements = read_written_lines(spark, path, "xml").where(F.col("xml").startswith("<counterparty>"))
-    own = [first_text(F.col("xml"), tag).alias(tag) for tag in COUNTERPARTY_TAGS.values()]
+def _exported_ratings(spark: SparkSession, path: str, has_parts: bool) -> DataFrame:
+    """Read exported documents back.
+
+    Values from lines hold no line break, so a counterparty is one line, or a line for each part of its ratings.
+    A later part belongs to the last counterparty that was opened before it in its file.
+    """
+    xml = F.col("xml")
+    opens, continues = xml.startswith("<counterparty>"), xml.startswith("<rating>")
+    own = F.when(opens, F.struct(*[first_text(xml, tag).alias(tag) for tag in COUNTERPARTY_TAGS.values()]))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = read_written_lines(spark, path, "xml").withColumns({"place": place, "own": own}).where(opens | continues)
+    if has_parts:
+        in_file = Window.partitionBy("place.file_path").orderBy("place")
+        owners = lines.where(continues | ~xml.endswith("</counterparty>"))
+        owners = owners.select("place", F.last("own", ignorenulls=True).over(in_file).alias("own"))
+        lines = lines.where(opens).unionByName(lines.where(continues).drop("own").join(owners, "place"))
     return (
-        elements.select(*own, F.split("xml", "<rating>").alias("parts"))
-        .withColumn("rating", F.explode_outer(F.slice("parts", 2, F.size("parts"))))
-        .select(*COUNTERPARTY_TAGS.values(), *[first_text(F.col("rating"), tag) for tag in RATING_TAGS.values()])
+        lines.select("own", F.explode_outer(element_texts(xml, "rating")).alias("rating"))
+        .select("own.*", *[first_text(F.col("rating"), tag) for tag in RATING_TAGS.values()])
         .toDF("id", "name", "type", "grade", "rating_type", "valid_from", "valid_to")
     )
 
 
+def _large_documents(parts: DataFrame) -> DataFrame:
+    """Give each counterparty whose ratings come in parts a document of its own."""
+    root, tags = COUNTERPARTY_DOCUMENTS.root, list(COUNTERPARTY_TAGS.values())
+    own = xml_elements(F.struct(*tags), parts.select(tags).schema)
+    opening = F.concat(F.lit(f"<{root}>\n<counterparty>"), own, F.lit("<ratings>"))
+    return document_lines(parts, opening, "rating", f"</ratings></counterparty>\n</{root}>")
+
+
 def export_counterparty_documents(
     spark: SparkSession, counterparties: str, ratings: str, output: str, files: int | None = None
 ) -> DataFrame:
     """Write counterparty and rating files to ``output/documents`` and return what these hold.
 
     Every file is a complete document that any XML reader accepts. Bad lines, and lines with characters that
-    XML cannot carry, go to ``output/quarantine``. A rerun replaces the documents. The result has one row per
-    rating, and one for each counterparty without any.
+    XML cannot carry, go to ``output/quarantine``. A counterparty with very many ratings is streamed into a
+    file of its own, which may have any size. A rerun replaces the documents. The result has one row per rating,
+    and one for each counterparty without any.
     """
     feeds = [replace(feed, xml_safe=True) for feed in COUNTERPARTY_FEEDS]
     with intake(spark, dict(zip(feeds, [counterparties, ratings])), output) as (parents, children):
         tagged = Children(children.withColumnsRenamed(RATING_TAGS), "counterparty_id", list(RATING_TAGS.values()))
-        nested = nest_join(parents.withColumnsRenamed(COUNTERPARTY_TAGS), "id", {"rating": tagged})
-        wrapped = nested.withColumn("ratings", F.struct("rating")).drop("rating")
-        write_xml_documents(wrapped, f"{output}/documents", COUNTERPARTY_DOCUMENTS.root, "counterparty", files)
-    return _exported_ratings(spark, f"{output}/documents")
+        elements = tagged.rendered(xml_fragment, "rating").joined()
+        whole, parts = nest_in_parts(parents.withColumnsRenamed(COUNTERPARTY_TAGS), "id", "rating", tagged, elements)
+        wrapped = whole.withColumn("ratings", F.struct("rating")).drop("rating")
+        large = None if parts is None else _large_documents(parts)
+        write_xml_documents(wrapped, f"{output}/documents", COUNTERPARTY_DOCUMENTS.root, "counterparty", files, large)
+    return _exported_ratings(spark, f"{output}/documents", has_parts=parts is not None)
 
 
 def load_counterparty_documents(spark: SparkSession, documents: str, output: str) -> DataFrame:

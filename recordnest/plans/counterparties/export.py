@@ -1,19 +1,21 @@
 """Export all counterparties as one line of XML each, and read such an export back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordnest.catalog import COUNTERPARTY_FEEDS, COUNTERPARTY_LINES, RATING_LINES
 from recordnest.execution import cached
 from recordnest.functions.values import or_empty
 from recordnest.plans.counterparties.fragments import (
-    FRAGMENTS,
     counterparty_fragments,
     fragment_columns,
     paged_fragments,
+    parse_fragments,
 )
 from recordnest.plans.intake import archives, intake, text_files
 from recordnest.sinks.files import write_lines, write_tables
 from recordnest.sources.documents import readable, unreadable
+from recordnest.sources.files import read_lines
 from recordnest.storage import require_separate, scratch_folder
 
 IMPORTED_RATINGS = "array<struct<type: string, grade: string, valid_from: string, valid_till: string>>"
@@ -33,25 +35,28 @@ def export_counterparties(
     Bad lines go to ``output/quarantine``; with ``strict`` the first one fails the job instead.
     ``files`` sets the number of text files. A rerun replaces the export.
 
-    A line cannot exceed 2 GB, or some ten million ratings. With ``page_size`` there is no such limit: a
-    counterparty gets as many numbered lines as it needs, each with at most that many ratings.
+    A line cannot exceed 2 GB, or some ten million ratings; the job fails and names an id that has more. With
+    ``page_size`` there is no such limit: a counterparty gets as many numbered lines as it needs, each with at
+    most that many ratings.
     """
     paths = {COUNTERPARTY_LINES: counterparties, RATING_LINES: ratings}
     with intake(spark, paths, output, strict) as records:
         fragments = counterparty_fragments(*records) if page_size is None else paged_fragments(*records, page_size)
-        return write_lines(fragments, "xml", f"{output}/fragments", files).select(fragment_columns())
+        stored = write_lines(fragments, "xml", f"{output}/fragments", files)
+    return stored.select(fragment_columns(paged=page_size is not None))
 
 
 def import_counterparty_fragments(spark: SparkSession, fragments: str, output: str) -> DataFrame:
     """Read an export back into the nested table ``output/counterparties`` and return it.
 
     The export has no root element, so each line is parsed on its own. Lines that are not well-formed go
-    to ``output/quarantine``.
+    to ``output/quarantine``. Each record has its ``page`` and ``page_count``, both 1 if the export was not paged.
     """
     require_separate(spark, output, fragments)
-    with cached(FRAGMENTS.read_fragments(spark, fragments)) as parsed:
+    with cached(parse_fragments(read_lines(spark, fragments))) as parsed:
         ratings = or_empty("content.ratings.rating").cast(IMPORTED_RATINGS).alias("ratings")
-        records = readable(parsed).select("content.id", "content.name", "content.type", ratings)
+        pages = ["content.page", F.col("content.pageCount").alias("page_count")]
+        records = readable(parsed).select("content.id", "content.name", "content.type", *pages, ratings).fillna(1)
         return write_tables(output, {"counterparties": records, "quarantine": unreadable(parsed)})["counterparties"]
 
 
@@ -71,4 +76,5 @@ def xml_fragment_reimport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the counterparties and read the export back as the nested records a receiver gets."""
     export = scratch_folder(spark, "export")
     export_counterparties(spark, *archives(data_dir, *COUNTERPARTY_FEEDS), export)
-    return import_counterparty_fragments(spark, f"{export}/fragments", scratch_folder(spark, "reimport"))
+    imported = import_counterparty_fragments(spark, f"{export}/fragments", scratch_folder(spark, "reimport"))
+    return imported.drop("page", "page_count")

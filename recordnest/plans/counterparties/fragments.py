@@ -7,11 +7,12 @@ A line looks like this, without the breaks::
     <validTill>2020-06-30</validTill></rating></ratings></counterparty>
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordnest.functions.xml_writing import first_text, xml_fragment
-from recordnest.operators.keyed import lookup_join
+from recordnest.functions.xml_writing import element_texts, first_text, plain_elements_pattern, xml_fragment
 from recordnest.operators.nest import Children, nest_join
 from recordnest.operators.pages import paged_nest_join
 from recordnest.sources.documents import DocumentFormat
@@ -21,9 +22,15 @@ RATING_TAGS = {"rating_type": "type", "grade": "grade", "valid_from": "validFrom
 FRAGMENTS = DocumentFormat(
     "counterparty_fragments",
     root="counterparty",
-    schema="""id string, name string, type string,
+    schema="""id string, name string, type string, page int, pageCount int,
         ratings struct<rating: array<struct<type: string, grade: string, validFrom: string, validTill: string>>>""",
 )
+OWN_LAYOUT = (
+    rf"\A<counterparty>{plain_elements_pattern(*COUNTERPARTY_TAGS.values())}"
+    "(?:<page>[0-9]{1,9}</page><pageCount>[0-9]{1,9}</pageCount>)?"
+    f"(?:<ratings/>|<ratings>(?:<rating>{plain_elements_pattern(*RATING_TAGS.values())}</rating>)++</ratings>)"
+    r"</counterparty>\z"
+)
 
 
 def rating_elements(ratings: DataFrame) -> Children:
@@ -33,22 +40,56 @@ def rating_elements(ratings: DataFrame) -> Children:
 
 
 def fragment_of(nested: DataFrame, *further_fields: str) -> Column:
-    """Render a counterparty whose ``ratings`` are already elements, with ``further_fields`` before them."""
+    """Render a counterparty whose ``ratings`` are already joined elements, with ``further_fields`` before them."""
     fields = [*COUNTERPARTY_TAGS.values(), *further_fields, "ratings"]
     schema = nested.select(fields).schema
     return xml_fragment(F.struct(*fields), schema, "counterparty", rendered=["ratings"]).alias("xml")
 
 
-def fragment_columns() -> list[Column]:
+def _page_number(xml: Column, tag: str) -> Column:
+    return F.regexp_extract(F.substring_index(xml, "<ratings", 1), f"<{tag}>([0-9]+)<", 1).try_cast("int")
+
+
+def fragment_columns(paged: bool = False) -> list[Column]:
     """Describe the fragments in ``xml``. Markup in values is escaped, so every tag found is a real one."""
-    rating_count = F.regexp_count("xml", F.lit("<rating>")).cast("bigint")
-    return [first_text(F.col("xml"), "id").alias("id"), rating_count.alias("rating_count"), F.col("xml")]
+    xml = F.col("xml")
+    pages = [_page_number(xml, "page").alias("page"), _page_number(xml, "pageCount").alias("page_count")]
+    rating_count = F.regexp_count(xml, F.lit("<rating>")).cast("bigint")
+    return [first_text(xml, "id").alias("id"), *(pages if paged else []), rating_count.alias("rating_count"), xml]
+
+
+def parse_fragments(lines: DataFrame) -> DataFrame:
+    """Parse each ``raw_line`` as a document of the format ``FRAGMENTS``.
+
+    A line in exactly the export's own layout is well-formed, and is cut up in the JVM without building a tree,
+    however many ratings it has. Only the other lines go to the XML parser.
+    """
+    line, own = F.col("raw_line"), F.col("own_line")
+
+    def texts(element: Column, tags: Mapping[str, str]) -> list[Column]:
+        return [first_text(element, tag).alias(tag) for tag in tags.values()]
+
+    ratings = F.transform(element_texts(own, "rating"), lambda rating: F.struct(*texts(rating, RATING_TAGS)))
+    content = F.struct(
+        *texts(own, COUNTERPARTY_TAGS),
+        *[_page_number(own, tag).alias(tag) for tag in ("page", "pageCount")],
+        F.struct(ratings.alias("rating")).alias("ratings"),
+    )
+    sorted_out = lines.withColumn("is_own", line.rlike(OWN_LAYOUT) & F.is_valid_utf8(line)).withColumns(
+        {"own_line": F.when(F.col("is_own"), line), "xml_text": F.when(~F.col("is_own"), line)}
+    )
+    parsed = FRAGMENTS.parse(sorted_out.drop("raw_line", "is_own"))
+    outcome = {
+        "content": F.when(F.isnull(own), F.col("content")).otherwise(content),
+        "reason": F.when(F.isnull(own), F.col("reason")),
+    }
+    return parsed.withColumns(outcome).drop("own_line")
 
 
 def counterparty_fragments(counterparties: DataFrame, ratings: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Render each counterparty row with its sorted ratings, as ``id``, ``rating_count`` and ``xml``."""
     parents = counterparties.withColumnsRenamed(COUNTERPARTY_TAGS)
-    lists = {"ratings": rating_elements(ratings).for_joining("")}
+    lists = {"ratings": rating_elements(ratings).joined()}
     nested = nest_join(parents, "id", lists, unique_parents=unique_ids)
     return nested.select(fragment_of(nested)).select(fragment_columns())
 
@@ -56,6 +97,6 @@ def counterparty_fragments(counterparties: DataFrame, ratings: DataFrame, unique
 def paged_fragments(counterparties: DataFrame, ratings: DataFrame, page_size: int) -> DataFrame:
     """Render each counterparty row once per page of its sorted ratings, with ``page`` and ``pageCount``."""
     parents = counterparties.withColumnsRenamed(COUNTERPARTY_TAGS)
-    pages = paged_nest_join(parents, "id", "ratings", rating_elements(ratings), page_size)
-    paged = lookup_join(parents, pages.withColumnRenamed("page_count", "pageCount").hint("merge"), "id", "inner")
+    pages = paged_nest_join(parents, "id", "ratings", rating_elements(ratings).joined(), page_size, whole_rows=True)
+    paged = pages.withColumnRenamed("page_count", "pageCount")
     return paged.select(fragment_of(paged, "page", "pageCount"))

@@ -48,9 +48,11 @@ def token_count_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surplus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the values that follow a feed's last field, which every load silently drops."""
-    lines = _tokens_by_feed(spark, data_dir, FEEDS).withColumn("token", F.get("tokens", "field_count"))
-    return lines.where(F.isnotnull("token")).groupBy("feed", "token").agg(F.count("*").alias("line_count"))
+    """Count all the values that follow a feed's last field, which every load drops, by their position from 1."""
+    lines = _tokens_by_feed(spark, data_dir, FEEDS).where(F.size("tokens") > F.col("field_count"))
+    surplus = lines.withColumn("position", F.explode(F.sequence(F.col("field_count") + 1, F.size("tokens"))))
+    token = F.element_at("tokens", F.col("position")).alias("token")
+    return surplus.groupBy("feed", "position", token).agg(F.count("*").alias("line_count"))
 
 
 def unusual_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def gate_files(spark: SparkSession, paths: Mapping[Feed, str], output: str) -> D
 
     Each run is one commit in ``output`` that holds all verdicts and the newly accepted records; read these
     with ``Commits(spark, output).read_all(feed.name)``. A file that was accepted is never loaded again.
-    A refused one is examined again, so its sender can correct it under the same name.
+    A refused one is examined again, so its sender can correct it in its place. A loose file is known by its path.
     """
     require_separate(spark, output, *paths.values())
     commits = Commits(spark, output)

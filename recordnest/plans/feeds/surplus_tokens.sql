@@ -1,5 +1,8 @@
 -- uses: split_lines
-SELECT feed, tokens[needed + 1] AS token, count(*) AS line_count
-FROM split_lines
-WHERE len(tokens) > needed
+WITH numbered AS (
+    SELECT feed, needed, unnest(tokens) AS token, generate_subscripts(tokens, 1)::INTEGER AS position FROM split_lines
+)
+SELECT feed, position, token, count(*) AS line_count
+FROM numbered
+WHERE position > needed
 GROUP BY ALL

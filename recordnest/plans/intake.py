@@ -20,15 +20,16 @@ def intake(
     output: str,
     strict: bool = False,
     keep: Sequence[Column | str] = (),
+    dated: bool = False,
 ) -> Iterator[list[DataFrame]]:
     """Yield the valid records of each feed, while its bad lines are written to ``output/quarantine``.
 
     Before anything is written, this refuses an ``output`` that overlaps an input and, with ``strict``,
-    any bad line. ``keep`` names columns of the lines, such as ``received_at``, to add to the records.
+    any bad line. ``keep`` adds columns over ``raw_line`` to the records, and ``dated`` adds ``received_at``.
     """
     require_separate(spark, output, *paths.values())
     rejects = screen({feed: read_lines(spark, path) for feed, path in paths.items()}, strict)
-    read = read_lines if keep else read_raw_lines
+    read, keep = (read_lines, [*keep, "received_at"]) if dated else (read_raw_lines, keep)
     with alongside(spark, partial(write_table, rejects, f"{output}/quarantine")):
         yield [feed.records(read(spark, path), keep) for feed, path in paths.items()]
 

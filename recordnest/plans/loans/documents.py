@@ -1,20 +1,29 @@
 """Loans exchanged as XML: one ``loan`` element with its money amounts and drawings."""
 
 from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import DRAWINGS, LOAN_DOCUMENTS, LOANS
-from recordnest.execution import cached
+from recordnest.execution import cached, materialize, run_together
 from recordnest.functions.values import or_empty
-from recordnest.functions.xml_writing import first_text, xml_fragment
+from recordnest.functions.xml_writing import first_text, has_forbidden_character, xml_elements, xml_fragment
 from recordnest.operators.keyed import greatest_per_key, lookup_join, without_key_in
-from recordnest.operators.nest import Children, nest_join, unnest
+from recordnest.operators.nest import Children, nest_in_parts, nest_join, unnest
 from recordnest.plans.loans.book import current_drawings, current_loans
 from recordnest.sinks.commits import Commits, with_earlier
-from recordnest.sinks.files import write_lines, write_tables, write_xml_documents
-from recordnest.sources.documents import read_xml_records, readable, unreadable
+from recordnest.sinks.files import (
+    XML_DECLARATION,
+    document_lines,
+    write_bundled_documents,
+    write_lines,
+    write_table,
+    write_tables,
+)
+from recordnest.sources.documents import readable, unreadable
 from recordnest.sources.files import read_documents
 from recordnest.storage import require_separate, scratch_folder
 
@@ -30,21 +39,36 @@ LOAN_TAGS = {
 DRAWING_TAGS = {"drawing_id": "id", "outstanding": "outstanding", "start_date": "startDate", "end_date": "endDate"}
 
 
-def _loan_elements(loans: DataFrame) -> DataFrame:
-    return current_loans(loans).select(*LOAN_TAGS).withColumnsRenamed(LOAN_TAGS)
+def _drawing_elements(current: DataFrame) -> Children:
+    tagged = Children(current.withColumnsRenamed(DRAWING_TAGS), "loan_id", list(DRAWING_TAGS.values()))
+    return tagged.rendered(xml_fragment, "drawing").joined()
 
 
-def _drawing_elements(drawings: DataFrame) -> Children:
-    current, stored = (rows.withColumnsRenamed(DRAWING_TAGS) for rows in (current_drawings(drawings), drawings))
-    return Children(current, "loan_id", list(DRAWING_TAGS.values()), sample_from=stored)
+def _loan_element(nested: DataFrame) -> Column:
+    tags = [*LOAN_TAGS.values(), "drawings"]
+    return xml_fragment(F.struct(*tags), nested.select(tags).schema, LOAN_DOCUMENTS.root, rendered=["drawings"])
 
 
 def loan_fragments(loans: DataFrame, drawings: DataFrame) -> DataFrame:
     """Render each current loan with its current drawings as one line of ``xml``."""
-    elements = _drawing_elements(drawings).rendered(xml_fragment, "drawing").for_joining("")
-    nested = nest_join(_loan_elements(loans), "id", {"drawings": elements}, unique_parents=True)
-    xml = xml_fragment(F.struct(*nested.columns), nested.schema, LOAN_DOCUMENTS.root, rendered=["drawings"])
-    return nested.select(F.col("id").alias("loan_id"), xml.alias("xml"))
+    elements = replace(_drawing_elements(current_drawings(drawings)), sample_from=_drawing_elements(drawings).rows)
+    parents = current_loans(loans).withColumnsRenamed(LOAN_TAGS)
+    nested = nest_join(parents, "id", {"drawings": elements}, unique_parents=True)
+    return nested.select(F.col("id").alias("loan_id"), _loan_element(nested).alias("xml"))
+
+
+def unwritable_loans(loans: DataFrame, drawings: DataFrame) -> DataFrame:
+    """List, with its ``reason``, each current loan that holds, or has a drawing that holds, what XML cannot carry."""
+
+    def problems(rows: DataFrame, *texts: str) -> DataFrame:
+        reason = F.when(has_forbidden_character(F.concat_ws("", *texts)), "forbidden_in_xml")
+        for day in ("start_date", "end_date"):
+            reason = reason.when(~F.year(day).between(1, 9999), "year_out_of_range")
+        return rows.select("loan_id", reason.alias("reason")).dropna()
+
+    own = problems(loans, "counterparty_id", "commitment.currency", "undrawn.currency")
+    found = own.union(problems(drawings, "outstanding.currency"))
+    return loans.join(found.groupBy("loan_id").agg(F.min("reason").alias("reason")), "loan_id")
 
 
 def _untagged(element: Column, tags: Mapping[str, str]) -> list[Column]:
@@ -88,19 +112,30 @@ def export_loans(spark: SparkSession, loans: str, drawings: str, output: str, fi
     return stored.select(first_text(F.col("xml"), "id").cast("bigint").alias("loan_id"), "xml")
 
 
-def export_loan_documents(
-    spark: SparkSession, loans: str, drawings: str, output: str, files: int | None = None
-) -> DataFrame:
-    """Write the current loans with their drawings to ``output/documents``, under the root ``loans``.
+def export_loan_documents(spark: SparkSession, loans: str, drawings: str, output: str) -> DataFrame:
+    """Write each current loan with its current drawings as a document of its own, and return what these hold.
 
-    Returns the loans that the files hold, without their drawings. A rerun replaces the documents.
+    ``output/documents`` bundles the documents, named ``loan-ID.xml``, in Parquet files; a loan with very many
+    drawings is streamed into a loose file instead. :func:`load_loan_documents` reads both kinds from that folder.
+    A loan with a character or year that XML cannot carry goes to ``output/quarantine``. A rerun replaces both.
     """
     require_separate(spark, output, loans, drawings)
-    lists = {"drawing": _drawing_elements(DRAWINGS.read(spark, drawings))}
-    nested = nest_join(_loan_elements(LOANS.read(spark, loans)), "id", lists, unique_parents=True)
-    wrapped = nested.withColumn("drawings", F.struct("drawing")).drop("drawing")
-    write_xml_documents(wrapped, f"{output}/documents", "loans", LOAN_DOCUMENTS.root, files)
-    return read_xml_records(spark, f"{output}/documents", LOAN_DOCUMENTS.root, wrapped.drop("drawings").schema)
+    current = current_loans(LOANS.read(spark, loans)), current_drawings(DRAWINGS.read(spark, drawings))
+    book, drawn = run_together(spark, [partial(materialize, rows, "current") for rows in current])
+    refused = write_table(unwritable_loans(book, drawn), f"{output}/quarantine")
+    parents = book.join(refused, "loan_id", "left_anti").withColumnsRenamed(LOAN_TAGS)
+    whole, large = nest_in_parts(parents, "id", "drawings", _drawing_elements(drawn), unique_parents=True)
+    documents = whole.select(
+        F.concat(F.lit("loan-"), "id", F.lit(".xml")).alias("file_name"),
+        "received_at",
+        F.concat(F.lit(f"{XML_DECLARATION}\n"), _loan_element(whole)).alias("xml_text"),
+    )
+    if large is not None:
+        own = xml_elements(F.struct(*LOAN_TAGS.values()), parents.select(*LOAN_TAGS.values()).schema)
+        opening = F.concat(F.lit("<loan>"), own, F.lit("<drawings>"))
+        large = document_lines(large, opening, "drawings", "</drawings></loan>")
+    write_bundled_documents(documents, f"{output}/documents", large)
+    return received_loans(LOAN_DOCUMENTS.read(spark, f"{output}/documents"))
 
 
 def load_loan_documents(spark: SparkSession, documents: str, output: str) -> DataFrame:
@@ -143,23 +178,14 @@ def loan_xml_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_loans(spark, LOANS.path(data_dir), DRAWINGS.path(data_dir), scratch_folder(spark, "export"))
 
 
-def loan_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the loan book as complete XML documents and list the loans they hold."""
-    inputs = LOANS.path(data_dir), DRAWINGS.path(data_dir)
-    return export_loan_documents(spark, *inputs, scratch_folder(spark, "documents")).toDF(*LOAN_TAGS)
-
-
-def loan_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the received loan documents and list one row per drawing, keeping loans without any."""
+def _drawing_rows(loans: DataFrame, *leading: str) -> DataFrame:
+    """List nested loans with one row per drawing, keeping loans without any, and the ``leading`` columns first."""
 
     def money(path: str, name: str) -> list[Column]:
         return [F.col(f"{path}.{part}").alias(f"{name}_{part}") for part in ("amount", "currency")]
 
-    stored = load_loan_documents(spark, LOAN_DOCUMENTS.path(data_dir), scratch_folder(spark, "loaded"))
-    return unnest(stored, "drawings", "drawing", "drawing_position").select(
-        "file_name",
-        "drawing_position",
-        "loan_id",
+    return unnest(loans, "drawings", "drawing", "drawing_position").select(
+        *leading,
         "start_date",
         "end_date",
         "counterparty_id",
@@ -172,6 +198,23 @@ def loan_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exported_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each loan as a complete XML document and give the nested records that a receiver reads from them."""
+    inputs = LOANS.path(data_dir), DRAWINGS.path(data_dir)
+    return export_loan_documents(spark, *inputs, scratch_folder(spark, "documents")).select(*LOAN_TAGS, "drawings")
+
+
+def loan_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each loan as a complete XML document and list what these hold, one row per drawing."""
+    return _drawing_rows(exported_loans(spark, data_dir), "loan_id", "drawing_position")
+
+
+def loan_documents_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the received loan documents and list one row per drawing, keeping loans without any."""
+    stored = load_loan_documents(spark, LOAN_DOCUMENTS.path(data_dir), scratch_folder(spark, "loaded"))
+    return _drawing_rows(stored, "file_name", "drawing_position", "loan_id")
+
+
 def loan_documents_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the received documents to the loan book and list its amounts, one row per loan and drawing."""
     inputs = [source.path(data_dir) for source in (LOANS, DRAWINGS, LOAN_DOCUMENTS)]

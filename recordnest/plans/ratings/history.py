@@ -79,7 +79,7 @@ def merge_ratings(spark: SparkSession, history: str, ratings: str, output: str)
     require_separate(spark, output, history)
     commits = Commits(spark, output)
     stored, has_key = RATINGS.read(spark, history), all_present(RATING_KEY)
-    with intake(spark, {RATING_LINES: ratings}, output, keep=["received_at"]) as (delivered,):
+    with intake(spark, {RATING_LINES: ratings}, output, dated=True) as (delivered,):
         if (earlier := commits.read_latest("ratings")) is not None:
             delivered = with_earlier(delivered, earlier.where(F.col("origin") != "stored"))
         merged = merged_history(stored.where(has_key), delivered)

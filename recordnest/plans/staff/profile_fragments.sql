@@ -12,6 +12,7 @@ SELECT try_cast(id AS INTEGER) AS id,
        format('<person><id>{}</id><forename>{}</forename><surname>{}</surname>{}{}</person>',
               try_cast(id AS INTEGER), escaped[2], escaped[3],
               coalesce('<knowledge>' || skills || '</knowledge>', '<knowledge/>'),
-              coalesce('<interests>' || topics || '</interests>', '<interests/>')) AS xml
+              coalesce('<interests>' || topics || '</interests>', '<interests/>')) AS xml,
+       NOT regexp_matches(xml, '[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]') AS well_formed
 FROM escaped_lines LEFT JOIN lists ON person_id = try_cast(id AS INTEGER)
 WHERE feed = 'person_lines'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from recordnest.catalog import INTEREST_LINES, KNOWLEDGE_LINES, PERSON_LINES, STAFF_FEEDS
 from recordnest.functions.rendering import BRACKETS, render_list, render_optional, render_tuple
-from recordnest.functions.xml_writing import xml_fragment
+from recordnest.functions.xml_writing import has_forbidden_character, xml_fragment
 from recordnest.operators.nest import Children, group_lists, nest_join
 from recordnest.plans.staff.profiles import interest_items, rendered_profiles, typed_profiles
 
@@ -67,7 +67,10 @@ def unkeyed_profile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render each profile as one line of XML, with a wrapper element around each of its lists."""
+    """Render each profile as one line of XML, with a wrapper element around each of its lists.
+
+    ``well_formed`` is false where a value holds a character that XML 1.0 cannot carry.
+    """
     profiles = typed_profiles(*_feeds(spark, data_dir))
     xml = xml_fragment(F.struct(*profiles.columns), profiles.schema, "person", ITEM_TAGS)
-    return profiles.select("id", xml.alias("xml"))
+    return profiles.select("id", xml.alias("xml")).withColumn("well_formed", ~has_forbidden_character(F.col("xml")))

@@ -8,12 +8,17 @@ A folder that holds anything other than such output is refused.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from recordnest.execution import run_together
-from recordnest.storage import find, require_replaceable, write_small_file
+from recordnest.storage import BUNDLE_MARKER, find, mark_complete, require_replaceable, write_small_file
 
-XML_DECLARATION = 'version="1.0" encoding="UTF-8"'
+BUCKET = "_bucket"
+XML_PROPERTIES = 'version="1.0" encoding="UTF-8"'
+XML_DECLARATION = f"<?xml {XML_PROPERTIES}?>"
+# Keeps Spark from marking a folder as complete while more is to be added.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def _replacing(rows: DataFrame, path: str, files: int | None = None) -> DataFrameWriter:
@@ -22,8 +27,8 @@ def _replacing(rows: DataFrame, path: str, files: int | None = None) -> DataFram
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table and return it as stored."""
-    _replacing(rows, path).parquet(path)
+    """Write a Parquet table, with a folder for each ``BUCKET`` if it has that column, and return it as stored."""
+    _replacing(rows, path).parquet(path, partitionBy=BUCKET if BUCKET in rows.columns else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,13 +53,39 @@ def write_lines(rows: DataFrame, line: str, path: str, files: int | None = None)
     return read_written_lines(rows.sparkSession, path, line)
 
 
+def document_lines(parts: DataFrame, opening: Column, content: str, closing: str) -> DataFrame:
+    """Make one document of each partition of parts, as :func:`recordnest.operators.nest.nest_in_parts` gives them."""
+    before = F.when(F.col("is_first"), F.concat(F.lit(f"{XML_DECLARATION}\n"), opening))
+    return parts.select(F.concat_ws("", before, content, F.when(F.col("is_last"), closing)))
+
+
+def _finish_documents(spark: SparkSession, path: str, large: DataFrame | None) -> None:
+    if large is not None:
+        large.write.options(**UNMARKED).mode("append").text(path)
+    mark_complete(spark, path)
+
+
 def write_xml_documents(
-    rows: DataFrame, path: str, root_tag: str, row_tag: str, files: int | None = None
+    rows: DataFrame, path: str, root_tag: str, row_tag: str, files: int | None = None, large: DataFrame | None = None
 ) -> None:
-    """Write complete XML documents, one per file, each with a declaration and whole ``row_tag`` elements."""
-    writer = _replacing(rows, path, files).format("xml")
-    writer.options(rootTag=root_tag, rowTag=row_tag, declaration=XML_DECLARATION, indent="").save(path)
+    """Write complete XML documents, one per file, each with a declaration and whole ``row_tag`` elements.
+
+    ``large`` are the :func:`document_lines` of further documents, which get a file each beyond ``files``.
+    """
+    writer = _replacing(rows, path, files).format("xml").options(**UNMARKED)
+    writer.options(rootTag=root_tag, rowTag=row_tag, declaration=XML_PROPERTIES, indent="").save(path)
     # The first task always leaves a file; without rows it is empty, which no XML reader accepts.
     for entry in find(rows.sparkSession, f"{path}/part-00000-*"):
         if entry.size == 0:
-            write_small_file(rows.sparkSession, entry.path, f"<?xml {XML_DECLARATION}?>\n<{root_tag}/>")
+            write_small_file(rows.sparkSession, entry.path, f"{XML_DECLARATION}\n<{root_tag}/>")
+    _finish_documents(rows.sparkSession, path, large)
+
+
+def write_bundled_documents(documents: DataFrame, path: str, large: DataFrame | None = None) -> None:
+    """Write rows of ``file_name``, ``received_at`` and ``xml_text`` as Parquet bundles, and ``large`` ones as files.
+
+    :func:`recordnest.sources.files.read_documents` reads both kinds from the folder.
+    """
+    _replacing(documents, path).options(**UNMARKED).parquet(path)
+    write_small_file(documents.sparkSession, f"{path}/{BUNDLE_MARKER}", "")
+    _finish_documents(documents.sparkSession, path, large)

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from recordnest.functions.parsing import parse_as
 from recordnest.functions.xml_parsing import parse_xml
-from recordnest.sources.files import read_documents, read_lines
+from recordnest.sources.files import read_documents
 from recordnest.sources.tables import table_path
 
 
@@ -40,6 +40,7 @@ class DocumentFormat:
     name: str
     root: str
     schema: str
+    allow_doctype: bool = False
 
     def parse(self, documents: DataFrame, required: str | None = None) -> DataFrame:
         """Add the typed ``content`` of ``xml_text``, or the ``reason`` why it cannot be read.
@@ -53,7 +54,7 @@ class DocumentFormat:
         if required is not None:
             reason = F.coalesce(reason, F.when(F.isnull(F.col("content")[required]), f"missing_{required}"))
         return (
-            documents.withColumn("parsed", parse_xml("xml_text", self.root, _as_text(schema)))
+            documents.withColumn("parsed", parse_xml("xml_text", self.root, _as_text(schema), self.allow_doctype))
             .withColumn("content", _typed(F.col("parsed.content"), schema))
             .withColumn("reason", reason)
             .withColumn("xml_text", F.when(F.isnotnull("reason"), F.col("xml_text")))
@@ -72,10 +73,6 @@ class DocumentFormat:
         """Read and parse the documents at any path."""
         return self.parse(read_documents(spark, path))
 
-    def read_fragments(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read text files in which each line is a document of its own. Tasks can share a large file."""
-        return self.parse(read_lines(spark, path).withColumnRenamed("raw_line", "xml_text"))
-
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read and parse the documents of a data folder."""
         return self.read(spark, self.path(data_dir))
@@ -89,13 +86,3 @@ def readable(parsed: DataFrame) -> DataFrame:
 def unreadable(parsed: DataFrame) -> DataFrame:
     """Keep the parsed documents that belong in quarantine, with their text and reason."""
     return parsed.where(F.isnotnull("reason")).drop("content")
-
-
-def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: StructType | str) -> DataFrame:
-    """Stream the ``row_tag`` elements out of large, trusted documents with Spark's XML source.
-
-    No file is held in memory whole, and a broken one fails the job. Values are not trimmed. The source
-    takes quadratic time to build a list, so leave lists that may be long out of ``schema``.
-    """
-    reader = spark.read.schema(schema).options(rowTag=row_tag, ignoreSurroundingSpaces=False, mode="FAILFAST")
-    return reader.format("xml").load(path)

@@ -2,39 +2,54 @@
 
 A path that ends in ``.parquet`` is an archive: a table with one row per line or per document, which
 spares the cluster from listing and opening millions of small files. Any other path is a file, folder
-or glob of UTF-8 files, and a file's modification time stands for its time of delivery.
+or glob of UTF-8 files. Such a file's ``file_name`` is its whole path, since two folders may hold files of the
+same name, and its modification time stands for its time of delivery.
 """
 
 from functools import partial
+from typing import Self
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordnest.execution import run_together
-from recordnest.sources.tables import is_table_path
-from recordnest.storage import scratch_folder
+from recordnest.sources.tables import PARQUET_SUFFIX, is_table_path
+from recordnest.storage import BUNDLE_MARKER, find, scratch_folder
 
 LINES_SCHEMA = "file_name string, received_at timestamp, raw_line string"
 DOCUMENTS_SCHEMA = "file_name string, received_at timestamp, xml_text string"
+BYTE_ORDER_MARK = "\ufeff"
+
+
+class Unpacked(str):
+    """The path of text files unpacked from an ``archive``, which alone knows each line's file and delivery time."""
+
+    archive: str
+
+    def __new__(cls, folder: str, archive: str) -> Self:
+        path = super().__new__(cls, folder)
+        path.archive = archive
+        return path
 
 
 def _file_name(uri: str) -> Column:
-    """Decode the last part of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    """Decode a URI, in which a plus sign stands for itself. A local file is named without its scheme."""
+    plain = F.regexp_replace(F.regexp_replace(uri, ":///", ":/"), "^file:", "")
+    return F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def with_delivery(text: DataFrame, name: str) -> DataFrame:
-    """Give the rows of a text scan the columns of an archive, with the text under ``name``."""
-    return text.select(
-        _file_name("_metadata.file_name"),
+def with_delivery(scan: DataFrame, name: str, text: str = "value") -> DataFrame:
+    """Give the rows of a file scan the columns of an archive, with its ``text`` under ``name``."""
+    return scan.select(
+        _file_name("_metadata.file_path"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias(name),
+        F.col(text).cast("string").alias(name),
     )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as one row per line: ``file_name``, ``received_at`` and ``raw_line``."""
+    path = path.archive if isinstance(path, Unpacked) else path
     if is_table_path(path):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
     return with_delivery(spark.read.text(path), "raw_line")
@@ -47,31 +62,51 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("raw_line"))
 
 
-def _empty_documents(spark: SparkSession, path: str) -> DataFrame:
-    """List the files of zero bytes. Spark finds but never scans them, so they would escape quarantine."""
-    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    found = spark.createDataFrame(pa.table({"file_path": pa.array(scan.inputFiles(), pa.string())}))
-    without_scheme = F.regexp_replace("file_path", "^[^/]*/+", "").alias("place")
-    scanned = scan.select("_metadata.file_path").select(without_scheme)
-    skipped = found.select(without_scheme).join(scanned, "place", "left_anti")
-    return skipped.select(_file_name("place"), F.lit("").alias("xml_text"))
+def _empty_documents(scan: DataFrame) -> DataFrame:
+    """List the files of zero bytes. Spark finds but never scans them, so they would escape quarantine.
+
+    The scan's own listing is reused, and it becomes a table without leaving the JVM.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toIndexedSeq()
+    found = DataFrame(spark._jsparkSession.createDataset(listing, jvm.org.apache.spark.sql.Encoders.STRING()), spark)
+    scanned = scan.select(_file_name("_metadata.file_path"))
+    return found.select(_file_name("value")).subtract(scanned).withColumn("xml_text", F.lit(""))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read XML files as one row per file: ``file_name``, ``received_at`` and ``xml_text``."""
+    """Read XML files, loose or bundled, as one row per document: ``file_name``, ``received_at`` and ``xml_text``."""
     if is_table_path(path):
         return spark.read.schema(DOCUMENTS_SCHEMA).parquet(path)
-    documents = with_delivery(spark.read.text(path, wholetext=True, recursiveFileLookup=True), "xml_text")
-    return documents.unionByName(_empty_documents(spark, path), allowMissingColumns=True)
+    scan = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    others = _empty_documents(scan)
+    if find(spark, f"{path}/{BUNDLE_MARKER}"):
+        bundled = spark.read.schema(DOCUMENTS_SCHEMA).parquet(path, pathGlobFilter=f"*{PARQUET_SUFFIX}")
+        others = bundled.unionByName(others, allowMissingColumns=True)
+        scan = scan.where(~F.col("_metadata.file_name").endswith(PARQUET_SUFFIX))
+    return with_delivery(scan, "xml_text", "content").unionByName(others, allowMissingColumns=True)
+
+
+def _as_file_lines(lines: DataFrame) -> DataFrame:
+    """Prepare lines for text files, whose readers drop a byte order mark at the very start.
+
+    Lines that begin with that character go to files of their own, which open with one more for the reader.
+    """
+    line = F.col("raw_line")
+    is_marked, files = line.startswith(BYTE_ORDER_MARK), lines.sparkSession.sparkContext.defaultParallelism
+    marked = lines.where(is_marked).withColumn("_file", F.spark_partition_id() % files).repartitionById(files, "_file")
+    opens_file = F.row_number().over(Window.partitionBy("_file").orderBy("_file")) == 1
+    protected = F.when(opens_file, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    return lines.where(~is_marked).union(marked.select(protected))
 
 
-def unpack_lines(spark: SparkSession, *archives: str) -> list[str]:
-    """Unpack each archive of lines into a scratch folder of text files, and return the folders."""
+def unpack_lines(spark: SparkSession, *archives: str) -> list[Unpacked]:
+    """Unpack each archive into a scratch folder of text files that give back exactly its lines."""
 
-    def unpack(archive: str) -> str:
+    def unpack(archive: str) -> Unpacked:
         folder = f"{scratch_folder(spark, 'unpacked')}/lines"
-        read_raw_lines(spark, archive).write.text(folder)
-        return folder
+        _as_file_lines(read_raw_lines(spark, archive)).write.text(folder)
+        return Unpacked(folder, archive)
 
     return run_together(spark, [partial(unpack, archive) for archive in archives])
 

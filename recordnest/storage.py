@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_SUCCESS"
+# Marks a folder of XML documents in which Parquet files bundle many documents each.
+BUNDLE_MARKER = "_BUNDLED"
 # A glob for the names that begin with none of "_", "." and "part-".
 FOREIGN_NAMES = "{[^_.p]*,p,p[^a]*,pa,pa[^r]*,par,par[^t]*,part,part[^-]*}"
 
@@ -88,15 +90,14 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session that runs on a single machine may have no checkpoint folder; it is given a temporary one.
+    Only a session that runs on a single machine may have none; that machine's temporary folder then serves.
     """
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="recordnest-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

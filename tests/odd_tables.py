@@ -46,6 +46,8 @@ CODE_LISTS = [
     '<enums domain="grade"><enum key="P1"/><group><enum key="P2"/></group></enums>',
     '<enums domain="currency"><enum key="EUR"/><enum key=""/></enums>',
     '<enums><enum key="North"/></enums>',
+    '<!DOCTYPE enums SYSTEM "made-up.dtd" [<!ENTITY best "S1">]><enums domain="grade"><enum key="&best;"/></enums>',
+    '<enums xmlns="urn:made-up" domain="rating_type"><enum key="Oak"/><x:enum key="north"/><enum key="Öst"/></enums>',
 ]
 XML_TEXTS = ["Oak", "oak ", "", " ", "a;b", "a&#10;b", "a&#13;", "O<!-- <id>0</id> -->ak", "<![CDATA[<!DOCTYPE &]]>"]
 XML_TEXTS += ["Farm &amp; Craft", "Ba<i>ignored</i>nk", "&#x1D518;", "Bank", "Oak"]
@@ -104,8 +106,10 @@ class _Dice(random.Random):
         def text() -> str:
             whole = f"<{root}>{content()}</{root}>"
             intact = [whole, f'<?xml version="1.0" encoding="UTF-8"?>\n<!-- <!DOCTYPE x> -->{whole}\n']
+            for declared in ['xmlns="http://made.up/a"', 'xmlns:x="http://made.up/b"', ""]:
+                intact.append(whole.replace(f"<{root}>", f"<{root} {declared}><x:note/><x:id>0</x:id>", 1))
             broken = ["", whole[:-3], whole + "junk", whole * 2, f"<{root}>&</{root}>", f"<notice>{whole}</notice>"]
-            return self.choice(intact * 8 + broken + [f'<!-- c --><!DOCTYPE {root} [<!ENTITY e "x">]>{whole}'])
+            return self.choice(intact * 3 + broken + [f'<!-- c --><!DOCTYPE {root} [<!ENTITY e "x">]>{whole}'])
 
         return pa.table(
             {
@@ -119,7 +123,8 @@ class _Dice(random.Random):
 def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
     dice = _Dice(seed)
     moneys = [{"amount": amount, "currency": code} for amount in [*AMOUNTS, None] for code in [*CURRENCIES, None]]
-    money, day = (MONEY, moneys + [None] * 5), (pa.date32(), [*DAYS, None, None])
+    unwritable = {"amount": AMOUNTS[0], "currency": "\x01"}
+    money, day = (MONEY, [*moneys, unwritable] + [None] * 5), (pa.date32(), [*DAYS, None, None])
     child_ids, day_text = (TEXT, [*IDS, *["ORPHAN"] * 3, None]), (TEXT, [*DAY_TEXTS, "2024-06-30\n", None])
     rare_ids = [f"R{number}" for number in range(12)]
     return {

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
-from xml.dom import minidom
+from xml.dom import expatbuilder, minidom
 from xml.parsers.expat import ExpatError
 
 from recordnest.equivalent_sql import equivalent_sql, named_sql
@@ -18,21 +18,22 @@ from recordnest.plans.counterparties.register import documents_register_diff
 from recordnest.plans.feeds.loading import load_ratings
 from recordnest.plans.loans.documents import loan_documents_load, loan_documents_merge
 from recordnest.plans.quality.codes import code_list_check, unknown_code_summary
+from recordnest.plans.quality.delivery import xml_delivery_import
 from recordnest.plans.quality.documents import xml_document_validation, xml_path_inventory
 from tests.support import assert_same_rows, sql_rows
 
 
-def root_of(text):
+def root_of(text, allow_doctype=False):
     try:
-        document = minidom.parseString(text)
+        document = expatbuilder.parseString(text, namespaces=False)
     except ExpatError:
         return None
-    return None if document.doctype else document.documentElement
+    return document.documentElement if allow_doctype or not document.doctype else None
 
 
 def roots(data_dir, table, tag):
     for file_name, *rest, text in sql_rows(data_dir, f"FROM {table}"):
-        if (root := root_of(text)) and root.tagName == tag:
+        if (root := root_of(text, allow_doctype=table == "code_lists")) and root.tagName == tag:
             yield file_name, *rest, root
 
 
@@ -183,6 +184,27 @@ def test_loan_documents_merge(spark, any_data):
     assert_same_rows(loan_documents_merge(spark, any_data), expected)
 
 
+def test_xml_delivery_import(spark, any_data):
+    listed = {domain: {None, *codes(any_data, domain)} for domain in ("counterparty_type", "rating_type", "grade")}
+    judged = {}
+    for (_, file_name, _), (key, _, kind), ratings in sorted(counterparties(any_data)):
+        checked = [("counterparty_type", kind), *[pair for r in ratings for pair in zip(("grade", "rating_type"), r)]]
+        verdict = "accepted" if all(value in listed[domain] for domain, value in checked) else "unknown_code"
+        judged["counterparty", key] = (file_name, len(ratings), verdict)
+    borrowers = {key: "accepted" for key, *_ in sql_rows(any_data, "FROM counterparties")}
+    borrowers |= {key: verdict.replace("unknown_code", "borrower_refused") for (_, key), (*_, verdict) in judged.items()}
+    borrowers.pop(None, None)
+    currencies = {None, *codes(any_data, "currency")}
+    for file_name, _, root in sorted(roots(any_data, "loan_documents", "loan"), key=lambda file: (file[1], file[0])):
+        drawings, loan_id = children(root, "drawings", "drawing"), as_id(text(root, "id"))
+        amounts = [money(root, "committment"), money(root, "undrawn"), *[money(d, "outstanding") for d in drawings]]
+        is_listed = all(currency in currencies for _, currency in amounts)
+        verdict = borrowers.get(text(root, "countpartyId"), "borrower_unknown") if is_listed else "unknown_code"
+        judged["loan", loan_id] = (file_name, len(drawings), verdict)
+    expected = [(kind, str(key), *rest) for (kind, key), rest in judged.items() if key is not None]
+    assert_same_rows(xml_delivery_import(spark, any_data), expected)
+
+
 def test_xml_document_validation(spark, any_data):
     def verdict(root, tag):
         if root is None or root.tagName != tag:

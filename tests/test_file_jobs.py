@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recordnest import BadLineError
-from recordnest.catalog import COUNTERPARTY_LINES, DRAWINGS, LOANS, PERSON_LINES, RATING_LINES
+from recordnest.catalog import COUNTERPARTY_LINES, DRAWINGS, FEEDS, LOANS, PERSON_LINES, RATING_LINES
+from recordnest.equivalent_sql import named_sql
+from recordnest.operators.groups import SLICE_ROWS_SETTING
 from recordnest.plans.counterparties import backfill, export
 from recordnest.plans.counterparties.changes import apply_counterparty_changes, export_counterparty_changes
 from recordnest.plans.counterparties.documents import (
@@ -20,13 +22,14 @@ from recordnest.plans.counterparties.documents import (
     load_counterparty_documents,
 )
 from recordnest.plans.feeds.conversion import convert_files
+from recordnest.plans.feeds.inspection import surplus_tokens
 from recordnest.plans.feeds.loading import load_feeds
 from recordnest.plans.loans.documents import export_loan_documents, export_loans, load_loan_documents
 from recordnest.plans.staff.profiles import export_profiles, list_profiles
 from recordnest.plans.staff.untyped import list_untyped_interests
-from recordnest.sources.files import read_lines
+from recordnest.sources.files import read_documents, read_lines, read_raw_lines, unpack_lines
 from recordnest.storage import require_separate, scratch_folder, shared_folder
-from tests.support import assert_same_rows, rows_of, utc, written_lines
+from tests.support import assert_same_rows, lines, rows_of, sql_rows, utc, written_lines
 
 OAK = (
     "<counterparty><id>C1</id><name>Oak &amp; Ash </name><type>Other</type><ratings>"
@@ -68,7 +71,7 @@ def test_the_export_writes_one_fragment_per_line(spark, feeds, output):
     assert_same_rows(export.export_counterparties(spark, *feeds, output), [("C1", 2, OAK), ("C<2>", 0, ELM)])
     assert written_lines(f"{output}/fragments") == [ELM, OAK]
     assert Path(output, "fragments/_SUCCESS").exists()
-    assert rows_of(quarantined(spark, output, "file_name", "raw_line")) == [("january.csv", "C3;short")]
+    assert rows_of(quarantined(spark, output, "file_name", "raw_line")) == [(f"{feeds[0]}/january.csv", "C3;short")]
 
 
 def test_a_rerun_leaves_nothing_stale(spark, deliver, feeds, output):
@@ -153,7 +156,7 @@ def test_a_stopped_backfill_resumes_without_redoing_finished_months(spark, feeds
 def test_a_broken_fragment_costs_only_its_own_line(spark, deliver, output):
     stored = export.import_counterparty_fragments(spark, deliver("export/part-0.txt", OAK, OAK[:-5], ELM), output)
     ratings = [("North", "", "2019", "x"), ("North", "P1", "2020", "y")]
-    assert_same_rows(stored, [("C1", "Oak & Ash ", "Other", ratings), ("C<2>", "Elm", "Other", [])])
+    assert_same_rows(stored, [("C1", "Oak & Ash ", "Other", 1, 1, ratings), ("C<2>", "Elm", "Other", 1, 1, [])])
     assert rows_of(quarantined(spark, output, "xml_text", "reason")) == [(OAK[:-5], "malformed")]
 
 
@@ -196,10 +199,10 @@ def test_unreadable_documents_and_unwritable_records_are_quarantined(spark, deli
     deliver("xml/empty.xml")
     folder = deliver("xml/whole.xml", "<counterparties>", rated, "</counterparties>")
     stored = load_counterparty_documents(spark, folder, output)
-    assert rows_of(stored.select("file_name", "id", "ratings")) == [("whole.xml", "C1", ((None,) * 4,))]
+    assert rows_of(stored.select("file_name", "id", "ratings")) == [(f"{folder}/whole.xml", "C1", ((None,) * 4,))]
     assert_same_rows(
         quarantined(spark, output, "file_name", "xml_text"),
-        [("cut öff+ 5%.xml", f"<counterparties>{rated}"), ("empty.xml", "")],
+        [(f"{folder}/cut öff+ 5%.xml", f"<counterparties>{rated}"), (f"{folder}/empty.xml", "")],
     )
     assert flatten_counterparty_documents(spark, folder, output).isEmpty()
     reasons = spark.read.parquet(f"{output}/quarantined_records").select("target", "reason")
@@ -212,24 +215,92 @@ def test_no_file_content_stops_a_load(spark, deliver, output):
     Path(folder, "latin.xml").write_bytes("<loan><id>3</id><remark>é</remark></loan>".encode("latin-1"))
     Path(folder, "binary.xml").write_bytes(bytes(range(256)))
     assert_same_rows(load_loan_documents(spark, folder, output).select("loan_id"), [(1,), (2,)])
-    assert_same_rows(quarantined(spark, output, "file_name"), [("latin.xml",), ("binary.xml",)])
+    assert_same_rows(quarantined(spark, output, "file_name"), [(f"{folder}/latin.xml",), (f"{folder}/binary.xml",)])
 
 
 def test_exported_loans_load_back(spark, odd_data, deliver, output):
     exported = dict(rows_of(export_loans(spark, LOANS.path(odd_data), DRAWINGS.path(odd_data), output)))
     assert written_lines(f"{output}/fragments") == sorted(exported.values())
+    exported = {loan_id: xml for loan_id, xml in exported.items() if "\x01" not in xml}
     (folder,) = {deliver(f"loans/{loan_id}.xml", xml) for loan_id, xml in exported.items()}
     loaded = load_loan_documents(spark, folder, f"{output}-loaded").select("loan_id", F.size("drawings"))
     assert_same_rows(loaded, [(loan_id, xml.count("<drawing>")) for loan_id, xml in exported.items()])
 
 
-def test_loan_documents_hold_the_same_elements_as_the_one_line_export(spark, odd_data, output):
-    tables = LOANS.path(odd_data), DRAWINGS.path(odd_data)
-    fragments = [ElementTree.fromstring(xml) for _, xml in rows_of(export_loans(spark, *tables, output))]
-    export_loan_documents(spark, *tables, output, files=3)
-    elements = [loan for part in Path(output, "documents").glob("part-*") for loan in ElementTree.parse(part).getroot()]
-    texts = sorted(ElementTree.tostring(loan).strip() for loan in elements)
-    assert texts == sorted(map(ElementTree.tostring, fragments))
+def test_every_loan_is_a_document_that_loads_back_or_is_quarantined(spark, odd_data, output, any_slices):
+    export_loan_documents(spark, LOANS.path(odd_data), DRAWINGS.path(odd_data), output)
+    documents = rows_of(read_documents(spark, f"{output}/documents"))
+    assert all(text.startswith('<?xml version="1.0" encoding="UTF-8"?>\n<loan>') for *_, text in documents)
+    loaded = load_loan_documents(spark, f"{output}/documents", f"{output}-loaded")
+    expected = sql_rows(odd_data, named_sql("exported_loans"))
+    assert_same_rows(loaded.drop("file_name", "received_at"), expected)
+    assert len({name for name, *_ in documents}) == len(expected)
+    refused = {loan_id for loan_id, *_ in sql_rows(odd_data, "FROM loans")} - {row[0] for row in expected}
+    assert refused
+    assert_same_rows(quarantined(spark, output, "loan_id", "reason"), [(key, "forbidden_in_xml") for key in refused])
+
+
+def test_a_loan_with_many_drawings_is_streamed_and_leaves_nothing_stale(spark, tmp_path, output, configure):
+    loans, drawings = (str(tmp_path / name) for name in ("loans", "drawings"))
+    start = F.when(F.col("id") == 2, F.make_date(F.lit(10_000), F.lit(1), F.lit(1))).alias("start_date")
+    spark.range(3).select(F.col("id").alias("loan_id"), start).write.parquet(loans)
+    spark.range(2000).toDF("drawing_id").withColumn("loan_id", F.lit(1).cast("long")).write.parquet(drawings)
+    for slice_rows, loose_files in [(100, 1), (100_000, 0)]:
+        configure(SLICE_ROWS_SETTING, slice_rows)
+        held = export_loan_documents(spark, loans, drawings, output).select("loan_id", "drawings.drawing_id")
+        assert_same_rows(held, [(0, []), (1, list(range(2000)))])
+        loose = [path.read_text("utf-8") for path in Path(output, "documents").glob("*.txt")]
+        assert len(loose) == loose_files
+        assert all(line.count("<drawing>") < 1000 for text in loose for line in text.splitlines())
+    assert rows_of(quarantined(spark, output, "loan_id", "reason")) == [(2, "year_out_of_range")]
+
+
+def test_a_counterparty_with_many_ratings_is_streamed_into_its_own_document(spark, deliver, output, configure):
+    configure(SLICE_ROWS_SETTING, 20)
+    parties = deliver("parties/all.csv", "A;Oak;Bank", "A;Oak;Bank", "A;<Ash>;Bank", "B;Elm;Bank")
+    ratings = deliver("ratings/all.csv", *[f"A;North;P1;{number:03};x" for number in range(500)])
+    expected = [("A", name, f"{number:03}") for name in ("Oak", "Oak", "<Ash>") for number in range(500)]
+    held = export_counterparty_documents(spark, parties, ratings, output).select("id", "name", "valid_from")
+    assert_same_rows(held, [*expected, ("B", "Elm", None)])
+    parts = list(Path(output, "documents").glob("part-*"))
+    assert max(line.count("<rating>") for part in parts for line in part.read_text("utf-8").splitlines()) < 250
+    elements = [element for part in parts for element in ElementTree.parse(part).getroot()]
+    assert sorted(len(element.find("ratings")) for element in elements) == [0, 500, 500, 500]
+
+
+def test_a_paged_export_is_imported_with_its_page_numbers(spark, deliver, output):
+    parties = deliver("parties/all.csv", "A;Oak;Bank")
+    ratings = deliver("ratings/all.csv", *[f"A;North;P{number};from;till" for number in range(5)])
+    export.export_counterparties(spark, parties, ratings, output, page_size=2)
+    imported = export.import_counterparty_fragments(spark, f"{output}/fragments", f"{output}-imported")
+    expected = [(1, 3, ["P0", "P1"]), (2, 3, ["P2", "P3"]), (3, 3, ["P4"])]
+    assert_same_rows(imported.select("page", "page_count", "ratings.grade"), expected)
+
+
+def test_fragments_read_alike_in_any_layout_and_at_any_length(spark, deliver, output):
+    first = OAK[OAK.index("<rating>") : OAK.index("</rating>") + len("</rating>")]
+    respelt = OAK.replace("<name>", "<!-- c --> <name>").replace("&amp;", "&#38;")
+    folder = deliver("export/part-0.txt", OAK, respelt, OAK.replace(first, first * 100_000), ELM.replace("Elm", "\x01"))
+    rows = sorted(rows_of(export.import_counterparty_fragments(spark, folder, output)), key=lambda row: len(row[-1]))
+    assert [len(row[-1]) for row in rows] == [2, 2, 100_001]
+    assert rows[0] == rows[1] == (*rows[2][:-1], rows[2][-1][-2:])
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_unpacked_lines_are_exact_and_keep_their_file_name(spark, tmp_path, output, partitions):
+    delivered = ["\ufeff7,Ana,Roe", "\ufeff7,Ana,Roe", "\ufeff\ufeff", "", "8,Bo,\ufeffPoe"]
+    lines(spark, *delivered).repartition(partitions).write.parquet(PERSON_LINES.path(str(tmp_path)))
+    (folder,) = unpack_lines(spark, PERSON_LINES.path(str(tmp_path)))
+    assert_same_rows(read_raw_lines(spark, folder), zip(delivered))
+    assert rows_of(load_feeds(spark, {PERSON_LINES: folder}, output)["person_lines"]) == [(8, "Bo", "\ufeffPoe")]
+    assert rows_of(quarantined(spark, output, "file_name")) == [("feed.csv",)] * 4
+
+
+def test_every_surplus_token_is_reported(spark, tmp_path):
+    for feed in FEEDS:
+        lines(spark, "a;b;c;x;;y;", "a;b;c;x").write.parquet(feed.path(str(tmp_path)))
+    found = surplus_tokens(spark, str(tmp_path)).where(F.col("feed") == COUNTERPARTY_LINES.name)
+    assert_same_rows(found.drop("feed"), [(4, "x", 2), (5, "", 1), (6, "y", 1)])
 
 
 def test_profiles_match_ids_as_numbers(spark, staff, output):
@@ -269,7 +340,7 @@ def test_loading_again_replaces_the_tables(spark, feeds, staff, output):
 
 def test_text_files_may_have_any_line_ending(spark, deliver):
     folder = deliver("mixed/100% a+b.csv", "a\r", "", "b\rc", at=utc(2025, 5, 1))
-    expected = [("100% a+b.csv", utc(2025, 5, 1), line) for line in ["a", "", "b", "c"]]
+    expected = [(f"{folder}/100% a+b.csv", utc(2025, 5, 1), line) for line in ["a", "", "b", "c"]]
     assert_same_rows(read_lines(spark, folder), expected)
 
 

@@ -12,6 +12,7 @@ from recordnest.catalog import COUNTERPARTIES, DRAWINGS, INTEREST_LINES, LOAN_DO
 from recordnest.plans.counterparties.register import upsert_counterparties, version_history
 from recordnest.plans.feeds.screening import gate_files
 from recordnest.plans.loans.documents import merge_loan_documents
+from recordnest.plans.quality.delivery import import_delivery
 from recordnest.plans.ratings.history import merge_ratings
 from recordnest.sinks import commits as commits_module
 from recordnest.sinks.commits import Commits
@@ -122,8 +123,8 @@ def test_loans_and_drawings_change_together(spark, odd_data, deliver, output, st
 def test_the_gate_loads_no_file_twice_and_takes_a_corrected_one(spark, deliver, output, stopped):
     deliver("persons/good.csv", "1,Ana,Roe", "1,Ana,Roe")
     paths = {PERSON_LINES: deliver("persons/mixed.csv", "2,Bo,Poe", "x,Cy,Doe", "4,Di")}
-    good = ("person_lines", "good.csv", 2, 0, True, None, 2)
-    refused = ("person_lines", "mixed.csv", 3, 2, False, "4,Di", 0)
+    good = ("person_lines", f"{paths[PERSON_LINES]}/good.csv", 2, 0, True, None, 2)
+    refused = ("person_lines", f"{paths[PERSON_LINES]}/mixed.csv", 3, 2, False, "4,Di", 0)
 
     def loaded():
         return sorted(rows_of(Commits(spark, output).read_all("person_lines").select("person_id")))
@@ -134,11 +135,55 @@ def test_the_gate_loads_no_file_twice_and_takes_a_corrected_one(spark, deliver,
         assert_same_rows(gate_files(spark, paths, output), [good, refused])
         assert loaded() == [(1,), (1,)]
     deliver("persons/mixed.csv", "2,Bo,Poe")
-    assert_same_rows(gate_files(spark, paths, output), [good, ("person_lines", "mixed.csv", 1, 0, True, None, 1)])
+    assert_same_rows(gate_files(spark, paths, output), [good, (*refused[:2], 1, 0, True, None, 1)])
     assert gate_files(spark, {INTEREST_LINES: deliver("interests/good.csv", "1,Go")}, output).count() == 3
     assert loaded() == [(1,), (1,), (2,)]
 
 
+def test_the_gate_tells_apart_files_of_the_same_name(spark, deliver, tmp_path, output):
+    def gate(pattern):
+        verdicts = rows_of(gate_files(spark, {PERSON_LINES: f"{tmp_path}/inbox/{pattern}"}, output))
+        loaded = rows_of(Commits(spark, output).read_all("person_lines").select("person_id"))
+        return {row[1].split("/")[-2]: row[4] for row in verdicts}, sorted(loaded)
+
+    deliver("january/all.csv", "1,Ana,Roe")
+    deliver("broken/all.csv", "2,Bo,Poe", "bad")
+    assert gate("*/all.csv") == ({"january": True, "broken": False}, [(1,)])
+    deliver("february/all.csv", "3,Cy,Doe")
+    for pattern in ("february", "*/all.csv"):
+        assert gate(pattern) == ({"january": True, "broken": False, "february": True}, [(1,), (3,)])
+
+
+def test_a_delivery_replaces_both_tables_or_neither(spark, store, deliver, output, stopped):
+    def party(key, kind):
+        return f"<counterparty><id>{key}</id><type>{kind}</type></counterparty>"
+
+    def loan(key, borrower):
+        return deliver(f"loans/{key}.xml", f"<loan><id>{key}</id><countpartyId>{borrower}</countpartyId></loan>")
+
+    def stored(table, *columns):
+        return sorted(rows_of(Commits(spark, output).read_latest(table).select(*columns)))
+
+    elements = [party("A", "Bank"), party("B", "Circus"), "<counterparty/>"]
+    parties = deliver("parties/1.xml", "<counterparties>", *elements, "</counterparties>")
+    for key, borrower in [("+01", "A"), (2, "B"), (3, "C"), (4, "D"), ("x", "A"), (5, "&")]:
+        loans = loan(key, borrower)
+    codes = deliver("codes/types.xml", '<!DOCTYPE enums><enums domain="counterparty_type"><enum key="Bank"/></enums>')
+    inputs = parties, loans, codes, store(COUNTERPARTIES, [("B", None, None), ("C", None, None)])
+    import_delivery(spark, *inputs, output)
+    assert stored("quarantine", "kind", "reason") == [
+        *[("counterparty", reason) for reason in ("missing_id", "unknown_code")],
+        *[("loan", reason) for reason in ("borrower_refused", "borrower_unknown", "malformed", "missing_id")],
+    ]
+
+    deliver("parties/1.xml", "<counterparties>", party("D", "Bank"), "</counterparties>")
+    with stopped():
+        import_delivery(spark, *inputs, output)
+    assert (stored("counterparties", "id"), stored("loans", "loan_id")) == ([("A",)], [(1,), (3,)])
+    import_delivery(spark, *inputs, output)
+    assert (stored("counterparties", "id"), stored("loans", "loan_id")) == ([("D",)], [(2,), (3,), (4,)])
+
+
 def test_a_long_history_has_no_gaps_and_a_return_is_a_new_version(spark, any_slices):
     times = [utc(2025, 1, 1) + timedelta(hours=hour) for hour in range(90)]
     names = (["Oak"] * 3 + ["Oak "] * 3) * 15

@@ -16,6 +16,7 @@ SPLIT_HOT_GROUPS = [
     "counterparty_xml_pages",
     "customer_order_statements",
     "grade_histories",
+    "loan_documents_export",
     "loan_xml_export",
     "mentor_matches",
     "person_interests_untyped",
@@ -49,6 +50,8 @@ def test_splitting_hot_groups_changes_nothing(spark, name, odd_data, thin_slices
         "counterparty_xml_export",
         "export_control_totals",
         "frequent_skill_sets",
+        "loan_documents_export",
+        "loan_limit_usage",
         "stream_counterparty_xml",
         "stream_latest_rating",
         "strict_file_gate",
