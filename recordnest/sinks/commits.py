@@ -3,33 +3,44 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordnest.sinks.files import write_tables
-from recordnest.storage import complete_partitions, find, mark_complete
+from recordnest.storage import COMPLETE_MARKER, find, mark_complete
 
 
 @dataclass(frozen=True)
 class Commits:
-    """A folder of numbered commits, ``commit=NUMBER-ATTEMPT/TABLE``, for one writer at a time.
+    """A folder of numbered commits, ``commit=NUMBER/ATTEMPT/TABLE``, for one writer at a time.
 
     Every attempt writes to a new folder and marks it last, and only marked folders count. Whatever a stopped
-    run has written thus stays invisible. Nothing is ever changed or removed.
+    run has written thus stays invisible. Nothing is ever changed or removed, so a commit is looked up only once.
     """
 
     spark: SparkSession
     root: str
+    _finished: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def numbers(self) -> list[int]:
-        """List the finished commits, oldest first."""
-        return sorted(self._folders())
+        """List all finished commits, oldest first."""
+        self._look_for("*")
+        return sorted(self._finished)
+
+    def has(self, number: int) -> bool:
+        """Tell whether a commit is finished, without listing the others."""
+        if number not in self._finished:
+            self._look_for(f"{number:06}")
+        return number in self._finished
 
     def next_number(self) -> int:
-        """Give the number after that of the last finished commit."""
-        return max(self._folders(), default=-1) + 1
+        """Give the number after that of the last finished commit, counting on from the last one known."""
+        number = max(self._finished or self.numbers(), default=-1) + 1
+        while self.has(number):
+            number += 1
+        return number
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]]:
@@ -38,7 +49,7 @@ class Commits:
         Later tables can so be derived from earlier ones. None is visible until the block ends without error.
         """
         number = self.next_number()
-        folder = f"{self.root}/commit={number:06}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/commit={number:06}/{uuid.uuid4().hex[:12]}"
         yield partial(write_tables, folder)
         if self.next_number() != number:
             raise RuntimeError(f"Another writer has finished commit {number} of {self.root} in the meantime")
@@ -50,22 +61,23 @@ class Commits:
             return write(tables)
 
     def read(self, table: str, numbers: Iterable[int]) -> DataFrame | None:
-        """Read what the given commits hold for a table; ``None`` if none of them has it."""
-        folders = self._folders()
-        paths = [entry.path for number in numbers for entry in find(self.spark, f"{folders[number]}/{table}")]
+        """Read what the given commits hold for a table, or a pattern of tables; ``None`` if that is nothing."""
+        folders = [self._finished[number] for number in numbers if self.has(number)]
+        paths = [entry.path for folder in folders for entry in find(self.spark, f"{folder}/{table}")]
         return self.spark.read.option("recursiveFileLookup", True).parquet(*paths) if paths else None
 
     def read_latest(self, table: str) -> DataFrame | None:
         """Read a table that each commit replaces."""
-        return self.read(table, self.numbers()[-1:])
+        return self.read(table, [self.next_number() - 1])
 
     def read_all(self, table: str) -> DataFrame | None:
         """Read a table that commits add to."""
         return self.read(table, self.numbers())
 
-    def _folders(self) -> dict[int, str]:
-        names = complete_partitions(self.spark, self.root, "commit")
-        return {int(name.partition("-")[0]): f"{self.root}/commit={name}" for name in names}
+    def _look_for(self, number: str) -> None:
+        for marker in find(self.spark, f"{self.root}/commit={number}/*/{COMPLETE_MARKER}"):
+            *_, commit, attempt, _ = marker.path.split("/")
+            self._finished[int(commit.removeprefix("commit="))] = f"{self.root}/{commit}/{attempt}"
 
 
 def with_earlier(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:

@@ -10,12 +10,13 @@ from recordnest.operators.stack import stack
 from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.sources.streams import CATCH_UP, Pace, stream_table
 from recordnest.storage import require_separate
-from recordnest.streaming.history import TouchedKeys
+from recordnest.streaming.history import History, TouchedKeys
 from recordnest.streaming.keyed_table import KeyedTable
 from recordnest.streaming.runner import drain, start
 
 PAIR = ["drawing_id", "loan_id"]
 MATCHES = KeyedTable("matches", ["loan_id", "drawing_id"])
+LOANS_SEEN = History("loans", "loan_id")
 
 
 def drawing_matches(drawings: DataFrame, loans: DataFrame) -> DataFrame:
@@ -30,12 +31,12 @@ def drawing_matches(drawings: DataFrame, loans: DataFrame) -> DataFrame:
 
 def _changed_matches(drawings: DataFrame, loans: DataFrame, commits: Commits) -> DataFrame:
     """Match the drawings of a batch, and match again the known drawings of its loans."""
-    if not commits.numbers():
+    if not commits.next_number():
         return drawing_matches(drawings, loans)
     touched = TouchedKeys.of(drawings.select("loan_id").union(loans.select("loan_id")), "loan_id")
-    known = touched.select(MATCHES.read(commits))
+    known = MATCHES.read(commits, touched)
     affected = with_key_in(known, drawings, PAIR).unionByName(with_key_in(known, loans, "loan_id"))
-    earlier_loans = touched.select(commits.read_all("loans"))
+    earlier_loans = LOANS_SEEN.read(commits, touched)
     return drawing_matches(with_earlier(drawings, affected), with_earlier(loans, earlier_loans))
 
 
@@ -46,7 +47,7 @@ def _store(batch: DataFrame, commits: Commits) -> None:
     commits.append(
         {
             **MATCHES.update(commits, _changed_matches(pairs, loans, commits)),
-            "loans": loans.sortWithinPartitions("loan_id"),
+            **LOANS_SEEN.additions(commits, loans),
             "quarantine": drawings.where(F.isnull("loan_id")),
         }
     )

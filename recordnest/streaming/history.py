@@ -1,37 +1,105 @@
-"""Fetch from a stream's stored history only what a micro-batch touches."""
+"""A stream's stored history, of which a micro-batch reads only what it touches.
 
+Each commit adds its own rows. Every ``MERGED_AT_ONCE``-th commit also stores the commits before it as one run,
+and as many runs are in turn merged into a longer one, like the digits of a counter. The whole history is
+therefore always a logarithmic number of runs, and a row is rewritten only a logarithmic number of times.
+A large run is divided into buckets by a hash of the key, and all files are sorted by key.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordnest.operators.keyed import with_key_in
+from recordnest.sinks.commits import Commits
+from recordnest.sinks.files import BUCKET
 
+# Existing histories depend on this value.
+MERGED_AT_ONCE = 4
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKET_BITS = 12
 # Up to this many keys are handed to the Parquet reader as a filter.
 FEW_KEYS = 1000
 
 
+def _bucket(key: str, bits: int) -> Column:
+    """Number 2^``bits`` buckets from 2^``bits`` on, so that halving a number gives the coarser bucket around it."""
+    finest = F.shiftrightunsigned(F.xxhash64(key), 64 - MAX_BUCKET_BITS) + (1 << MAX_BUCKET_BITS)
+    return F.shiftright(finest, MAX_BUCKET_BITS - bits)
+
+
+def _run_start(end: int) -> int:
+    """Give the first commit of the run that the commit ``end``, a positive multiple of ``MERGED_AT_ONCE``, stores."""
+    length = MERGED_AT_ONCE
+    while end % (length * MERGED_AT_ONCE) == 0:
+        length *= MERGED_AT_ONCE
+    return end - length
+
+
 @dataclass(frozen=True)
 class TouchedKeys:
-    """The keys of one micro-batch.
+    """The keys of one micro-batch, and the buckets of every size that hold them.
 
-    History files are sorted by key. For a small batch the reader can therefore skip nearly all of their
-    pages. A large batch touches most pages anyway, and is joined to the history instead.
+    For a small batch the reader also skips nearly all pages within these buckets. A large batch touches most
+    pages anyway, and is joined to its buckets instead.
     """
 
     key: str
     rows: DataFrame
+    buckets: frozenset[int]
     few: list | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
         """Take the keys of ``rows``, fetching only enough of them to tell whether they are few."""
-        values = [value for (value,) in rows.select(key).distinct().take(FEW_KEYS + 1)]
-        return cls(key, rows, values if len(values) <= FEW_KEYS else None)
+        keys = rows.select(_bucket(key, MAX_BUCKET_BITS).alias(BUCKET), key)
+        found = keys.distinct().take(FEW_KEYS + 1)
+        few = [row[key] for row in found] if len(found) <= FEW_KEYS else None
+        finest = keys.select(BUCKET).distinct().collect() if few is None else found
+        return cls(key, rows, frozenset(row[0] >> bits for row in finest for bits in range(MAX_BUCKET_BITS + 1)), few)
 
     def select(self, history: DataFrame) -> DataFrame:
         """Keep the rows of ``history`` that have one of the keys."""
         if self.few is None:
             return with_key_in(history, self.rows, self.key)
         return history.where(F.col(self.key).isin(self.few))
+
+
+@dataclass(frozen=True)
+class History:
+    """A table to which every commit adds rows, and which is looked up by ``key``. Merging applies ``condense``."""
+
+    name: str
+    key: str
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def runs(self, commits: Commits, touched: TouchedKeys | None = None, since: int = 0) -> list[DataFrame]:
+        """Give the rows of the commits from ``since`` on, oldest run first; with ``touched``, only its buckets."""
+        due = commits.next_number()
+        end = max(due - 1, 0) // MERGED_AT_ONCE * MERGED_AT_ONCE
+        runs = [commits.read(self.name, [number]) for number in range(end, due)]
+        buckets = "*" if touched is None else f"{{{','.join(map(str, touched.buckets))}}}"
+        while end > since:
+            runs.insert(0, commits.read(f"{self.name}-merged/{BUCKET}={buckets}", [end]))
+            end = _run_start(end)
+        return [run for run in runs if run is not None]
+
+    def read(self, commits: Commits, touched: TouchedKeys) -> DataFrame:
+        """Read the rows of the touched keys. There must be a finished commit."""
+        return touched.select(reduce(DataFrame.unionByName, self.runs(commits, touched)))
+
+    def additions(self, commits: Commits, rows: DataFrame) -> dict[str, DataFrame]:
+        """Return the tables that the next commit must hold to add ``rows``."""
+        tables, due = {self.name: rows.sortWithinPartitions(self.key)}, commits.next_number()
+        if due and due % MERGED_AT_ONCE == 0:
+            earlier = reduce(DataFrame.unionByName, self.runs(commits, since=_run_start(due)))
+            files = earlier.count() // ROWS_PER_BUCKET + 1
+            bucket = _bucket(self.key, min(files.bit_length() - 1, MAX_BUCKET_BITS))
+            # The row's hash lets a hot key fill several files.
+            spread = self.condense(earlier).repartitionByRange(files, bucket, self.key, F.xxhash64(*earlier.columns))
+            tables[f"{self.name}-merged"] = spread.withColumn(BUCKET, bucket).sortWithinPartitions(BUCKET, self.key)
+        return tables

@@ -1,42 +1,43 @@
 """A table with one row per key that micro-batches update without rewriting it."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordnest.operators.keyed import Key, greatest_per_key, key_columns
 from recordnest.sinks.commits import Commits
+from recordnest.streaming.history import History, TouchedKeys
 
-# Every this many commits, one holds the whole table. Existing tables depend on the value.
-SNAPSHOT_INTERVAL = 16
 COMMIT = "_commit"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Most commits hold only the rows that changed; a reader lays them over the last whole snapshot."""
+    """A history of changed rows, in which a key's row from the latest commit counts."""
 
     name: str
     key: Key
 
-    def read(self, commits: Commits) -> DataFrame | None:
-        """Read the current rows; ``None`` before the first commit."""
-        numbers = commits.numbers()
-        if not numbers:
+    def read(self, commits: Commits, touched: TouchedKeys | None = None) -> DataFrame | None:
+        """Read the current rows, or those whose first key column is ``touched``; ``None`` before the first commit."""
+        if not commits.next_number():
             return None
-        base = numbers[-1] - numbers[-1] % SNAPSHOT_INTERVAL
-        rows = commits.read(self.name, [base])
-        if (changes := commits.read(self.name, [number for number in numbers if number > base])) is not None:
-            changed = greatest_per_key(changes, self.key, [COMMIT])
+        if touched is not None:
+            return self._latest(self._history().read(commits, touched)).drop(COMMIT)
+        rows, *later = self._history().runs(commits)
+        if later:
+            changed = self._latest(reduce(DataFrame.unionByName, later))
             rows = changed.unionByName(rows.join(changed, key_columns(self.key), "left_anti"))
         return rows.drop(COMMIT)
 
     def update(self, commits: Commits, changed: DataFrame) -> dict[str, DataFrame]:
         """Return what the next commit must hold for ``changed`` to replace the rows with the same keys."""
-        number = commits.next_number()
-        rows = changed.withColumn(COMMIT, F.lit(number))
-        if number and number % SNAPSHOT_INTERVAL == 0:
-            current = self.read(commits).withColumn(COMMIT, F.lit(number - 1))
-            rows = greatest_per_key(rows.unionByName(current), self.key, [COMMIT])
-        return {self.name: rows.sortWithinPartitions(key_columns(self.key))}
+        return self._history().additions(commits, changed.withColumn(COMMIT, F.lit(commits.next_number())))
+
+    def _history(self) -> History:
+        return History(self.name, key_columns(self.key)[0], self._latest)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.key, [COMMIT])

@@ -23,7 +23,7 @@ from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.sources.delimited import Feed, screen
 from recordnest.sources.streams import CATCH_UP, Pace, stream_lines
 from recordnest.storage import require_separate
-from recordnest.streaming.history import TouchedKeys
+from recordnest.streaming.history import History, TouchedKeys
 from recordnest.streaming.keyed_table import KeyedTable
 from recordnest.streaming.runner import drain, start
 
@@ -34,11 +34,11 @@ PROFILES = KeyedTable("profiles", "id")
 @contextmanager
 def _with_history(arrived: Mapping[str, DataFrame], commits: Commits, key: str) -> Iterator[list[DataFrame]]:
     """Yield each feed's new records together with its earlier ones of every key that any feed has touched."""
-    if not commits.numbers():
+    if not commits.next_number():
         yield list(arrived.values())
         return
     touched = TouchedKeys.of(stack("feed", arrived), key)
-    with cached(stack("feed", {name: touched.select(commits.read_all(name)) for name in arrived})) as earlier:
+    with cached(stack("feed", {name: History(name, key).read(commits, touched) for name in arrived})) as earlier:
         yield [with_earlier(records, earlier.where(F.col("feed") == name)) for name, records in arrived.items()]
 
 
@@ -56,9 +56,12 @@ def _maintain(
 
     def store(batch: DataFrame, commits: Commits) -> None:
         deliveries = {feed: batch.where(F.col("feed") == feed.name) for feed in paths}
-        records = {feed.name: feed.records(lines, ["received_at"]) for feed, lines in deliveries.items()}
+        tables = {}
+        for feed, lines in deliveries.items():
+            tables |= History(feed.name, key).additions(commits, feed.records(lines, ["received_at"]))
         with commits.transaction() as write:
-            arrived = write({name: rows.sortWithinPartitions(key) for name, rows in records.items()})
+            stored = write(tables)
+            arrived = {feed.name: stored[feed.name] for feed in paths}
             with _with_history(arrived, commits, key) as (parents, *children):
                 rebuilt = build(greatest_per_key(parents, key, ["received_at"]), *children)
                 write({**table.update(commits, rebuilt), "quarantine": screen(deliveries)})

@@ -12,10 +12,12 @@ from recordnest.plans.ratings.history import SERIES
 from recordnest.sinks.commits import Commits, with_earlier
 from recordnest.sources.streams import CATCH_UP, Pace, stream_lines, stream_table
 from recordnest.storage import require_separate
+from recordnest.streaming.history import History, TouchedKeys
 from recordnest.streaming.keyed_table import KeyedTable
 from recordnest.streaming.runner import drain, start
 
 NEWEST_RATINGS = KeyedTable("newest_ratings", SERIES)
+COUNTED = History("counted", "received_on")
 LATE_AFTER_DAYS = 7
 
 
@@ -39,14 +41,13 @@ def _month_counts(ratings: DataFrame, earlier: DataFrame | None) -> DataFrame:
     )
 
 
-def _unseen(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+def _unseen(batch: DataFrame, commits: Commits) -> DataFrame:
     """Keep the distinct rows that no earlier batch held, and add their UTC day of receipt."""
     rows = batch.withColumn("received_on", utc_date("received_at"))
-    if seen is None:
+    if not commits.next_number():
         return rows.distinct()
-    # A repeat has the same day of receipt, so the scan can skip whatever lies outside the batch's days.
-    first, last = rows.agg(F.min("received_on"), F.max("received_on")).first()
-    return rows.distinct().subtract(seen.where(F.col("received_on").between(first, last)))
+    # A repeat has the same day of receipt, so only the batch's own days are read.
+    return rows.distinct().subtract(COUNTED.read(commits, TouchedKeys.of(rows, "received_on")))
 
 
 def _dated_ratings(spark: SparkSession, ratings: str, pace: Pace) -> DataFrame:
@@ -94,7 +95,7 @@ def count_ratings_by_month(spark: SparkSession, ratings: str, output: str, pace:
 
     def store(batch: DataFrame, commits: Commits) -> None:
         with commits.transaction() as write:
-            unseen = write({"counted": _unseen(batch, commits.read_all("counted"))})["counted"]
+            unseen = write(COUNTED.additions(commits, _unseen(batch, commits)))[COUNTED.name]
             write({"month_counts": _month_counts(unseen, commits.read_latest("month_counts"))})
 
     return start(_dated_ratings(spark, ratings, pace), output, store, pace)

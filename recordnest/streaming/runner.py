@@ -38,7 +38,7 @@ def start(
 
     def commit(batch: DataFrame, number: int) -> None:
         commits = Commits(batch.sparkSession, output)
-        due = commits.next_number()
+        due = number if commits.has(number - 1) and not commits.has(number) else commits.next_number()
         if number == due:
             store(batch, commits)
         elif number == due - 1:

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from recordnest.equivalent_sql import equivalent_sql
+from recordnest.equivalent_sql import equivalent_sql, named_sql
 from recordnest.sinks import commits as commits_module
 from recordnest.sinks.commits import Commits
 from recordnest.sources.streams import Pace
-from recordnest.streaming import drawings, history, keyed_table, nested, ratings
+from recordnest.streaming import drawings, history, nested, ratings
+from recordnest.streaming.history import History, TouchedKeys
 from recordnest.streaming.runner import STATE_STORE_SETTING
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, utc
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, utc
 
 STREAMS = {
     ratings.stream_rating_ingest: (
@@ -47,7 +48,8 @@ def test_shuffled_arrivals_and_stops_give_the_batch_result(spark, query, odd_dat
     job, tables, read = STREAMS[query]
     folders = [tmp_path / f"{table}.parquet" for table in tables]
     mark_complete = commits_module.mark_complete
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(history, "MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(history, "ROWS_PER_BUCKET", 50)
 
     def arrive(folder, wave):
         rows = pq.read_table(Path(odd_data, folder.name))
@@ -77,6 +79,49 @@ def test_shuffled_arrivals_and_stops_give_the_batch_result(spark, query, odd_dat
     run()
     assert Commits(spark, output).numbers() == [0, 1, 2, 3]
     assert_matches_sql(read(Commits(spark, output)), odd_data, equivalent_sql(query))
+    quarantine = Commits(spark, output).read_all("quarantine")
+    if tables[0].endswith("_lines"):
+        bad_lines = f"SELECT feed, file_name, raw_line FROM ({named_sql('split_lines')}) WHERE reason IS NOT NULL"
+        expected = [row for row in sql_rows(odd_data, bad_lines) if row[0] in tables]
+        assert_same_rows(quarantine.select("feed", "file_name", "raw_line"), expected)
+    elif "drawings" in tables:
+        expected = sql_rows(odd_data, "SELECT drawing_id, outstanding FROM drawings WHERE loan_id IS NULL")
+        assert_same_rows(quarantine.select("drawing_id", "outstanding"), expected)
+
+
+def test_a_late_batch_looks_up_about_as_many_paths_as_an_early_one(spark, odd_data, tmp_path, output, monkeypatch):
+    rows, folder = pq.read_table(Path(odd_data, "ratings.parquet")), tmp_path / "ratings.parquet"
+    folder.mkdir()
+    for number in range(52):
+        pq.write_table(rows.take(list(range(number, len(rows), 52))), folder / f"{number}.parquet")
+    find, mark_complete, lookups = commits_module.find, commits_module.mark_complete, [0]
+
+    def counting_find(session, pattern):
+        found = find(session, pattern)
+        lookups[-1] += max(len(found), 1)
+        return found
+
+    def end_batch(session, path):
+        mark_complete(session, path)
+        lookups.append(0)
+
+    monkeypatch.setattr(commits_module, "find", counting_find)
+    monkeypatch.setattr(commits_module, "mark_complete", end_batch)
+    ratings.count_ratings_by_month(spark, str(folder), output, Pace(files_per_batch=1)).awaitTermination()
+    assert lookups[50] <= lookups[10] + 2
+    counts = Commits(spark, output).read_latest("month_counts")
+    assert_matches_sql(counts, odd_data, equivalent_sql(ratings.stream_rating_month_counts))
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, output, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_BUCKET", 25)
+    commits, numbers = Commits(spark, output), History("numbers", "id")
+    for start in range(0, 500, 100):
+        commits.append(numbers.additions(commits, spark.range(start, start + 100, 1, 1)))
+    found = numbers.read(commits, TouchedKeys.of(spark.range(7, 500, 400), "id"))
+    assert_same_rows(found, [(7,), (407,)])
+    assert len(list(Path(output).glob("*/*/numbers-merged/_bucket=*"))) == 16
+    assert len({Path(path).parent for path in found.inputFiles()}) <= 3
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, odd_data, output):
