@@ -1,39 +1,49 @@
-"""Learn counterparty types from names, to propose one where the stored type is missing or not listed."""
+"""Learn counterparty types from names, to propose one where the stored type is missing or not listed.
+
+The model is naive Bayes over every word of every name. It is a table, and names are scored by joining it, so
+neither the vocabulary nor the number of names is limited.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import CODE_LISTS, COUNTERPARTIES
 from recordnest.execution import materialize
+from recordnest.operators.groups import OrderedGroups
+from recordnest.operators.keyed import lookup_join
 from recordnest.sources.code_lists import check_codes, listed_codes
 
-# The model holds one weight per type for each of at most this many words.
-VOCABULARY_SIZE = 50_000
-# A rarer word is most likely a proper name, which says nothing about the type.
-MIN_WORD_SHARE = 0.001
+# The overall shares of the types weigh as much as this many names with a word, so a proper name says little.
+PRIOR_NAMES = 10
 HELD_OUT_ID_ENDINGS = ("0", "5")
 
 
-def _words(name: str) -> Column:
-    """Split a name into lower-case words. All names share one empty word, so the vocabulary is never empty."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(name, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    return F.array_append(words, "")
+def _word() -> Column:
+    """List the distinct lower-case words of a ``name``. All names share the empty word, which carries the prior."""
+    words = F.regexp_extract_all(F.lower("name"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.explode(F.array_union(words, F.array(F.lit("")))).alias("word")
+
+
+def fit_type_model(training: DataFrame) -> DataFrame:
+    """Give the ``evidence``, as log odds, of each ``word`` for each ``counterparty_type`` that it occurs with.
+
+    A word says the same against all types that it never occurs with, so these need no rows.
+    """
+    counts = training.select(_word(), "counterparty_type").groupBy("word", "counterparty_type").count()
+    shares = training.groupBy("counterparty_type").agg((F.count("*") / training.count()).alias("share"))
+    lift = F.log1p(F.col("count") / (PRIOR_NAMES * F.col("share")))
+    # Decimal sums do not depend on the order of their terms, so reruns break ties alike.
+    evidence = F.when(F.col("word") == "", F.log("share")).otherwise(lift).cast("decimal(8,5)").alias("evidence")
+    return lookup_join(counts, shares, "counterparty_type").select("word", "counterparty_type", evidence)
 
 
-def fit_type_model(training: DataFrame) -> PipelineModel:
-    """Fit naive Bayes from ``words`` to ``counterparty_type``. The model adds ``predicted_type``."""
-    types = StringIndexer(inputCol="counterparty_type", outputCol="label").fit(training)
-    stages = [
-        CountVectorizer(
-            inputCol="words", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE, minDF=MIN_WORD_SHARE
-        ),
-        NaiveBayes(probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
-    ]
-    return Pipeline(stages=stages).fit(types.transform(training))
+def likeliest_types(names: DataFrame, model: DataFrame) -> DataFrame:
+    """Give each distinct ``name`` the ``predicted_type`` with the most evidence."""
+    words = materialize(names.select("name").distinct().select("name", _word()), "words")
+    weighed = OrderedGroups.of(words, "word").salted_join(words, model)
+    totals = weighed.groupBy("name", "counterparty_type").agg(F.sum("evidence").alias("evidence"))
+    best = F.max(F.struct("evidence", "counterparty_type"))["counterparty_type"]
+    return totals.groupBy("name").agg(best.alias("predicted_type"))
 
 
 def predicted_types(counterparties: DataFrame, codes: DataFrame) -> DataFrame:
@@ -48,12 +58,10 @@ def predicted_types(counterparties: DataFrame, codes: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     checked = check_codes(counterparties.distinct(), "counterparty_type", codes, "counterparty_type")
-    rows = materialize(checked.withColumns({"split": split, "words": _words("counterparty_name")}), "names")
-    training = rows.where(F.col("split") == "train")
-    if training.isEmpty():
-        predicted = rows.withColumn("predicted_type", F.lit(None).cast("string"))
-    else:
-        predicted = fit_type_model(training).transform(rows)
+    rows = checked.withColumns({"split": split, "name": F.coalesce("counterparty_name", F.lit(""))})
+    rows = materialize(rows, "names")
+    model = fit_type_model(rows.where(F.col("split") == "train"))
+    predicted = OrderedGroups.of(rows, "name").salted_join(rows, likeliest_types(rows, model))
     return predicted.select(*counterparties.columns, "split", "predicted_type")
 
 

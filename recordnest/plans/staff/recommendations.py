@@ -1,14 +1,16 @@
 """Suggest further topics from what like-minded colleagues are interested in.
 
-The holders of each of the most popular topics form an audience with its own ranking of all topics. A person
-joins the audience under which their interests are most likely, and is offered the best topics of its ranking
-that they lack. Persons are never compared with each other, and neither are one person's topics.
+The staff is modelled as a mixture of audiences, each with its own shares of all topics. Expectation
+maximisation learns these from every interest of every person, each with the same weight. A person is offered
+the best topics of their likeliest audience that they lack. Persons are never compared with each other, and
+neither are one person's topics, so the work grows in proportion to the interests.
 """
 
-from collections.abc import Sequence
+import math
 from datetime import UTC, datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.catalog import INTEREST_LINES
@@ -18,63 +20,93 @@ from recordnest.operators.keyed import lookup_join, top_per_key
 from recordnest.plans.staff.skill_sets import held_topics
 
 TRAINING_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
-AUDIENCES = 64
-# Overall popularity weighs as much in an audience's ranking as this many of its own interests.
-PRIOR_INTERESTS = 400
-# Someone with more interests than this says less with each of them.
-TYPICAL_INTERESTS = 20
-
-
-def _observed_interests(held: DataFrame, popular: Sequence[str]) -> DataFrame:
-    """Count every interest towards each ``audience`` that its holder belongs to."""
-    audience = F.array_position(F.lit(list(popular)).cast("array<string>"), F.col("topic"))
-    members = held.groupBy("person_id").agg(
-        F.collect_list(F.when(audience > 0, audience)).alias("audiences"),
-        F.least(TYPICAL_INTERESTS / F.count("*"), F.lit(1.0)).alias("weight"),
-    )
-    return lookup_join(held, members, "person_id").select("topic", "weight", F.explode("audiences").alias("audience"))
+# These two were chosen by learning from the first half of 2025 and predicting its third quarter. Overall
+# popularity weighs as much in an audience's shares as PRIOR_INTERESTS of its own interests.
+AUDIENCES = 32
+PRIOR_INTERESTS = 750
+# Learning stops once the log-likelihood per interest grows by less than this.
+MIN_GAIN = 0.01
+# Sums are taken over integers of this scale, so that they do not depend on the order of their terms.
+SCALE = 10**6
 
 
-def audience_tastes(held: DataFrame) -> DataFrame:
-    """Give every topic its ``surprise`` to each ``audience``: minus the log of its smoothed share of interests."""
-    holders = held.groupBy("topic").count()
-    popular = [row.topic for row in holders.orderBy(F.desc("count"), "topic").take(AUDIENCES)]
-    prior = holders.select(
-        "topic",
-        (PRIOR_INTERESTS * F.col("count") / held.count()).alias("weight"),
-        F.explode(F.sequence(F.lit(1), F.lit(len(popular)))).alias("audience"),
-    )
-    # Decimal sums do not depend on the order of their terms, so reruns rank ties alike.
-    total = F.sum(F.col("weight").cast("decimal(28,15)")).alias("weight")
-    weights = _observed_interests(held, popular).unionByName(prior).groupBy("audience", "topic").agg(total)
-    sizes = weights.groupBy("audience").agg(F.sum("weight").alias("size"))
-    surprise = (F.log("size") - F.log("weight")).alias("surprise")
-    return weights.join(F.broadcast(sizes), "audience").select("audience", "topic", surprise)
-
-
-def best_audiences(held: DataFrame, tastes: DataFrame) -> DataFrame:
-    """Give each id its ``held_count`` and the ``audience`` that its topics surprise least."""
-    # Whole numbers add up alike in any order, so equal interests always lead to the same audience.
-    entry = F.struct("audience", (F.col("surprise") * 1000).cast("int").alias("surprise"))
-    by_topic = tastes.groupBy("topic").agg(F.sort_array(F.collect_list(entry))["surprise"].alias("surprises"))
-    totals = F.array(*[F.sum(F.get("surprises", index)) for index in range(AUDIENCES)])
-    return (
-        lookup_join(held, by_topic, "topic")
-        .groupBy("person_id")
-        .agg(totals.alias("totals"), F.count("*").alias("held_count"))
-        .select("person_id", "held_count", F.array_position("totals", F.array_min("totals")).alias("audience"))
+class Tastes(NamedTuple):
+    """Per ``topic``, its scaled ``log_shares`` in all audiences; and the log of each audience's size."""
+
+    topics: DataFrame
+    log_sizes: list[float]
+
+
+def _summed(values: str) -> Column:
+    return F.array(*[F.sum(F.get(values, audience)) for audience in range(AUDIENCES)])
+
+
+def _first_scores(held: DataFrame) -> DataFrame:
+    """Deal all topics out to the audiences in order of popularity, and score persons by their topics in each."""
+    holders = materialize(held.groupBy(F.lit(0).alias("all"), "topic").agg((-F.count("*")).alias("rarity")), "holders")
+    dealt = OrderedGroups.of(holders, "all", ["rarity", "topic"]).with_offset(holders, "rank")
+    counts = [F.count_if(F.col("rank") % AUDIENCES == audience) for audience in range(AUDIENCES)]
+    scores = F.transform(F.array(*counts), lambda count: F.log(count + 1 / SCALE)).alias("scores")
+    return lookup_join(held, dealt, "topic").groupBy("person_id").agg(scores, F.count("*").alias("held_count"))
+
+
+def audience_scores(held: DataFrame, tastes: Tastes) -> DataFrame:
+    """Give each id its ``held_count`` and, as ``scores``, the log-likelihood of its topics in each audience."""
+    scores = F.zip_with(_summed("log_shares"), F.lit(tastes.log_sizes), lambda fit, size: fit / SCALE + size)
+    by_person = lookup_join(held, tastes.topics, "topic").groupBy("person_id")
+    return by_person.agg(scores.alias("scores"), F.count("*").alias("held_count"))
+
+
+def _refit(held: DataFrame, scores: DataFrame) -> tuple[Tastes, float]:
+    """Share each person among the audiences by their scores; give the new tastes and the scores' mean likelihood."""
+    best, total = F.col("best"), F.col("total")
+    members = (
+        scores.withColumn("best", F.array_max("scores"))
+        .withColumn("odds", F.transform("scores", lambda score: F.exp(score - best)))
+        .withColumn("total", F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds))
+        .select(
+            "person_id",
+            F.transform("odds", lambda odds: (odds / total * SCALE).cast("long")).alias("weights"),
+            ((best + F.log(total)) / F.col("held_count") * SCALE).cast("long").alias("fit"),
+        )
     )
+    sums = [_summed("weights").alias("weights"), F.sum("fit").alias("fit")]
+    topics = lookup_join(held, members, "person_id").groupBy("topic").agg(*sums, F.count("*").alias("holders"))
+    topics = materialize(topics, "tastes")
+    weights, fit, interests = topics.agg(*sums, F.sum("holders")).first()
+    sizes = [weight / SCALE + PRIOR_INTERESTS for weight in weights]
+
+    def log_share(weight: Column, size: Column) -> Column:
+        return (F.log((weight / SCALE + PRIOR_INTERESTS * F.col("holders") / interests) / size) * SCALE).cast("long")
+
+    shares = topics.select("topic", F.zip_with("weights", F.lit(sizes), log_share).alias("log_shares"))
+    return Tastes(shares, [math.log(size / sum(sizes)) for size in sizes]), fit / SCALE / interests
+
+
+def audience_tastes(held: DataFrame) -> Tastes:
+    """Learn the audiences from a non-empty table of interests, until they stop improving."""
+    tastes, fit, gain = _refit(held, _first_scores(held))[0], -math.inf, math.inf
+    while gain >= MIN_GAIN:
+        tastes, improved = _refit(held, audience_scores(held, tastes))
+        fit, gain = improved, improved - fit
+    return tastes
 
 
 def recommendations(interests: DataFrame, count: int) -> DataFrame:
     """Give each id the ``count`` best topics that it does not hold, or all of them if there are fewer."""
     held = materialize(held_topics(interests), "interests")
-    tastes = materialize(audience_tastes(held), "tastes")
-    rankings = OrderedGroups.of(tastes, "audience", ["surprise", "topic"]).with_offset(tastes, "rank")
+    if held.isEmpty():
+        return held.select("person_id", F.lit(1).alias("place"), "topic")
+    tastes = audience_tastes(held)
+    shares = tastes.topics.select("topic", F.posexplode("log_shares").alias("audience", "log_share"))
+    shares = shares.withColumn("surprise", -F.col("log_share"))
+    rankings = OrderedGroups.of(shares, "audience", ["surprise", "topic"]).with_offset(shares, "rank")
+    likeliest = (F.array_position("scores", F.array_max("scores")) - 1).cast("int").alias("audience")
     # Even if a person holds only top topics, the first held_count + count ranks leave enough others.
     ranks = F.explode(F.sequence(F.lit(0), F.col("held_count") + count - 1))
     candidates = (
-        best_audiences(held, tastes)
+        audience_scores(held, tastes)
+        .select("person_id", "held_count", likeliest)
         .select("person_id", "audience", ranks.alias("rank"))
         .join(rankings.select("audience", "rank", "topic"), ["audience", "rank"])
         .join(held, ["person_id", "topic"], "left_anti")

@@ -15,7 +15,6 @@ from recordnest.execution import materialize
 from recordnest.operators.keyed import lookup_join
 from recordnest.plans.staff.skill_sets import held_topics
 
-MAX_ITERATIONS = 10
 # Iteration stops once the explained variance grows by less than this share.
 MIN_GAIN = 0.01
 # Coordinates are summed as integers of this scale, so that equal skill sets always score alike.
@@ -89,10 +88,7 @@ def skill_segments(knowledge: DataFrame, count: int) -> DataFrame:
     skill_counts = held.groupBy("person_id").agg(F.count("*").cast("int").alias("skill_count"))
     vectors = materialize(lookup_join(held, skill_counts, "person_id"), "vectors")
     segments, explained = _first_segments(vectors, count), 0.0
-    for _ in range(MAX_ITERATIONS):
-        centres = _centres(vectors, segments, count)
-        if centres.explained <= explained * (1 + MIN_GAIN):
-            break
+    while (centres := _centres(vectors, segments, count)).explained > explained * (1 + MIN_GAIN):
         segments, explained = _nearest(vectors, centres), centres.explained
     return segments
 

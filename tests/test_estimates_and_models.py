@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recordnest.catalog import COUNTERPARTIES, LOANS, RATINGS
 from recordnest.equivalent_sql import named_sql
 from recordnest.plans.counterparties.extract import extract_counterparties, sample_parents_with_children
-from recordnest.plans.counterparties.type_model import counterparty_type_prediction
+from recordnest.plans.counterparties.type_model import counterparty_type_prediction, predicted_types
 from recordnest.plans.quality.list_sizes import FOREIGN_KEYS, approx_hot_keys, approx_list_size_quantiles
 from recordnest.plans.ratings.coverage import approx_rated_counterparties, coverage_estimates, coverage_sketches
 from recordnest.plans.ratings.downgrade_model import TRAINING_CUTOFF, downgrade_backtest, rating_downgrade_model
@@ -113,6 +113,16 @@ def test_predicted_types_beat_the_commonest_type_on_held_out_rows(spark, sample_
     assert (test.counterparty_type == test.predicted_type).mean() > baseline + 0.3
 
 
+def test_a_rare_type_with_a_telling_word_is_predicted(spark):
+    is_rare, proper_name = F.col("id") < 90, F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    name = F.concat(proper_name, F.when(is_rare, " Guild Ltd").otherwise(" Ltd"))
+    register = spark.range(100_000).select(F.col("id").cast("string"), name, F.when(is_rare, "Rare").otherwise("Usual"))
+    codes = spark.createDataFrame([("counterparty_type", "Rare"), ("counterparty_type", "Usual")], ["domain", "code"])
+    predicted = predicted_types(register.toDF("counterparty_id", "counterparty_name", "counterparty_type"), codes)
+    outcomes = predicted.groupBy("counterparty_type", "predicted_type").count()
+    assert_same_rows(outcomes, [("Rare", "Rare", 90), ("Usual", "Usual", 99_910)])
+
+
 def test_predicted_types_depend_on_the_name_alone(spark, odd_data):
     rows = rows_of(counterparty_type_prediction(spark, odd_data))
     assert_same_rows([row[:3] for row in rows], sql_rows(odd_data, "SELECT DISTINCT * FROM counterparties"))
