@@ -10,6 +10,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +38,7 @@ class _FeedPaths(argparse.Action):
 # How to read an option for each type of parameter.
 OPTIONS = {
     str: {},
+    str | None: {},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
@@ -67,9 +69,9 @@ def _is_command(function: Callable) -> bool:
     )
 
 
-def commands() -> dict[str, Callable]:
-    """Find the jobs, streams and queries by name."""
-    modules = [
+def commands(modules: Sequence[ModuleType] = ()) -> dict[str, Callable]:
+    """Find the jobs, streams and queries by name, in ``modules`` if any are given."""
+    modules = modules or [
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
@@ -93,11 +95,11 @@ def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) ->
     command.add_argument(f"--{option.name.replace('_', '-')}", **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """Describe every command and its options."""
     parser = argparse.ArgumentParser(prog="recordnest", description=__doc__.partition("\n")[0])
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(
             name,
@@ -114,9 +116,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one command. Cluster settings come from ``spark-submit`` or the Spark defaults."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     function, save, show = options.pop("function"), options.pop("save", None), options.pop("show", None)
     spark = SparkSession.builder.appName(f"recordnest {function.__name__}").getOrCreate()
     result = function(spark, **options)
