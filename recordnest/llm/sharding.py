@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordnest.execution import materialize
-from recordnest.llm.spread import with_shuffled_offset
+from recordnest.llm.spread import shuffled_order, with_shuffled_offset
 from recordnest.llm.words import utf8
 
 # Opening a block divides it by this many more bits of the group key.
 BITS_PER_LEVEL = 11
+SLOT_IDENTITY = ("doc_id", "text_crc32")
 
 
 class Block(NamedTuple):
@@ -108,6 +109,13 @@ def minimax_boundaries(rows: DataFrame, shards: int) -> list[int]:
     return []
 
 
+def _measures(group_key: Column | None) -> list[Column]:
+    text = utf8("text")
+    key = F.xxhash64(text) if group_key is None else F.coalesce(group_key.cast("long"), F.lit(0))
+    size = F.length(text).cast("long") + 1
+    return [F.col("doc_id"), size.alias("size"), F.crc32(text).alias("text_crc32"), key.alias("group_key")]
+
+
 def assign_shards(docs: DataFrame, shards: int, group_key: Column | None = None) -> DataFrame:
     """Give each row its ``doc_id``, ``size``, ``text_crc32``, ``group_key``, ``shard`` and ``slot``.
 
@@ -117,14 +125,20 @@ def assign_shards(docs: DataFrame, shards: int, group_key: Column | None = None)
     shard's rows from 0 in a repeatable shuffled order. Repeated rows and null ids get a slot each. With
     few groups the last shards may stay empty, and an empty table gives no rows.
     """
-    text = utf8("text")
-    key = F.xxhash64(text) if group_key is None else F.coalesce(group_key.cast("long"), F.lit(0))
-    sizes = docs.select(
-        "doc_id",
-        (F.length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        key.alias("group_key"),
-    )
-    sizes = materialize(sizes, "sizes")
+    sizes = materialize(docs.select(_measures(group_key)), "sizes")
     sharded = sizes.withColumn("shard", _count_up_to(minimax_boundaries(sizes, shards), F.col("group_key")))
-    return with_shuffled_offset(sharded, "shard", ["doc_id", "text_crc32"], "slot")
+    return with_shuffled_offset(sharded, "shard", SLOT_IDENTITY, "slot")
+
+
+def write_shards(docs: DataFrame, path: str, shards: int, group_key: Column | None = None) -> None:
+    """Write whole rows to a new table with a folder ``shard=NUMBER`` for each shard of :func:`assign_shards`.
+
+    Many tasks share a shard, and its files, in the order of their names, hold its rows in the order of their
+    slots. A column ``shard`` of ``docs`` is replaced.
+    """
+    boundaries = minimax_boundaries(materialize(docs.select(_measures(group_key)), "sizes"), shards)
+    rows = docs.select(*_measures(group_key), F.struct("*").dropFields("shard").alias("row"))
+    rows = rows.withColumn("shard", _count_up_to(boundaries, F.col("group_key")))
+    order = ["shard", *shuffled_order(SLOT_IDENTITY)]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select("row.*", "shard").write.partitionBy("shard").parquet(path)

@@ -49,20 +49,24 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return spread.join(copies, matching, "left").drop("_salt", "_key", "_copy")
 
 
+def shuffled_order(identity: Sequence[Column | str], seed: int = 0) -> list[Column | str]:
+    """Give a sort order that shuffles rows by a seeded hash of ``identity``, alike on every run and every cluster."""
+    return [F.xxhash64(F.lit(seed), *identity), *identity]
+
+
 def with_shuffled_offset(
     rows: DataFrame, key: str, identity: Sequence[str], name: str, weight: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """Shuffle the rows of each non-null ``key``, and add the number or total ``weight`` of the rows before each.
 
-    The order is that of a seeded hash of the ``identity`` columns, so it is the same on every run and every
-    cluster. The hash's leading bits cut a key into consecutive buckets. Tasks sort single buckets, and only
-    one total per bucket is summed across a key.
+    The leading bits of the :func:`shuffled_order` cut a key into consecutive buckets, whose number does not affect
+    the result. Tasks sort single buckets, and only one total per bucket is summed across a key.
     """
     weight = F.lit(1) if weight is None else weight
-    order = F.xxhash64(F.lit(seed), *identity)
-    bucketed = rows.withColumn("_bucket", F.shiftright(order, 64 - _part_count(rows).bit_length()))
+    order = shuffled_order(identity, seed)
+    bucketed = rows.withColumn("_bucket", F.shiftright(order[0], 64 - _part_count(rows).bit_length()))
     across_buckets = earlier_total(F.sum(weight), Window.partitionBy(key).orderBy("_bucket"))
-    within_bucket = earlier_total(weight, Window.partitionBy(key, "_bucket").orderBy(order, *identity))
+    within_bucket = earlier_total(weight, Window.partitionBy(key, "_bucket").orderBy(*order))
     starts = bucketed.groupBy(key, "_bucket").agg(across_buckets.alias("_start"))
     placed = bucketed.join(starts.hint("merge"), [key, "_bucket"])
     return placed.select(*rows.columns, (F.col("_start") + within_bucket).alias(name))
