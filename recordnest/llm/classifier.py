@@ -18,7 +18,7 @@ BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,", "!?", "#$%&*^~", "|
 MEASURE_COUNT = len(BYTE_CLASSES) + 6
 # Each measure acts through a piecewise linear curve with corners at these quantiles.
 CORNERS = (0, 0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.98, 1)
-RIDGE = 1.0
+RIDGE = 0.05
 
 _CLASS_MEMBERS = np.array([[chr(code) in members for code in range(256)] for members in BYTE_CLASSES], float)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recordnest.execution import materialize
 from recordnest.llm.classifier import Classifier, text_measures
 from recordnest.llm.spread import salted_lookup
-from recordnest.llm.verdicts import identity, keep_documents
+from recordnest.llm.verdicts import IDENTITY, identity, keep_documents
 
 # A prior is worth at least one document, and at most this many where sites do not differ at all.
 MAX_PRIOR_STRENGTH = 1e6
@@ -30,9 +30,11 @@ def url_site(url: Column | str) -> tuple[Column, Column]:
 
 def _fit_classifier(measured: DataFrame, labels: DataFrame, max_examples: int) -> Classifier:
     known = labels.select("doc_id", (F.col("quality") > 0).cast("double").alias("is_good")).dropna().distinct()
-    examples = measured.where(F.isnotnull("measures")).join(known, "doc_id")
-    order = [F.xxhash64("doc_id", "text_hash"), "doc_id", "is_good"]
-    sample = examples.orderBy(*order).limit(max_examples).select("measures", "is_good").toArrow()
+    examples = materialize(measured.where(F.isnotnull("measures")).join(known, "doc_id"), "examples")
+    # Drawing lots first leaves about twice the sample to be ranked, however many examples there are.
+    lot = F.pmod(F.xxhash64(*IDENTITY), F.lit(max(examples.count(), 1)))
+    ranked = examples.where(lot < 2 * max_examples).orderBy(lot, *IDENTITY, "is_good")
+    sample = ranked.limit(max_examples).select("measures", "is_good").toArrow()
     return Classifier.fit(sample["measures"].combine_chunks(), sample["is_good"].to_numpy())
 
 
