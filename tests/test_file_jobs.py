@@ -21,7 +21,7 @@ from recordnest.plans.counterparties.documents import (
     flatten_counterparty_documents,
     load_counterparty_documents,
 )
-from recordnest.plans.feeds.conversion import convert_files
+from recordnest.plans.feeds.conversion import clean_files, convert_files
 from recordnest.plans.feeds.inspection import surplus_tokens
 from recordnest.plans.feeds.loading import load_feeds
 from recordnest.plans.loans.documents import export_loan_documents, export_loans, load_loan_documents
@@ -84,6 +84,13 @@ def test_a_rerun_leaves_nothing_stale(spark, deliver, feeds, output):
     assert written_lines(f"{output}/fragments") == [ELM, OAK]
 
 
+def test_cleaned_files_replace_a_stale_output(spark, deliver, feeds, output):
+    stale = deliver("stale/all.csv", *[f"C{number};Fir;Other" for number in range(9)])
+    clean_files(spark, COUNTERPARTY_LINES, stale, output, files=3)
+    clean_files(spark, COUNTERPARTY_LINES, feeds[0], output)
+    assert written_lines(f"{output}/lines") == ["C1;Oak & Ash ;Other", "C<2>;Elm;Other"]
+
+
 def test_a_strict_export_fails_before_it_touches_the_last_one(spark, feeds, output):
     export.export_counterparties(spark, *feeds, output)
     before = files_in(output)

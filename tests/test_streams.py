@@ -89,7 +89,10 @@ def test_shuffled_arrivals_and_stops_give_the_batch_result(spark, query, odd_dat
         assert_same_rows(quarantine.select("drawing_id", "outstanding"), expected)
 
 
-def test_a_late_batch_looks_up_about_as_many_paths_as_an_early_one(spark, odd_data, tmp_path, output, monkeypatch):
+def test_a_late_batch_opens_about_as_many_paths_as_an_early_one(
+    spark, odd_data, tmp_path, output, configure, monkeypatch
+):
+    configure("spark.sql.shuffle.partitions", 1)
     rows, folder = pq.read_table(Path(odd_data, "ratings.parquet")), tmp_path / "ratings.parquet"
     folder.mkdir()
     for number in range(52):
