@@ -8,7 +8,7 @@ before they are stored, and every payload is hashed again when it is read.
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.execution import materialize
@@ -18,6 +18,7 @@ from recordnest.llm.words import utf8
 
 VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTML_TYPE = "text/html; charset=utf-8"
 PAGE_FIELD = "Page-ID"
 REFERS_TO_PAGE_FIELD = "Refers-To-Page-ID"
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -50,24 +51,22 @@ def _wrapped(rows: DataFrame, content: str, record_type: str, stored_at: datetim
     return rows.select(header_block(VERSION, fields).alias("head"), F.col(content).alias("payload"))
 
 
-def _once_each(payloads: DataFrame) -> DataFrame:
-    """Merge byte-equal payloads, first where they are read, and refuse different ones that share a digest."""
-    distinct = payloads.distinct().withColumn("variants", F.count("*").over(Window.partitionBy("address")))
-    return _require(distinct, F.col("variants") == 1, "Different payloads share the digest").drop("variants")
+def _once_each(payloads: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Merge byte-equal payloads, first where they are read. If few addresses repeat, only theirs are shuffled."""
+    if repeated.count() > BROADCAST_ADDRESSES:
+        return payloads.distinct()
+    is_repeated = payloads["address"].eqNullSafe(repeated["address"])
+    copies = payloads.join(F.broadcast(repeated), is_repeated, "left_semi").distinct()
+    return payloads.join(F.broadcast(repeated), is_repeated, "left_anti").union(copies)
 
 
 def _write_archive(heads: DataFrame, payloads: DataFrame, path: str, stored_at: datetime) -> None:
-    """Store a table of ``head`` and ``address``, and the ``payload`` of each of its rows."""
-    payloads = payloads.select(_address("payload"), "payload")
-    repeated = heads.groupBy("address").count().where(F.col("count") > 1).select(F.col("address").alias("repeated"))
-    repeated = materialize(repeated, "repeated")
-    if repeated.count() > BROADCAST_ADDRESSES:
-        stored = _once_each(payloads)
-    else:
-        is_repeated, repeated = F.col("address") == F.col("repeated"), F.broadcast(repeated)
-        copies = _once_each(payloads.join(repeated, is_repeated, "left_semi"))
-        stored = payloads.join(repeated, is_repeated, "left_anti").union(copies)
-    write_warc(_wrapped(stored, "payload", "resource", stored_at), f"{path}/payloads")
+    """Store a table of ``head`` and ``address``, and the ``payload`` of each of its rows. The heads come last."""
+    uses, written = materialize(heads.groupBy("address").count(), "addresses"), Observation()
+    stored = _once_each(payloads.select(_address("payload"), "payload"), uses.where(F.col("count") > 1))
+    write_warc(_wrapped(stored, "payload", "resource", stored_at).observe(written, F.count("*")), f"{path}/payloads")
+    if sum(written.get.values()) != uses.count():
+        raise ValueError("Different payloads share a digest, or the input has changed")
     write_warc(_wrapped(heads, "head", "metadata", stored_at), f"{path}/headers")
 
 
@@ -89,7 +88,7 @@ def _page_head(captured_at: datetime) -> Column:
     """Render the head of a ``page``, which is a revisit if the ``original`` with its payload is another page."""
     page, original = F.col("page"), F.col("original")
     is_revisit = F.isnotnull(original) & (original != page)
-    http = header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("bytes")})
+    http = header_block("HTTP/1.1 200 OK", {"Content-Type": HTML_TYPE, "Content-Length": F.col("bytes")})
     reference = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original.alias("page"), "address"),

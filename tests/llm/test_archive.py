@@ -125,7 +125,7 @@ def test_damage_is_noticed(spark, tmp_path, damage, complaint):
 
 def test_payloads_that_share_a_digest_are_never_merged(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "_address", lambda payload: F.length(payload).cast("string").alias("address"))
-    with pytest.raises(Exception, match="Different payloads share the digest 3"):
+    with pytest.raises(ValueError, match="Different payloads share a digest"):
         archive_pages(frame(spark, [(1, None, "one"), (2, None, "two")], PAGE), str(tmp_path))
 
 
