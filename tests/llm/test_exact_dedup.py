@@ -22,9 +22,8 @@ def plain_groups() -> dict[str, list[tuple]]:
 
 @pytest.mark.parametrize("counters", [6, 1000])
 def test_odd_rows_match_brute_force_whichever_route_they_take(odd_docs, counters):
-    expected = [
-        (row[0], rows[0][0], len(rows), row == rows[0], digest) for digest, rows in plain_groups().items() for row in rows
-    ]
+    groups = plain_groups().items()
+    expected = [(row[0], rows[0][0], len(rows), row == rows[0], digest) for digest, rows in groups for row in rows]
     assert_same_rows(exact_duplicate_groups(odd_docs, counters).drop("text_hash"), expected)
     kept = drop_exact_duplicates(odd_docs, counters)
     assert kept.columns == odd_docs.columns

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, sql_rows
 @pytest.fixture(scope="module")
 def examples(spark):
     rows = [(number, prose(number, 200, lang), lang, None) for lang in SYLLABLES for number in range(200, 220)]
-    rows += [(1, prose(1, 50, "cc"), "cc", None), (2, None, "dd", None), (3, "12 34", "ee", None), (4, "abc", None, None)]
+    rows += [(1, prose(1, 50, "cc"), "cc", None), (2, None, "dd", None)]
+    rows += [(3, "12 34", "ee", None), (4, "abc", None, None)]
     return with_clashes(frame(spark, rows + rows[:5]))
 
 

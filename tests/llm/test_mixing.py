@@ -87,8 +87,8 @@ def test_whole_documents_are_repeated_with_all_their_columns(odd_docs, odd_mix):
 
 def test_unlisted_sources_give_nothing_and_short_supply_is_used_up(spark):
     docs = frame(spark, [(number, prose(number, 10), None, source) for number, source in enumerate("aabcd")])
-    weights = spark.createDataFrame([("a", 1.0), ("a", 5.0), ("b", None), ("c", -1.0), ("e", 9.0)], ["source", "weight"])
-    usage = mix_sources(docs, weights, max_repeats=2).usage()
+    weights = [("a", 1.0), ("a", 5.0), ("b", None), ("c", -1.0), ("e", 9.0)]
+    usage = mix_sources(docs, spark.createDataFrame(weights, ["source", "weight"]), max_repeats=2).usage()
     assert_same_rows(usage.select("doc_id", "taken"), [(0, 20), (1, 20), (2, 0), (3, 0), (4, 0)])
 
 

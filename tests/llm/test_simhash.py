@@ -50,9 +50,7 @@ def test_links_connect_what_all_pairs_would(spark, configure, distance):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
     rng = random.Random(distance)
     centres = [0, MASK, 0x5555555555555555, 0xAAAAAAAAAAAAAAAA, *[rng.getrandbits(64) for _ in range(40)]]
-    scattered = [
-        centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for centre in centres for _ in range(5)
-    ]
+    scattered = [centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for centre in centres * 5]
     crowded = [centres[-1] ^ rng.getrandbits(12) << 52 for _ in range(120)]
     one_segment = [(centre := rng.getrandbits(64), centre ^ 3 << 2 * segment) for segment in range(32)]
     prints = [bits - (bits >> 63 << 64) for bits in (*scattered, *crowded, *sum(one_segment, ()))]
