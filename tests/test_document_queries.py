@@ -192,7 +192,7 @@ def test_xml_delivery_import(spark, any_data):
         verdict = "accepted" if all(value in listed[domain] for domain, value in checked) else "unknown_code"
         judged["counterparty", key] = (file_name, len(ratings), verdict)
     borrowers = {key: "accepted" for key, *_ in sql_rows(any_data, "FROM counterparties")}
-    borrowers |= {key: verdict.replace("unknown_code", "borrower_refused") for (_, key), (*_, verdict) in judged.items()}
+    borrowers |= {key: row[-1].replace("unknown_code", "borrower_refused") for (_, key), row in judged.items()}
     borrowers.pop(None, None)
     currencies = {None, *codes(any_data, "currency")}
     for file_name, _, root in sorted(roots(any_data, "loan_documents", "loan"), key=lambda file: (file[1], file[0])):
