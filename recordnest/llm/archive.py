@@ -89,7 +89,7 @@ def _page_head(captured_at: datetime) -> Column:
     page, original = F.col("page"), F.col("original")
     is_revisit = F.isnotnull(original) & (original != page)
     http = header_block("HTTP/1.1 200 OK", {"Content-Type": HTML_TYPE, "Content-Length": F.col("bytes")})
-    reference = {
+    revisit_fields = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original.alias("page"), "address"),
         "WARC-Refers-To-Target-URI": original["uri"],
@@ -103,7 +103,7 @@ def _page_head(captured_at: datetime) -> Column:
         "WARC-Target-URI": page["uri"],
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "sha1"),
         PAGE_FIELD: page["page_id"],
-        **{name: F.when(is_revisit, value) for name, value in reference.items()},
+        **{name: F.when(is_revisit, value) for name, value in revisit_fields.items()},
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.length(http) + F.when(is_revisit, 0).otherwise(F.col("bytes")),
     }

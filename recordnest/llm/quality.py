@@ -1,4 +1,4 @@
-"""Judge documents by their own text and by the company they keep, through hierarchical empirical Bayes.
+"""Score documents by their own text and by the company they keep, through hierarchical empirical Bayes.
 
 A classifier gives the evidence of each text. The share of good documents is then estimated for the corpus, for
 each host and for each path of a host. A host is shrunk towards the corpus and a path towards its host, the
