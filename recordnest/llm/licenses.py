@@ -10,7 +10,6 @@ no notice is missed, and since a document is judged within its own row, no text
 import json
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -19,20 +18,19 @@ from pyspark.sql import functions as F
 
 from recordnest.llm.notices import STANDARD_NOTICES, Notice
 
-# Digits, letters and everything beyond ASCII, in a text whose A to Z are lower-cased.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, letters and everything beyond ASCII, in a lower-cased text.
+WORD_PATTERN = "[a-z0-9\x80-\U0010ffff]+"
 TEMPLATES_TYPE = "array<struct<label: string, words: array<struct<word: string, mandatory: boolean, weight: double>>>>"
 POSTINGS_TYPE = "map<string, array<struct<notice: int, position: int>>>"
 
 
 def _words_of_column(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD_PATTERN), 0)
 
 
 def _words_of_notice(notice: Notice) -> list[tuple[str, bool]]:
     """Give each word of a notice and whether it is mandatory."""
-    parts = re.split(r"[\[\]]", notice.text.encode().lower().decode())
+    parts = re.split(r"[\[\]]", notice.text.lower())
     words = [(word, number % 2 == 1) for number, part in enumerate(parts) for word in re.findall(WORD_PATTERN, part)]
     if not any(mandatory for _, mandatory in words):
         raise ValueError(f"The notice {notice.text!r} has no key phrase")
@@ -76,7 +74,7 @@ def _implied_starts(postings: Mapping[str, list]) -> Column:
 
 
 def _shared(left: Column, right: Column) -> Column:
-    """Intersect two lists of records without repeats. Packed into longs, they are hashed rather than compared in pairs."""
+    """Intersect two lists of implied starts. Packed into longs, they are hashed rather than compared in pairs."""
 
     def packed(records: Column) -> Column:
         return F.transform(records, lambda found: F.shiftleft(found["start"].cast("long"), 32) + found["notice"])
@@ -97,7 +95,8 @@ def _verify(candidate: Column, templates: Column) -> Column:
         return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
 
     score = total(F.transform(template["words"], compare)) / total(template["words"]["weight"])
-    return F.struct(number.alias("notice"), template["label"].alias("label"), start.alias("start"), score.alias("score"))
+    fields = {"notice": number, "label": template["label"], "start": start, "score": score}
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
 def label_list(matches: Column | str) -> Column:
@@ -109,7 +108,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = STANDARD_NOTICES)
     """Give each row its ``doc_id``, ``n_words`` and all ``matches`` of the notices in its whole text.
 
     A notice matches wherever its key phrases stand at the same distances as in the notice; the words around them
-    may differ. ASCII case and punctuation are ignored. A match has the ``notice``'s number and ``label``, the word
+    may differ. Case and ASCII punctuation are ignored. A match has the ``notice``'s number and ``label``, the word
     from 0 at which the notice would ``start``, and as ``score`` the IDF-weighted share of its words that are in
     place. Overlapping matches are all reported, in text order. A null or empty text has no words and no matches.
     Repeated rows and null ids each get their row, and an empty table gives none.
