@@ -4,15 +4,15 @@ Each language has a Zstandard raw-content dictionary made of passages of its own
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordnest.execution import materialize
 from recordnest.llm.words import each_value, stretches, utf8
-from recordnest.operators.keyed import top_per_key
 
 UNDETERMINED = "und"
 # With the size of a dictionary, this bounds the model that is collected and broadcast.
@@ -35,6 +35,23 @@ def _chunks(text: bytes, size: int) -> Iterator[bytes]:
         yield from (words[start : start + size] for start in range(0, len(words), size))
 
 
+def _draw(rows: DataFrame, value: Column, size: int) -> dict[str, list]:
+    """Draw at most ``size`` distinct values of each ``lang`` by lot, the language with the most values first.
+
+    Lots are hashes, so a draw is repeatable, and only about twice as many values as wanted leave their tasks.
+    """
+    values = materialize(rows.select("lang", value.alias("value")).distinct(), "lots")
+    counts = values.groupBy("lang").count()
+    drawn = {row["lang"]: [] for row in counts.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)}
+    if len(drawn) > MAX_LANGUAGES:
+        raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
+    lot = F.pmod(F.xxhash64("value"), F.col("count"))
+    lucky = values.join(F.broadcast(counts), "lang").where(lot < 2 * size)
+    for _, language, own in sorted(lucky.select(lot, "lang", "value").collect()):
+        drawn[language].append(own)
+    return {language: own[:size] for language, own in drawn.items()}
+
+
 def learn_dictionaries(
     examples: DataFrame, sample_documents: int = 1000, dictionary_bytes: int = 1 << 16
 ) -> dict[str, bytes]:
@@ -50,19 +67,12 @@ def learn_dictionaries(
         return pa.array([list(_chunks(text, PASSAGE_BYTES)) for text in each_value(texts)], pa.list_(pa.binary()))
 
     usable = examples.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("text_hash", F.xxhash64("text"))
-    hashes = materialize(usable.select("lang", "text_hash").distinct(), "examples")
-    languages = hashes.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages")
-    picked = top_per_key(hashes, "lang", ["text_hash"], sample_documents)
-    sample = usable.join(F.broadcast(picked), ["lang", "text_hash"], "left_semi").distinct()
-    passages = sample.select("lang", F.explode_outer(passages_of(utf8("text"))).alias("passage"))
-    chosen = top_per_key(passages.distinct(), "lang", [F.xxhash64("passage")], -(-dictionary_bytes // PASSAGE_BYTES))
-    dictionaries = {language["lang"]: b"" for language in languages}
-    for language, _, passage in sorted(chosen.select("lang", "place", "passage").collect()):
-        dictionaries[language] += passage
-    return dictionaries
+    example = F.xxhash64("lang", "text")
+    drawn = _draw(usable, example, sample_documents)
+    picked = examples.sparkSession.createDataFrame(pa.table({"picked": pa.array(chain(*drawn.values()), pa.int64())}))
+    sample = usable.join(F.broadcast(picked), example == F.col("picked"), "left_semi").distinct()
+    passages = _draw(sample, F.explode_outer(passages_of(utf8("text"))), max(dictionary_bytes // PASSAGE_BYTES, 1))
+    return {language: b"".join(passages[language]) for language in drawn}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
