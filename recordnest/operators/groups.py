@@ -6,6 +6,7 @@ independently, and only one summary row per slice has to be combined. The sample
 is spread and nothing else: results are exact whichever cut points it yields.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -23,6 +24,8 @@ DEFAULT_SLICE_ROWS = 25_000
 MIN_SLICES = 8
 # A group that would fill more slices than this gets this many longer ones.
 MAX_SLICES = 100_000
+# A sample with fewer rows than this is first checked for hot keys by their hashes alone.
+SMALL_SAMPLE = 10_000
 # Cut points of up to this size are broadcast. Beyond it they are joined in this many copies.
 BROADCAST_BYTES = 64 << 20
 JOINED_COPIES = 256
@@ -63,8 +66,16 @@ class Running(NamedTuple):
         return cls(value, lambda item, window: F.lead(item).over(window), F.min_by, F.coalesce)
 
 
-def _cut_points(hot_sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Give each key its sorted ``_cuts``: all its ``_sampled`` rows, or ``MAX_SLICES`` evenly spaced ones."""
+def _is_plainly_cold(sample: DataFrame, keys: Sequence[str]) -> bool:
+    """Tell, without a shuffle by key, whether a sample is both small and free of hot keys."""
+    hashes = sample.select(F.xxhash64(*keys)).limit(SMALL_SAMPLE).toArrow()[0].to_pylist()
+    return len(hashes) < SMALL_SAMPLE and max(Counter(hashes).values(), default=0) < MIN_SLICES
+
+
+def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give each hot key its sorted ``_cuts``: all its sampled rows, or ``MAX_SLICES`` evenly spaced ones."""
+    counted = sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys)))
+    hot_sample = counted.where(F.col("_sampled") >= MIN_SLICES)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys, *order)).cast("long")
     spaced = hot_sample.withColumn("_is_cut", number * MAX_SLICES % F.col("_sampled") < MAX_SLICES).where("_is_cut")
     return spaced.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*(order or keys)))).alias("_cuts"))
@@ -82,7 +93,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, key: Key, order: Sequence[str] = ()) -> Self:
-        """Sample ``rows`` for hot groups. This runs one scan of the key and order columns, and fetches no row.
+        """Sample ``rows`` for hot groups. This runs one scan of the key and order columns.
 
         The result can be applied to any table with those columns, so it pays to sample a raw input
         rather than something derived from it through a shuffle.
@@ -90,13 +101,12 @@ class OrderedGroups:
         keys = key_columns(key)
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         sample = rows.where(all_present(keys)).select(*dict.fromkeys([*keys, *order])).sample(1 / slice_rows, seed=1)
-        counted = sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys)))
-        with cached(counted.where(F.col("_sampled") >= MIN_SLICES)) as hot_sample:
-            if hot_sample.isEmpty():
+        with cached(sample):
+            if _is_plainly_cold(sample, keys):
                 return cls(keys, order)
-            cuts = materialize(_cut_points(hot_sample, keys, order), "cuts")
-        sizes = cuts.agg(F.sum(F.size("_cuts")), F.sum(F.octet_length(F.to_json(F.struct("*"))))).fillna(0)
-        return cls(keys, order, cuts, *sizes.first())
+            cuts = materialize(_cut_points(sample, keys, order), "cuts")
+        cut_count, cut_bytes = cuts.agg(F.sum(F.size("_cuts")), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        return cls(keys, order, cuts, cut_count, cut_bytes) if cut_count else cls(keys, order)
 
     @property
     def has_hot(self) -> bool:

@@ -9,7 +9,7 @@ same name, and its modification time stands for its time of delivery.
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordnest.execution import run_together
@@ -87,17 +87,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return with_delivery(scan, "xml_text", "content").unionByName(others, allowMissingColumns=True)
 
 
-def _as_file_lines(lines: DataFrame) -> DataFrame:
-    """Prepare lines for text files, whose readers drop a byte order mark at the very start.
+def _write_exactly(lines: DataFrame, folder: str) -> None:
+    """Write lines to text files, although readers drop a byte order mark at the very start of a file.
 
     Lines that begin with that character go to files of their own, which open with one more for the reader.
     """
-    line = F.col("raw_line")
+    line, seen = F.col("raw_line"), Observation()
     is_marked, files = line.startswith(BYTE_ORDER_MARK), lines.sparkSession.sparkContext.defaultParallelism
-    marked = lines.where(is_marked).withColumn("_file", F.spark_partition_id() % files).repartitionById(files, "_file")
-    opens_file = F.row_number().over(Window.partitionBy("_file").orderBy("_file")) == 1
-    protected = F.when(opens_file, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
-    return lines.where(~is_marked).union(marked.select(protected))
+    lines.observe(seen, F.count_if(is_marked).alias("marked")).where(~is_marked).write.text(folder)
+    if seen.get["marked"]:
+        marked = lines.where(is_marked).withColumn("_file", F.spark_partition_id() % files)
+        opens_file = F.row_number().over(Window.partitionBy("_file").orderBy("_file")) == 1
+        protected = F.when(opens_file, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+        marked.repartitionById(files, "_file").select(protected).write.mode("append").text(folder)
 
 
 def unpack_lines(spark: SparkSession, *archives: str) -> list[Unpacked]:
@@ -105,7 +107,7 @@ def unpack_lines(spark: SparkSession, *archives: str) -> list[Unpacked]:
 
     def unpack(archive: str) -> Unpacked:
         folder = f"{scratch_folder(spark, 'unpacked')}/lines"
-        _as_file_lines(read_raw_lines(spark, archive)).write.text(folder)
+        _write_exactly(read_raw_lines(spark, archive), folder)
         return Unpacked(folder, archive)
 
     return run_together(spark, [partial(unpack, archive) for archive in archives])
