@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # A hot key is cut finely enough for each task to get about this many of its parts.
 PARTS_PER_TASK = 8
 MIN_ROWS_PER_SALT = 16
+MIN_ROWS_PER_BUCKET = 256
 
 
 def _part_count(rows: DataFrame) -> int:
@@ -64,7 +65,8 @@ def with_shuffled_offset(
     """
     weight = F.lit(1) if weight is None else weight
     order = shuffled_order(identity, seed)
-    bucketed = rows.withColumn("_bucket", F.shiftright(order[0], 64 - _part_count(rows).bit_length()))
+    buckets = min(_part_count(rows), rows.count() // MIN_ROWS_PER_BUCKET + 1)
+    bucketed = rows.withColumn("_bucket", F.shiftright(order[0], 64 - buckets.bit_length()))
     across_buckets = earlier_total(F.sum(weight), Window.partitionBy(key).orderBy("_bucket"))
     within_bucket = earlier_total(weight, Window.partitionBy(key, "_bucket").orderBy(*order))
     starts = bucketed.groupBy(key, "_bucket").agg(across_buckets.alias("_start"))
