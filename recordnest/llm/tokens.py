@@ -14,7 +14,7 @@ from recordnest.llm.words import each_value, stretches, utf8
 
 ID_BYTES = 4
 # A worker remembers the ids of at most this many words, none longer than this many bytes.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 CACHED_WORD_BYTES = 48
 
 LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -50,7 +50,9 @@ class WordIds(dict):
         else:
             ids = _packed([token.id for token in self.model.tokenize(text.translate(self.symbols))])
         if len(self) >= CACHED_WORDS:
-            self.clear()
+            # Frequent words are met early, so the newer half is the one to forget.
+            for _ in range(CACHED_WORDS // 2):
+                self.popitem()
         if len(word) <= CACHED_WORD_BYTES:
             self[word] = ids
         return ids

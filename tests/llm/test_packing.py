@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from recordnest.llm import tokens
 from recordnest.llm.packing import assemble_sequences, pack_documents
 from recordnest.llm.patterns import best_fit_decreasing, plan_patterns, reduce_by_dominance
 from recordnest.llm.queries import default_tokenizer_file, packed_sequences
 from recordnest.llm.tokens import load_encoder
-from tests.llm.corpus import odd_documents, records
+from tests.llm.corpus import odd_documents, prose, records
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -114,6 +115,14 @@ def test_cached_words_give_the_tokenizers_own_ids(name, text):
     assert encode(text.encode()) == packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_a_full_word_cache_forgets_without_changing_any_id(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 20)
+    tokenizer, text = encoders("word_bpe_49k.json")[0], prose(1, 500)
+    words = tokens.WordIds(tokenizer)
+    assert words.encode(text.encode()) == packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    assert len(words) <= 20
+
+
 def test_odd_rows_are_packed_and_assembled_whole(odd_docs):
     packed = pack_documents(odd_docs, default_tokenizer_file(), capacity=256)
     rows = records(packed)
