@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recordnest.execution import materialize
 from recordnest.llm.classifier import Classifier, text_measures
 from recordnest.llm.spread import salted_lookup
-from recordnest.llm.verdicts import IDENTITY, identity, keep_documents
+from recordnest.llm.verdicts import IDENTITY, drop_rejected, identity
 
 # A prior is worth at least one document, and at most this many where sites do not differ at all.
 MAX_PRIOR_STRENGTH = 1e6
@@ -125,5 +125,8 @@ def score_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, host: Column | str, path: Column | str, threshold: float = 0.5
 ) -> DataFrame:
-    """Keep, with all their columns, the documents that :func:`score_quality` keeps; a repeated one stays once."""
-    return keep_documents(docs, score_quality(docs, labels, host, path, threshold))
+    """Keep, with all their columns, the documents that :func:`score_quality` keeps.
+
+    Rows with the same id and text all stay if one of them is good: removing repeats is left to deduplication.
+    """
+    return drop_rejected(docs, score_quality(docs, labels, host, path, threshold))

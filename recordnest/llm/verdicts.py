@@ -29,6 +29,17 @@ def by_smallest_id() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
 
 
+def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Remove the documents of which ``verdicts`` keep no row. All other rows stay, repeated ones too.
+
+    Only the rejections are joined: by broadcast if they are few, else by an even shuffle.
+    """
+    fates = verdicts.groupBy(*IDENTITY).agg(F.max("kept").alias("kept"))
+    rejected = materialize(fates.where(~F.col("kept")).drop("kept"), "rejected")
+    rejected = rejected.hint("broadcast" if rejected.count() <= BROADCAST_ROWS else "merge")
+    return docs.join(rejected, is_listed(docs, rejected), "left_anti")
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Return, with all their columns, the documents for which ``verdicts`` say ``kept``.
 

@@ -23,8 +23,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         results.append(records(docs))
 
     good, distinct, unlike, mixed = (Counter(row["doc_id"] for row in rows) for rows in results[:4])
-    assert set(good) == {row[0] for row in odd_documents() + clean} - {60, 61, 62}
-    assert set(good - distinct) == {*range(40, 60), None}
+    assert good == Counter(row[0] for row in odd_documents() + clean if row[0] not in (60, 61, 62))
+    assert set(good - distinct) == {*range(40, 60), 70, None}
     assert set(distinct - unlike) == {66, 68}
     assert set(mixed) <= set(unlike)
     assert mixed[63] == 3

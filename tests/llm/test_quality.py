@@ -61,7 +61,7 @@ def test_the_site_decides_where_the_text_does_not(spark):
 def test_without_bad_examples_only_blank_texts_go(spark, odd_docs, labels):
     kept = drop_low_quality(odd_docs, frame(spark, labels, LABEL), "source", "lang")
     assert kept.columns == odd_docs.columns
-    assert_same_rows(kept.select(kept.columns[:4]), {row for row in odd_documents() if row[0] not in (60, 61, 62)})
+    assert_same_rows(kept.select(kept.columns[:4]), [row for row in odd_documents() if row[0] not in (60, 61, 62)])
 
 
 def test_an_empty_table_has_no_scores(spark, no_docs):

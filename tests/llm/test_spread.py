@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from recordnest.llm import verdicts
 from recordnest.llm.spread import salted_lookup, with_shuffled_offset
-from recordnest.llm.verdicts import identity, keep_documents
+from recordnest.llm.verdicts import drop_rejected, identity, keep_documents
 from tests.llm.corpus import odd_documents
 from tests.support import assert_same_rows, rows_of
 
@@ -49,3 +49,12 @@ def test_verdicts_reach_whole_rows_by_either_join(odd_docs, monkeypatch, broadca
     kept = keep_documents(odd_docs, odd_docs.select(*identity(), is_short.alias("kept")))
     assert kept.columns == odd_docs.columns
     assert_same_rows(kept.select(kept.columns[:4]), {row for row in odd_documents() if len(row[1] or "") < 18})
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_rejections_spare_repeated_rows_by_either_join(odd_docs, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(verdicts, "BROADCAST_ROWS", broadcast_rows)
+    is_short = F.coalesce(F.length("text") < 18, F.lit(True))
+    kept = drop_rejected(odd_docs, odd_docs.select(*identity(), is_short.alias("kept")))
+    assert kept.columns == odd_docs.columns
+    assert_same_rows(kept.select(kept.columns[:4]), [row for row in odd_documents() if len(row[1] or "") < 18])
