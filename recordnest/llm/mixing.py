@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordnest.execution import materialize
 from recordnest.functions.values import or_zero
-from recordnest.llm.spread import earlier_total, quotient, salted_lookup, with_shuffled_offset
+from recordnest.llm.spread import quotient, salted_lookup, with_earlier_totals, with_shuffled_offset
 from recordnest.llm.verdicts import IDENTITY, identity, is_listed
 from recordnest.llm.words import WORD_PATTERN, word_count
 
@@ -42,36 +42,37 @@ class Mix(NamedTuple):
         return documents.withColumn("taken", or_zero("taken")).drop("place")
 
 
-def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Share out the words by weight, resharing what a source cannot supply.
+def _words_per_weight(sources: DataFrame, share: float, supply: Column) -> float:
+    """Find how many words a unit of weight is worth once all that sources cannot supply has been reshared.
 
-    Sources run dry in the order of supply per weight. Each could be the first that does not, which fixes the
-    words per unit of weight; the greatest of these levels is the one that uses up the total.
+    Each pass is one aggregation. It sets aside every source that is dry at the level so far and shares the rest
+    among the others, which raises the level until no further source runs dry.
     """
-    supply, weight = F.col("source_size") * max_repeats, F.col("weight")
-    by_scarcity = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source")
-    everything = by_scarcity.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = F.sum("source_size").over(everything) * share - earlier_total(supply, by_scarcity)
-    weight_left = F.sum(weight).over(everything) - earlier_total(weight, by_scarcity)
-    levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-    return levels.withColumn("target", F.least(supply, or_zero(F.max("level").over(everything)) * weight))
+    level = 0.0
+    while True:
+        is_dry = supply <= F.col("weight") * level
+        words_left = F.sum("source_size") * share - or_zero(F.sum(F.when(is_dry, supply)))
+        # Decimals add up exactly, so the level does not depend on the order in which tasks finish.
+        weight_left = F.sum(F.when(~is_dry, F.col("weight").cast("decimal(38, 18)")))
+        raised = sources.agg(F.try_divide(words_left, weight_left.cast("double"))).first()[0]
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _plan_sources(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: int, block_words: int) -> DataFrame:
     """Give each source its target, its whole ``quota`` of words, and one point of the schedule for each block."""
     weight = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     listed = sizes.unionByName(weights.select("source", weight.alias("weight")), allowMissingColumns=True)
-    sources = listed.groupBy("source").agg(
-        or_zero(F.sum("size")).alias("source_size"), or_zero(F.max("weight")).alias("weight")
-    )
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    return (
-        _with_targets(sources, share, max_repeats)
+    totals = or_zero(F.sum("size")).alias("source_size"), or_zero(F.max("weight")).alias("weight")
+    sources = materialize(listed.groupBy("source").agg(*totals), "source-sizes")
+    supply = F.col("source_size") * max_repeats
+    planned = (
+        sources.withColumn("target", F.least(supply, F.col("weight") * _words_per_weight(sources, share, supply)))
         .withColumn("quota", F.round("target").cast("long"))
         .withColumn("blocks", quotient(F.col("quota") + block_words - 1, block_words))
-        .withColumn("source_number", F.row_number().over(by_name))
-        .withColumn("first_point", earlier_total(F.col("blocks"), by_name))
     )
+    return with_earlier_totals(planned, F.asc_nulls_last("source"), source_number=F.lit(1), first_point=F.col("blocks"))
 
 
 def _bit(number: str, position: int) -> Column:

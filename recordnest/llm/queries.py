@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordnest.llm.archive import PAGE_FIELD, REFERS_TO_PAGE_FIELD, archive_pages, read_archive
@@ -17,6 +17,7 @@ from recordnest.llm.quality import score_quality
 from recordnest.llm.search import quantize, top_inner_products
 from recordnest.llm.sharding import assign_shards
 from recordnest.llm.simhash import near_duplicate_groups
+from recordnest.llm.spread import with_earlier_totals
 from recordnest.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from recordnest.llm.warc import header_field
 from recordnest.storage import scratch_folder
@@ -31,8 +32,8 @@ def default_tokenizer_file() -> str:
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """Weigh the sources 1, 2, 3, 1, 2, 3 and so on, in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", place % 3 + 1)
+    sources = with_earlier_totals(docs.select("source").distinct(), F.asc_nulls_last("source"), place=F.lit(1))
+    return sources.select("source", (F.col("place") % 3 + 1).alias("weight"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

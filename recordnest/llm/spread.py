@@ -1,6 +1,6 @@
-"""A lookup and a running total that share the rows of a hot key among many tasks.
+"""A lookup and running totals that share the rows of a hot key, or of a whole table, among many tasks.
 
-Both read ``rows`` more than once, so give them a stored table rather than a costly plan.
+All read ``rows`` more than once, so give them a stored table rather than a costly plan.
 """
 
 from collections.abc import Sequence
@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from recordnest.execution import materialize
+
 # A hot key is cut finely enough for each task to get about this many of its parts.
 PARTS_PER_TASK = 8
 MIN_ROWS_PER_SALT = 16
@@ -28,6 +30,20 @@ def earlier_total(value: Column, window: WindowSpec) -> Column:
     return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
 
 
+def with_earlier_totals(rows: DataFrame, order: Column, **values: Column) -> DataFrame:
+    """Add, under each keyword, the total of its integer value over all rows that come earlier in ``order``.
+
+    The rows are stored in ranges of the order, so that a retried task sees the same ranges. Tasks sort single
+    ranges, and only one row per range, of which there are as many as partitions, is summed across and broadcast.
+    """
+    ranged = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "ranges")
+    across_ranges, within_range = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(order)
+    starts = [earlier_total(F.sum(value), across_ranges).alias(name) for name, value in values.items()]
+    placed = ranged.join(F.broadcast(ranged.groupBy("_range").agg(*starts)), "_range")
+    totals = {name: F.col(name) + earlier_total(value, within_range) for name, value in values.items()}
+    return placed.withColumns(totals).drop("_range")
+
+
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join ``table`` to ``rows`` on ``key``, where null matches null.
 

@@ -92,6 +92,15 @@ def test_unlisted_sources_give_nothing_and_short_supply_is_used_up(spark):
     assert_same_rows(usage.select("doc_id", "taken"), [(0, 20), (1, 20), (2, 0), (3, 0), (4, 0)])
 
 
+def test_thousands_of_sources_run_dry_in_several_waves(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(number, "word " * (20_000 // number), None, f"host{number}") for number in range(1, 3000)]
+    docs = frame(spark, rows)
+    usage = records(mix_sources(docs, cyclic_weights(docs)).usage())
+    assert len(usage) == len(rows)
+    check_usage(usage, plain_targets((text, source) for _, text, _, source in rows))
+
+
 def test_an_empty_table_gives_an_empty_mix(no_docs):
     mix = mix_sources(no_docs, cyclic_weights(no_docs))
     assert records(mix.usage()) == records(mix.spans) == []

@@ -1,8 +1,10 @@
+from itertools import accumulate
+
 import pytest
 from pyspark.sql import functions as F
 
 from recordnest.llm import verdicts
-from recordnest.llm.spread import salted_lookup, with_shuffled_offset
+from recordnest.llm.spread import salted_lookup, with_earlier_totals, with_shuffled_offset
 from recordnest.llm.verdicts import drop_rejected, identity, keep_documents
 from tests.llm.corpus import odd_documents
 from tests.support import assert_same_rows, rows_of
@@ -33,6 +35,14 @@ def test_a_lookup_matches_null_and_keeps_misses(spark):
     assert_same_rows(salted_lookup(rows, table, "key", "id"), [(1, None, 10), (2, "a", 20), (3, "b", None)])
 
 
+def test_totals_run_across_ranges_without_a_single_task(skewed):
+    totals = with_earlier_totals(skewed, F.desc("id"), place=F.lit(1), before=F.col("key"))
+    ids = range(5999, -1, -1)
+    keys = [number % 2 * number for number in ids]
+    assert_same_rows(totals, list(zip(ids, keys, range(6000), accumulate(keys, initial=0))))
+    assert largest_partition(totals) < 3000
+
+
 def test_offsets_are_gapless_spread_and_independent_of_partitioning(skewed, configure):
     ranked = with_shuffled_offset(skewed, "key", ["id"], "offset")
     first = rows_of(ranked)
