@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordnest.execution import materialize
+from recordnest.llm.batches import materialize_in_small_batches
 from recordnest.llm.patterns import Pattern, plan_patterns
 from recordnest.llm.spread import quotient, with_shuffled_offset
 from recordnest.llm.tokens import token_pieces
@@ -66,7 +66,8 @@ def pack_documents(
     Repeated rows and rows with a null id are packed like any other, pieces of equal length are placed in a
     repeatable shuffled order, and an empty table gives no rows. Without ``keep_ids`` only the layout is made.
     """
-    return pack_pieces(materialize(token_pieces(docs, tokenizer_file, capacity, end_id, keep_ids), "pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer_file, capacity, end_id, keep_ids)
+    return pack_pieces(materialize_in_small_batches(pieces, "pieces"), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordnest.execution import materialize
+from recordnest.llm.batches import materialize_in_small_batches
 from recordnest.llm.classifier import Classifier, text_measures
 from recordnest.llm.spread import salted_lookup
 from recordnest.llm.verdicts import IDENTITY, drop_rejected, identity
@@ -103,7 +104,8 @@ def score_quality(
     null ids each get their row, and an empty table gives none.
     """
     site = [F.xxhash64(host).alias("host"), F.xxhash64(F.xxhash64(host), path).alias("path")]
-    measured = materialize(docs.select(*identity(), *site, text_measures("text").alias("measures")), "measures")
+    measured = docs.select(*identity(), *site, text_measures("text").alias("measures"))
+    measured = materialize_in_small_batches(measured, "measures")
     classifier = _fit_classifier(measured, labels, max_examples)
     scored = measured.withColumn("log_odds", classifier.log_odds("measures")).drop("measures")
     scored = materialize(scored, "evidence").withColumn("chance", _chance(F.col("log_odds")))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordnest.execution import materialize
+from recordnest.llm.batches import materialize_in_small_batches
 from recordnest.llm.spread import salted_lookup
 from recordnest.llm.verdicts import by_smallest_id, identity, keep_documents
 from recordnest.llm.words import each_value, stretches, utf8
@@ -145,7 +146,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     an empty table gives no rows.
     """
     prints = docs.select(*identity(), fingerprint("text", shingle_words).alias("fingerprint"))
-    prints = materialize(prints, "fingerprints")
+    prints = materialize_in_small_batches(prints, "fingerprints")
     components = connected_components(near_links(prints, max_distance)).toDF("fingerprint", "component")
     members = salted_lookup(prints, components, "fingerprint", spread_by="doc_id")
     members = materialize(members.withColumn("component", F.coalesce("component", "fingerprint")), "members")
