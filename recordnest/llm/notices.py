@@ -24,10 +24,10 @@ STANDARD_WORDINGS = (
     Notice("apache-2.0", "Licensed under the [Apache License], Version [2.0]"),
     Notice("bsd", "[Redistribution and use in source and binary forms], with or without modification, are [permitted]"),
     Notice("cc0", "[CC0 1.0] Universal Public Domain Dedication"),
-    Notice("gpl-2.0", "licensed under the GNU [General Public License], [version 2]"),
-    Notice("gpl-2.0", "GNU [General Public License] as published by the Free Software Foundation; either [version 2]"),
-    Notice("gpl-3.0", "licensed under the GNU [General Public License], [version 3]"),
-    Notice("gpl-3.0", "GNU [General Public License] as published by the Free Software Foundation, either [version 3]"),
+    Notice("gpl-2.0", "licensed under the [GNU General Public License], [version 2]"),
+    Notice("gpl-2.0", "[GNU General Public License] as published by the Free Software Foundation; either [version 2]"),
+    Notice("gpl-3.0", "licensed under the [GNU General Public License], [version 3]"),
+    Notice("gpl-3.0", "[GNU General Public License] as published by the Free Software Foundation, either [version 3]"),
     Notice("isc", "[Permission to use, copy, modify], and/or distribute this software for any [purpose with]"),
     Notice("lgpl", "under the terms of the GNU [Lesser General Public License]"),
     Notice("mit", "[Permission is hereby granted, free of charge], to any person [obtaining a copy] of this software"),
