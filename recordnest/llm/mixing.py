@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recordnest.execution import materialize
 from recordnest.functions.values import or_zero
 from recordnest.llm.spread import quotient, salted_lookup, with_earlier_totals, with_shuffled_offset
-from recordnest.llm.verdicts import IDENTITY, identity, is_listed
+from recordnest.llm.verdicts import IDENTITY, identity, is_listed, keep_documents
 from recordnest.llm.words import WORD_PATTERN, word_count
 
 # Points meet the sources' intervals in an equi-join on this many cells.
@@ -164,10 +164,13 @@ def mix_sources(
 
 
 def mixed_spans(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Give the mix as ``slot``, ``offset``, ``doc_id`` and ``text``, the words of each span joined by spaces."""
+    """Give the mix as ``slot``, ``offset``, ``doc_id`` and ``text``, the words of each span joined by spaces.
+
+    Repeated rows are found among the mix's narrow rows, so that texts are normally shuffled only to meet their spans.
+    """
     fields = F.struct("slot", "offset", "start", "length")
     wanted = mix.spans.groupBy(*IDENTITY, "source_number", "source_offset").agg(F.collect_list(fields).alias("spans"))
-    texts = docs.select("doc_id", "text").distinct()
+    texts = keep_documents(docs.select("doc_id", "text"), mix.documents.withColumn("kept", F.lit(True)))
     words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0).alias("words")
     spans = texts.join(wanted.hint("merge"), is_listed(texts, wanted)).select(texts["doc_id"], words, "spans")
     text = F.array_join(F.slice("words", (F.col("start") + 1).cast("int"), F.col("length").cast("int")), " ")

@@ -113,3 +113,9 @@ def test_the_corpus_is_mixed_alike_on_every_run_without_python(spark, sample_dat
     check_usage(usage, plain_targets(sql_rows(sample_data, "SELECT text, source FROM documents")))
     configure("spark.sql.shuffle.partitions", 7)
     assert_same_rows(source_mix(spark, sample_data), usage)
+
+
+def test_texts_are_shuffled_once_on_their_way_into_spans(spark, capsys):
+    docs = frame(spark, [(1, "one two three", None, "a"), (2, "four five", None, "b")])
+    mixed_spans(docs, mix_sources(docs, cyclic_weights(docs))).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", capsys.readouterr().out)) == 1
