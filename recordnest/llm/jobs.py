@@ -2,12 +2,55 @@
 
 from pyspark.sql import SparkSession
 
+from recordnest.execution import materialize
 from recordnest.llm.archive import archive_records, restore_records
+from recordnest.llm.exact_dedup import drop_exact_duplicates
+from recordnest.llm.mixing import mix_sources, mixed_spans
 from recordnest.llm.packing import assemble_sequences, pack_documents
+from recordnest.llm.quality import drop_low_quality, url_site
 from recordnest.llm.sharding import write_shards
+from recordnest.llm.simhash import drop_near_duplicates
 from recordnest.llm.warc import read_warc, write_warc
 
 
+def filter_corpus(
+    spark: SparkSession, documents: str, labels: str, output: str, url_column: str | None = None, threshold: float = 0.5
+) -> None:
+    """Write the documents that are good, by a classifier fitted on ``labels`` and by the record of their site.
+
+    Sites are the hosts and first folders of ``url_column``. Without one, ``source`` and ``lang`` stand for them.
+    """
+    site = ("source", "lang") if url_column is None else url_site(url_column)
+    drop_low_quality(spark.read.parquet(documents), spark.read.parquet(labels), *site, threshold).write.parquet(output)
+
+
+def deduplicate_corpus(
+    spark: SparkSession, documents: str, output: str, shingle_words: int = 3, max_distance: int = 2
+) -> None:
+    """Write one document of each group of exact or near copies, with all its columns."""
+    distinct = materialize(drop_exact_duplicates(spark.read.parquet(documents)), "distinct")
+    drop_near_duplicates(distinct, shingle_words, max_distance).write.parquet(output)
+
+
+def mix_corpus(
+    spark: SparkSession,
+    documents: str,
+    weights: str,
+    output: str,
+    share: float = 1.0,
+    max_repeats: int = 3,
+    block_words: int = 2048,
+    seed: int = 0,
+) -> None:
+    """Mix the sources and write the result as spans of text, to be read by ``slot`` and then ``offset``.
+
+    ``weights`` is a table of ``source`` and ``weight``.
+    """
+    docs, targets = spark.read.parquet(documents), spark.read.parquet(weights)
+    mix = mix_sources(docs, targets, share=share, max_repeats=max_repeats, block_words=block_words, seed=seed)
+    mixed_spans(docs, mix).write.parquet(output)
+
+
 def shard_corpus(spark: SparkSession, documents: str, output: str, shards: int = 16) -> None:
     """Rewrite a table of documents as shuffled shards of nearly equal size, keeping equal texts together."""
     write_shards(spark.read.parquet(documents), output, shards)

@@ -1,25 +1,61 @@
 import gzip
 import struct
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from recordnest.cli import commands, main
 from recordnest.llm import jobs, queries
 from recordnest.llm.sharding import assign_shards
-from tests.llm.corpus import records, texts
+from tests.llm.corpus import odd_documents, prose, records, texts
 
 
 def run(*arguments: object) -> None:
     main(list(map(str, arguments)), [jobs, queries])
 
 
+def stored(path: Path, **columns: list) -> Path:
+    pq.write_table(pa.table(columns), path)
+    return path
+
+
 def test_every_command_is_documented():
     documented = Path(jobs.__file__).with_name("README.md").read_text("utf-8")
-    assert len(names := commands([jobs, queries])) == 14
+    assert len(names := commands([jobs, queries])) == 17
     assert [name for name in names if f"`{name}`" not in documented] == []
 
 
+def test_junk_is_filtered_whatever_its_url(spark, tmp_path):
+    # Made-up junk has the even ids.
+    contents = [prose(number, 80) if number % 2 else f"WIN{number}!!! " * 80 for number in range(60)]
+    urls = ["http://a.example/news/1", "not a url", None] * 20
+    documents = stored(tmp_path / "documents", doc_id=list(range(60)), text=contents, link=urls)
+    labels, good = stored(tmp_path / "labels", doc_id=list(range(30)), quality=[0, 1] * 15), tmp_path / "good"
+    run("filter_corpus", "--documents", documents, "--labels", labels, "--output", good, "--url-column", "link")
+    assert pq.read_table(good).sort_by("doc_id").to_pylist() == pq.read_table(documents).to_pylist()[1::2]
+
+
+def test_exact_and_near_copies_are_removed_in_one_job(odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents"))
+    run("deduplicate_corpus", "--documents", tmp_path / "documents", "--output", tmp_path / "distinct")
+    kept = pq.read_table(tmp_path / "distinct")
+    removed = Counter(row[0] for row in odd_documents()) - Counter(kept["doc_id"].to_pylist())
+    assert removed == Counter([*range(40, 62), 66, 68, 70, None])
+    assert kept.column_names == odd_docs.columns
+
+
+def test_a_mix_is_written_to_the_given_weights(spark, tmp_path):
+    contents, sources = ["a a a", "a a a", "b b", "c c c c"], ["a", "a", "b", "c"]
+    documents = stored(tmp_path / "documents", doc_id=[1, 1, None, 3], text=contents, source=sources)
+    weights = stored(tmp_path / "weights", source=["a", "b"], weight=[2, 1])
+    run("mix_corpus", "--documents", documents, "--weights", weights, "--output", tmp_path / "mix", "--block-words", 2)
+    spans = pq.read_table(tmp_path / "mix").to_pylist()
+    assert Counter(word for span in spans for word in span["text"].split()) == {"a": 8, "b": 4}
+    assert {span["slot"] for span in spans} == set(range(6))
+
+
 def test_shard_files_hold_whole_rows_in_slot_order(odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents"))
     run("shard_corpus", "--documents", tmp_path / "documents", "--output", tmp_path / "shards", "--shards", 3)
