@@ -6,9 +6,10 @@ go through the expat parser of the standard library. Only text is extracted ther
 """
 
 import gc
+import re
 import sys
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -25,29 +26,51 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MALFORMED = "malformed"
 WRONG_ROOT = "wrong_root"
 ATTRIBUTE_PREFIX = "_"
+# As Python objects XML takes many times the room of its text, so only about this much is unpacked at a time.
+STEP_BYTES = 1 << 18
+# Fields that can be looked for in any part of a root on its own, unlike the root itself or a child by its position.
+FIELD_BY_NAME = re.compile(r"(\.//)?\w[\w.:-]*")
 
 
 def _refuse_doctype(*_: object) -> None:
     raise expat.ExpatError("The document has a DOCTYPE")
 
 
-def _root_of(text: str | None, allow_doctype: bool = False) -> Element | None:
+def _split_off_finished(root: Element) -> Element:
+    """Move all children but the last, which may still be open, to a copy of the root."""
+    part = Element(root.tag, root.attrib)
+    part.extend(root[:-1])
+    del root[:-1]
+    return part
+
+
+def _root_of(
+    text: memoryview, allow_doctype: bool = False, take_part: Callable[[Element], None] | None = None
+) -> Element | None:
     """Parse a document, taking names as they are written: a prefix is part of its name and ``xmlns`` an attribute.
 
     A DOCTYPE is refused before it is read. Where it is allowed, no external entity is ever fetched.
+
+    While a long document is read, ``take_part`` is given the root's finished children, each time under a copy
+    of the root. The root that is returned holds only the remaining ones.
     """
-    if text is None:
-        return None
-    parser, tree = expat.ParserCreate(), TreeBuilder()
+    # Spark's strings are UTF-8, whatever encoding the document declares.
+    parser, tree = expat.ParserCreate("utf-8"), TreeBuilder()
     parser.buffer_text = True
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
     if not allow_doctype:
         parser.StartDoctypeDeclHandler = _refuse_doctype
+    document = tree.start("", {})
     try:
+        while take_part and len(text) > STEP_BYTES:
+            parser.Parse(text[:STEP_BYTES], False)
+            text = text[STEP_BYTES:]
+            if len(document) and len(document[0]) > 1:
+                take_part(_split_off_finished(document[0]))
         parser.Parse(text, True)
     except expat.ExpatError:
         return None
-    return tree.close()
+    return document[0]
 
 
 def _own_text(element: Element) -> str:
@@ -72,19 +95,44 @@ def _field_reader(name: str, data_type: DataType) -> Callable[[Element], object]
     return lambda parent: None if (child := parent.find(name)) is None else read(child)
 
 
-def _map_texts(texts: Column | str, convert: Callable[[str | None], object], result: DataType) -> Column:
+def _joined(parts: pa.StructArray) -> dict:
+    """Put a root's content together: the lists of its parts follow one another, and the first single value counts."""
+    return {
+        field.name: values.flatten() if pa.types.is_list(field.type) else next(iter(values.drop_null()), None)
+        for field, values in zip(parts.type, parts.flatten())
+    }
+
+
+def _steps(batch: pa.Array) -> Iterator[list[memoryview]]:
+    """Cut a batch into runs of about ``STEP_BYTES``, without copying its texts. A null counts as an empty text."""
+    step, size = [], 0
+    for text in batch:
+        step.append(memoryview(text.as_buffer() if text.is_valid else b""))
+        size += len(step[-1])
+        if size >= STEP_BYTES:
+            yield step
+            step, size = [], 0
+    if step:
+        yield step
+
+
+def _map_texts(texts: Column | str, convert: Callable[[memoryview], object], result: DataType) -> Column:
     arrow_type = to_arrow_type(result)
 
-    def convert_batch(batch: pa.Array) -> pa.Array:
+    def convert_step(step: list[memoryview]) -> pa.Array:
         # Element trees hold no cycles, and searching them for cycles would take longer than parsing.
         gc.disable()
         try:
-            return pa.array([convert(text) for text in batch.to_pylist()], arrow_type)
+            return pa.array([convert(text) for text in step], arrow_type)
         finally:
             gc.enable()
 
+    def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(convert_step, _steps(batch))
+
     # The mark stops the optimizer from parsing once for a filter and again for a projection.
-    parse = F.arrow_udf(convert_batch, result).asNondeterministic()
+    parse = F.arrow_udf(convert_batches, result).asNondeterministic()
     # Bytes that are not UTF-8 arrive as null, and so count as malformed rather than failing the task.
     return parse(F.try_validate_utf8(texts))
 
@@ -96,32 +144,47 @@ def parse_xml(texts: Column | str, root: str, schema: StructType, allow_doctype:
     the first direct child of its name, an array all of them, and ``_name`` an attribute; ``.//name``
     looks at any depth. Text is decoded and not trimmed. An absent element is null, an empty one ``''``.
     """
-    read = _element_reader(schema)
+    read, content_type = _element_reader(schema), to_arrow_type(schema)
+    in_parts = all(FIELD_BY_NAME.fullmatch(name) for name in schema.names)
+
+    def convert(text: memoryview) -> dict:
+        parts = []
 
-    def convert(text: str | None) -> dict:
-        element = _root_of(text, allow_doctype)
+        def read_part(part: Element) -> None:
+            parts.append(pa.array([read(part)], content_type))
+
+        element = _root_of(text, allow_doctype, read_part if in_parts else None)
         if element is None:
             return {"problem": MALFORMED}
-        return {"content": read(element)} if element.tag == root else {"problem": WRONG_ROOT}
+        if element.tag != root:
+            return {"problem": WRONG_ROOT}
+        if not parts:
+            return {"content": read(element)}
+        read_part(element)
+        return {"content": _joined(pa.concat_arrays(parts))}
 
     result = StructType([StructField("problem", StringType()), StructField("content", schema)])
     return _map_texts(texts, convert, result)
 
 
-def _count_paths(text: str | None) -> list[tuple[str, int, int]]:
-    root = _root_of(text)
+def _count_paths(text: memoryview) -> list[tuple[str, int, int]]:
+    totals, most_per_parent = Counter(), Counter()
+
+    def count_part(part: Element) -> None:
+        totals[f"/{part.tag}"] = most_per_parent[f"/{part.tag}"] = 1
+        parents = [(f"/{part.tag}", part)]
+        while parents:
+            parent_path, parent = parents.pop()
+            children = [(f"{parent_path}/{child.tag}", child) for child in parent]
+            for path, count in Counter(path for path, _ in children).items():
+                totals[path] += count
+                most_per_parent[path] = totals[path] if parent is part else max(most_per_parent[path], count)
+            parents.extend((path, child) for path, child in children if len(child))
+
+    root = _root_of(text, take_part=count_part)
     if root is None:
         return []
-    totals = Counter({f"/{root.tag}": 1})
-    most_per_parent = totals.copy()
-    parents = [(f"/{root.tag}", root)]
-    while parents:
-        parent_path, parent = parents.pop()
-        children = [(f"{parent_path}/{child.tag}", child) for child in parent]
-        for path, count in Counter(path for path, _ in children).items():
-            totals[path] += count
-            most_per_parent[path] = max(most_per_parent[path], count)
-        parents.extend((path, child) for path, child in children if len(child))
+    count_part(root)
     return [(path, count, most_per_parent[path]) for path, count in totals.items()]
 
 
