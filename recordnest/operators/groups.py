nest_and_render_any_schema: shuffle scattered children first

Symptom: The cost per row rose as a parent's children were spread over more tasks, each of which sorted its rows to build partial lists that combined almost nothing.
Evidence: At 20 times sf0.1 in random row order, 12.0 million lines became 10.9 million partial lists (18 CPU seconds in that stage) and 3.0 million orders became 2.5 million.
Fix: Children marked short_lists are shuffled as plain rows and collected afterwards if they are derived or the existing sample shows them scattered; siblings stored together are still collected first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 373 -> 399 s, shuffle 1.66 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 11 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1883 -> 1366 s, shuffle 9.84 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -9,6 +9,7 @@ is spread and nothing else: results are exact whichever cut points it yields.
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
@@ -66,12 +67,22 @@ class Running(NamedTuple):
         return cls(value, lambda item, window: F.lead(item).over(window), F.min_by, F.coalesce)
 
 
-def _is_plainly_cold(sample: DataFrame, keys: Sequence[str]) -> bool:
-    """Tell, without a shuffle by key, whether a sample is both small and free of hot keys."""
-    hashes = sample.select(F.xxhash64(*keys)).limit(SMALL_SAMPLE).toArrow()[0].to_pylist()
+def _first_sampled(sample: DataFrame, keys: Sequence[str]) -> list[list[int]]:
+    """Give the key hashes and the partitions of the first rows of a sample in key order, without a shuffle by key."""
+    first = sample.withColumn("_partition", F.spark_partition_id()).orderBy(*keys).limit(SMALL_SAMPLE)
+    return [column.to_pylist() for column in first.select(F.xxhash64(*keys), "_partition").toArrow().columns]
+
+
+def _is_plainly_cold(hashes: Sequence[int]) -> bool:
+    """Tell whether a sample is both small and free of hot keys."""
     return len(hashes) < SMALL_SAMPLE and max(Counter(hashes).values(), default=0) < MIN_SLICES
 
 
+def _is_scattered(partitions: Sequence[int]) -> bool:
+    """Tell whether most neighbours in key order lie in different partitions."""
+    return sum(own != following for own, following in pairwise(partitions)) > len(partitions) / 2
+
+
 def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Give each hot key its sorted ``_cuts``: all its sampled rows, or ``MAX_SLICES`` evenly spaced ones."""
     counted = sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys)))
@@ -83,13 +94,17 @@ def _cut_points(sample: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """How a table divides into groups by ``keys``, each sorted by ``order``, and where hot ones are cut."""
+    """How a table divides into groups by ``keys``, each sorted by ``order``, and where hot ones are cut.
+
+    ``scattered`` says that the sampled table is not stored by key, so a group's rows are read by different tasks.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: DataFrame | None = None
     cut_count: int = 0
     cut_bytes: int = 0
+    scattered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Key, order: Sequence[str] = ()) -> Self:
@@ -102,11 +117,13 @@ class OrderedGroups:
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         sample = rows.where(all_present(keys)).select(*dict.fromkeys([*keys, *order])).sample(1 / slice_rows, seed=1)
         with cached(sample):
-            if _is_plainly_cold(sample, keys):
-                return cls(keys, order)
+            hashes, partitions = _first_sampled(sample, keys)
+            uncut = cls(keys, order, scattered=_is_scattered(partitions))
+            if _is_plainly_cold(hashes):
+                return uncut
             cuts = materialize(_cut_points(sample, keys, order), "cuts")
         cut_count, cut_bytes = cuts.agg(F.sum(F.size("_cuts")), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-        return cls(keys, order, cuts, cut_count, cut_bytes) if cut_count else cls(keys, order)
+        return replace(uncut, cuts=cuts, cut_count=cut_count, cut_bytes=cut_bytes) if cut_count else uncut
 
     @property
     def has_hot(self) -> bool:

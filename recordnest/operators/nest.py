@@ -35,6 +35,7 @@ class Children:
     fields (nulls first), so they do not depend on input order. ``item`` may turn that record into the
     value to store. If ``rows`` is costly to compute, ``sample_from`` names a cheaper table in which to
     look for hot keys; it needs the key and at least the first field. Such rows are computed only once.
+    ``short_lists`` says that most parents have only a few children. It affects the plan, never the result.
     """
 
     rows: DataFrame
@@ -44,6 +45,7 @@ class Children:
     sample_from: DataFrame | None = None
     separator: str | None = None
     brackets: tuple[str, str] = ("", "")
+    short_lists: bool = False
 
     def only(self, field: str) -> Self:
         """Store just one of the fields; the others still decide the order."""
@@ -123,8 +125,16 @@ def require_comparable(parents: DataFrame, key: Key, children: DataFrame, foreig
 
 
 def _cold_lists(children: Children, groups: OrderedGroups) -> DataFrame:
-    grouped = groups.cold_rows(children.rows).groupBy(*groups.keys)
-    return grouped.agg(children.sorted_list().alias("_items"), F.count("*").alias("_count"))
+    """Give the ordinary keys their lists.
+
+    Spark sorts each task's rows to collect partial lists before the shuffle. That pays if a task holds several
+    siblings, but a few scattered ones end up as a list per child, so they are shuffled first. Costly rows count
+    as scattered: the sample does not describe them, and they usually come from a shuffle on another key.
+    """
+    rows = groups.cold_rows(children.rows)
+    if children.short_lists and (groups.scattered or children.sample_from is not None):
+        rows = rows.repartition(*groups.keys)
+    return rows.groupBy(*groups.keys).agg(children.sorted_list().alias("_items"), F.count("*").alias("_count"))
 
 
 def _hot_slices(children: Children, groups: OrderedGroups, parents: DataFrame | None) -> DataFrame:

@@ -17,14 +17,16 @@ def order_statements(
 ) -> DataFrame:
     """Nest lines under orders and orders under customers, and render each level from its schema."""
     customer_label, order_label, line_label = labels
-    line_items = Children(lines, "l_orderkey", ["l_linenumber", "l_partkey", "l_returnflag"])
+    line_items = Children(lines, "l_orderkey", ["l_linenumber", "l_partkey", "l_returnflag"], short_lists=True)
     with_lines = nest_join(
         orders,
         "o_orderkey",
         {"lines": line_items.rendered(render_record, line_label, style).listed()},
         unique_parents=True,
     )
-    order_items = Children(with_lines, "o_custkey", ["o_orderkey", "o_orderstatus", "lines"], sample_from=orders)
+    order_items = Children(
+        with_lines, "o_custkey", ["o_orderkey", "o_orderstatus", "lines"], sample_from=orders, short_lists=True
+    )
     nested = nest_join(
         customers.select("c_custkey", "c_name"),
         "c_custkey",

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -209,6 +210,36 @@ def test_each_input_is_shuffled_once_and_stays_in_the_jvm(spark, shuffled_joins)
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("owner", "derived", "steps"),
+    [
+        ("id div 4", False, ["partial_collect_list", "Exchange"]),
+        ("id % 5000", False, ["Exchange", "partial_collect_list"]),
+        ("id div 4", True, ["Exchange", "partial_collect_list"]),
+    ],
+)
+def test_only_siblings_stored_together_are_collected_before_the_shuffle(spark, configure, owner, derived, steps):
+    configure(SLICE_ROWS_SETTING, 50)
+    rows = spark.range(0, 20_000, 1, 8).withColumn("owner", F.expr(owner))
+    children = Children(rows, "owner", ["id"], sample_from=rows if derived else None, short_lists=True)
+    assert re.findall("Exchange|partial_collect_list", final_plan(group_lists(children, "items")))[::-1] == steps
+
+
+@pytest.mark.parametrize("slice_rows", [2, 200])
+def test_scattered_children_keep_their_nulls_and_repeats(spark, parents, children, configure, slice_rows):
+    configure(SLICE_ROWS_SETTING, slice_rows)
+    orphans = spark.range(0, 20_000, 1, 8).selectExpr("100 + id % 5000", "cast(id as int)", "'orphan'")
+    scattered = Children(children.rows.union(orphans), children.key, children.fields, short_lists=True)
+    assert scattered.find_groups().scattered
+    nested = nest_join(parents, "id", {"items": scattered})
+    assert_same_rows(nested, [(key, label, children_of(key)) for key, label in PARENTS])
+
+
+def test_derived_children_may_be_empty(parents, children, any_slices):
+    nothing = Children(children.rows.limit(0), "owner", ["id"], sample_from=children.rows, short_lists=True)
+    assert_same_rows(nest_join(parents, "id", {"items": nothing}), [(key, label, []) for key, label in PARENTS])
+
+
 def test_a_lookup_splits_its_hot_key(spark, shuffled_joins, configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1kb")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1kb")

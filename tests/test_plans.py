@@ -60,6 +60,12 @@ def test_hot_keys_do_not_multiply_the_plan(spark, odd_data, configure, thin_slic
     assert plans.count("Exchange hashpartitioning") <= 18
 
 
+def test_orders_are_collected_after_their_only_shuffle_by_customer(plan):
+    statements = plan("customer_order_statements")
+    steps = re.findall(r"hashpartitioning\(o_custkey|partial_collect_list\(struct\(o_", statements)
+    assert steps[::-1] == ["hashpartitioning(o_custkey", "partial_collect_list(struct(o_"]
+
+
 def test_scans_read_only_the_columns_in_use(plan):
     assert "ReadSchema: struct<counterparty_id:string,rating_type:string,grade:string>" in plan("rating_summaries")
     assert "ReadSchema: struct<outstanding:struct<currency:string>>" in plan("unknown_code_summary")
