nearest_embeddings: score blocks for 32 queries at a time

Symptom: Exact top-k search spent most of its CPU in Python, where every query copied the blocks it visited and multiplied them by a single vector.
Evidence: On 51,282 vectors, Python took 524 of 739 CPU seconds per GB, and the search stage ran for 12 task seconds with 1 of JVM CPU.
Fix: Similar queries walk the blocks together from the highest bound down, with one bounded matrix product per step. Each keeps its own bounds and k-th score, and blocks that none of them needs are still skipped.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 186 -> 188 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2896 -> 1012 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 64 -> 20 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 0.6 GB of input CPU 182 -> 164 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,7 +3,8 @@
 The components of a vector are its terms. A block is a range of documents, and it knows each term's greatest
 and least weight in it; summed against a query, these bound the score of every document in the block. A query
 visits blocks from the highest bound down, scores them from their forward index, and stops when the next
-bound is below its k-th score.
+bound is below its k-th score. Similar queries make that walk together, so a block is read once and scored for
+them by one matrix product, while each query keeps its own bounds and k-th score.
 
 Neither side has to fit anywhere whole. Spark deals the documents into index segments and the queries into
 batches, a task searches one segment for one batch, and the segments' short lists are merged per query.
@@ -21,8 +22,30 @@ from recordnest.operators.keyed import top_per_key
 
 # A query scores blocks in growing groups of at most this many, checking the bounds before each.
 BLOCKS_PER_STEP = 256
+# This many queries walk the blocks together. Their steps are cut short to hold about this many scores at once.
+QUERIES_PER_WALK = 32
+SCORES_PER_STEP = 32_768
 # Below this squared length, the product of any two vectors fits in a long.
 MAX_SQUARED_LENGTH = 9e18
+# The score of a place that no document fills, below every real one.
+NO_SCORE = -np.iinfo(np.int64).max
+
+
+def _similar_together(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Give the order of vectors by their strongest and weakest term."""
+    return np.lexsort((ids, vectors.argmin(axis=1), vectors.argmax(axis=1)))
+
+
+def _best_with(
+    ids: np.ndarray, scores: np.ndarray, rows: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Enter new documents in the given ``rows`` of a table of best documents, which keeps its shape."""
+    count, k = ids.shape
+    rows = np.append(np.arange(count).repeat(k), rows)
+    ids, scores = np.append(ids, new_ids), np.append(scores, new_scores)
+    order = np.lexsort((ids, -scores, rows))
+    best = order[np.searchsorted(rows[order], np.arange(count))[:, None] + np.arange(k)]
+    return ids[best], scores[best]
 
 
 class BlockIndex(NamedTuple):
@@ -37,30 +60,42 @@ class BlockIndex(NamedTuple):
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, block_rows: int) -> Self:
         """Order documents by their strongest and weakest term, which tightens the bounds, and cut them into blocks."""
-        order = np.lexsort((ids, vectors.argmin(axis=1), vectors.argmax(axis=1)))
+        order = _similar_together(ids, vectors)
         places = np.arange(-(-len(ids) // block_rows) * block_rows).reshape(-1, block_rows)
         members = order[np.minimum(places, len(ids) - 1)]
         forward = vectors[members]
         return cls(ids[members], places < len(ids), forward, forward.max(axis=1), forward.min(axis=1))
 
-    def search(self, query: np.ndarray, k: int, excluded_id: int | None) -> tuple[np.ndarray, np.ndarray, int]:
-        """Give the ids and scores of the ``k`` best documents, and the number of blocks that had to be scored."""
-        bounds = self.maxima @ np.maximum(query, 0) + self.minima @ np.minimum(query, 0)
-        waiting = np.argsort(-bounds)
-        ids = scores = np.empty(0, np.int64)
-        kth_score, visited = -np.inf, 0
-        while len(waiting) and bounds[waiting[0]] >= kth_score:
-            step = min(max(2 * visited, 1), BLOCKS_PER_STEP)
+    def search(
+        self, queries: np.ndarray, k: int, excluded_ids: np.ndarray | int | None
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """Give the ids and scores of the ``k`` best documents, and the number of blocks that had to be scored.
+
+        ``queries`` is one vector or a matrix of them, each with its excluded id. A matrix gets a row of ids and
+        scores per query, filled up with ``NO_SCORE``, and a block takes its turn by its highest bound for any of them.
+        """
+        if queries.ndim == 1:
+            (ids,), (scores,), visited = self.search(queries[None], k, excluded_ids)
+            return ids[scores > NO_SCORE], scores[scores > NO_SCORE], visited
+        bounds = np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T
+        waiting = np.argsort(-bounds.max(axis=0))
+        scores = np.full((len(queries), min(k, self.ids.size)), NO_SCORE)
+        ids, kth_scores, visited = np.zeros_like(scores), scores[:, -1:], 0
+        longest_step = min(SCORES_PER_STEP // (len(queries) * self.ids.shape[1]), BLOCKS_PER_STEP)
+        while len(waiting):
+            step = max(min(2 * visited, longest_step), 1)
             blocks, waiting = waiting[:step], waiting[step:]
-            blocks = blocks[bounds[blocks] >= kth_score]
-            found = (self.forward[blocks].reshape(-1, len(query)) @ query).reshape(len(blocks), -1)
-            entering = self.real[blocks] & (self.ids[blocks] != excluded_id) & (found >= kth_score)
-            ids = np.concatenate([ids, self.ids[blocks][entering]])
-            scores = np.concatenate([scores, found[entering].astype(np.int64)])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, visited = ids[best], scores[best], visited + len(blocks)
-            if len(best) == k:
-                kth_score = int(scores[-1])
+            asking = np.flatnonzero((bounds[:, blocks] >= kth_scores).any(axis=1))
+            found = queries[asking] @ self.forward[blocks].reshape(-1, queries.shape[1]).T
+            reaching = np.flatnonzero((found >= kth_scores[asking]) & self.real[blocks].ravel())
+            rows, new_ids = asking[reaching // found.shape[1]], self.ids[blocks].take(reaching % found.shape[1])
+            new_scores = found.take(reaching).astype(np.int64)
+            entering = (new_scores > scores[rows, -1]) | (new_ids < ids[rows, -1])
+            if excluded_ids is not None:
+                entering &= new_ids != np.take(excluded_ids, rows)
+            ids, scores = _best_with(ids, scores, rows[entering], new_ids[entering], new_scores[entering])
+            kth_scores, visited = scores[:, -1:].astype(queries.dtype), visited + len(blocks)
+            waiting = waiting[(bounds >= kth_scores).any(axis=0)[waiting]]
         return ids, scores, visited
 
 
@@ -70,7 +105,7 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
     lengths = [column.value_lengths().to_numpy() for column in vectors]
     values = [column.flatten().to_numpy() for column in vectors]
     width = max(int(own.max(initial=1)) for own in lengths)
-    reach = width * max(int(np.abs(own).max(initial=0)) for own in values) ** 2
+    reach = width * max(max(int(own.max(initial=0)), -int(own.min(initial=0))) for own in values) ** 2
     number_type = np.float32 if reach < 1 << 24 else np.float64 if reach < 1 << 53 else object
     matrices = [np.zeros((len(own), width), number_type) for own in lengths]
     for matrix, own_lengths, own_values in zip(matrices, lengths, values):
@@ -115,9 +150,13 @@ def top_inner_products(
         if len(batch) and len(segment):
             query_vectors, vectors = _matrices(batch, segment)
             index = BlockIndex.build(segment["vec_id"].to_numpy(), vectors, block_rows)
-            for query_id, query in zip(batch["vec_id"].to_pylist(), query_vectors):
-                ids, scores, _ = index.search(query, k, query_id if exclude_own else None)
-                hits.append(np.stack([np.full_like(ids, query_id), ids, scores]))
+            del vectors  # The index has its own copy.
+            query_ids = batch["vec_id"].to_numpy()
+            order = _similar_together(query_ids, query_vectors)
+            for group in np.split(order, range(QUERIES_PER_WALK, len(order), QUERIES_PER_WALK)):
+                ids, scores, _ = index.search(query_vectors[group], k, query_ids[group] if exclude_own else None)
+                rows, places = np.nonzero(scores > NO_SCORE)
+                hits.append(np.stack([query_ids[group][rows], ids[rows, places], scores[rows, places]]))
         return pa.table(list(np.hstack(hits)), names=["query_id", "vec_id", "score"])
 
     def one_of(parts: int) -> Column:

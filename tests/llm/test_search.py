@@ -7,7 +7,7 @@ import pytest
 
 from recordnest.equivalent_sql import equivalent_sql
 from recordnest.llm.queries import nearest_embeddings
-from recordnest.llm.search import BlockIndex, quantize, top_inner_products
+from recordnest.llm.search import NO_SCORE, BlockIndex, quantize, top_inner_products
 from tests.llm.corpus import frame, records, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -45,6 +45,26 @@ def test_blocks_below_the_kth_score_are_never_scored():
     assert visited < len(index.ids) / 8
 
 
+def test_queries_that_walk_together_score_a_block_once_and_skip_the_rest():
+    rng = np.random.default_rng(1)
+    vectors = (np.eye(16)[np.arange(4000) % 16] * 50 + rng.integers(-3, 4, (4000, 16))).astype(np.float32)
+    index, asking = BlockIndex.build(np.arange(4000), vectors, 16), np.arange(0, 256, 8)
+    ids, scores, visited = index.search(vectors[asking], 10, asking)
+    for own, own_ids, own_scores in zip(asking, ids, scores, strict=True):
+        ranking = sorted(zip(-vectors @ vectors[own], range(4000)))
+        assert list(zip(-own_scores, own_ids)) == [hit for hit in ranking if hit[1] != own][:10]
+    assert visited < len(index.ids) / 4
+
+
+def test_places_that_no_document_fills_have_no_score():
+    vectors = np.array([[1], [-2], [-2]], np.float32)
+    index = BlockIndex.build(np.array([0, 7, -7]), vectors, 2)
+    ids, scores, _ = index.search(vectors[:2], 3, np.array([0, 7]))
+    assert scores.tolist() == [[-2, -2, NO_SCORE], [4, -2, NO_SCORE]]
+    assert ids[:, :2].tolist() == [[-7, 7], [-7, 0]]
+    assert index.search(vectors[0], 3, 0)[0].tolist() == [-7, 7]
+
+
 def test_an_empty_side_gives_no_rows(spark):
     nothing, one = (quantize(frame(spark, rows, EMBEDDING), 64) for rows in ([], [(1, [1.0])]))
     assert records(top_inner_products(nothing, one, 5)) == records(top_inner_products(one, nothing, 5)) == []
