nest_latest_children: shuffle the ratings once

Symptom: Ratings were shuffled to drop repeats, and that shuffle was read twice and shuffled on by id, once for the totals and once for the newest three.
Evidence: For 2.2 million ratings (0.03 GB), the three shuffles wrote 51, 14 and 37 MB; the rank limit before the last still let 1.6 of 2.0 million rows through.
Fix: One shuffle and one sort by id drop repeats, count and rank. Ids that a sample shows to be hot are first counted and thinned by many tasks; only those ids and their totals are broadcast, within the existing 64 MB bound.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 425 s, shuffle 1.11 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.52 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 380 MB; at 6 GB of input CPU 1714 -> 1195 s, shuffle 8.02 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 3.12 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 738 -> 449 MB; with hot keys, at 1 GB of input CPU 448 -> 378 s, shuffle 0.98 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 312 MB.

@@ -107,14 +107,17 @@ class OrderedGroups:
     scattered: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Key, order: Sequence[str] = ()) -> Self:
+    def of(
+        cls, rows: DataFrame, key: Key, order: Sequence[str] = (), default_slice_rows: int = DEFAULT_SLICE_ROWS
+    ) -> Self:
         """Sample ``rows`` for hot groups. This runs one scan of the key and order columns.
 
         The result can be applied to any table with those columns, so it pays to sample a raw input
-        rather than something derived from it through a shuffle.
+        rather than something derived from it through a shuffle. ``default_slice_rows`` is the size of a
+        slice unless the session sets one.
         """
         keys = key_columns(key)
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(default_slice_rows)))
         sample = rows.where(all_present(keys)).select(*dict.fromkeys([*keys, *order])).sample(1 / slice_rows, seed=1)
         with cached(sample):
             hashes, partitions = _first_sampled(sample, keys)

@@ -1,6 +1,6 @@
 """Counterparties with their ratings and loans nested, summarised or paged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordnest.catalog import COUNTERPARTIES, COUNTERPARTY_LINES, DRAWINGS, LOANS, RATING_LINES, RATINGS
@@ -9,6 +9,7 @@ from recordnest.functions.rendering import render_delimited, render_fields, rend
 from recordnest.functions.values import all_present, or_default, or_empty, or_zero, without_field
 from recordnest.functions.xml_writing import has_forbidden_character, xml_fragment
 from recordnest.operators.fold import fold_join
+from recordnest.operators.groups import OrderedGroups
 from recordnest.operators.keyed import top_per_key
 from recordnest.operators.nest import Children, group_lists, nest_join
 from recordnest.operators.pages import paged_nest_join
@@ -19,25 +20,52 @@ from recordnest.storage import require_separate, scratch_folder
 
 KEY = "counterparty_id"
 UNRATED = {"rating_type": "none", "grade": "unrated", "valid_from": "", "valid_till": ""}
+# A window buffers all ratings of an id, so in the search for the newest an id is hot from some thousands of them.
+RANKING_SLICE_ROWS = 1_000
 
 
 def _agencies() -> Column:
     return F.sort_array(F.collect_set("rating_type"))
 
 
+def _first_distinct(rows: DataFrame, order: list[Column | str], count: int) -> DataFrame:
+    """Keep each id's first ``count`` distinct rows, with their ``place`` and the id's ``total_count`` of such rows.
+
+    ``order`` must name all other columns. One shuffle and one sort then serve to drop repeats, count and rank.
+    """
+    in_order = Window.partitionBy(KEY).orderBy(*order)
+    is_repeat = F.row_number().over(in_order) > F.rank().over(in_order)
+    distinct = rows.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).drop("is_repeat")
+    total = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return top_per_key(distinct.withColumn("total_count", total), KEY, order, count)
+
+
+def _first_distinct_of_groups(
+    rows: DataFrame, groups: OrderedGroups, order: list[Column | str], count: int
+) -> DataFrame:
+    """Apply :func:`_first_distinct`, but let many tasks count and thin the rows of a hot id before they meet in one."""
+    if not groups.has_hot:
+        return _first_distinct(rows, order, count)
+    hot = groups.hot_rows(rows).distinct()
+    thinned = groups.cold_rows(rows).unionByName(top_per_key(hot, KEY, order, count).drop("place"))
+    hot_totals = hot.groupBy(KEY).agg(F.count("*").alias("hot_count"))
+    first = groups.join_hot(_first_distinct(thinned, order, count), hot_totals, "left")
+    return first.withColumn("total_count", F.coalesce("hot_count", "total_count")).drop("hot_count")
+
+
 def newest_ratings(counterparties: DataFrame, ratings: DataFrame, count: int) -> DataFrame:
     """Give each id its ``count`` newest distinct ratings as text, and the number it has in all."""
     fields = ["valid_from", "rating_type", "grade"]
     usable = all_present([KEY, *fields, parse_date(F.col("valid_from"))])
-    distinct = ratings.where(usable).select(KEY, *fields).distinct()
-    totals = distinct.groupBy(KEY).agg(F.count("*").alias("total_count"))
-    entry = F.struct("place", render_delimited(fields, ";").alias("text"))
-    newest = (
-        top_per_key(distinct, KEY, [F.desc("valid_from"), "rating_type", "grade"], count)
-        .groupBy(KEY)
-        .agg(F.sort_array(F.collect_list(entry))["text"].alias("latest"))
+    order = [F.desc("valid_from"), "rating_type", "grade"]
+    groups = OrderedGroups.of(ratings, KEY, default_slice_rows=RANKING_SLICE_ROWS)
+    # The total travels with the ratings, so one is kept even if none is to be listed.
+    first = _first_distinct_of_groups(ratings.where(usable).select(KEY, *fields), groups, order, max(count, 1))
+    entry = F.when(F.col("place") <= count, F.struct("place", render_delimited(fields, ";").alias("text")))
+    newest = first.groupBy(KEY).agg(
+        F.max("total_count").alias("total_count"), F.sort_array(F.collect_list(entry))["text"].alias("latest")
     )
-    nested = counterparties.select(KEY).distinct().join(totals, KEY, "left").join(newest, KEY, "left")
+    nested = counterparties.select(KEY).distinct().join(newest, KEY, "left")
     return nested.withColumns({"total_count": or_zero("total_count"), "latest": render_list(or_empty("latest"))})
 
 
